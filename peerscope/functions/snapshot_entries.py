@@ -1,0 +1,31 @@
+"""Entries of a snapshot's lists, under the member names of all known producers."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from peerscope.functions.json_values import Json
+from peerscope.functions.text import UNKNOWN, or_else
+
+# The aliases of each member, in order of preference.
+ADDRESS_ALIASES = ("neighbor_ip", "neighbor-address", "ip", "neighbor", "neighbor_addr")
+STATE_ALIASES = ("state", "session-state")
+NAME_ALIASES = ("name", "interface", "interface_name", "ifname")
+INPUT_ALIASES = ("in_packets", "in-octets", "inOctets", "in", "inPackets")
+OUTPUT_ALIASES = ("out_packets", "out-octets", "outOctets", "out")
+
+
+def neighbor_entry(entry: Json) -> Column:
+    """Read ``neighbor`` and the upper-cased ``state``. Each is null unless it is given as a string."""
+    return F.struct(
+        entry.by_alias(ADDRESS_ALIASES, Json.string).alias("neighbor"),
+        F.upper(entry.by_alias(STATE_ALIASES, Json.string)).alias("state"),
+    )
+
+
+def interface_entry(entry: Json) -> Column:
+    """Read ``interface``, ``in_packets`` and ``out_packets``, with ``unknown`` and 0 for unusable ones."""
+    return F.struct(
+        or_else(entry.by_alias(NAME_ALIASES, Json.string), UNKNOWN).alias("interface"),
+        or_else(entry.by_alias(INPUT_ALIASES, Json.integer), 0).alias("in_packets"),
+        or_else(entry.by_alias(OUTPUT_ALIASES, Json.integer), 0).alias("out_packets"),
+    )
