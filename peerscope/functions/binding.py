@@ -11,11 +11,15 @@ from pyspark.sql import functions as F
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``body``."""
+    """Evaluate ``value`` once and hand it to ``body``. Spark interprets both, so prefer ``bind`` on a hot path."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
 def bind(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add columns that later filters and projections read instead of recomputing them."""
+    """Add or replace columns, such that later filters and projections read them instead of recomputing them.
+
+    The values pass through a one-row generator, below which Spark moves nothing that depends on them.
+    """
     fields = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(fields)))
+    kept = (f"`{name}`" for name in rows.columns if name not in columns)
+    return rows.withColumn("_bound", fields).selectExpr(*kept, "inline(array(_bound))")

@@ -8,7 +8,7 @@ documents are parsed once to a variant and each member is judged on its own.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -98,16 +98,6 @@ class Json:
             source=lambda: F.when(present, first.source()).otherwise(second.source()),
         )
 
-    def by_alias(self, names: Sequence[str], body: Callable[[Json], Column]) -> Column:
-        """Apply ``body`` to the first of the named members that isn't missing, null, "" or 0."""
-
-        def is_given(value: Column) -> Column:
-            printed = Json(value).cast("string")
-            return (printed != "") & (~printed.isin("0", "0.0", "-0.0") | Json(value).is_string())
-
-        given = F.filter(F.array(*(self[name].variant() for name in names)), is_given)
-        return let(F.get(given, 0), lambda value: body(Json(value)))
-
     def cast(self, data_type: str) -> Column:
         """Convert by Spark's rules for variants; null where they don't apply."""
         return F.try_variant_get(self.root, self.path, data_type)
@@ -148,7 +138,7 @@ class Json:
     def text(self) -> Column:
         """Return a string's content and any other value as written; null if missing or null."""
         printed, kind = self.cast("string"), self._kind()
-        has_one_spelling = kind.isin("STRING", "BOOLEAN") | ((kind == "BIGINT") & (printed != "0"))
+        has_one_spelling = (kind == "STRING") | (kind == "BOOLEAN") | ((kind == "BIGINT") & (printed != "0"))
         return F.when(has_one_spelling, printed).when(kind != "VOID", self.written())
 
     def written(self) -> Column:

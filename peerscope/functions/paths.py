@@ -5,9 +5,11 @@ colon in the first name is the origin. The *canonical* spelling has no origin, n
 its keys sorted by name; it is what tables are joined and grouped on.
 
 Paths come as text (the update log) or as arrays of ``(name, key)`` structs (raw responses).
+Splitting a text path costs several times as much as a substring search, so the usual shapes avoid it.
 """
 
 import re
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -26,91 +28,101 @@ NEIGHBOR = ("neighbor", "neighbor-address")
 INTERFACE = ("interface", "name")
 
 
-def origin(path: Column | str) -> Column:
-    """Return the origin of a text path, or null."""
-    return non_empty(F.regexp_extract(path, ORIGIN, 1))
-
-
-def name_of(element: Column) -> Column:
-    """Return an element's name without its keys."""
-    return F.substring_index(element, "[", 1)
+def _before(text: Column, separator: str) -> Column:
+    return F.substring_index(text, separator, 1)
 
 
-def keys_of(element: Column) -> Column:
-    """Return an element's ``[key=value]`` pairs."""
-    return F.regexp_extract_all(element, F.lit(KEY), 0)
+def _after_last(text: Column, separator: str) -> Column:
+    return F.substring_index(text, separator, -1)
 
 
-def split(path: Column | str) -> Column:
-    """Split a path that has no origin into its elements, as they are spelled."""
+def _split(path: Column) -> Column:
     return F.regexp_extract_all(path, F.lit(ELEMENT), 0)
 
 
-def _without_origin(path: Column | str) -> Column:
+def _without_origin(path: Column) -> Column:
     return F.regexp_replace(path, ORIGIN, "")
 
 
 def _with_sorted_keys(element: Column) -> Column:
-    named = F.transform(keys_of(element), lambda pair: F.struct(F.substring_index(pair, "=", 1), pair.alias("pair")))
-    respelled = F.concat(name_of(element), F.array_join(F.sort_array(named)["pair"], ""))
-    return F.when(element.contains("]["), respelled).otherwise(element)
+    pairs = F.regexp_extract_all(element, F.lit(KEY), 0)
+    named = F.transform(pairs, lambda pair: F.struct(_before(pair, "="), pair.alias("pair")))
+    return F.concat(_before(element, "["), F.array_join(F.sort_array(named)["pair"], ""))
 
 
-def elements(path: Column | str) -> Column:
-    """Split a text path into canonically spelled elements."""
-    return F.transform(split(_without_origin(path)), _with_sorted_keys)
+def origin(path: Column) -> Column:
+    """Return the origin of a text path, or null."""
+    return F.when(path.contains(":"), non_empty(F.regexp_extract(path, ORIGIN, 1)))
 
 
-def joined(path_elements: Column | str) -> Column:
-    """Join elements to a path; null if there are none."""
-    return non_empty(F.array_join(path_elements, "/"))
+def canonical(path: Column) -> Column:
+    """Return the canonical spelling of a text path; null if it has no elements."""
 
+    def respell(bare: Column) -> Column:
+        has_key_pair = bare.contains("][")
+        has_more_pairs = has_key_pair & (F.substring_index(bare, "][", 2) != bare)
+        first, second = _after_last(_before(bare, "]["), "["), _before(_after_last(bare, "]["), "]")
+        swapped = F.replace(bare, F.format_string("[%s][%s]", first, second), F.format_string("[%s][%s]", second, first))
+        rebuilt = F.array_join(F.transform(_split(bare), _with_sorted_keys), "/")
+        return (
+            F.when(bare.contains("//") | bare.endswith("/") | has_more_pairs, rebuilt)
+            .when(has_key_pair & (_before(first, "=") > _before(second, "=")), swapped)
+            .when(bare != "", bare)
+        )
 
-def canonical(path: Column | str) -> Column:
-    """Return the canonical spelling of a text path; null if it has no elements."""
-    return joined(elements(path))
+    has_lead = path.startswith("/") | _before(path, "/").contains(":")
+    return let(F.when(has_lead, F.regexp_replace(path, rf"\A(?:{ORIGIN})?/*+", "")).otherwise(path), respell)
 
 
-def leaf(path: Column | str) -> Column:
+def leaf(path: Column) -> Column:
     """Return the name of a text path's last element; null if it has none."""
-    return name_of(F.try_element_at(split(_without_origin(path)), F.lit(-1)))
+    tail = _after_last(path, "/")
+    parsed = _before(F.try_element_at(_split(_without_origin(path)), F.lit(-1)), "[")
+    return F.when(tail.rlike(r"\A[^\]:]++\z"), tail).otherwise(parsed)
 
 
-def entity(path: Column | str, kind: tuple[str, str]) -> Column:
+def entity(path: Column, kind: tuple[str, str]) -> Column:
     """Return the first ``NEIGHBOR`` or ``INTERFACE`` that a text path names, or null."""
     element, key = kind
-    return first_group(path, rf"(?:/|\A(?:/*+[^/\[:]*+:)?){element}(?:{KEY})*?\[{key}=([^\]]*+)\]")
+    opening = f"[{key}="
+    first_value = _before(F.split_part(path, F.lit(opening), F.lit(2)), "]")
+    searched = first_group(path, rf"(?:/|\A(?:/*+[^/\[:]*+:)?){element}(?:{KEY})*?\[{key}=([^\]]*+)\]")
+    found = F.when(_before(path, opening).endswith(f"/{element}"), first_value).otherwise(searched)
+    return F.when(path.contains(f"{element}[") & path.contains(opening), found)
 
 
-def own_interface(path: Column | str) -> Column:
-    """Return the interface of a text path that names no neighbor; else null."""
-    return F.when(F.isnull(entity(path, NEIGHBOR)), entity(path, INTERFACE))
+def ends_in(path: Column, names: Sequence[str]) -> Column:
+    """Tell whether the last element of a text path has one of the names."""
+    return reduce(or_, map(path.contains, names)) & leaf(path).isin(*names)
+
+
+def without_keys(canonical_path: Column) -> Column:
+    """Reduce a canonical path to its names."""
+    return F.regexp_replace(canonical_path, KEY, "")
 
 
-def ancestors(canonical_path: Column | str) -> Column:
+def ancestors(canonical_path: Column) -> Column:
     """List every path that a canonical path lies under, itself included."""
     return let(
-        split(canonical_path),
+        _split(canonical_path),
         lambda parts: F.transform(parts, lambda _, index: F.array_join(F.slice(parts, 1, index + 1), "/")),
     )
 
 
-def in_subtree(path_elements: Column, subtree: str) -> Column:
-    """Tell whether a path starts with a subtree's names and has all the keys that the subtree gives."""
-    inside = F.lit(True)
-    for index, wanted in enumerate(re.findall(ELEMENT, re.sub(ORIGIN, "", subtree))):
-        found = F.get(path_elements, index)
-        inside &= name_of(found) == wanted.partition("[")[0]
-        for key in re.findall(KEY, wanted):
-            inside &= found.contains(key)
-    return inside
+def in_subtrees(canonical_path: Column, subtrees: Sequence[str]) -> Column:
+    """Tell whether a path starts with the names of any subtree, and has all the keys that this one gives."""
 
+    def element_pattern(element: str) -> str:
+        keys = sorted(re.findall(KEY, element), key=lambda pair: pair.partition("=")[0])
+        return f"(?:{KEY})*".join(map(re.escape, (element.partition("[")[0], *keys, ""))) + r"(?:/|\z)"
 
-def ends_in(path: str, *names: str) -> Column:
-    """Tell whether the last element of a text path has one of the names."""
-    # The substring tests are far cheaper than the pattern, and Spark pushes them into the scan.
-    mentioned = reduce(or_, (F.contains(path, F.lit(name)) for name in names))
-    return mentioned & leaf(path).isin(*names)
+    patterns = ("".join(map(element_pattern, re.findall(ELEMENT, re.sub(ORIGIN, "", path)))) for path in subtrees)
+    return canonical_path.rlike(rf"\A(?:{'|'.join(patterns)})") if subtrees else F.lit(False)
+
+
+def has_element(canonical_path: Column, names: Sequence[str]) -> Column:
+    """Tell whether any element of a canonical path has one of the names."""
+    return canonical_path.rlike(rf"\A(?:{ELEMENT}/)*?(?:{'|'.join(map(re.escape, names))})(?:[/\[]|\z)")
 
 
 def full_path(prefix: Column, entry: Column) -> Column:

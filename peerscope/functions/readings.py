@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerscope.functions import json_values
 from peerscope.functions.binding import let
 from peerscope.functions.json_values import Json
-from peerscope.functions.text import cast_if, non_empty
+from peerscope.functions.text import full_match, or_else
 
 STATE_LEAF = "session-state"
 COUNTER_LEAVES = {"in": "in-octets", "out": "out-octets"}
@@ -17,6 +17,16 @@ def direction_of(leaf: Column) -> Column:
     return F.coalesce(*(F.when(leaf == name, direction) for direction, name in COUNTER_LEAVES.items()))
 
 
+def _usual_content(leaf: Column, json_text: Column, scalar: str) -> Column:
+    """Take a scalar's content without parsing if it is bare or alone in ``{"[mod:]leaf":...}``; else null.
+
+    Nearly all values have these forms, and a parser is several times as costly to start.
+    """
+    name = F.substring_index(F.substring_index(F.substr(json_text, F.lit(3)), '"', 1), ":", -1)
+    is_wrapped = full_match(json_text, rf'\{{"(?:[\w-]++:)?[\w-]++":(?:{scalar})\}}') & (name == leaf)
+    return F.when(full_match(json_text, scalar) | is_wrapped, F.btrim(F.substring_index(json_text, ":", -1), F.lit('"}')))
+
+
 def state_reading(leaf: Column, json_text: Column, plain_text: Column | None = None) -> Column:
     """Find the non-empty session state in a neighbor's update, as sent; null if it has none.
 
@@ -25,15 +35,15 @@ def state_reading(leaf: Column, json_text: Column, plain_text: Column | None = N
     """
     on_state_leaf = leaf == STATE_LEAF
 
-    def member_state(holder: Json) -> Column:
-        return let(holder.qualified(STATE_LEAF).variant(), lambda member: non_empty(Json(member).string()))
-
     def find(value: Json) -> Column:
-        in_object = F.ifnull(member_state(value), member_state(value.qualified("state")))
-        return F.when(value.is_object(), in_object).when(on_state_leaf, non_empty(value.string()))
+        places = (value.qualified(STATE_LEAF), value.qualified("state").qualified(STATE_LEAF))
+        candidates = F.array(F.when(on_state_leaf, value.variant()), *(place.variant() for place in places))
+        texts = F.transform(candidates, lambda candidate: or_else(Json(candidate).string(), ""))
+        return F.get(F.array_remove(texts, ""), 0)
 
-    state = F.when(F.isnotnull(json_text), json_values.read(json_text, find))
-    return state if plain_text is None else state.when(on_state_leaf, non_empty(plain_text))
+    usual = F.when(on_state_leaf, _usual_content(leaf, json_text, r'"\w++"'))
+    state = F.when(F.isnotnull(json_text), F.ifnull(usual, json_values.read(json_text, find)))
+    return state if plain_text is None else state.when(on_state_leaf & (plain_text != ""), plain_text)
 
 
 def counter_reading(leaf: Column, json_text: Column, plain_text: Column | None = None) -> Column:
@@ -42,13 +52,15 @@ def counter_reading(leaf: Column, json_text: Column, plain_text: Column | None =
     It is a number or string of digits only, bare or as an object's member named like the leaf.
     """
 
+    def digits_only(text: Column) -> Column:
+        return F.regexp_extract(text, r"\A[0-9]++\z", 0)
+
     def find(value: Json) -> Column:
         members = (F.when(leaf == name, value.qualified(name).text()) for name in COUNTER_LEAVES.values())
         return F.when(value.is_object(), F.coalesce(*members)).otherwise(value.text())
 
-    def as_uint64(text: Column) -> Column:
-        number = cast_if(text, "[0-9]+", "decimal(20,0)")
-        return let(number, lambda count: F.when(count < F.expr(f"{2**64}BD"), count))
-
-    digits = F.when(F.isnotnull(json_text), json_values.read(json_text, find))
-    return let(digits if plain_text is None else digits.otherwise(plain_text), as_uint64)
+    usual = _usual_content(leaf, json_text, '0|[1-9][0-9]*+|"[0-9]++"')
+    digits = F.when(F.isnotnull(json_text), F.ifnull(usual, digits_only(json_values.read(json_text, find))))
+    if plain_text is not None:
+        digits = digits.otherwise(digits_only(plain_text))
+    return let(digits.try_cast("decimal(20,0)"), lambda count: F.when(count < F.expr(f"{2**64}BD"), count))

@@ -31,6 +31,14 @@ _GROUP, _POSITION, _CUTS, _SLICE = "_group", "_position", "_cuts", "_slice"
 _START = Window.unboundedPreceding
 
 
+def sort_keys(keys: Sequence[str]) -> list[Column | str]:
+    """Put a hash before keys that Spark groups by sorting.
+
+    Its sort compares only the first eight bytes cheaply, and router names and paths share theirs.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
 @dataclass(frozen=True)
 class _Windows:
     whole: WindowSpec
@@ -39,7 +47,7 @@ class _Windows:
 
     @classmethod
     def over(cls, keys: Sequence[str], order: Sequence[str]) -> "_Windows":
-        whole = Window.partitionBy(*keys)
+        whole = Window.partitionBy(*sort_keys(keys))
         return cls(whole, whole.orderBy(*order), whole.orderBy(*map(F.desc, order)))
 
 

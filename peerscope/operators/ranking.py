@@ -11,7 +11,7 @@ from peerscope.operators import ordered
 def newest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Keep each group's row with the greatest values in ``order``; nulls rank lowest."""
     others = [name for name in rows.columns if name not in (*keys, *order)]
-    winners = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_winner"))
+    winners = rows.groupBy(*ordered.sort_keys(keys)).agg(F.max(F.struct(*order, *others)).alias("_winner"))
     return winners.select(*(name if name in keys else f"_winner.{name}" for name in rows.columns))
 
 
@@ -26,7 +26,7 @@ def last_arrived(rows: DataFrame, keys: Sequence[str], n: int) -> DataFrame:
         return rows.orderBy(F.desc("seq")).limit(n)
     # Up to this threshold Spark already trims every group to n rows in each task before the shuffle.
     if n <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        age = F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("seq")))
+        age = F.row_number().over(Window.partitionBy(*ordered.sort_keys(keys)).orderBy(F.desc("seq")))
         return rows.withColumn("_age", age).where(F.col("_age") <= n).drop("_age")
     counted = ordered.scan(rows, keys, ["seq"], _place=ordered.row_number(), _size=ordered.group_sum(F.lit(1)))
     return counted.where(F.col("_size") - F.col("_place") < n).drop("_place", "_size")

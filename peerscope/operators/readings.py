@@ -18,9 +18,11 @@ def _updates_mentioning(log: DataFrame, text: str) -> DataFrame:
 
 def state_readings(log: DataFrame) -> DataFrame:
     """Return every update that carries a neighbor's session state, with the ``state`` as sent."""
-    candidates = _updates_mentioning(log, paths.NEIGHBOR[1])
-    placed = bind(candidates, neighbor=paths.entity("path", paths.NEIGHBOR)).where(F.isnotnull("neighbor"))
-    read = bind(placed, state=state_reading(paths.leaf("path"), F.col("val"))).where(F.isnotnull("state"))
+    path = F.col("path")
+    placed = bind(
+        _updates_mentioning(log, paths.NEIGHBOR[1]), leaf=paths.leaf(path), neighbor=paths.entity(path, paths.NEIGHBOR)
+    ).where(F.isnotnull("neighbor"))
+    read = bind(placed, state=state_reading(F.col("leaf"), F.col("val"))).where(F.isnotnull("state"))
     return read.select("seq", "router", "ts_ns", "neighbor", "state")
 
 
@@ -31,7 +33,9 @@ def counter_readings(log: DataFrame, direction: str | None = None) -> DataFrame:
     """
     leaves = list(COUNTER_LEAVES.values()) if direction is None else [COUNTER_LEAVES[direction]]
     candidates = _updates_mentioning(log, "-octets" if direction is None else leaves[0])
-    placed = bind(candidates, leaf=paths.leaf("path"), interface=paths.own_interface("path"))
+    path = F.col("path")
+    interface = F.when(F.isnull(paths.entity(path, paths.NEIGHBOR)), paths.entity(path, paths.INTERFACE))
+    placed = bind(candidates, leaf=paths.leaf(path), interface=interface)
     placed = placed.where(F.col("leaf").isin(leaves) & F.isnotnull("interface"))
     read = bind(placed, octets=counter_reading(F.col("leaf"), F.col("val"))).where(F.isnotnull("octets"))
     return read.select("seq", "router", "ts_ns", "interface", direction_of(F.col("leaf")).alias("direction"), "octets")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from peerscope.functions import paths, typed_values
 from peerscope.functions.binding import bind
-from peerscope.functions.readings import counter_reading, direction_of, state_reading
+from peerscope.functions.readings import COUNTER_LEAVES, counter_reading, direction_of, state_reading
 from peerscope.functions.text import or_else
 from peerscope.functions.times import US_PER_SECOND, floor_div
 from peerscope.operators import ordered
@@ -29,6 +29,8 @@ SESSION = ("router", "session_id")
 ENTITY = ("kind", "name")
 MARKER, STATE = "", "state"
 
+_BLOCK_TICKS = 32
+
 READINGS_SCHEMA = """
     router STRING, session_id BIGINT, at_us BIGINT, seq BIGINT, pos INT, kind STRING, name STRING, value STRING"""
 
@@ -106,7 +108,8 @@ def last_per_tick(readings: DataFrame) -> DataFrame:
 def fold_sessions(ticked: DataFrame, cadence: Cadence) -> DataFrame:
     """Turn ``last_per_tick`` into each session's snapshots later than ``after_us``, up to ``through_us``.
 
-    A snapshot's ``seq`` is that of the newest response in it. A timer ignores output counters.
+    A snapshot's ``seq`` is that of the newest response in it. States are upper-cased, except that
+    a timer leaves them as sent, and ignores output counters.
     """
     keys = [*SESSION, "after_us"]
     due = ticked.where(F.col("tick_us") <= F.col("through_us"))
@@ -142,22 +145,22 @@ def session_snapshots(responses: DataFrame, cadence: Cadence) -> DataFrame:
 
 def rebuild_snapshots(log: DataFrame, seconds: int = 3) -> DataFrame:
     """Fold the update log into each router's snapshots by device time. Deletes end the readings under them."""
-    cadence, is_delete = Cadence(seconds), F.col("op") == DELETE
+    cadence, path, is_delete = Cadence(seconds), F.col("path"), F.col("op") == DELETE
     placed = bind(
         log.where(F.col("op").isin(UPDATE, DELETE) & F.isnotnull("ts_ns")),
-        leaf=paths.leaf("path"),
-        neighbor=paths.entity("path", paths.NEIGHBOR),
-        interface=paths.entity("path", paths.INTERFACE),
+        leaf=paths.leaf(path),
+        neighbor=paths.entity(path, paths.NEIGHBOR),
+        interface=paths.entity(path, paths.INTERFACE),
     ).where(F.isnotnull("leaf"))
     events = _with_reading(placed, F.col("val"), None, None).where(is_delete | F.isnotnull("value"))
     events = events.select(
         "router",
         cadence.tick_after(floor_div(F.col("ts_ns"), 1000)).alias("tick_us"),
         F.when(is_delete, DELETE).otherwise(F.col("kind")).alias("kind"),
-        F.when(is_delete, F.col("path")).otherwise(F.col("name")).alias("name"),
+        F.when(is_delete, path).otherwise(F.col("name")).alias("name"),
         *EVENT_ORDER,
         "value",
-        paths.canonical("path").alias("path"),
+        paths.canonical(path).alias("path"),
     )
     winners = stage(newest(events, ["router", "tick_us", *ENTITY], EVENT_ORDER))
     markers = winners.groupBy("router", "tick_us").agg(F.max("seq").alias("seq")).withColumn("kind", F.lit(MARKER))
@@ -170,13 +173,7 @@ def rebuild_snapshots(log: DataFrame, seconds: int = 3) -> DataFrame:
     spans = ordered.scan(readings.drop("path"), ["router", *ENTITY], ["tick_no"], until_no=ordered.following("tick_no"))
     spans = spans.withColumn("until_no", F.least("until_no", "deleted.tick_no"))
     own_tick = numbered.where(kind == MARKER).withColumn("until_no", F.col("tick_no") + 1)
-    return with_upper_states(_gather(spans.unionByName(own_tick, allowMissingColumns=True), ["router"], cadence))
-
-
-def with_upper_states(snapshots: DataFrame) -> DataFrame:
-    """Upper-case the states of all neighbors."""
-    neighbors = F.transform("bgp_neighbors", lambda entry: entry.withField("state", F.upper(entry["state"])))
-    return snapshots.withColumn("bgp_neighbors", neighbors)
+    return _gather(spans.unionByName(own_tick, allowMissingColumns=True), ["router"], cadence)
 
 
 def neighbors_text() -> Column:
@@ -202,26 +199,44 @@ def _number_ticks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _gather(spans: DataFrame, keys: Sequence[str], cadence: Cadence) -> DataFrame:
-    """Build snapshots from rows that hold from ``tick_no`` to before ``until_no``, or to the last tick."""
-    last_no = F.ifnull(F.col("until_no") - 1, "ticks")
-    held = spans.where(last_no >= F.col("tick_no")).withColumn("snapshot_no", F.explode(F.sequence("tick_no", last_no)))
-    tick_us = F.col("tick_us") + (F.col("snapshot_no") - F.col("tick_no")) * cadence.step_us
+    """Build snapshots from rows that hold from ``tick_no`` to before ``until_no``, or to the last tick.
 
-    def of_kind(kind: str, value: Column) -> Column:
-        return F.when(F.col("kind") == kind, value)
+    A row is shuffled once per block of ticks that it reaches, not once per tick.
+    """
+    spans = spans.withColumn("last_no", F.ifnull(F.col("until_no") - 1, "ticks")).where("last_no >= tick_no")
+    reached = F.sequence(*(floor_div(F.col(name), _BLOCK_TICKS) for name in ("tick_no", "last_no")))
+
+    def spans_of(kind: str, *fields: Column | str) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct(*fields, "tick_no", "last_no"))))
+
+    state = F.col("value") if cadence.timer else F.upper("value")
+    counter = F.struct("name", F.col("value").cast("decimal(20,0)")).alias("entry")
+    blocks = (
+        spans.withColumn("block", F.explode(reached))
+        .groupBy(*keys, "block")
+        .agg(
+            spans_of(MARKER, "tick_us", "seq").alias("markers"),
+            spans_of(STATE, F.struct(F.col("name").alias("neighbor_ip"), state.alias("state")).alias("entry")).alias(STATE),
+            *(spans_of(direction, counter).alias(direction) for direction in COUNTER_LEAVES),
+        )
+    )
+
+    block_start, snapshot_no = F.col("block") * _BLOCK_TICKS, F.col("snapshot_no")
+    own_ticks = F.sequence(F.greatest("tick_no", block_start), F.least("last_no", block_start + (_BLOCK_TICKS - 1)))
 
-    def counters(direction: str) -> Column:
-        return F.map_from_entries(F.collect_list(of_kind(direction, F.struct("name", "value"))))
+    def held(kind: str) -> Column:
+        return F.filter(kind, lambda span: snapshot_no.between(span["tick_no"], span["last_no"]))["entry"]
 
     def interface(name: Column, octets_in: Column, octets_out: Column) -> Column:
-        received, sent = (or_else(octets, "0").cast("decimal(20,0)") for octets in (octets_in, octets_out))
+        received, sent = or_else(octets_in, 0), or_else(octets_out, 0)
         return F.struct(name.alias("name"), received.alias("in_packets"), sent.alias("out_packets"))
 
-    neighbor = F.struct(F.col("name").alias("neighbor_ip"), F.col("value").alias("state"))
-    snapshots = held.groupBy(*keys, "snapshot_no").agg(
-        F.timestamp_micros(F.max(of_kind(MARKER, tick_us))).alias("snapshot_ts"),
-        F.max(of_kind(MARKER, F.col("seq"))).alias("seq"),
-        F.sort_array(F.map_values(F.map_zip_with(counters("in"), counters("out"), interface))).alias("interfaces"),
-        F.sort_array(F.collect_list(of_kind(STATE, neighbor))).alias("bgp_neighbors"),
+    interfaces = F.map_zip_with(F.map_from_entries(held("in")), F.map_from_entries(held("out")), interface)
+    ticks = blocks.select("*", F.inline("markers")).withColumn("snapshot_no", F.explode(own_ticks))
+    return ticks.select(
+        *keys,
+        F.timestamp_micros(F.col("tick_us") + (snapshot_no - F.col("tick_no")) * cadence.step_us).alias("snapshot_ts"),
+        "seq",
+        F.sort_array(F.map_values(interfaces)).alias("interfaces"),
+        held(STATE).alias("bgp_neighbors"),
     )
-    return snapshots.drop("snapshot_no")

@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.binding import bind, let
 from peerscope.functions.json_values import Json
-from peerscope.functions.snapshot_entries import neighbor_entry
 from peerscope.functions.states import CHARTED_STATES, state_code
 from peerscope.functions.text import UNKNOWN, non_empty, or_else
 from peerscope.functions.times import floor_div, message_time
 from peerscope.operators import ordered
 from peerscope.operators.messages import body, json_objects
 from peerscope.operators.ranking import last_arrived
+from peerscope.operators.snapshot_entries import NEIGHBOR_RECORD, read_neighbors
 
 ARCHIVE_SCHEMA = """
     seq BIGINT, ts STRING, router STRING,
@@ -81,9 +81,8 @@ def stored_form(messages: DataFrame, null_for_bad_time: bool = False) -> DataFra
 def state_bands(messages: DataFrame) -> DataFrame:
     """Collapse each session's charted states into gapless bands. The last ends a second after its last sample."""
     timed = bind(json_objects(messages), router=_router_name(), ts=F.ifnull(snapshot_time(), "broker_ts"))
-    entries = F.posexplode(body()["bgp_neighbors"].map(neighbor_entry)).alias("pos", "entry")
-    samples = timed.select("router", "ts", "seq", entries).select("router", "entry.*", "ts", "seq", "pos")
-    charted = samples.where(F.isnotnull("neighbor") & F.col("state").isin(*CHARTED_STATES))
+    records = F.posexplode(body()["bgp_neighbors"].cast(f"ARRAY<{NEIGHBOR_RECORD}>")).alias("pos", "record")
+    charted = read_neighbors(timed.select("router", "ts", "seq", records)).where(F.col("state").isin(*CHARTED_STATES))
     return ordered.runs(charted, ["router", "neighbor"], ["ts", "seq", "pos"], "state").select(
         "router",
         "neighbor",

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from peerscope.functions import json_values
 from peerscope.functions.binding import bind, let
 from peerscope.functions.json_values import Json
-from peerscope.functions.snapshot_entries import interface_entry, neighbor_entry
 from peerscope.functions.states import state_code
 from peerscope.functions.text import UNKNOWN, is_blank, non_empty, or_else
 from peerscope.operators import ordered
 from peerscope.operators.ranking import newest, top
+from peerscope.operators.snapshot_entries import INTERFACE_RECORD, NEIGHBOR_RECORD, read_interfaces, read_neighbors
 from peerscope.operators.snapshot_messages import LISTS
 
 
@@ -22,14 +22,16 @@ def _parse_requoted(name: str) -> Column:
     return json_values.parse(F.replace(name, F.lit("'"), F.lit('"')))
 
 
-def _entries_of(parsed: Column) -> Column:
+def _entries_of(parsed: Column, entry_type: str = "VARIANT") -> Column:
     document = Json.of(parsed)
-    return F.ifnull(document.cast("array<variant>"), F.when(document.is_object(), F.array(document.variant())))
+    return F.when(document.is_object(), F.array(document.cast(entry_type))).otherwise(document.cast(f"ARRAY<{entry_type}>"))
 
 
-def _stored_entries(name: str) -> Column:
-    """Return a list text's entries, after repairing single quotes if need be. A lone object is one entry."""
-    return let(F.ifnull(json_values.parse(F.col(name)), _parse_requoted(name)), _entries_of)
+def _records(events: DataFrame, name: str, record_type: str) -> DataFrame:
+    """Explode a list text, after repairing single quotes if need be. A lone object is one entry."""
+    parsed = F.ifnull(json_values.parse(F.col(name)), _parse_requoted(name))
+    lists = events.select(_router(), "ts", parsed.alias("parsed"))
+    return lists.select("router", "ts", F.explode(_entries_of(F.col("parsed"), record_type)).alias("record"))
 
 
 def latest_snapshots(events: DataFrame, limit: int = 20) -> DataFrame:
@@ -71,15 +73,13 @@ def repair_outcomes(repaired: DataFrame) -> DataFrame:
 
 def neighbor_states(events: DataFrame) -> DataFrame:
     """Flatten to a row per neighbor entry that has an address and a state."""
-    entries = F.transform(_stored_entries("bgp_neighbors"), lambda entry: neighbor_entry(Json(entry)))
-    states = events.select(_router(), "ts", F.inline(entries)).dropna(subset=["neighbor", "state"])
+    states = read_neighbors(_records(events, "bgp_neighbors", NEIGHBOR_RECORD))
     return states.withColumn("state_code", state_code("state"))
 
 
 def interface_counters(events: DataFrame) -> DataFrame:
     """Flatten to a row per interface entry that is an object."""
-    objects = F.filter(_stored_entries("interfaces"), lambda entry: Json(entry).is_object())
-    return events.select(_router(), "ts", F.inline(F.transform(objects, lambda entry: interface_entry(Json(entry)))))
+    return read_interfaces(_records(events, "interfaces", INTERFACE_RECORD))
 
 
 def topology_overview(events: DataFrame) -> DataFrame:

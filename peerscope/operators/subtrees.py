@@ -30,7 +30,7 @@ def surviving(edits: DataFrame, scope: Sequence[str], order: Sequence[str], ance
     )
     covered = (
         current.where(F.col("op") == UPDATE)
-        .withColumn("prefix", F.explode(paths.ancestors("path") if ancestors is None else ancestors))
+        .withColumn("prefix", F.explode(paths.ancestors(F.col("path")) if ancestors is None else ancestors))
         .join(deletes, [*scope, "prefix"])
         .where(F.col("deleted_at") > F.struct(*order))
     )
@@ -45,7 +45,7 @@ def with_next_delete(updates: DataFrame, deletes: DataFrame, order: Sequence[str
     """
     series, place = ["router", "path"], ["router", "prefix"]
     removals = deletes.select("router", F.col("path").alias("prefix"), *order, F.struct(*order, *details).alias("deleted"))
-    threats = updates.select(*series).distinct().withColumn("prefix", F.explode(paths.ancestors("path")))
+    threats = updates.select(*series).distinct().withColumn("prefix", F.explode(paths.ancestors(F.col("path"))))
     threats = stage_if_large(threats.join(removals, place, "left_semi"))
     exposed = updates.join(threats, series, "left").withColumn("prefix", F.ifnull("prefix", "path"))
     timeline = exposed.unionByName(removals, allowMissingColumns=True)

@@ -41,46 +41,49 @@ class PathRequest:
         if self.data_type not in _DATA_TYPES:
             raise ValueError(f"data type must be one of {', '.join(_DATA_TYPES)}, not {self.data_type!r}")
 
-    def covers(self, elements: Column) -> Column:
-        """Tell whether the request covers a row, given its path's elements."""
-        wanted = F.lit(False)
-        for path in self.paths:
-            wanted |= paths.in_subtree(elements, f"{self.prefix}/{path}")
+    def covers(self) -> Column:
+        """Tell whether the request covers a row that has a ``router`` and a canonical ``path``."""
+        wanted = paths.in_subtrees(F.col("path"), [f"{self.prefix}/{path}" for path in self.paths])
         if markers := _DATA_TYPES[self.data_type]:
-            wanted &= F.exists(elements, lambda element: paths.name_of(element).isin(*markers))
+            wanted &= paths.has_element(F.col("path"), markers)
         return wanted if self.router is None else wanted & (F.col("router") == self.router)
 
 
+def _with_canonical_path(log: DataFrame) -> DataFrame:
+    return bind(log, path=paths.canonical(F.col("path")))
+
+
 def timed_edits(log: DataFrame, *ops: str) -> DataFrame:
     """Keep the rows of the given ops that have a time and a path, and make the path canonical."""
     timed = log.where(F.col("op").isin(*ops) & F.isnotnull("ts_ns"))
     return _with_canonical_path(timed).where(F.isnotnull("path"))
 
 
-def _with_canonical_path(log: DataFrame) -> DataFrame:
-    return bind(log, canonical=paths.canonical("path")).withColumn("path", F.col("canonical")).drop("canonical")
-
-
 def index_paths(log: DataFrame) -> DataFrame:
     """Describe every non-null path: its origin, its shape and its three standard spellings."""
-    elements = F.col("elements")
-    canonical = paths.joined(elements)
-    return bind(log.where(F.isnotnull("path")), elements=paths.elements("path")).select(
+
+    def count(text: str, character: str) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+    spelled = bind(log.where(F.isnotnull("path")), canonical=paths.canonical(F.col("path")))
+    return spelled.withColumn("names_only", paths.without_keys(F.col("canonical"))).select(
         "seq",
-        paths.origin("path").alias("origin"),
-        F.array_size(elements).alias("depth"),
-        (F.octet_length("path") - F.octet_length(F.replace("path", F.lit("[")))).alias("n_keys"),
-        paths.name_of(F.try_element_at(elements, F.lit(-1))).alias("leaf"),
-        canonical.alias("canonical"),
-        paths.joined(F.transform(elements, paths.name_of)).alias("names_only"),
-        F.concat(F.lit("/"), F.replace(canonical, F.lit("]["), F.lit(","))).alias("comma_style"),
+        paths.origin(F.col("path")).alias("origin"),
+        or_else(count("names_only", "/") + 1, 0).alias("depth"),
+        count("path", "[").alias("n_keys"),
+        F.substring_index("names_only", "/", -1).alias("leaf"),
+        "canonical",
+        "names_only",
+        F.concat(F.lit("/"), F.replace("canonical", F.lit("]["), F.lit(","))).alias("comma_style"),
     )
 
 
 def tag_entities(log: DataFrame) -> DataFrame:
     """Label every update and delete with its neighbor, or else its interface, or else ``unknown``."""
-    edits = log.where(F.col("op").isin(UPDATE, DELETE))
-    named = bind(edits, neighbor=paths.entity("path", paths.NEIGHBOR), interface=paths.entity("path", paths.INTERFACE))
+    path = F.col("path")
+    named = log.where(F.col("op").isin(UPDATE, DELETE)).withColumns(
+        {"neighbor": paths.entity(path, paths.NEIGHBOR), "interface": paths.entity(path, paths.INTERFACE)}
+    )
     kind = F.when(F.isnotnull("neighbor"), "neighbor").when(F.isnotnull("interface"), "interface").otherwise(UNKNOWN)
     entity = or_else(F.ifnull("neighbor", "interface"), UNKNOWN)
     return named.select("seq", "router", kind.alias("entity_kind"), entity.alias("entity"))
@@ -88,9 +91,8 @@ def tag_entities(log: DataFrame) -> DataFrame:
 
 def select_subtrees(log: DataFrame, request: PathRequest) -> DataFrame:
     """Keep the updates that a request covers."""
-    updates = bind(log.where(F.col("op") == UPDATE), elements=paths.elements("path"))
-    covered = updates.where((F.array_size("elements") > 0) & request.covers(F.col("elements")))
-    return covered.select("seq", "router", "ts_ns", paths.joined("elements").alias("path"), "val")
+    covered = _with_canonical_path(log.where(F.col("op") == UPDATE)).where(request.covers())
+    return covered.select("seq", "router", "ts_ns", "path", "val")
 
 
 def history_range(log: DataFrame, start: Instant | None, end: Instant | None) -> DataFrame:
@@ -151,7 +153,7 @@ def track_changes(log: DataFrame, leaves: Sequence[str], held: DataFrame | None
 
     Returns the updates that matter to ``change_events`` and ``held_values``.
     """
-    subscribed = (F.col("op") == UPDATE) & paths.ends_in("path", *leaves)
+    subscribed = (F.col("op") == UPDATE) & paths.ends_in(F.col("path"), leaves)
     edits = _with_canonical_path(log.where(subscribed | (F.col("op") == DELETE))).where(F.isnotnull("path"))
     if held is not None:
         # Held values have no seq, so they come before all new rows.
@@ -198,10 +200,11 @@ def held_values(tracked: DataFrame) -> DataFrame:
 
 def series_cardinality(log: DataFrame) -> DataFrame:
     """Estimate per leaf name how many distinct pairs of router and path there are, by HyperLogLog."""
-    updates = bind(log.where(F.col("op") == UPDATE), elements=paths.elements("path"))
-    sketch = F.hll_sketch_agg(F.xxhash64("router", "elements"), _SKETCH_BITS)
+    path = F.col("path")
+    updates = bind(log.where(F.col("op") == UPDATE), leaf=paths.leaf(path), path=paths.canonical(path))
+    sketch = F.hll_sketch_agg(F.xxhash64(*SERIES), _SKETCH_BITS)
     return (
-        updates.where(F.array_size("elements") > 0)
-        .groupBy(paths.name_of(F.element_at("elements", -1)).alias("leaf"))
+        updates.where(F.isnotnull("leaf"))
+        .groupBy("leaf")
         .agg(F.count("*").alias("updates"), F.hll_sketch_estimate(sketch).alias("series_estimate"))
     )

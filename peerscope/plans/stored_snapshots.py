@@ -55,7 +55,7 @@ def list_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def router_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest router's neighbor states and interface counters in time order."""
     space = Workspace(spark, data_dir)
-    return stored.router_history(space.table(_EVENTS), stored.busiest_router(space.table(_EVENTS)))
+    return stored.router_history(space.to_parse(_EVENTS), stored.busiest_router(space.table(_EVENTS)))
 
 
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:

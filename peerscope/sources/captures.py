@@ -26,8 +26,8 @@ _STREAMED_OBJECT = rf"(?:{STRING_TOKEN}|[^}}]|\}}(?!\s*\{{))++\}}?"
 
 def _dialect() -> Column:
     content = F.col("content")
-    sniffed = F.when(content.rlike(r"\A\s*\{"), STREAM).when(content.rlike(r"\A\s*\[\s*[{\]]"), CLI).otherwise(CLIENT)
-    return F.ifnull("kind", sniffed)
+    starts_with_object, starts_with_list = content.rlike(r'\A\s*\{\s*["}]'), content.rlike(r"\A\s*\[\s*[{\]]")
+    return F.ifnull("kind", F.when(starts_with_object, STREAM).when(starts_with_list, CLI).otherwise(CLIENT))
 
 
 def _by_dialect(client: Column, cli: Column, stream: Column) -> Column:
@@ -78,14 +78,14 @@ def capture_updates(captures: DataFrame) -> DataFrame:
     value_json = _by_dialect(
         update["val"].written(), update["values"].only_member().written(), update["val"]["Value"].only_member().written()
     )
-    written = F.col("val_json")
-    state = F.when(F.isnotnull(paths.entity("spelling", paths.NEIGHBOR)), state_reading(paths.leaf("spelling"), written))
+    written, path = F.col("val_json"), F.col("spelling")
+    state = F.when(F.isnotnull(paths.entity(path, paths.NEIGHBOR)), state_reading(paths.leaf(path), written))
     return bind(updates, spelling=spelling, val_json=value_json).select(
         "file_id",
         (F.col("index") + 1).alias("pos"),
         F.col("device").alias("router"),
         "found.ts_ns",
-        paths.canonical("spelling").alias("path"),
+        paths.canonical(path).alias("path"),
         F.when(~written.rlike(r"\A[\[{]"), json_values.read(written, Json.text)).alias("scalar_text"),
         F.upper(state).alias("state"),
         json_values.without_spaces(written).alias("val_json"),

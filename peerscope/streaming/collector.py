@@ -113,13 +113,11 @@ class _Collector:
         return router_snapshots.last_per_tick(marked.drop("first_new_us", "published_us"))
 
     def _message_rows(self, snapshots: DataFrame) -> DataFrame:
-        """Shape snapshots for the topic. A timer's have states as sent, input counters only, and null for []."""
+        """Shape snapshots for the topic. A timer's have input counters only, and null for []."""
         if self._cadence.timer:
             inputs = F.transform("interfaces", lambda entry: entry.dropFields("out_packets"))
             lists = {"interfaces": inputs, "bgp_neighbors": F.col("bgp_neighbors")}
             snapshots = snapshots.withColumns({name: _null_if_empty(entries) for name, entries in lists.items()})
-        else:
-            snapshots = router_snapshots.with_upper_states(snapshots)
         return snapshots.withColumnRenamed("snapshot_ts", "timestamp")
 
     def _withdrawals(self, held: DataFrame, state: DataFrame) -> DataFrame:

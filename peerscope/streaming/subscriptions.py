@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerscope import storage
 from peerscope.functions import paths
-from peerscope.functions.binding import bind
 from peerscope.operators import polls, updates
 from peerscope.operators.subtrees import DELETE, UPDATE, surviving
 from peerscope.operators.updates import EVENT_ORDER, PathRequest
@@ -54,7 +53,7 @@ def read_current_values(spark: SparkSession, table: str, request: PathRequest |
     """Answer a once or poll request from the table of ``keep_current_values``, also while that runs."""
     values = _value_table(spark, table).read().where(F.col("op") == UPDATE)
     if request is not None:
-        values = bind(values, elements=paths.split("path")).where(request.covers(F.col("elements")))
+        values = values.where(request.covers())
     return values.select("router", "path", "val", *EVENT_ORDER)
 
 
@@ -97,8 +96,8 @@ def subscribe_sampled(
     stored = _sample_table(spark, table)
 
     def handle(log: DataFrame, _) -> None:
-        timed = updates.in_intervals(log.where(paths.ends_in("path", *leaves)), interval_seconds)
-        stored.merge(timed.where(paths.in_subtree(paths.split("path"), subtree)), updates.last_per_interval)
+        timed = updates.in_intervals(log.where(paths.ends_in(F.col("path"), leaves)), interval_seconds)
+        stored.merge(timed.where(paths.in_subtrees(F.col("path"), [subtree])), updates.last_per_interval)
 
     return start_batches(stream_table(spark, source, "path_updates"), handle, checkpoint, follow)
 
