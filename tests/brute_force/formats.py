@@ -26,6 +26,17 @@ class Array(list):
     written = ""
 
 
+class String(str):
+    written = ""
+
+
+def _parse_string(text, start, strict):
+    content, end = json.decoder.scanstring(text, start, strict)
+    value = String(content)
+    value.written = text[start - 1 : end]
+    return value, end
+
+
 def _refuse(name):
     raise ValueError(name)
 
@@ -44,6 +55,7 @@ def _remembering(kind, parse):
 DECODER = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=_refuse)
 DECODER.parse_object = _remembering(Object, DECODER.parse_object)
 DECODER.parse_array = _remembering(Array, DECODER.parse_array)
+DECODER.parse_string = _parse_string
 DECODER.scan_once = json.scanner.py_make_scanner(DECODER)
 
 
@@ -79,7 +91,7 @@ def compact(value):
         return "{" + ",".join(f"{compact(name)}:{compact(item)}" for name, item in value.items()) + "}"
     if isinstance(value, list):
         return "[" + ",".join(map(compact, value)) + "]"
-    return value.written if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+    return value.written if isinstance(value, Number | String) else json.dumps(value, ensure_ascii=False)
 
 
 def integer(value):

@@ -10,10 +10,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from peerscope import session
 from peerscope.plans.catalog import equivalent_sql
 from peerscope.schemas import TABLES
 from tests import brute_force
@@ -21,6 +22,17 @@ from tests import brute_force
 # These columns hold JSON in no particular spelling.
 _JSON_COLUMNS = ("detail", "val_json")
 
+# Under these settings every input counts as large, and every group of more than a few rows is cut.
+AS_IF_LARGE = {session.SMALL_INPUT_BYTES: 0, session.SLICE_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+
+
+def session_with(spark: SparkSession, settings: dict) -> SparkSession:
+    """Return a session of its own, so that changed settings reach no other test."""
+    own = session.configure(spark.newSession())
+    for name, value in settings.items():
+        own.conf.set(name, str(value))
+    return own
+
 
 def _with_times_as_micros(table: pa.Table) -> pa.Table:
     columns = [column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column for column in table.columns]
@@ -60,7 +72,7 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 def _comparable(name: str, value):
     if name in _JSON_COLUMNS and value is not None:
         exact = json.loads(value, parse_int=Decimal, parse_float=Decimal)
-        return json.dumps(exact, sort_keys=True, default=lambda number: str(number.normalize() + 0))
+        return json.dumps(exact, sort_keys=True, default=lambda number: {"number": str(number.normalize() + 0)})
     return value
 
 
