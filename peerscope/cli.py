@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from peerscope.jobs import compliance, files, metrics, polls, topics, updates
+from peerscope.operators.staging import temporary_stages
 from peerscope.plans.catalog import QUERIES
 from peerscope.session import build_session
 from peerscope.streaming import collector, cpu, snapshots, status, subscriptions
@@ -140,4 +141,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     shutdown = threading.Event()
     if options.get("follow"):
         signal.signal(signal.SIGTERM, lambda *_: shutdown.set())
-    run_job(spark, job, options, shutdown)
+    with temporary_stages():
+        run_job(spark, job, options, shutdown)

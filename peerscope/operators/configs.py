@@ -74,7 +74,7 @@ def capture_diffs(log: DataFrame) -> DataFrame:
     Each leaf is flattened once and sent to both comparisons that it takes part in.
     """
     captures = ordered.scan(
-        _gets(log).select(*CAPTURE).distinct(),
+        stage_if_large(_gets(log).select(*CAPTURE).distinct()),
         ["device"],
         ["request_id"],
         earlier=ordered.previous("request_id"),

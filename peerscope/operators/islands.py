@@ -1,5 +1,7 @@
 """Groups of routers that are connected through established sessions with shared peers."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,25 +14,32 @@ from peerscope.operators.staging import stage, stage_if_large
 def peering_islands(polls: DataFrame) -> DataFrame:
     """Give every polled router its island, named after its first router, and the island's size."""
     up = latest_states(polls).where((F.col("state") == ESTABLISHED) & (F.col("neighbor") != UNKNOWN))
-    routers = polls.select("router").distinct().withColumn("node", F.col("router"))
-    for merges in _contract(up.select(F.col("router").alias("node"), "neighbor")):
-        moved = routers.join(merges, "node", "left").select("router", F.ifnull("into", "node").alias("node"))
-        routers = stage_if_large(moved)
-    islands = routers.groupBy("node").agg(F.min("router").alias("island"), F.count("*").alias("island_size"))
-    return routers.join(stage_if_large(islands), "node").drop("node")
+    steps = _contract(up.select(F.col("router").alias("node"), "neighbor"))
+    unmoved = polls.select(F.col("router").alias("node"), F.col("router").alias("into")).distinct()
+    # The last step is the smallest, so composing from there joins few rows until the end.
+    routers = stage(reduce(_after, reversed([unmoved, *steps])))
+    islands = routers.groupBy("into").agg(F.min("node").alias("island"), F.count("*").alias("island_size"))
+    return routers.join(stage_if_large(islands), "into").select(F.col("node").alias("router"), "island", "island_size")
+
+
+def _after(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Compose two tables of moves."""
+    onward = later.select(F.col("node").alias("into"), F.col("into").alias("onward"))
+    return earlier.join(onward, "into", "left").select("node", F.ifnull("onward", "into").alias("into"))
 
 
 def _contract(links: DataFrame) -> list[DataFrame]:
-    """Merge nodes that share a neighbor until none do; return each step's ``(node, into)`` table.
+    """Merge nodes that share a neighbor until none do; return each step's ``(node, into)`` moves.
 
     In a step every node moves into the lowest-ranked node that it shares a neighbor with. Ranks are
-    hashed anew each time, so even a long chain needs only about log(n) steps (randomised contraction,
-    Boegeholz, Brand and Todor, ICDE 2020). The routers of a neighbor are never paired with each other.
+    hashes, so even a long chain needs only about log(n) steps (randomised contraction: Boegeholz, Brand
+    and Todor, ICDE 2020). They change every second step, as two steps with the same ranks collapse
+    a star of any size. The routers of a neighbor are never paired with each other.
     """
     steps: list[DataFrame] = []
     while True:
         links = stage_if_large(links)
-        ranked = F.struct(F.xxhash64("node", F.lit(len(steps))).alias("rank"), "node")
+        ranked = F.struct(F.xxhash64("node", F.lit(len(steps) // 2)).alias("rank"), "node")
         leaders = links.groupBy("neighbor").agg(F.min(ranked).alias("leader"), F.count("*").alias("nodes"))
         shared = stage(links.join(stage_if_large(leaders.where(F.col("nodes") > 1)), "neighbor"))
         if shared.isEmpty():

@@ -29,7 +29,7 @@ def baseline(metrics: DataFrame, quantile: float = QUANTILE) -> DataFrame:
         .agg(F.count("latency").alias("copies"))
     )
     ranked = ordered.scan(
-        histogram,
+        stage_if_large(histogram),
         ["device_id"],
         ["latency"],
         up_to=ordered.running_sum("copies"),

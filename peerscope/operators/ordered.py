@@ -3,13 +3,13 @@
 A window function sorts a whole group in one task, which fails when one router or session holds a
 large share of a table. ``scan`` gives the same results, but cuts such groups into slices:
 
-1. A sample of the rows shows which groups are large and where to cut them. The cuts are values of
-   the order columns, so a burst of rows within one instant is cut as well.
-2. Each slice of a cut group is aggregated to one row, and a window over those few rows tells every
-   slice what the other slices contribute.
-3. The window runs per slice, and that contribution is merged in.
+1. A sample of the rows shows which groups are hot.
+2. Their rows are range-partitioned by the order columns, which also cuts a burst within one instant.
+3. Each slice is aggregated to one row, and a window over those few rows tells every slice what the
+   group's other slices contribute.
+4. The window runs per slice, and that contribution is merged in.
 
-All other groups stay whole, and the rows are shuffled once.
+All other groups stay whole and are shuffled once.
 """
 
 from collections.abc import Callable, Sequence
@@ -18,16 +18,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from peerscope.operators.staging import is_small, stage
-from peerscope.session import SLICE_ROWS, integer_setting
+from peerscope.operators.staging import is_small, stage, stage_if_large
+from peerscope.session import HOT_GROUP_ROWS, integer_setting
 
-# Slices grow beyond the preferred size rather than exceed this number, which bounds both broadcasts.
-_MAX_SLICES = 100_000
-_MIN_SLICE_ROWS = 20_000
-_PREFERRED_SLICE_ROWS = 2_000_000
-_SAMPLES_PER_SLICE = 16
+# By default a group is hot if it exceeds one core's share of the rows, kept between these limits.
+_ALWAYS_COLD_ROWS = 20_000
+_ALWAYS_HOT_ROWS = 8_000_000
+_SAMPLES_PER_HOT_GROUP = 64
+_SLICES_PER_HOT_GROUP = 8
+
+# These bound the list of hot groups and the broadcast of one row per slice. Beyond them slices
+# grow, and a group that stays whole has at most a ten-thousandth of the rows.
+_MAX_HOT_GROUPS = 10_000
+_MAX_SLICES = 50_000
 
-_GROUP, _POSITION, _CUTS, _SLICE = "_group", "_position", "_cuts", "_slice"
 _START = Window.unboundedPreceding
 
 
@@ -158,15 +162,24 @@ def _add(within: Column, across: Column) -> Column:
 def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
     """Add running values to the rows of each group of ``keys``, taken in ascending ``order``.
 
-    Rows that tie in ``order`` stay in one slice, so it should tell a group's rows apart.
+    Rows that tie in ``order`` stay in one slice, so it should tell a group's rows apart. A large
+    input is read several times; pass one that is costly to compute through ``stage_if_large``.
     """
-    if not is_small(rows):
-        rows = stage(rows)
-        cuts = _find_cuts(rows, keys, order)
-        if cuts is not None:
-            return _scan_slices(rows, cuts, keys, order, columns)
-    windows = _Windows.over(keys, order)
-    return rows.withColumns({name: value.finish(value.within(windows)) for name, value in columns.items()})
+    hot_hashes, slices = ([], 0) if is_small(rows) else _find_hot_groups(rows, keys)
+    if not hot_hashes:
+        windows = _Windows.over(keys, order)
+        return rows.withColumns({name: value.finish(value.within(windows)) for name, value in columns.items()})
+
+    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    # The ranges come from a random sample. Staging fixes them for both readers.
+    sliced = stage(rows.where(is_hot).repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
+    together = _with_carried(sliced, keys, order, columns).unionByName(rows.where(~is_hot), allowMissingColumns=True)
+    windows = _Windows.over([*keys, "_slice"], order)
+    merged = {
+        name: value.finish(value.merge(value.within(windows), F.col("_carried")[name]))
+        for name, value in columns.items()
+    }
+    return together.withColumns(merged).drop("_slice", "_carried")
 
 
 def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str) -> DataFrame:
@@ -177,7 +190,7 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str)
     """
     time = order[0]
     placed = scan(
-        rows,
+        stage_if_large(rows),
         keys,
         order,
         _before=previous(F.struct(label, time)),
@@ -185,7 +198,7 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str)
         _size=group_sum(F.lit(1)),
         _end=group_max(time),
     )
-    starts = placed.where(F.isnull("_before") | ~F.equal_null(f"_before.{label}", label))
+    starts = stage_if_large(placed.where(F.isnull("_before") | ~F.equal_null(f"_before.{label}", label)))
     boundary = F.struct("_place", F.col(time).alias("start"), F.col(f"_before.{time}").alias("prior"))
     return scan(starts, keys, ["_place"], run_no=row_number(), _next=following(boundary)).select(
         *rows.columns,
@@ -196,62 +209,33 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str)
     )
 
 
-def _slice_rows(rows: DataFrame) -> int:
-    spark, count = rows.sparkSession, rows.count()
-    one_core_share = count // spark.sparkContext.defaultParallelism
-    wanted = integer_setting(spark, SLICE_ROWS, min(max(one_core_share, _MIN_SLICE_ROWS), _PREFERRED_SLICE_ROWS))
-    return max(wanted, 2 * count // _MAX_SLICES, 1)
-
-
-def _find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame | None:
-    """Return the sorted cut positions of every group that exceeds a slice, or None if none does."""
-    slice_rows = _slice_rows(rows)
-    stride = min(_SAMPLES_PER_SLICE, slice_rows)
-    sample = rows.select(F.struct(*keys).alias(_GROUP), F.struct(*order).alias(_POSITION)).sample(stride / slice_rows, 0)
-    place = F.row_number().over(Window.partitionBy(_GROUP).orderBy(_POSITION))
-    # Results are the same with any set of cuts; the limit only makes the bound certain.
-    chosen = sample.withColumn("place", place).where(F.col("place") % stride == 0).limit(_MAX_SLICES)
-    cuts = stage(chosen.groupBy(_GROUP).agg(F.sort_array(F.collect_set(_POSITION)).alias(_CUTS)))
-    return None if cuts.isEmpty() else cuts
-
-
-def _cuts_before(cuts: Column, position: Column) -> Column:
-    """Count the sorted cuts below a position by binary search."""
-    steps = F.lit([1 << bit for bit in reversed(range(_MAX_SLICES.bit_length()))])
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.get(cuts, count + step - 1) < position, count + step).otherwise(count),
-    )
-
+def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
+    """Return the key hashes of the hot groups, and into how many slices to cut them all.
 
-def _scan_slices(
-    rows: DataFrame, cuts: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
-) -> DataFrame:
-    position = F.struct(*order)
-    sliced = (
-        rows.withColumn(_GROUP, F.struct(*keys))
-        .join(F.broadcast(cuts), _GROUP, "left")
-        .withColumn(_SLICE, F.when(F.isnotnull(_CUTS), _cuts_before(F.col(_CUTS), position)))
-        .drop(_CUTS)
-    )
-    summaries = (
-        sliced.where(F.isnotnull(_SLICE))
-        .groupBy(_GROUP, _SLICE)
-        .agg(*(value.summary(position).alias(name) for name, value in columns.items()))
-    )
-    among_slices = _Windows.over([_GROUP], [_SLICE])
-    carried = summaries.select(
-        _GROUP,
-        _SLICE,
-        F.struct(*(value.across(F.col(name), among_slices).alias(name) for name, value in columns.items())).alias(
-            "_carried"
-        ),
+    This only shares out the work. The result of a scan is the same whichever groups are cut.
+    """
+    spark = rows.sparkSession
+    chosen = integer_setting(spark, HOT_GROUP_ROWS)
+    least, most = (chosen, chosen) if chosen else (_ALWAYS_COLD_ROWS, _ALWAYS_HOT_ROWS)
+    rate = min(1.0, _SAMPLES_PER_HOT_GROUP / least)
+    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(rate, seed=0)
+    estimates = sample.rollup("hash").agg((F.count("*") / rate).alias("size")).where(F.col("size") > least)
+    sizes = dict(estimates.orderBy(F.desc("size")).limit(_MAX_HOT_GROUPS + 1).collect())
+
+    one_core_share = sizes.pop(None, 0) / spark.sparkContext.defaultParallelism
+    threshold = min(max(one_core_share, least), most)
+    hot = {key_hash: size for key_hash, size in sizes.items() if size > threshold}
+    return list(hot), min(int(sum(hot.values()) / threshold * _SLICES_PER_HOT_GROUP), _MAX_SLICES)
+
+
+def _with_carried(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+    """Add ``_carried``: for each running value, what the group's other slices contribute to the row's."""
+    summaries = sliced.groupBy("_slice", *keys).agg(
+        *(value.summary(F.struct(*order)).alias(name) for name, value in columns.items())
     )
-    in_slice = _Windows.over([*keys, _SLICE], order)
-    merged = {
-        name: value.finish(value.merge(value.within(in_slice), F.col("_carried")[name]))
-        for name, value in columns.items()
-    }
-    joined = sliced.join(F.broadcast(carried), [_GROUP, _SLICE], "left")
-    return joined.withColumns(merged).drop(_GROUP, _SLICE, "_carried")
+    among_slices = _Windows.over(keys, ["_slice"])
+    contributions = (value.across(F.col(name), among_slices).alias(name) for name, value in columns.items())
+    # Structs compare equal also where their keys are null.
+    identity = F.struct("_slice", *keys).alias("_identity")
+    carried = summaries.select(identity, F.struct(*contributions).alias("_carried"))
+    return sliced.select("*", identity).join(F.broadcast(carried), "_identity").drop("_identity")

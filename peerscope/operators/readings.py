@@ -9,6 +9,7 @@ from peerscope.functions.readings import COUNTER_LEAVES, counter_reading, direct
 from peerscope.functions.times import NS_PER_SECOND, US_PER_SECOND, from_epoch_ns
 from peerscope.operators import ordered
 from peerscope.operators.ranking import last_arrived, newest, number_points
+from peerscope.operators.staging import stage_if_large
 from peerscope.operators.subtrees import UPDATE
 
 
@@ -54,7 +55,8 @@ def hourly_throughput(counters: DataFrame) -> DataFrame:
     """
     series = ["router", "interface", "direction"]
     readings = newest(counters.where(F.isnotnull("ts_ns")), [*series, "ts_ns"], ["seq"]).drop("seq")
-    steps = ordered.scan(readings, series, ["ts_ns"], before=ordered.previous(F.struct("ts_ns", "octets")))
+    before = ordered.previous(F.struct("ts_ns", "octets"))
+    steps = ordered.scan(stage_if_large(readings), series, ["ts_ns"], before=before)
     gain, elapsed = F.col("octets") - F.col("before.octets"), F.col("ts_ns") - F.col("before.ts_ns")
     hours = (
         steps.where(F.isnotnull("before"))

@@ -119,7 +119,7 @@ def fold_sessions(ticked: DataFrame, cadence: Cadence) -> DataFrame:
     else:
         numbered = _number_ticks(due, keys)
     spans = ordered.scan(
-        numbered,
+        stage_if_large(numbered),
         [*keys, *ENTITY],
         ["tick_no"],
         winner=ordered.running_max(F.struct("seq", "pos", "value")),
@@ -160,9 +160,10 @@ def rebuild_snapshots(log: DataFrame, seconds: int = 3) -> DataFrame:
         F.when(is_delete, path).otherwise(F.col("name")).alias("name"),
         *EVENT_ORDER,
         "value",
-        paths.canonical(path).alias("path"),
+        "path",
     )
-    winners = stage(newest(events, ["router", "tick_us", *ENTITY], EVENT_ORDER))
+    winners = newest(events, ["router", "tick_us", *ENTITY], EVENT_ORDER)
+    winners = stage(winners.withColumn("path", paths.canonical(path)))
     markers = winners.groupBy("router", "tick_us").agg(F.max("seq").alias("seq")).withColumn("kind", F.lit(MARKER))
     numbered = stage(_number_ticks(winners.unionByName(markers, allowMissingColumns=True), ["router"]))
 
@@ -170,7 +171,8 @@ def rebuild_snapshots(log: DataFrame, seconds: int = 3) -> DataFrame:
     readings = with_next_delete(
         numbered.where(~kind.isin(MARKER, DELETE)), numbered.where(kind == DELETE), EVENT_ORDER, "tick_no"
     )
-    spans = ordered.scan(readings.drop("path"), ["router", *ENTITY], ["tick_no"], until_no=ordered.following("tick_no"))
+    readings = stage_if_large(readings.drop("path"))
+    spans = ordered.scan(readings, ["router", *ENTITY], ["tick_no"], until_no=ordered.following("tick_no"))
     spans = spans.withColumn("until_no", F.least("until_no", "deleted.tick_no"))
     own_tick = numbered.where(kind == MARKER).withColumn("until_no", F.col("tick_no") + 1)
     return _gather(spans.unionByName(own_tick, allowMissingColumns=True), ["router"], cadence)

@@ -9,6 +9,7 @@ from peerscope.functions.times import US_PER_SECOND, floor_div
 from peerscope.operators import ordered
 from peerscope.operators.metrics import HOT_CPU
 from peerscope.operators.polls import POLL_ORDER, SESSION, latest_states, usable
+from peerscope.operators.staging import stage_if_large
 
 
 def _is_drop() -> Column:
@@ -61,7 +62,7 @@ def with_device_load(events: DataFrame, metrics: DataFrame, minutes: int = 15, t
     measures = ("samples", "hot_samples", "cpu")
     # Samples have no seq, so they sort before the range ends of their instant.
     totals = ordered.scan(
-        range_ends.unionByName(load, allowMissingColumns=True),
+        stage_if_large(range_ends.unionByName(load, allowMissingColumns=True)),
         ["router"],
         ["at_us", "seq"],
         **{name: ordered.running_sum(or_else(name, 0)) for name in measures},
@@ -89,7 +90,7 @@ def disagreements(polls: DataFrame, readings: DataFrame) -> DataFrame:
     )
     asked = usable(polls).withColumns({"nanos": F.lit(0), "is_poll": F.lit(True)})
     answered = ordered.scan(
-        asked.unionByName(reports, allowMissingColumns=True),
+        asked.unionByName(stage_if_large(reports), allowMissingColumns=True),
         SESSION,
         ["ts", "nanos", "is_poll", "seq"],
         report=ordered.latest("report"),

@@ -12,6 +12,7 @@ from peerscope.operators import ordered
 from peerscope.operators.ranking import newest, top
 from peerscope.operators.snapshot_entries import INTERFACE_RECORD, NEIGHBOR_RECORD, read_interfaces, read_neighbors
 from peerscope.operators.snapshot_messages import LISTS
+from peerscope.operators.staging import stage_if_large
 
 
 def _router() -> Column:
@@ -107,7 +108,8 @@ def entities(events: DataFrame) -> DataFrame:
         .union(named(neighbor_states(events), "neighbor"))
         .union(named(interface_counters(events), "interface"))
     )
-    numbered = ordered.scan(found.distinct(), ["router", "level"], ["entity"], entity_no=ordered.row_number())
+    distinct = stage_if_large(found.distinct())
+    numbered = ordered.scan(distinct, ["router", "level"], ["entity"], entity_no=ordered.row_number())
     return numbered.withColumn("entity_no", F.col("entity_no").cast("int"))
 
 
@@ -131,7 +133,7 @@ def router_history(events: DataFrame, router: str | None) -> DataFrame:
     values = ["ts", "state", "in_packets", "out_packets"]
     # Copies are interchangeable; telling them apart lets a large group of them be split.
     numbered = ordered.scan(
-        points.withColumn("copy", F.monotonically_increasing_id()),
+        stage_if_large(points.withColumn("copy", F.monotonically_increasing_id())),
         ["entity_kind", "entity"],
         [*values, "copy"],
         point_no=ordered.row_number(),

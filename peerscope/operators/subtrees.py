@@ -48,6 +48,6 @@ def with_next_delete(updates: DataFrame, deletes: DataFrame, order: Sequence[str
     threats = updates.select(*series).distinct().withColumn("prefix", F.explode(paths.ancestors(F.col("path"))))
     threats = stage_if_large(threats.join(removals, place, "left_semi"))
     exposed = updates.join(threats, series, "left").withColumn("prefix", F.ifnull("prefix", "path"))
-    timeline = exposed.unionByName(removals, allowMissingColumns=True)
+    timeline = stage_if_large(exposed.unionByName(removals, allowMissingColumns=True))
     answered = ordered.scan(timeline, place, order, deleted=ordered.upcoming("deleted"))
     return answered.where(F.isnotnull("path")).groupBy(*updates.columns).agg(F.min("deleted").alias("deleted"))

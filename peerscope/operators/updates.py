@@ -12,7 +12,7 @@ from peerscope.functions.text import UNKNOWN, or_else
 from peerscope.functions.times import NS_PER_SECOND, US_PER_SECOND, Instant, epoch_ns, floor_div, from_epoch_ns
 from peerscope.operators import ordered
 from peerscope.operators.ranking import newest
-from peerscope.operators.staging import stage
+from peerscope.operators.staging import stage, stage_if_large
 from peerscope.operators.subtrees import DELETE, UPDATE, surviving, with_next_delete
 
 SERIES = ("router", "path")
@@ -100,9 +100,9 @@ def history_range(log: DataFrame, start: Instant | None, end: Instant | None) ->
     if start is None or end is None:
         raise ValueError("a history range needs both a start and an end")
     in_range = (F.col("ts_ns") >= epoch_ns(start)) & (F.col("ts_ns") < epoch_ns(end))
-    events = _with_canonical_path(log.where(F.col("op").isin(UPDATE, DELETE) & in_range))
+    events = log.where(F.col("op").isin(UPDATE, DELETE) & in_range)
     numbered = ordered.scan(events, ["router"], EVENT_ORDER, event_no=ordered.row_number())
-    return numbered.select("router", "event_no", "seq", "ts_ns", "op", "path", "val")
+    return _with_canonical_path(numbered).select("router", "event_no", "seq", "ts_ns", "op", "path", "val")
 
 
 def state_as_of(log: DataFrame, instants: Sequence[Instant]) -> DataFrame:
@@ -119,7 +119,7 @@ def state_as_of(log: DataFrame, instants: Sequence[Instant]) -> DataFrame:
 
 def changes(log: DataFrame, heartbeat_seconds: int | None = 60) -> DataFrame:
     """Thin each path's updates to its first, its changes and the first of every heartbeat interval."""
-    updates = timed_edits(log, UPDATE).select("seq", *SERIES, "ts_ns", "val")
+    updates = stage_if_large(timed_edits(log, UPDATE).select("seq", *SERIES, "ts_ns", "val"))
     steps = ordered.scan(updates, SERIES, EVENT_ORDER, before=ordered.previous(F.struct("ts_ns", "val")))
     cause = F.when(F.isnull("before"), "first").when(~F.equal_null("val", "before.val"), "change")
     if heartbeat_seconds:
@@ -144,7 +144,7 @@ def sample(log: DataFrame, seconds: int = 10, suppress_redundant: bool = True) -
     samples = last_per_interval(in_intervals(log, seconds)).drop("seq")
     if not suppress_redundant:
         return samples
-    steps = ordered.scan(samples, SERIES, ["interval_start"], before=ordered.previous(F.struct("val")))
+    steps = ordered.scan(stage_if_large(samples), SERIES, ["interval_start"], before=ordered.previous(F.struct("val")))
     return steps.where(F.isnull("before") | ~F.equal_null("val", "before.val")).drop("before")
 
 
@@ -161,7 +161,7 @@ def track_changes(log: DataFrame, leaves: Sequence[str], held: DataFrame | None
     edits = stage(edits)
     updates, deletes = (edits.where(F.col("op") == op).drop("op") for op in (UPDATE, DELETE))
     steps = ordered.scan(
-        with_next_delete(updates, deletes, ["seq"], "ts_ns"),
+        stage_if_large(with_next_delete(updates, deletes, ["seq"], "ts_ns")),
         SERIES,
         ["seq"],
         before=ordered.previous(F.struct("val", "deleted")),

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
 SMALL_INPUT_BYTES = "spark.peerscope.smallInputBytes"
-SLICE_ROWS = "spark.peerscope.sliceRows"
+HOT_GROUP_ROWS = "spark.peerscope.hotGroupRows"
 MAX_FILES_PER_BATCH = "spark.peerscope.maxFilesPerBatch"
 MAX_MESSAGES_PER_BATCH = "spark.peerscope.maxMessagesPerBatch"
 DATABASE_URL = "spark.peerscope.database.url"
@@ -19,6 +19,8 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split the partition of a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing and gathering cost far more per shuffled byte than Spark's default of 1 MB assumes.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }

@@ -47,7 +47,7 @@ def _fields(line: Column) -> Column:
 
 
 def parse_metrics_csv(files: DataFrame) -> DataFrame:
-    """Return every record with its typed values and a ``problem``, which is null if it is sound.
+    """Return every record with its typed values and, unless it is sound, its ``problem`` and ``line``.
 
     A file without a usable header gives a row for its first line too, so that it gets reported.
     """
@@ -71,7 +71,8 @@ def parse_metrics_csv(files: DataFrame) -> DataFrame:
         if convert:
             problem = problem.when(F.isnotnull(texts[column]) & F.isnull(column), f"bad {name}")
     typed = bind(bind(records, fields=_fields(F.col("line"))), **values)
-    return typed.select("file_id", "line_no", *_COLUMNS, "file_name", "line", problem.alias("problem"))
+    judged = typed.withColumn("problem", problem).withColumn("line", F.when(F.isnotnull("problem"), F.col("line")))
+    return judged.select("file_id", "line_no", *_COLUMNS, "file_name", "problem", "line")
 
 
 def sound_records(parsed: DataFrame) -> DataFrame:

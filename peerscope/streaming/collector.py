@@ -5,7 +5,8 @@ end. Between batches each session keeps only its last reading per entity and its
 
 Nothing that comes late is dropped. All readings are also logged in the checkpoint, and a session that
 gets one for a published interval is folded again from that log. The corrected snapshots are published
-anew, so a consumer takes the last message for each session and time.
+anew, so a consumer takes the last message for each session and time. The log also lets a session that
+has been quiet for an hour go *dormant*, and keep a single row of state.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ _MESSAGE_SCHEMA = """
     bgp_neighbors ARRAY<STRUCT<neighbor_ip: STRING, state: STRING>>"""
 
 _FLUSH = "-flush"
+_DORMANT_AFTER_US = 3600 * US_PER_SECOND
 
 
 class _Collector:
@@ -79,38 +81,36 @@ class _Collector:
         self._flushed = closed_us is None and not is_replay
 
     def _advance(self, arrived: DataFrame, held: DataFrame | None, closed_us: int | None) -> DataFrame:
+        """Compute the next state. Ticks up to ``closed_us`` fall due, or all of them if that is None."""
         tick_after, published = self._cadence.tick_after, F.col("published_us")
-        times = arrived.select(
-            *SESSION,
-            *(F.col("at_us").alias(name) for name in ("start_us", "end_us", "first_new_us")),
-            F.lit(None).cast("bigint").alias("through_us"),
-        )
-        readings = arrived
-        if held is not None:
-            times = times.unionByName(_sessions(held), allowMissingColumns=True)
-            readings = arrived.unionByName(held.select(*arrived.columns))
-        sessions = stage_if_large(
-            times.groupBy(*SESSION).agg(
-                F.min("start_us").alias("start_us"),
-                F.max("end_us").alias("end_us"),
-                F.min("first_new_us").alias("first_new_us"),
-                F.max("through_us").alias("published_us"),
-            )
-        )
+        sessions = stage_if_large(_progress(arrived, held))
+        readings = arrived if held is None else arrived.unionByName(held.select(*arrived.columns))
 
         # Published ticks collapse into the last of them, which leaves one reading per entity.
-        is_late = or_else(F.col("first_new_us") < published, False)
-        rows = readings.join(sessions.where(~is_late), list(SESSION))
+        rows = readings.join(sessions.where(~F.col("needs_log")), list(SESSION))
         rows = rows.withColumn("tick_us", F.greatest(tick_after(F.col("at_us")), published))
-        if held is not None and not sessions.where(is_late).isEmpty():
-            logged = read_parquet(self._spark, self._log, READINGS_SCHEMA).join(sessions.where(is_late), list(SESSION))
+        if held is not None and (logged := self._logged(sessions.where("needs_log"))) is not None:
             rows = rows.unionByName(logged.withColumn("tick_us", tick_after(F.col("at_us"))))
 
-        through = tick_after(F.col("end_us"))
+        through, dormant = tick_after(F.col("end_us")), F.col("dormant")
         if closed_us is not None:
+            dormant |= (through == published) & (through < closed_us - _DORMANT_AFTER_US)
             through = F.least(through, tick_after(F.greatest(F.lit(closed_us), published)) - self._cadence.step_us)
-        marked = rows.withColumns({"after_us": F.least(published, "first_new_us"), "through_us": through})
-        return router_snapshots.last_per_tick(marked.drop("first_new_us", "published_us"))
+        marks = {
+            "after_us": F.least(published, "first_new_us"),
+            "through_us": through,
+            "dormant": F.isnull("first_new_us") & dormant,
+        }
+        kept = rows.withColumns(marks).where(~F.col("dormant") | (F.col("kind") == MARKER))
+        return router_snapshots.last_per_tick(kept.drop("first_new_us", "published_us", "needs_log"))
+
+    def _logged(self, sessions: DataFrame) -> DataFrame | None:
+        """Return all readings that the sessions ever had; None if there are no sessions."""
+        since_us = sessions.agg(F.min("start_us")).first()[0]
+        if since_us is None:
+            return None
+        log = read_parquet(self._spark, self._log, READINGS_SCHEMA)
+        return log.where(F.col("at_us") >= since_us).join(sessions, list(SESSION))
 
     def _message_rows(self, snapshots: DataFrame) -> DataFrame:
         """Shape snapshots for the topic. A timer's have input counters only, and null for []."""
@@ -132,7 +132,30 @@ class _Collector:
 
 def _sessions(state: DataFrame) -> DataFrame:
     markers = state.where(F.col("kind") == MARKER)
-    return markers.groupBy(*SESSION, "start_us", "end_us", "through_us").agg(F.max("seq").alias("seq"))
+    return markers.groupBy(*SESSION, "start_us", "end_us", "through_us", "dormant").agg(F.max("seq").alias("seq"))
+
+
+def _progress(arrived: DataFrame, held: DataFrame | None) -> DataFrame:
+    """Tell per session how far it has come, and whether the held state can't take its new readings."""
+    times = arrived.selectExpr(
+        *SESSION,
+        "at_us AS start_us",
+        "at_us AS end_us",
+        "at_us AS first_new_us",
+        "CAST(NULL AS BIGINT) AS through_us",
+        "false AS dormant",
+    )
+    if held is not None:
+        times = times.unionByName(_sessions(held), allowMissingColumns=True)
+    sessions = times.groupBy(*SESSION).agg(
+        F.min("start_us").alias("start_us"),
+        F.max("end_us").alias("end_us"),
+        F.min("first_new_us").alias("first_new_us"),
+        F.max("through_us").alias("published_us"),
+        F.max("dormant").alias("dormant"),
+    )
+    is_late = or_else(F.col("first_new_us") < F.col("published_us"), False)
+    return sessions.withColumn("needs_log", is_late | (F.col("dormant") & F.isnotnull("first_new_us")))
 
 
 def _null_if_empty(entries: Column) -> Column:

@@ -22,8 +22,8 @@ from tests import brute_force
 # These columns hold JSON in no particular spelling.
 _JSON_COLUMNS = ("detail", "val_json")
 
-# Under these settings every input counts as large, and every group of more than a few rows is cut.
-AS_IF_LARGE = {session.SMALL_INPUT_BYTES: 0, session.SLICE_ROWS: 3, "spark.sql.autoBroadcastJoinThreshold": -1}
+# Under these settings every input counts as large, and every group of more than a dozen rows is cut.
+AS_IF_LARGE = {session.SMALL_INPUT_BYTES: 0, session.HOT_GROUP_ROWS: 12, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def session_with(spark: SparkSession, settings: dict) -> SparkSession:

@@ -32,9 +32,9 @@ def _by_hand(rows: list[tuple]):
             yield *row, index + 1, *neighbors, *nearest, *greatest, sum(so_far), sum(whole)
 
 
-@pytest.mark.parametrize("slice_rows", [None, 1, 20, 10_000])
-def test_running_values_match_a_plain_loop(spark, slice_rows):
-    own = session_with(spark, {**AS_IF_LARGE, session.SLICE_ROWS: slice_rows} if slice_rows else {session.SMALL_INPUT_BYTES: 2**63})
+@pytest.mark.parametrize("hot_rows", [None, 8, 100, 10_000])
+def test_running_values_match_a_plain_loop(spark, hot_rows):
+    own = session_with(spark, {**AS_IF_LARGE, session.HOT_GROUP_ROWS: hot_rows} if hot_rows else {session.SMALL_INPUT_BYTES: 2**63})
     rows, amount = _rows(), F.ifnull("value", F.lit(0))
     result = ordered.scan(
         own.createDataFrame(rows, "key string, time int, seq int, value int"),
@@ -56,7 +56,7 @@ def test_running_values_match_a_plain_loop(spark, slice_rows):
 def test_one_key_at_one_instant_is_shared_among_tasks(spark):
     settings = {
         session.SMALL_INPUT_BYTES: 0,
-        session.SLICE_ROWS: 500,
+        session.HOT_GROUP_ROWS: 4000,
         "spark.sql.shuffle.partitions": 16,
         "spark.sql.adaptive.coalescePartitions.enabled": False,
     }

@@ -127,6 +127,28 @@ def timer_corrects_snapshots_for_late_responses(feed):
     assert not feed.published().where(F.col("payload").contains('"withdrawn":true')).isEmpty()
 
 
+@scenario
+def a_dormant_session_holds_one_row_and_forgets_nothing(feed):
+    def arrive(router: str, seconds: int, neighbor: str, final: bool = False) -> None:
+        elements = [{"name": "neighbor", "key": [("neighbor-address", neighbor)]}, {"name": "session-state", "key": None}]
+        update = {"elem": elements, "val": {"string_val": "IDLE"}}
+        response = dict(seq=seconds, received_at=seconds * 10**6, router=router, session_id=1, kind="update", prefix=None)
+        feed.add("gnmi_responses", [{**response, "updates": [update]}])
+        collector.collect_snapshots(feed.spark, feed.source, feed.topic, feed.checkpoint, final=final).awaitTermination()
+
+    arrive("sleepy", 0, "early")
+    arrive("busy", 10, "other")
+    arrive("busy", 7200, "other")
+    state = feed.spark.read.parquet(str(max(Path(feed.checkpoint).glob("carried/step=*"))))
+    assert state.where("router = 'sleepy'").count() == 1
+
+    arrive("sleepy", 7300, "late", final=True)
+    standing = collector.published_snapshots(feed.published())
+    printed = standing.select("router", "session_id", "timestamp", neighbors_text(), interfaces_text())
+    assert_rows(printed, feed.expected("collect_router_snapshots"))
+    assert feed.published().count() == 4
+
+
 @scenario
 def chain_from_responses_to_alerts(feed):
     def chain(final: bool = False):
