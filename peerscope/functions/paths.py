@@ -62,11 +62,11 @@ def canonical(path: Column) -> Column:
         has_key_pair = bare.contains("][")
         has_more_pairs = has_key_pair & (F.substring_index(bare, "][", 2) != bare)
         first, second = _after_last(_before(bare, "]["), "["), _before(_after_last(bare, "]["), "]")
-        swapped = F.replace(bare, F.format_string("[%s][%s]", first, second), F.format_string("[%s][%s]", second, first))
+        as_sent, reordered = F.format_string("[%s][%s]", first, second), F.format_string("[%s][%s]", second, first)
         rebuilt = F.array_join(F.transform(_split(bare), _with_sorted_keys), "/")
         return (
             F.when(bare.contains("//") | bare.endswith("/") | has_more_pairs, rebuilt)
-            .when(has_key_pair & (_before(first, "=") > _before(second, "=")), swapped)
+            .when(has_key_pair & (_before(first, "=") > _before(second, "=")), F.replace(bare, as_sent, reordered))
             .when(bare != "", bare)
         )
 

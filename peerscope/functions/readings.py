@@ -24,7 +24,8 @@ def _usual_content(leaf: Column, json_text: Column, scalar: str) -> Column:
     """
     name = F.substring_index(F.substring_index(F.substr(json_text, F.lit(3)), '"', 1), ":", -1)
     is_wrapped = full_match(json_text, rf'\{{"(?:[\w-]++:)?[\w-]++":(?:{scalar})\}}') & (name == leaf)
-    return F.when(full_match(json_text, scalar) | is_wrapped, F.btrim(F.substring_index(json_text, ":", -1), F.lit('"}')))
+    content = F.btrim(F.substring_index(json_text, ":", -1), F.lit('"}'))
+    return F.when(full_match(json_text, scalar) | is_wrapped, content)
 
 
 def state_reading(leaf: Column, json_text: Column, plain_text: Column | None = None) -> Column:

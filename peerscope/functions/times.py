@@ -5,10 +5,12 @@ Epoch nanoseconds have more digits than a double, so all arithmetic on them is i
 
 import re
 from datetime import UTC, datetime, timedelta
+from typing import Literal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from peerscope.functions.binding import let
 from peerscope.functions.text import INTEGER, cast_if, full_match
 
 US_PER_SECOND = 1_000_000
@@ -19,10 +21,12 @@ _CLOCK = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}"
 _FRACTION = r"(?:\.([0-9]+))?"
 _ZONE = r"(Z|[+-][0-9]{2}:[0-9]{2})"
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-_YEAR_10000_SECONDS = 253_402_300_800
+_YEAR_10000_US = 253_402_300_800 * US_PER_SECOND
+_NS_PER_UNIT = {"s": NS_PER_SECOND, "ms": 1_000_000, "us": 1000, "ns": 1}
 _NANOSECONDS_ABOVE = 10**12
 
 Instant = str | int
+EpochUnit = Literal["auto", "s", "ms", "us", "ns"]
 
 
 def floor_div(number: Column, divisor: int) -> Column:
@@ -47,19 +51,20 @@ def iso_seconds(time: Column | str) -> Column:
     return F.to_csv(F.struct(time), options)
 
 
-def message_time(text: Column, is_number: Column) -> Column:
-    """Read a time in the forms that producers send: ISO text, epoch seconds or epoch nanoseconds.
+def message_time(text: Column, is_number: Column, unit: EpochUnit = "auto") -> Column:
+    """Read a time in the forms that producers send: ISO text or digits that count from the epoch.
 
-    Only a JSON number above 10^12 counts as nanoseconds, so epoch milliseconds land in 1970.
-    Anything unreadable or outside the years 1970 to 9999 gives null.
+    With the unit ``auto`` a JSON number above 10^12 is nanoseconds and all else seconds, so epoch
+    milliseconds land in 1970. Anything unreadable or outside the years 1970 to 9999 gives null.
     """
-    number = cast_if(text, "[0-9]+", "decimal(21,0)")
-    micros = (
-        F.when(number.isNull(), F.unix_micros(iso_time(text)))
-        .when(is_number & (number > _NANOSECONDS_ABOVE), F.call_function("div", number, F.lit(1000)))
-        .when(number < _YEAR_10000_SECONDS, number.cast("bigint") * US_PER_SECOND)
-    )
-    return F.when(micros.between(0, _YEAR_10000_SECONDS * US_PER_SECOND - 1), F.timestamp_micros(micros))
+    count = cast_if(text, "[0-9]+", "decimal(21,0)")
+    if unit == "auto":
+        unit_ns = F.when(is_number & (count > _NANOSECONDS_ABOVE), 1).otherwise(NS_PER_SECOND)
+    else:
+        unit_ns = F.lit(_NS_PER_UNIT[unit])
+    counted = F.floor(count * unit_ns / 1000).try_cast("bigint")
+    micros = F.when(count.isNull(), F.unix_micros(iso_time(text))).otherwise(counted)
+    return let(micros, lambda time: F.when(time.between(0, _YEAR_10000_US - 1), F.timestamp_micros(time)))
 
 
 def epoch_ns(instant: Instant) -> int:

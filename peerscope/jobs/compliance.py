@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscope.operators import config_model, configs, flows, switches
-from peerscope.operators.staging import cached, stage
-from peerscope.sinks.reports import CONSOLE, report_lines, write_report
+from peerscope.operators.staging import stage
+from peerscope.sinks.reports import report_lines, write_report
 from peerscope.sinks.tables import KeyedTable, hash_partition, in_order
 from peerscope.sources.files import read_files
 from peerscope.sources.switches import SWITCH_JSON, open_switch_json
 from peerscope.sources.tables import read_parquet, read_table
 
 
-def audit_switches(spark: SparkSession, source: str, report: str = CONSOLE) -> DataFrame:
+def audit_switches(spark: SparkSession, source: str, report: str) -> DataFrame:
     """Report the result of validating each interface of JSON switch documents, and the unreadable documents."""
     documents = open_switch_json(read_files(spark, source, SWITCH_JSON))
     results = stage(switches.audit(documents))
@@ -24,15 +24,15 @@ def audit_switches(spark: SparkSession, source: str, report: str = CONSOLE) -> D
 
 
 def enforce_intents(
-    spark: SparkSession, flow_table: str, intent_table: str, access_list: str, report: str = CONSOLE
+    spark: SparkSession, flow_table: str, intent_table: str, access_list: str, report: str
 ) -> DataFrame:
     """Alert on flows that break an intent, add the missing deny rules to the access list, and return it."""
-    violating = flows.violations(read_table(spark, flow_table, "flows"), read_table(spark, intent_table, "intents"))
-    with cached(violating):
-        template = "ALERT flow %d from %s to %s violates %s"
-        write_report(report_lines(violating, template, "flow_id", "src", "dst", "policy"), report)
-        missing = flows.missing_rules(violating, read_table(spark, access_list, "acl_rules"))
-        missing.withColumn("added", F.lit(True)).write.mode("append").parquet(access_list)
+    intents = read_table(spark, intent_table, "intents")
+    violating = stage(flows.violations(read_table(spark, flow_table, "flows"), intents))
+    template = "ALERT flow %d from %s to %s violates %s"
+    write_report(report_lines(violating, template, "flow_id", "src", "dst", "policy"), report)
+    missing = flows.missing_rules(violating, read_table(spark, access_list, "acl_rules"))
+    missing.withColumn("added", F.lit(True)).write.mode("append").parquet(access_list)
     return read_parquet(spark, access_list, "acl_rule STRING, added BOOLEAN").fillna(False)
 
 
@@ -42,11 +42,14 @@ def apply_config_changes(spark: SparkSession, source: str, table: str) -> DataFr
     A device's newest capture replaces what is stored for it, and later requests are applied on top.
     """
     stored = KeyedTable(spark, table, configs.EDIT_SCHEMA, hash_partition("device"))
-    stored.merge(configs.leaf_edits(configs.since_newest_capture(read_table(spark, source, "config_log"))), configs.resolve_edits)
+    log = configs.since_newest_capture(read_table(spark, source, "config_log"))
+    is_capture = F.col("op") == configs.GET
+    for rows in (log.where(is_capture), log.where(~is_capture)):
+        stored.merge(configs.leaf_edits(rows), configs.resolve_edits)
     return configs.remaining_leaves(stored.read())
 
 
-def preview_config_changes(spark: SparkSession, source: str, report: str = CONSOLE) -> DataFrame:
+def preview_config_changes(spark: SparkSession, source: str, report: str) -> DataFrame:
     """Report, device by device, the net difference that pending configuration requests would make."""
     differences = stage(configs.change_preview(read_table(spark, source, "config_log")))
     by_device = in_order(differences, "device", "path", F.desc("sign"))
@@ -54,7 +57,7 @@ def preview_config_changes(spark: SparkSession, source: str, report: str = CONSO
     return differences
 
 
-def validate_configs(spark: SparkSession, source: str, model: str | None = None, report: str = CONSOLE) -> DataFrame:
+def validate_configs(spark: SparkSession, source: str, report: str, model: str | None = None) -> DataFrame:
     """Report where each device's newest configuration breaks a data model, by default the router model."""
     leaves = configs.leaves(configs.newest_captures(read_table(spark, source, "config_log")))
     violations = stage(config_model.validate(leaves, config_model.DataModel.load(model)))

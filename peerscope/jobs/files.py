@@ -4,7 +4,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from peerscope.sinks.reports import CONSOLE, report_lines, write_report
+from peerscope.sinks.reports import report_lines, write_report
 from peerscope.sinks.tables import write_table
 from peerscope.sources import captures, state_files, switches
 from peerscope.sources.files import read_files
@@ -24,7 +24,7 @@ def load_files(spark: SparkSession, source: str, kind: FileKind, table: str) ->
     return write_table(PARSERS[kind](read_files(spark, source, kind)), table, "append")
 
 
-def load_captures(spark: SparkSession, source: str, table: str, report: str = CONSOLE) -> DataFrame:
+def load_captures(spark: SparkSession, source: str, table: str, report: str) -> DataFrame:
     """Append the updates of saved device responses to a table, report unreadable files, and return the table."""
     opened = captures.open_captures(read_files(spark, source, *captures.DIALECTS))
     write_report(report_lines(captures.unreadable_captures(opened), "%s: UNREADABLE", "file_name"), report)

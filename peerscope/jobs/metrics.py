@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 from peerscope.functions.times import Instant
 from peerscope.operators import metrics
 from peerscope.operators.staging import cached
-from peerscope.sinks.reports import CONSOLE, report_lines, write_report
+from peerscope.sinks.reports import report_lines, write_report
 from peerscope.sources.files import read_files
 from peerscope.sources.metrics_csv import METRICS_CSV, parse_metrics_csv, sound_records
 from peerscope.sources.tables import read_table
 
 
-def load_metrics(spark: SparkSession, source: str, table: str, report: str = CONSOLE) -> None:
+def load_metrics(spark: SparkSession, source: str, table: str, report: str) -> None:
     """Append the sound records of headered CSV files to a table, and report the others."""
     with cached(parse_metrics_csv(read_files(spark, source, METRICS_CSV))) as records:
         sound_records(records).write.mode("append").parquet(table)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerscope.operators import polls, sessions
 from peerscope.operators.matrices import labels_of, wide_form
 from peerscope.operators.staging import stage
-from peerscope.sinks.reports import CONSOLE, report_lines, write_report
+from peerscope.sinks.reports import report_lines, write_report
 from peerscope.sinks.tables import KeyedTable, day_partition
 from peerscope.sources.files import read_files
 from peerscope.sources.state_files import STATE_CSV, STATUS_LOG, parse_state_csv, parse_status_log
@@ -43,7 +43,7 @@ def merge_history(
     return polls.with_merge_action(history.read())
 
 
-def triage_neighbors(spark: SparkSession, poll_table: str, probe_table: str, report: str = CONSOLE) -> DataFrame:
+def triage_neighbors(spark: SparkSession, poll_table: str, probe_table: str, report: str) -> DataFrame:
     """Report the latest name lookup, ping and admin status of every session that isn't established."""
     probes = read_table(spark, probe_table, "neighbor_probes")
     findings = stage(sessions.triage(read_table(spark, poll_table, "state_polls"), probes))

@@ -16,7 +16,13 @@ from peerscope.sources.tables import read_table
 SaveMode = Literal["errorifexists", "append", "overwrite"]
 
 # The CSV header's name for each column, as the pollers spell it.
-_STATE_HEADER = {"ts": "timestamp", "neighbor": "neighbor-address", "state": "session-state", "router": "router", "seq": "seq"}
+_STATE_HEADER = {
+    "ts": "timestamp",
+    "neighbor": "neighbor-address",
+    "state": "session-state",
+    "router": "router",
+    "seq": "seq",
+}
 
 
 def _update_log(spark: SparkSession, source: str) -> DataFrame:
@@ -32,7 +38,9 @@ def export_session_states(spark: SparkSession, source: str, folder: str, mode: S
     return read_csv(spark, folder, records.schema).toDF(*_STATE_HEADER)
 
 
-def export_neighbor_fields(spark: SparkSession, source: str, folder: str, mode: SaveMode = "errorifexists") -> DataFrame:
+def export_neighbor_fields(
+    spark: SparkSession, source: str, folder: str, mode: SaveMode = "errorifexists"
+) -> DataFrame:
     """Save every field reported about a neighbor as headered CSV, and return what the folder then holds."""
     fields = responses.neighbor_fields(spread(read_table(spark, source, "gnmi_responses")))
     write_csv(fields, folder, mode)
@@ -49,7 +57,8 @@ def export_subtrees(
     data_type: str = "all",
 ) -> DataFrame:
     """Save the updates below the requested subtrees as JSON files, and return them as saved."""
-    selected = updates.select_subtrees(_update_log(spark, source), updates.PathRequest(paths, prefix, router, data_type))
+    request = updates.PathRequest(paths, prefix, router, data_type)
+    selected = updates.select_subtrees(_update_log(spark, source), request)
     selected.write.json(folder)
     return spark.read.schema(selected.schema).json(folder)
 

@@ -27,11 +27,14 @@ def _detail() -> Column:
 def _checked(messages: DataFrame) -> DataFrame:
     """Parse snapshots and add both measures, and the ``reason`` to alert or null."""
     register_health_functions(messages.sparkSession)
-    measured = json_objects(messages).withColumns(
-        {"down": _call("down_neighbors", "bgp_neighbors"), "total": _call("total_in_packets", "interfaces")}
+    measured = bind(
+        json_objects(messages),
+        down_neighbors=_call("down_neighbors", "bgp_neighbors"),
+        total_in_packets=_call("total_in_packets", "interfaces"),
     )
-    reason = F.when(F.col("down_neighbors") > 0, "neighbor_down").when(F.col("total_in_packets") == 0, "zero_in_packets")
-    return bind(measured, down_neighbors=F.col("down"), total_in_packets=F.col("total")).withColumn("reason", reason)
+    reason = F.when(F.col("down_neighbors") > 0, "neighbor_down")
+    reason = reason.when(F.col("total_in_packets") == 0, "zero_in_packets")
+    return measured.withColumn("reason", reason)
 
 
 def snapshot_health(messages: DataFrame) -> DataFrame:

@@ -142,7 +142,8 @@ def _entry_violations(modelled: DataFrame, model: DataModel) -> DataFrame:
     def judged(own: Column) -> Column:
         choice, condition = own["choice"], own["when"]
         rival = F.exists("leaves.choice", lambda other: (other["name"] == choice["name"]) & (other != choice))
-        met = F.exists("leaves", lambda other: (other["rule"] == condition["path"]) & (other["value"] == condition["equals"]))
+        tested = F.filter("leaves", lambda other: other["rule"] == condition["path"])
+        met = F.array_contains(tested["value"], condition["equals"])
         return F.array(
             F.when(rival, finding(own["path"], own["value"], "choice_conflict")),
             F.when(condition.isNotNull() & ~met, finding(own["path"], own["value"], "condition_not_met")),

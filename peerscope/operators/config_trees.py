@@ -83,7 +83,8 @@ def _leaves(root: _Place, tree: Any) -> Iterator[tuple[_Place, str]]:
             pending.extend((place.child(_unprefixed(name)), member) for name, member in reversed(value.items()))
         elif isinstance(value, list) and (entries := [entry for entry in value if isinstance(entry, dict)]):
             for entry in reversed(entries):
-                keys = {_unprefixed(name): _leaf_text(item) for name, item in entry.items() if isinstance(item, str | bool)}
+                scalars = ((name, item) for name, item in entry.items() if isinstance(item, str | bool))
+                keys = {_unprefixed(name): _leaf_text(item) for name, item in scalars}
                 pending.append((place.with_keys(keys), entry))
         elif value is not None and value != []:
             yield place, _leaf_text(value)

@@ -59,7 +59,8 @@ def leaves(log: DataFrame) -> DataFrame:
 
 def _signed(pairs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Turn rows with a differing ``before`` and ``after`` into a '-' row, a '+' row or both."""
-    sides = (F.struct(F.lit(sign).alias("sign"), F.col(side).alias("value")) for sign, side in (("-", "before"), ("+", "after")))
+    signs = {"before": "-", "after": "+"}
+    sides = (F.struct(F.lit(sign).alias("sign"), F.col(side).alias("value")) for side, sign in signs.items())
     differing = pairs.where(~F.equal_null("before", "after"))
     return differing.select(*keys, F.inline(F.array(*sides))).where(F.isnotnull("value"))
 

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.functions.addresses import cidr_range, ipv4_number
-from peerscope.functions.text import or_else
 from peerscope.operators.staging import stage_if_large
 
 INTENT = ("policy", "guest_network", "finance_server")

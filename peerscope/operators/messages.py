@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from peerscope.functions import json_values
 from peerscope.functions.binding import bind
 from peerscope.functions.json_values import Json
-from peerscope.functions.text import is_blank
+from peerscope.functions.text import is_blank, or_else
 from peerscope.functions.times import ISO_OPTIONS
 
 
@@ -40,6 +40,19 @@ def replay(messages: DataFrame, partitions: Sequence[int], start_offset: int = 0
     return chosen.select(*columns).orderBy("msg_offset", "partition_no").limit(limit)
 
 
+def partition_profile(messages: DataFrame) -> DataFrame:
+    """Describe each partition of each topic: its offsets, those missing between them, and its load."""
+    partitions = messages.groupBy("topic", "partition_no").agg(
+        F.count("*").alias("messages"),
+        F.min("msg_offset").alias("first_offset"),
+        F.max("msg_offset").alias("last_offset"),
+        F.sum(or_else(F.octet_length("payload"), 0)).alias("payload_bytes"),
+        F.max("broker_ts").alias("last_broker_ts"),
+    )
+    span = F.col("last_offset") - F.col("first_offset") + 1
+    return partitions.withColumn("missing_offsets", span - F.col("messages"))
+
+
 def encoded(rows: DataFrame, key: Column | None = None) -> DataFrame:
     """Turn rows with a ``seq`` into messages whose payload is the whole row as JSON, nulls included."""
     payload = F.to_json(F.struct(*rows.columns), {**ISO_OPTIONS, "ignoreNullFields": "false"})

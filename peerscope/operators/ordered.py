@@ -172,7 +172,8 @@ def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns:
 
     is_hot = F.xxhash64(*keys).isin(hot_hashes)
     # The ranges come from a random sample. Staging fixes them for both readers.
-    sliced = stage(rows.where(is_hot).repartitionByRange(slices, *keys, *order).withColumn("_slice", F.spark_partition_id()))
+    ranges = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
+    sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
     together = _with_carried(sliced, keys, order, columns).unionByName(rows.where(~is_hot), allowMissingColumns=True)
     windows = _Windows.over([*keys, "_slice"], order)
     merged = {
@@ -228,7 +229,9 @@ def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], i
     return list(hot), min(int(sum(hot.values()) / threshold * _SLICES_PER_HOT_GROUP), _MAX_SLICES)
 
 
-def _with_carried(sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]) -> DataFrame:
+def _with_carried(
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
+) -> DataFrame:
     """Add ``_carried``: for each running value, what the group's other slices contribute to the row's."""
     summaries = sliced.groupBy("_slice", *keys).agg(
         *(value.summary(F.struct(*order)).alias(name) for name, value in columns.items())

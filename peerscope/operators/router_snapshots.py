@@ -212,13 +212,14 @@ def _gather(spans: DataFrame, keys: Sequence[str], cadence: Cadence) -> DataFram
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct(*fields, "tick_no", "last_no"))))
 
     state = F.col("value") if cadence.timer else F.upper("value")
+    neighbor = F.struct(F.col("name").alias("neighbor_ip"), state.alias("state")).alias("entry")
     counter = F.struct("name", F.col("value").cast("decimal(20,0)")).alias("entry")
     blocks = (
         spans.withColumn("block", F.explode(reached))
         .groupBy(*keys, "block")
         .agg(
             spans_of(MARKER, "tick_us", "seq").alias("markers"),
-            spans_of(STATE, F.struct(F.col("name").alias("neighbor_ip"), state.alias("state")).alias("entry")).alias(STATE),
+            spans_of(STATE, neighbor).alias(STATE),
             *(spans_of(direction, counter).alias(direction) for direction in COUNTER_LEAVES),
         )
     )

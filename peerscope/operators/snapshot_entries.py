@@ -50,4 +50,5 @@ def read_interfaces(records: DataFrame) -> DataFrame:
     aliases = {"interface": NAME_ALIASES, "in_packets": INPUT_ALIASES, "out_packets": OUTPUT_ALIASES}
     chosen = records.where(F.isnotnull("record")).withColumns({name: _first_given(aliases[name]) for name in aliases})
     counters = {name: or_else(Json(F.col(name)).integer(), 0) for name in ("in_packets", "out_packets")}
-    return chosen.drop("record").withColumns({"interface": or_else(Json(F.col("interface")).string(), UNKNOWN), **counters})
+    name = or_else(Json(F.col("interface")).string(), UNKNOWN)
+    return chosen.drop("record").withColumns({"interface": name, **counters})

@@ -7,7 +7,7 @@ from peerscope.functions.binding import bind, let
 from peerscope.functions.json_values import Json
 from peerscope.functions.states import CHARTED_STATES, state_code
 from peerscope.functions.text import UNKNOWN, non_empty, or_else
-from peerscope.functions.times import floor_div, message_time
+from peerscope.functions.times import EpochUnit, floor_div, message_time
 from peerscope.operators import ordered
 from peerscope.operators.messages import body, json_objects
 from peerscope.operators.ranking import last_arrived
@@ -27,10 +27,10 @@ def time_member() -> Json:
     return body().first_present("ts", "timestamp")
 
 
-def snapshot_time() -> Column:
+def snapshot_time(unit: EpochUnit = "auto") -> Column:
     """Return the time that a parsed snapshot states, or null."""
     member = time_member()
-    return let(member.text(), lambda text: message_time(text, is_number=~member.is_string()))
+    return let(member.text(), lambda text: message_time(text, ~member.is_string(), unit))
 
 
 def _router_name() -> Column:
@@ -55,10 +55,10 @@ def typed_snapshots(messages: DataFrame, counters: tuple[str, ...] = ("in_packet
     )
 
 
-def normalized(messages: DataFrame) -> DataFrame:
+def normalized(messages: DataFrame, epoch_unit: EpochUnit = "auto") -> DataFrame:
     """Bring snapshots of all producers to one form: a router, a UTC time and two arrays of JSON entries."""
-    lists = (F.ifnull(body()[name].map(lambda entry: F.to_json(entry.variant())), F.array()).alias(name) for name in LISTS)
-    return bind(json_objects(messages), stated=snapshot_time()).select(
+    lists = (F.ifnull(body()[name].map(lambda entry: F.to_json(entry.root)), F.array()).alias(name) for name in LISTS)
+    return bind(json_objects(messages), stated=snapshot_time(epoch_unit)).select(
         "seq",
         _router_name().alias("router"),
         F.ifnull("stated", "broker_ts").alias("ts"),

@@ -12,6 +12,7 @@ from peerscope.session import SMALL_INPUT_BYTES, integer_setting
 _MEGABYTE = 1 << 20
 _SMALL_INPUT_BYTES = 4 * _MEGABYTE
 _BYTES_WORTH_A_TASK = 96 << 10
+_ROW_IDS = ("seq", "file_id")
 
 _staged: ContextVar[list[storage.OwnFolder] | None] = ContextVar("staged", default=None)
 
@@ -82,4 +83,7 @@ def spread(rows: DataFrame, megabytes_per_core: int = 4) -> DataFrame:
         return rows
     size, cores = input_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks) if tasks > 1 and size < cores * megabytes_per_core * _MEGABYTE else rows
+    if tasks < 2 or size >= cores * megabytes_per_core * _MEGABYTE:
+        return rows
+    # Given no key, Spark sorts the rows first to make their distribution repeatable.
+    return rows.repartition(tasks, *(name for name in _ROW_IDS if name in rows.columns))

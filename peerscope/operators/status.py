@@ -115,4 +115,5 @@ def line_states(messages: DataFrame) -> DataFrame:
     events = bind(json_objects(messages), line=body()["message"].string()).where(F.isnotnull("line"))
     address, word = (F.regexp_extract("line", _LINE_PATTERN, group) for group in (1, 2))
     anchored = F.col("line").startswith(F.format_string(_LINE_FORMAT, "address", "word"))
-    return _points(bind(events, address=address, word=word), F.col("word"), F.col("address"), anchored.alias("anchored"))
+    matched = bind(events, address=address, word=word)
+    return _points(matched, F.col("word"), F.col("address"), anchored.alias("anchored"))

@@ -25,7 +25,8 @@ def _parse_requoted(name: str) -> Column:
 
 def _entries_of(parsed: Column, entry_type: str = "VARIANT") -> Column:
     document = Json.of(parsed)
-    return F.when(document.is_object(), F.array(document.cast(entry_type))).otherwise(document.cast(f"ARRAY<{entry_type}>"))
+    alone, listed = F.array(document.cast(entry_type)), document.cast(f"ARRAY<{entry_type}>")
+    return F.when(document.is_object(), alone).otherwise(listed)
 
 
 def _records(events: DataFrame, name: str, record_type: str) -> DataFrame:

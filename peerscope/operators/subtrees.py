@@ -17,7 +17,9 @@ from peerscope.operators.staging import stage, stage_if_large
 UPDATE, DELETE = "update", "delete"
 
 
-def surviving(edits: DataFrame, scope: Sequence[str], order: Sequence[str], ancestors: Column | None = None) -> DataFrame:
+def surviving(
+    edits: DataFrame, scope: Sequence[str], order: Sequence[str], ancestors: Column | None = None
+) -> DataFrame:
     """Reduce updates and deletes (``op``) of canonical paths to those that still matter.
 
     These are each path's newest update, unless a newer delete covers it, and each path's newest
@@ -44,7 +46,8 @@ def with_next_delete(updates: DataFrame, deletes: DataFrame, order: Sequence[str
     must tell a path's updates apart.
     """
     series, place = ["router", "path"], ["router", "prefix"]
-    removals = deletes.select("router", F.col("path").alias("prefix"), *order, F.struct(*order, *details).alias("deleted"))
+    deleted = F.struct(*order, *details).alias("deleted")
+    removals = deletes.select("router", F.col("path").alias("prefix"), *order, deleted)
     threats = updates.select(*series).distinct().withColumn("prefix", F.explode(paths.ancestors(F.col("path"))))
     threats = stage_if_large(threats.join(removals, place, "left_semi"))
     exposed = updates.join(threats, series, "left").withColumn("prefix", F.ifnull("prefix", "path"))

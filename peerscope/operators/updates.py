@@ -175,7 +175,10 @@ def track_changes(log: DataFrame, leaves: Sequence[str], held: DataFrame | None
     )
     ended_by = F.when(is_last | (F.col("deleted.seq") < F.col("next_seq")), F.col("deleted"))
     tracked = steps.select(
-        *updates.columns, event.alias("event"), ended_by.alias("ended_by"), (is_last & F.isnull("deleted")).alias("held")
+        *updates.columns,
+        event.alias("event"),
+        ended_by.alias("ended_by"),
+        (is_last & F.isnull("deleted")).alias("held"),
     )
     return tracked.where(F.isnotnull("event") | F.isnotnull("ended_by") | F.col("held"))
 

@@ -88,4 +88,4 @@ def config_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def config_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each device's newest configuration breaks the router data model."""
     space = Workspace(spark, data_dir)
-    return jobs.validate_configs(spark, space.path(_CONFIGS), report=space.report)
+    return jobs.validate_configs(spark, space.path(_CONFIGS), space.report)

@@ -57,7 +57,8 @@ def top_cpu_samples(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count and time span of the metrics and snapshot tables, to check a load."""
     space = Workspace(spark, data_dir)
-    return metrics.profile(space.table(_METRICS), _METRICS).union(metrics.profile(space.table("bgp_events"), "bgp_events"))
+    samples, snapshots = (metrics.profile(space.table(name), name) for name in (_METRICS, "bgp_events"))
+    return samples.union(snapshots)
 
 
 def bgp_state_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

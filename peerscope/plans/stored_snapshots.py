@@ -61,5 +61,6 @@ def router_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """The running row count of the table, once all of it has streamed by."""
     space = Workspace(spark, data_dir)
-    watch_ingest(spark, space.path(_EVENTS), space.output("progress"), space.checkpoint, space.report).awaitTermination()
+    watching = watch_ingest(spark, space.path(_EVENTS), space.output("progress"), space.checkpoint, space.report)
+    watching.awaitTermination()
     return space.read_output("progress", PROGRESS_SCHEMA).select(or_else(F.max("row_count"), 0).alias("row_count"))

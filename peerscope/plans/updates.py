@@ -110,7 +110,8 @@ def subscribe_current_values(spark: SparkSession, data_dir: str) -> DataFrame:
 def subscribe_on_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events of an on-change subscription to session states and link states."""
     space = Workspace(spark, data_dir)
-    subscriptions.subscribe_on_change(spark, space.path(_LOG), space.output("events"), space.checkpoint).awaitTermination()
+    source, events = space.path(_LOG), space.output("events")
+    subscriptions.subscribe_on_change(spark, source, events, space.checkpoint).awaitTermination()
     return space.read_output("events", subscriptions.EVENT_SCHEMA)
 
 

@@ -76,7 +76,9 @@ def capture_updates(captures: DataFrame) -> DataFrame:
         paths.spelled(update["path"]["elem"].cast(PATH_ELEMENTS)),
     )
     value_json = _by_dialect(
-        update["val"].written(), update["values"].only_member().written(), update["val"]["Value"].only_member().written()
+        update["val"].written(),
+        update["values"].only_member().written(),
+        update["val"]["Value"].only_member().written(),
     )
     written, path = F.col("val_json"), F.col("spelling")
     state = F.when(F.isnotnull(paths.entity(path, paths.NEIGHBOR)), state_reading(paths.leaf(path), written))

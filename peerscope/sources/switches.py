@@ -90,7 +90,8 @@ def xml_interfaces(files: DataFrame) -> DataFrame:
         return F.transform(switch["interface"], lambda interface: F.struct(hostname, interface.alias("children")))
 
     found = F.flatten(F.array_compact(F.transform(F.get("file.data", 0)["switch"], interfaces_of)))
-    interfaces = bind(files, file=file).where(well_formed).select("file_id", F.posexplode(found).alias("index", "found"))
+    documents = bind(files, file=file).where(well_formed)
+    interfaces = documents.select("file_id", F.posexplode(found).alias("index", "found"))
     children = F.col("found.children")
     return interfaces.select(
         "file_id",

@@ -78,7 +78,7 @@ class FolderTopic:
 class KafkaTopic:
     """A Kafka topic, through Spark's Kafka connector. A batch that is run again is published again.
 
-    ``options`` go to the connector, for example ``startingOffsets`` or ``kafka.security.protocol``.
+    ``options`` go to the connector, for example ``assign``, ``startingOffsets`` or ``kafka.security.protocol``.
     """
 
     servers: str
@@ -102,8 +102,9 @@ class KafkaTopic:
         to_kafka(messages).write.format("kafka").options(**options).save()
 
     def _reader_options(self) -> dict[str, str]:
-        defaults = {"subscribe": self.name, "startingOffsets": "earliest", "includeHeaders": "true"}
-        return {"kafka.bootstrap.servers": self.servers, **defaults, **self.options}
+        defaults = {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", "includeHeaders": "true"}
+        partitions = {} if "assign" in self.options else {"subscribe": self.name}
+        return {**defaults, **partitions, **self.options}
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

@@ -127,7 +127,8 @@ class _Collector:
         moved = _sessions(held).join(new_starts, list(SESSION))
         moved = moved.where(((start - F.col("new_start_us")) % step_us != 0) & (through > start))
         ticks = moved.withColumn("tick_us", F.explode(F.sequence(start + step_us, through, F.lit(step_us))))
-        return ticks.select(*SESSION, "seq", F.timestamp_micros("tick_us").alias("timestamp"), F.lit(True).alias("withdrawn"))
+        withdrawn = ticks.select(*SESSION, "seq", F.timestamp_micros("tick_us").alias("timestamp"))
+        return withdrawn.withColumn("withdrawn", F.lit(True))
 
 
 def _sessions(state: DataFrame) -> DataFrame:
@@ -177,7 +178,8 @@ def _collect(
     target = open_topic(topic, topics.SNAPSHOTS)
     target.create(spark)
     collector = _Collector(spark, target, checkpoint, cadence, None if final else wait_seconds)
-    query = start_batches(stream_table(spark, source, "gnmi_responses"), collector.take, checkpoint, follow, cadence.seconds)
+    responses = stream_table(spark, source, "gnmi_responses")
+    query = start_batches(responses, collector.take, checkpoint, follow, cadence.seconds)
     if final:
         query.awaitTermination()
         collector.flush()
@@ -217,7 +219,8 @@ def collect_timed_snapshots(
     The settings are those of ``collect_snapshots``. The ticks of a quiet spell are published when the
     session's next response shows that it was still connected.
     """
-    return _collect(spark, source, topic, checkpoint, Cadence(interval_seconds, timer=True), wait_seconds, final, follow)
+    cadence = Cadence(interval_seconds, timer=True)
+    return _collect(spark, source, topic, checkpoint, cadence, wait_seconds, final, follow)
 
 
 def published_snapshots(messages: DataFrame) -> DataFrame:
@@ -238,7 +241,10 @@ def responses_to_alerts(
     final: bool = False,
     follow: bool = False,
 ) -> list[StreamingQuery]:
-    """Start the collector and, on its topic, the alert job. Each has a checkpoint of its own."""
+    """Start the collector and, on its topic, the alert job.
+
+    Each has a checkpoint of its own. A snapshot that is corrected for late responses is checked again.
+    """
     collecting = collect_snapshots(
         spark, source, snapshot_topic, f"{checkpoint}/snapshots", interval_seconds, wait_seconds, final, follow
     )

@@ -9,7 +9,7 @@ from peerscope.operators import cpu
 from peerscope.operators.messages import encoded
 from peerscope.operators.staging import cached
 from peerscope.sinks.batches import Batch, append_batch
-from peerscope.sinks.reports import CONSOLE, report_lines, write_report
+from peerscope.sinks.reports import report_lines, write_report
 from peerscope.sinks.tables import in_order
 from peerscope.sources import topics
 from peerscope.sources.topics import Topic, open_topic
@@ -21,8 +21,8 @@ def relay_spikes(
     source: str | Topic,
     topic: str | Topic,
     checkpoint: str,
+    report: str | None,
     threshold: float = cpu.THRESHOLD,
-    report: str | None = CONSOLE,
     follow: bool = False,
 ) -> StreamingQuery:
     """Pass samples above the threshold on to an anomaly topic, unchanged, and report each in a line."""
@@ -43,8 +43,8 @@ def store_spikes(
     source: str | Topic,
     table: str,
     checkpoint: str,
+    report: str,
     threshold: float = cpu.THRESHOLD,
-    report: str = CONSOLE,
     follow: bool = False,
 ) -> StreamingQuery:
     """Clean relayed spikes into a table sorted by host and time. Malformed ones go to the report instead."""

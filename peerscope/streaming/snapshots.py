@@ -21,7 +21,12 @@ PROGRESS_SCHEMA = "checked_at TIMESTAMP, row_count BIGINT"
 
 
 def archive_snapshots(
-    spark: SparkSession, source: str | Topic, archive: str, checkpoint: str, every_seconds: int = 5, follow: bool = False
+    spark: SparkSession,
+    source: str | Topic,
+    archive: str,
+    checkpoint: str,
+    every_seconds: int = 5,
+    follow: bool = False,
 ) -> StreamingQuery:
     """Copy the snapshot topic exactly once into rolling JSON-lines files with a fixed schema."""
     messages = open_topic(source, topics.SNAPSHOTS).stream(spark)
@@ -34,7 +39,7 @@ def raise_alerts(
     source: str | Topic,
     topic: str | Topic,
     checkpoint: str,
-    report: str | None = CONSOLE,
+    report: str | None,
     follow: bool = False,
 ) -> StreamingQuery:
     """Publish an alert for each snapshot with a neighbor down or no input traffic, and report it in a line."""
@@ -78,7 +83,7 @@ def ingest_snapshots(
 
 
 def watch_ingest(
-    spark: SparkSession, table: str, progress: str, checkpoint: str, report: str | None = CONSOLE, follow: bool = False
+    spark: SparkSession, table: str, progress: str, checkpoint: str, report: str = CONSOLE, follow: bool = False
 ) -> StreamingQuery:
     """Check the stored snapshot table every second, and record the time and its running row count."""
     storage.make_folder(spark, progress)
@@ -88,8 +93,7 @@ def watch_ingest(
             # The count is committed to Spark's state only when it is computed, also in a repeated batch.
             check.count()
             append_batch(check, progress, batch)
-            if report is not None:
-                write_report(report_lines(check, "%s rows=%d", iso_seconds("checked_at"), "row_count"), report, batch)
+            write_report(report_lines(check, "%s rows=%d", iso_seconds("checked_at"), "row_count"), report, batch)
 
     counts = stream_table(spark, table, "bgp_events").agg(F.count("*").alias("row_count"))
     return start_batches(counts, record, checkpoint, follow, every_seconds=1, output_mode="complete")

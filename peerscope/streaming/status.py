@@ -43,7 +43,8 @@ class _History:
         return [] if self.overall else ["neighbor"]
 
     def table(self, spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, self.path, status.POINT_SCHEMA, F.lit(0) if self.overall else hash_partition("neighbor"))
+        partition = F.lit(0) if self.overall else hash_partition("neighbor")
+        return KeyedTable(spark, self.path, status.POINT_SCHEMA, partition)
 
 
 def keep_history(

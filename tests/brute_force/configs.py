@@ -11,7 +11,10 @@ def _bare(name):
 
 
 def _path(row):
-    return tuple((_bare(name), tuple(sorted((_bare(key), value) for key, value in keys))) for name, keys in elements_of(row["path"]))
+    return tuple(
+        (_bare(name), tuple(sorted((_bare(key), value) for key, value in keys)))
+        for name, keys in elements_of(row["path"])
+    )
 
 
 def _flatten(path, value):
@@ -21,7 +24,9 @@ def _flatten(path, value):
     elif isinstance(value, list) and any(isinstance(entry, dict) for entry in value):
         for entry in (entry for entry in value if isinstance(entry, dict)):
             keys = dict(path[-1][1])
-            keys.update((_bare(name), text(item)) for name, item in entry.items() if isinstance(item, str | bool | Number))
+            keys.update(
+                (_bare(name), text(item)) for name, item in entry.items() if isinstance(item, str | bool | Number)
+            )
             yield from _flatten((*path[:-1], (path[-1][0], tuple(sorted(keys.items())))), entry)
     elif isinstance(value, list):
         if value:

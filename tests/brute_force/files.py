@@ -20,7 +20,9 @@ from tests.brute_force.formats import (
     text,
 )
 
-METRIC_NAMES = ("timestamp", "device_id", "interface", "cpu_usage", "mem_usage", "packet_loss", "latency_ms", "bgp_state")
+METRIC_NAMES = (
+    "timestamp", "device_id", "interface", "cpu_usage", "mem_usage", "packet_loss", "latency_ms", "bgp_state"
+)
 SWITCH_LEAVES = ("name", "description", "speed", "mode", "access-vlan")
 
 
@@ -49,7 +51,10 @@ def expected_load_status_log(tables):
 
 
 def expected_merge_state_history(tables):
-    candidates = [(False, poll["seq"], 0, poll["router"], poll["ts"], poll["neighbor"], poll["state"]) for poll in tables["state_polls"]]
+    candidates = [
+        (False, poll["seq"], 0, poll["router"], poll["ts"], poll["neighbor"], poll["state"])
+        for poll in tables["state_polls"]
+    ]
     candidates += [(True, *row) for row in (*expected_load_state_csv(tables), *expected_load_status_log(tables))]
     usable = (row for row in candidates if None not in row and row[-1].strip(SPACE))
     for (router, ts, neighbor), rows in grouped(usable, lambda row: row[3:6]).items():
@@ -183,7 +188,9 @@ def _errors(entry):
 
 def expected_switch_audit(tables):
     for file_id, hostname, entries in _switches(tables):
-        yield from ((file_id, pos, hostname, text(entry.get("name")), ",".join(_errors(entry))) for pos, entry in entries)
+        yield from (
+            (file_id, pos, hostname, text(entry.get("name")), ",".join(_errors(entry))) for pos, entry in entries
+        )
 
 
 def expected_switch_audit_summary(tables):
@@ -206,7 +213,8 @@ def _xml_interfaces(tables):
         found = [(switch, interface) for switch in switches for interface in switch.findall("{*}interface")]
         for pos, (switch, interface) in enumerate(found, 1):
             leaves = [[*_texts(interface, name), None][0] for name in SWITCH_LEAVES]
-            yield file["file_id"], pos, [*_texts(switch, "hostname"), "(no hostname)"][0], *leaves, _texts(interface, "trunked-vlan")
+            hostname = [*_texts(switch, "hostname"), "(no hostname)"][0]
+            yield file["file_id"], pos, hostname, *leaves, _texts(interface, "trunked-vlan")
 
 
 def expected_load_switch_xml(tables):

@@ -6,8 +6,8 @@ import re
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 from tests.brute_force.formats import (
-    Number,
     SPACE,
+    Number,
     canonical,
     compact,
     default,
@@ -74,7 +74,9 @@ def _reading(elements, kind, content):
 def _snapshots(tables, ticks_of):
     responses = sorted(tables["gnmi_responses"], key=lambda response: response["seq"])
     for session, own in grouped(responses, lambda response: (response["router"], response["session_id"])).items():
-        readings = [(response["received_at"], _reading(*update[1:])) for response in own for update in _updates(response)]
+        readings = [
+            (response["received_at"], _reading(*update[1:])) for response in own for update in _updates(response)
+        ]
         for tick in ticks_of([response["received_at"] for response in own]):
             yield *session, tick, {found[:2]: found[2] for time, found in readings if found and time < tick}
 
@@ -89,7 +91,8 @@ def expected_flatten_notifications(tables):
         rows = [(op, path) for op in ("delete", "update") for path in _full_paths(response, op + "s")]
         for pos, (op, path) in enumerate([("sync", ())] if response["kind"] == "sync" else rows, 1):
             head = (response["seq"], pos, response["router"], response["ts_ns"] or 0, op)
-            yield *head, prefix.get("origin"), prefix.get("target"), canonical(path) or None, bool(response["is_atomic"])
+            is_atomic = bool(response["is_atomic"])
+            yield *head, prefix.get("origin"), prefix.get("target"), canonical(path) or None, is_atomic
 
 
 def expected_decode_values(tables):
@@ -108,8 +111,11 @@ def expected_neighbor_fields_to_csv(tables):
 
 
 def expected_merge_until_sync(tables):
-    responses = sorted((row for row in tables["gnmi_responses"] if row["kind"] in ("update", "sync")), key=lambda row: row["seq"])
-    for (router, session, mode), own in grouped(responses, lambda row: (row["router"], row["session_id"], row["sub_mode"])).items():
+    responses = sorted(
+        (row for row in tables["gnmi_responses"] if row["kind"] in ("update", "sync")), key=lambda row: row["seq"]
+    )
+    subscriptions = grouped(responses, lambda row: (row["router"], row["session_id"], row["sub_mode"]))
+    for (router, session, mode), own in subscriptions.items():
         run, waits = [], mode in ("poll", "stream")
         for response in own:
             run.append(response)
@@ -121,7 +127,8 @@ def expected_merge_until_sync(tables):
             prefixes = [None, *(canonical(_elements(row["prefix"])) for row in updates if row["prefix"] is not None)]
             deletes = sum(len(row["deletes"] or ()) for row in updates)
             ts_ns = (updates[-1]["ts_ns"] or 0) if updates else None
-            yield response["seq"], router, session, len(run), synced, len(paths), deletes, ts_ns, prefixes[-1], ";".join(paths)
+            head = (response["seq"], router, session, len(run), synced)
+            yield *head, len(paths), deletes, ts_ns, prefixes[-1], ";".join(paths)
             run, waits = [], mode == "poll"
 
 
@@ -152,13 +159,18 @@ def expected_collect_router_snapshots(tables):
 def expected_timed_router_snapshots(tables):
     step = 5 * SECOND
     for *key, values in _snapshots(tables, lambda times: range(min(times) + step, max(times) + step + 1, step)):
-        lists = ([f"{name}={value}" for (kind, name), value in sorted(values.items()) if kind == wanted] for wanted in ("state", "in"))
+        lists = (
+            [f"{name}={value}" for (kind, name), value in sorted(values.items()) if kind == wanted]
+            for wanted in ("state", "in")
+        )
         yield *key, *(";".join(entries) or None for entries in lists)
 
 
 def expected_responses_to_alerts(tables):
     for *key, values in _snapshots(tables, _bucket_ends):
-        down = sum(kind == "state" and value.strip(SPACE).upper() != "ESTABLISHED" for (kind, _), value in values.items())
+        down = sum(
+            kind == "state" and value.strip(SPACE).upper() != "ESTABLISHED" for (kind, _), value in values.items()
+        )
         total = sum(value for (kind, _), value in values.items() if kind == "in" and value < 2**63)
         if down or not total:
             yield *key, "neighbor_down" if down else "zero_in_packets", down, total

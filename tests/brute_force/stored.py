@@ -74,7 +74,11 @@ def expected_router_history(tables):
     counts = Counter(row["router"] for row in tables["bgp_events"] if row["router"])
     router = min(counts, key=lambda name: (-counts[name], name), default=None)
     own = {"bgp_events": [row for row in tables["bgp_events"] if row["router"] == router and row["ts"] is not None]}
-    points = [("neighbor", name, ts, state, None, None) for _, ts, name, state, _ in expected_stored_neighbor_states(own)]
-    points += [("interface", name, ts, None, *counters) for _, ts, name, *counters in expected_stored_interface_counters(own)]
+    points = [
+        ("neighbor", name, ts, state, None, None) for _, ts, name, state, _ in expected_stored_neighbor_states(own)
+    ]
+    points += [
+        ("interface", name, ts, None, *counters) for _, ts, name, *counters in expected_stored_interface_counters(own)
+    ]
     for entity, rows in grouped(sorted(points), lambda point: point[:2]).items():
         yield from ((*entity, number, router, *row[2:]) for number, row in enumerate(rows, 1))

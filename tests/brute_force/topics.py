@@ -54,7 +54,9 @@ def _health(body):
     total = sum(integer(member(entry, "in_packets")) or 0 for entry in interfaces)
     down = any((string(member(entry, "state")) or "").strip(SPACE).upper() != "ESTABLISHED" for entry in neighbors)
     reason = "neighbor_down" if down else None if total else "zero_in_packets"
-    detail = {"ts": _time_member(body), "router": body.get("router"), "interfaces": interfaces, "bgp_neighbors": neighbors}
+    detail = {
+        "ts": _time_member(body), "router": body.get("router"), "interfaces": interfaces, "bgp_neighbors": neighbors
+    }
     return total, down, reason, compact(detail)
 
 
@@ -74,7 +76,10 @@ def expected_decode_topic_messages(tables):
 
 def expected_archive_snapshots(tables):
     def listed(entries, name, value, convert):
-        pairs = (f"{text(member(entry, name)) or ''}={default(convert(member(entry, value)), '')}" for entry in items(entries))
+        pairs = (
+            f"{text(member(entry, name)) or ''}={default(convert(member(entry, value)), '')}"
+            for entry in items(entries)
+        )
         return ";".join(pairs) if isinstance(entries, list) else None
 
     for record, body in _objects(tables):
@@ -99,7 +104,10 @@ def expected_snapshot_health_sql(tables):
 
 def expected_alert_episodes(tables):
     for router, own in grouped(_objects(tables), lambda message: string(message[1].get("router"))).items():
-        rows = [(default(_snapshot_time(body), record["broker_ts"]), record["seq"], _health(body)[2]) for record, body in own]
+        rows = [
+            (default(_snapshot_time(body), record["broker_ts"]), record["seq"], _health(body)[2])
+            for record, body in own
+        ]
         for run, after in _runs(rows):
             start, seq, reason = run[0]
             if router and reason:
@@ -201,13 +209,18 @@ def _point(record, body, neighbor, state):
 def expected_status_event_states(tables):
     for record, body in _objects(tables, "bgp-status"):
         state = string(member(load(string(body.get("value"))), "Value", "StringVal"))
-        named = [None, *(element for element in items(member(body, "path", "elem")) if member(element, "name") == "neighbor")]
-        yield from _point(record, body, default(text(member(named[-1], "key", "neighbor-address")), "unknown"), state or "")
+        named = [
+            None, *(element for element in items(member(body, "path", "elem")) if member(element, "name") == "neighbor")
+        ]
+        yield from _point(
+            record, body, default(text(member(named[-1], "key", "neighbor-address")), "unknown"), state or ""
+        )
 
 
 def expected_status_line_states(tables):
     for record, body in _objects(tables, "bgp-status"):
-        if match := re.search(f"BGP_NEIGHBOR:([^{SPACE}]+)([{SPACE}]+)STATE:([^{SPACE}]+)", string(body.get("message")) or ""):
+        pattern = f"BGP_NEIGHBOR:([^{SPACE}]+)([{SPACE}]+)STATE:([^{SPACE}]+)"
+        if match := re.search(pattern, string(body.get("message")) or ""):
             for point in _point(record, body, match[1], match[3]):
                 yield *point, match.start() == 0 and match[2] == " "
 

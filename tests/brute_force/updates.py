@@ -61,7 +61,9 @@ def expected_index_paths(tables):
             origin, elements = parse_path(row["path"])
             names = [name for name, _ in elements]
             commas = [name + (f"[{','.join(map('='.join, keys))}]" if keys else "") for name, keys in elements]
-            spellings = (names[-1], canonical(elements), "/".join(names), "/" + "/".join(commas)) if names else [None] * 4
+            spellings = [None] * 4
+            if names:
+                spellings = [names[-1], canonical(elements), "/".join(names), "/" + "/".join(commas)]
             yield row["seq"], origin, len(elements), sum(len(keys) for _, keys in elements), *spellings
 
 
@@ -74,13 +76,17 @@ def expected_tag_entities(tables):
 def expected_select_subtrees(tables):
     requests = [
         elements_of("interfaces/interface[name=Ethernet1]"),
-        elements_of("network-instances/network-instance[name=default]/protocols/protocol[name=BGP]/bgp/neighbors/neighbor"),
+        elements_of(
+            "network-instances/network-instance[name=default]/protocols/protocol[name=BGP]/bgp/neighbors/neighbor"
+        ),
     ]
     for row in _edits(tables, "update"):
         elements = row["elements"]
         matches = any(
             len(elements) >= len(request)
-            and all(wanted[0] == found[0] and set(wanted[1]) <= set(found[1]) for wanted, found in zip(request, elements))
+            and all(
+                wanted[0] == found[0] and set(wanted[1]) <= set(found[1]) for wanted, found in zip(request, elements)
+            )
             for request in requests
         )
         if matches and any(name in ("state", "operational") for name, _ in elements):
@@ -129,7 +135,9 @@ def expected_subscribe_current_values(tables):
 
 def expected_history_range(tables):
     start, end = (iso_micros(day + "T00:00:00Z") * 1000 for day in ("2025-01-01", "2025-01-02"))
-    rows = [row for row in _edits(tables, "update", "delete") if row["ts_ns"] is not None and start <= row["ts_ns"] < end]
+    rows = [
+        row for row in _edits(tables, "update", "delete") if row["ts_ns"] is not None and start <= row["ts_ns"] < end
+    ]
     for router, events in grouped(sorted(rows, key=lambda row: row["ts_ns"]), lambda row: row["router"]).items():
         for number, row in enumerate(events, 1):
             yield router, number, row["seq"], row["ts_ns"], row["op"], canonical(row["elements"]) or None, row["val"]

@@ -4,6 +4,7 @@ import functools
 import json
 import math
 from collections import Counter
+from collections.abc import Iterable
 from decimal import Decimal
 from pathlib import Path
 
@@ -76,16 +77,20 @@ def _comparable(name: str, value):
     return value
 
 
+def _multiset(names: list[str], rows: Iterable[tuple]) -> Counter:
+    return Counter(tuple(_comparable(*cell) for cell in zip(names, row, strict=True)) for row in rows)
+
+
 def _is_close(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, float):
-        return math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(actual) and math.isnan(expected))
+        both_nan = math.isnan(actual) and math.isnan(expected)
+        return both_nan or math.isclose(actual, expected, rel_tol=1e-9, abs_tol=1e-9)
     return actual == expected
 
 
-def assert_rows(result: DataFrame, expected) -> None:
+def assert_rows(result: DataFrame, expected: Iterable[tuple]) -> None:
     """Compare as multisets. Only floating-point values may differ, by their last digits."""
-    names = result.columns
-    actual, wanted = (Counter(tuple(_comparable(*cell) for cell in zip(names, row, strict=True)) for row in rows) for rows in (tuples(result), expected))
+    actual, wanted = _multiset(result.columns, tuples(result)), _multiset(result.columns, expected)
     extra, missing = list((actual - wanted).elements()), list((wanted - actual).elements())
     for row in list(extra) if len(extra) == len(missing) else ():
         match = next((other for other in missing if len(other) == len(row) and all(map(_is_close, row, other))), None)

@@ -18,14 +18,15 @@ BGP = "network-instances/network-instance[name=default]/protocols/protocol[name=
 
 # JSON values of every type, several of them in a spelling that a parser would normalize.
 ANY_JSON = (
-    '"r1"', '""', '"a\\"b\\\\,}\\u00fc\\n"', "null", "true", "false", "0", "-0", "0.0", "7", "-7", "1.50", "12.0", "1e3",
-    "-12.75", '"12"', '"-3"', '"12.5"', '" 12"', '"12\\n"', '"0"', "9223372036854775807", "9223372036854775808",
+    '"r1"', '""', '"a\\"b\\\\,}\\u00fc\\n"', "null", "true", "false", "0", "-0", "0.0", "7", "-7", "1.50", "12.0",
+    "1e3", "-12.75", '"12"', '"-3"', '"12.5"', '" 12"', '"12\\n"', '"0"', "9223372036854775807", "9223372036854775808",
     "[]", '[ 1, "]" ]', "{}", '{"b": 1.0, "a": [{"router": "inner"}]}',
 )
 
 BROKEN_PAYLOADS = (
-    None, "", " \t\r\n", "\f", "text", "42", "null", '"{}"', "[{}]", '{"router": "r1"', '{"router": "r1"} x', "{}{}", "{}]",
-    "{},0]", '{},"x":1', "{'router': 'r1'}", '{"cpu_percent": NaN}', '{"cpu_percent": 099}', '{"a": 1,}', '{"a": "\t"}',
+    None, "", " \t\r\n", "\f", "text", "42", "null", '"{}"', "[{}]", '{"router": "r1"', '{"router": "r1"} x', "{}{}",
+    "{}]", "{},0]", '{},"x":1', "{'router': 'r1'}", '{"cpu_percent": NaN}', '{"cpu_percent": 099}', '{"a": 1,}',
+    '{"a": "\t"}',
 )
 
 
@@ -58,8 +59,9 @@ def path_updates() -> list[dict]:
         "interfaces/interface[name=Ethernet1]/state/oper-status",
     )
     state_values = (
-        *map(json.dumps, STATES), '{"m:session-state": "IDLE"}', '{"session-state": "", "m:state": {"session-state": "ACTIVE"}}',
-        '{"session-state": 6}', '{"a:b:session-state": "IDLE"}', '"IDLE" x', '{"session-sta', ' "a,\\"b\\"\\n" ', "null", None,
+        *map(json.dumps, STATES), '{"m:session-state": "IDLE"}',
+        '{"session-state": "", "m:state": {"session-state": "ACTIVE"}}', '{"session-state": 6}',
+        '{"a:b:session-state": "IDLE"}', '"IDLE" x', '{"session-sta', ' "a,\\"b\\"\\n" ', "null", None,
     )
     counter_paths = (
         "interfaces/interface[name=Ethernet1]/state/counters/in-octets",
@@ -79,7 +81,9 @@ def path_updates() -> list[dict]:
         "interfaces/interface", "interfaces/interface[name=Ethernet1]/state/in", *state_paths[:4],
     )
     empty = (None, "", "/", "m:", "/m:/")
-    offsets = (-NEW_YEAR_NS - 1, -1, 0, 1, 999, *(seconds * 10**9 for seconds in (*range(1, 70, 2), 3600, 43200, 86400)))
+    offsets = (
+        -NEW_YEAR_NS - 1, -1, 0, 1, 999, *(seconds * 10**9 for seconds in (*range(1, 70, 2), 3600, 43200, 86400))
+    )
 
     rows = []
     for _ in range(700):
@@ -94,7 +98,9 @@ def path_updates() -> list[dict]:
             weights=(10, 14, 3, 1, 1),
         )[0]
         ts_ns = NEW_YEAR_NS + draw.choice(offsets) if draw.random() < 0.95 else None
-        rows.append(dict(router=draw.choice(ROUTERS), ts_ns=ts_ns, op=op, path=draw.choice(paths), val=draw.choice(values)))
+        rows.append(
+            dict(router=draw.choice(ROUTERS), ts_ns=ts_ns, op=op, path=draw.choice(paths), val=draw.choice(values))
+        )
     return _numbered(rows)
 
 
@@ -105,7 +111,9 @@ def gnmi_responses() -> list[dict]:
         return {"name": name, "key": [(key.replace("_", "-"), value) for key, value in keys.items()] or None}
 
     def of_neighbor(address: str, *names: str) -> list[dict]:
-        return [element("bgp", z="1", a_b="2", a="3"), element("neighbor", neighbor_address=address), *map(element, names)]
+        return [
+            element("bgp", z="1", a_b="2", a="3"), element("neighbor", neighbor_address=address), *map(element, names)
+        ]
 
     paths = [
         *(of_neighbor(address, "state", "session-state") for address in ("10.0.0.1", "10.0.0.10", "10.0.0.2", "")),
@@ -130,10 +138,16 @@ def gnmi_responses() -> list[dict]:
         *({"bool_val": flag} for flag in (True, False)),
         *({"bytes_val": content} for content in (b"", bytes(range(100)))),
         *({"double_val": number} for number in (0.0, 0.0000005, -1.2345675, 1e40, math.inf, math.nan)),
-        *({"decimal_val": {"digits": digits, "precision": places}} for digits, places in ((15, 7), (-125, 2), (2**63 - 1, 0))),
+        *(
+            {"decimal_val": {"digits": digits, "precision": places}}
+            for digits, places in ((15, 7), (-125, 2), (2**63 - 1, 0))
+        ),
         *({"leaflist_val": names} for names in ([], ["a b", 'q"', "ü"])),
         *({"json_val": text} for text in ('"IDLE"', '"41"', "", "null", " null ", "{oops", "12.0", '"a" b', "[1, 2]")),
-        *({"json_ietf_val": text} for text in ('{"m:state": {"session-state": "Active"}}', '{"m:in-octets": "3"}', "44")),
+        *(
+            {"json_ietf_val": text}
+            for text in ('{"m:state": {"session-state": "Active"}}', '{"m:in-octets": "3"}', "44")
+        ),
     ]
 
     rows = []
@@ -144,7 +158,9 @@ def gnmi_responses() -> list[dict]:
         updates = [{"elem": path[cut:] or None, "val": draw.choice(values)} for _ in range(draw.randrange(5))]
         rows.append(
             {
-                "received_at": NEW_YEAR_US + draw.choice((*range(0, 20), 70, 71)) * SECOND_US + draw.choice((0, 0, -1, 7)),
+                "received_at": NEW_YEAR_US + draw.choice(
+                    (*range(0, 20), 70, 71)
+                ) * SECOND_US + draw.choice((0, 0, -1, 7)),
                 "session_id": session_id,
                 "router": draw.choice(ROUTERS),
                 "sub_mode": ("stream", "poll", "once")[session_id - 1] if draw.random() < 0.9 else "poll",
@@ -170,7 +186,10 @@ def _list_text(draw: random.Random, members: dict[str, tuple[str | None, ...]])
 
 def _neighbors_text(draw: random.Random) -> str:
     states = tuple(map(json.dumps, STATES))
-    return _list_text(draw, {"neighbor_ip": ('"n1"', '"n2"'), "ip": (None, '"n3"'), "state": states, "session-state": (None, '"IDLE"')})
+    return _list_text(
+        draw,
+        {"neighbor_ip": ('"n1"', '"n2"'), "ip": (None, '"n3"'), "state": states, "session-state": (None, '"IDLE"')},
+    )
 
 
 def _interfaces_text(draw: random.Random) -> str:
@@ -181,9 +200,10 @@ def _interfaces_text(draw: random.Random) -> str:
 def topic_messages() -> list[dict]:
     draw = random.Random(3)
     times = (
-        '"2025-01-01T00:00:00Z"', '"2025-01-01T00:00:05Z"', '"2025-01-01 02:00:01.123456789+02:00"', '"2025-01-01T00:00:09"',
-        '"2025-02-30T00:00:00Z"', '"1969-12-31T23:59:59Z"', '"9999-12-31T23:59:59-01:00"', '"2025-01-01"', '"1735689600"',
-        "1735689600", "1735689600.0", "1735689600123", str(10**12), str(NEW_YEAR_NS + 1999), f'"{NEW_YEAR_NS}"', str(10**19),
+        '"2025-01-01T00:00:00Z"', '"2025-01-01T00:00:05Z"', '"2025-01-01 02:00:01.123456789+02:00"',
+        '"2025-01-01T00:00:09"', '"2025-02-30T00:00:00Z"', '"1969-12-31T23:59:59Z"', '"9999-12-31T23:59:59-01:00"',
+        '"2025-01-01"', '"1735689600"', "1735689600", "1735689600.0", "1735689600123", str(10**12),
+        str(NEW_YEAR_NS + 1999), f'"{NEW_YEAR_NS}"', str(10**19),
     )
 
     def snapshot() -> dict:
@@ -208,7 +228,11 @@ def topic_messages() -> list[dict]:
         value = json.dumps({"Value": {"StringVal": state}})
         values = (*[value] * 12, value[:-1], value + "x", json.dumps({"Value": {"IntVal": 1}}))
         named = {"name": "neighbor", "key": {"neighbor-address": address}}
-        elements = (*[[7, {"name": "neighbor", "key": {"neighbor-address": "first"}}, named]] * 12, [named, {"name": "neighbor"}], [])
+        elements = (
+            *[[7, {"name": "neighbor", "key": {"neighbor-address": "first"}}, named]] * 12,
+            [named, {"name": "neighbor"}],
+            [],
+        )
         return {
             "timestamp": draw.choice((str(NEW_YEAR_NS + 1999), _mostly(draw, f'"{NEW_YEAR_NS}"'))),
             "message": _mostly(draw, *map(json.dumps, lines)),
@@ -217,7 +241,9 @@ def topic_messages() -> list[dict]:
         }
 
     def cpu() -> dict:
-        percents = ("94.99", "95", "95.0", '"95"', "95.000000000000001", "96.5", '"96.5"', "9.6e1", '"9.6e1"', '"NaN"', "1e30")
+        percents = (
+            "94.99", "95", "95.0", '"95"', "95.000000000000001", "96.5", '"96.5"', "9.6e1", '"9.6e1"', '"NaN"', "1e30"
+        )
         return {
             "host": _mostly(draw, '"h"', '"h "', '"H"'),
             "timestamp": _mostly(draw, "1735689600123", '"1735689600124"'),
@@ -226,10 +252,16 @@ def topic_messages() -> list[dict]:
         }
 
     rows = []
-    for topic, make, count in (("bgp-telemetry", snapshot, 300), ("bgp-status", status, 500), ("telemetry-cpu", cpu, 200)):
-        payloads = [draw.choice(("", "", " \n")) + _object(draw, make()) + draw.choice(("", "\r\n")) for _ in range(count)]
+    for topic, make, count in (
+        ("bgp-telemetry", snapshot, 300), ("bgp-status", status, 500), ("telemetry-cpu", cpu, 200)
+    ):
+        payloads = [
+            draw.choice(("", "", " \n")) + _object(draw, make()) + draw.choice(("", "\r\n")) for _ in range(count)
+        ]
         for place, payload in enumerate((*payloads, payloads[-1], "{}", *BROKEN_PAYLOADS)):
-            position = {"partition_no": place % 3, "msg_offset": place // 3, "broker_ts": NEW_YEAR_US + place % 7 * 999_000}
+            position = {
+                "partition_no": place % 3, "msg_offset": place // 3, "broker_ts": NEW_YEAR_US + place % 7 * 999_000
+            }
             rows.append({"topic": topic, **position, "msg_key": draw.choice((None, "k")), "payload": payload})
     return _numbered(rows)
 
@@ -238,7 +270,17 @@ def bgp_events() -> list[dict]:
     draw = random.Random(4)
 
     def stored(text: str) -> str:
-        spoiled = (text.replace('"', "'"), text[1:-1], text[1:-1].replace('"', "'"), text[:-1], f" {text}\n", text + "]", "", " ", "7")
+        spoiled = (
+            text.replace('"', "'"),
+            text[1:-1],
+            text[1:-1].replace('"', "'"),
+            text[:-1],
+            f" {text}\n",
+            text + "]",
+            "",
+            " ",
+            "7",
+        )
         return text if draw.random() < 0.5 else draw.choice(spoiled)
 
     rows = [
@@ -263,12 +305,19 @@ def device_metrics() -> list[dict]:
         "cpu_usage": (None, 0, 50, 89, 90, 95, 95, 120),
         "mem_usage": (None, 10, 20, 30),
         "packet_loss": (None, 0, 0, 4),
-        "latency_ms": (None, math.nan, math.inf, -math.inf, 0.0, 1.0, 1.0, 2.0, *(draw.expovariate(0.1) for _ in range(60))),
+        "latency_ms": (
+            None, math.nan, math.inf, -math.inf, 0.0, 1.0, 1.0, 2.0, *(draw.expovariate(0.1) for _ in range(60))
+        ),
         "bgp_state": (None, "up", "up", "down", "flap", "UP"),
     }
     rows = [{name: draw.choice(values) for name, values in columns.items()} for _ in range(400)]
-    lonely = [{"device_id": "no-latency", "latency_ms": math.nan}, {"device_id": "one-sample", "latency_ms": 5.0, "cpu_usage": 1}]
-    return rows + rows[:40] + lonely + [{"device_id": "flat", "latency_ms": value, "cpu_usage": 5} for value in (1.0, 2.0, 10.0)]
+    lonely = [
+        {"device_id": "no-latency", "latency_ms": math.nan},
+        {"device_id": "one-sample", "latency_ms": 5.0, "cpu_usage": 1},
+    ]
+    return rows + rows[:40] + lonely + [
+        {"device_id": "flat", "latency_ms": value, "cpu_usage": 5} for value in (1.0, 2.0, 10.0)
+    ]
 
 
 def state_polls() -> list[dict]:
@@ -312,7 +361,9 @@ def _switch_json(draw: random.Random) -> str:
         "access-vlan": (None, "1", "4094", "4094.9", "4095"),
         "trunked-vlan": (None, "[]", '[1, "4094", 2.50]', "[0]", "[null]", '"1, 2"'),
     }
-    return '{"switch": ' + _object(draw, {"hostname": _mostly(draw, '"sw"'), "interface": _list_text(draw, members)}) + "}"
+    return '{"switch": ' + _object(
+        draw, {"hostname": _mostly(draw, '"sw"'), "interface": _list_text(draw, members)}
+    ) + "}"
 
 
 def device_files() -> list[dict]:
@@ -324,47 +375,65 @@ def device_files() -> list[dict]:
         ',d,"open,1,1,1,1,up', ',d,"a"b,1,1,1,1,up', ",d,e,1,1,1,1", ",d,e,1,1,1,1,up,", ",d\\,e,1,1,1,1,up",
     )
     state_lines = (
-        "timestamp,neighbor-ip,session-state", "2025-01-01T00:00:00Z,192.0.2.1,idle", "2025-01-01 01:00:00+01:00,192.0.2.1, Active ",
-        "2025-01-01T00:00:00.1234567Z, n ,", "2025-01-01T00:00:05,,IDLE", " 2025-01-01T00:00:10Z\t,x=y,IDLE", "",
-        "2025-13-01T00:00:00Z,n,IDLE", "2025-01-01T24:00:00Z,n,IDLE", "2025-01-01T00:00:60Z,n,IDLE", "2025-01-01T00:00:00Z,n",
+        "timestamp,neighbor-ip,session-state", "2025-01-01T00:00:00Z,192.0.2.1,idle",
+        "2025-01-01 01:00:00+01:00,192.0.2.1, Active ", "2025-01-01T00:00:00.1234567Z, n ,",
+        "2025-01-01T00:00:05,,IDLE", " 2025-01-01T00:00:10Z\t,x=y,IDLE", "", "2025-13-01T00:00:00Z,n,IDLE",
+        "2025-01-01T24:00:00Z,n,IDLE", "2025-01-01T00:00:60Z,n,IDLE", "2025-01-01T00:00:00Z,n",
         "2025-01-01T00:00:00Z,n,IDLE,extra", "1500-01-01T00:00:00Z,old,IDLE",
     )
     state_path = "/oc:bgp[z=1][a=2]/neighbor[neighbor-address=::1]"
     elements = '[{"name": "neighbor", "key": {"z": "1", "neighbor-address": "::1"}}, {"name": "session-state"}]'
     values = ('"idle"', '{"m:state": {"session-state": "} {"}}', *ANY_JSON)
     client = ", ".join(f'{{"path": "session-state", "val": {value}}}' for value in values)
+    prefixed = f'{{"prefix": "{state_path}", "update": [{client}]}}'
     cli = ", ".join(f'{{"Path": "{state_path}", "values": {{"bgp/neighbor": {value}}}}}' for value in values)
     streamed = [f'{{"path": {{"elem": {elements}}},\n "val": {{"Value": {{"AnyVal": {value}}}}}}}' for value in values]
     switch = (
         '<data xmlns="urn:x"><s:switch xmlns:s="urn:y"><s:hostname> sw </s:hostname>'
-        "<s:interface><s:name>e1</s:name><s:name>second</s:name><s:description>a&amp;b<![CDATA[<c>]]>&#252;</s:description>"
-        "<s:speed>4294967296</s:speed><s:trunked-vlan>1</s:trunked-vlan><s:mode>access</s:mode><s:trunked-vlan>1</s:trunked-vlan>"
-        '</s:interface><!-- spare --><interface id="2"><name>e1</name><speed>004294967295</speed><access-vlan/></interface>'
+        "<s:interface><s:name>e1</s:name><s:name>second</s:name>"
+        "<s:description>a&amp;b<![CDATA[<c>]]>&#252;</s:description><s:speed>4294967296</s:speed>"
+        "<s:trunked-vlan>1</s:trunked-vlan><s:mode>access</s:mode><s:trunked-vlan>1</s:trunked-vlan></s:interface>"
+        '<!-- spare --><interface id="2"><name>e1</name><speed>004294967295</speed><access-vlan/></interface>'
         "<interface/><interface><name/><speed> 1</speed><mode>trunk</mode><trunked-vlan/></interface>"
         "<interface><name></name><speed/><other><name>nested</name></other></interface></s:switch></data>"
     )
     contents = {
         "metrics_csv": (
             "\r\n".join((header, *records)),
-            'extra,"bgp_state",' + header.removesuffix(",bgp_state") + "\nx,flap,2025-01-01T00:00:00-03:30,d,e,1,2,3,4\n",
+            'extra,"bgp_state",' + header.removesuffix(
+                ",bgp_state"
+            ) + "\nx,flap,2025-01-01T00:00:00-03:30,d,e,1,2,3,4\n",
             "timestamp,device_id\n2025-01-01T00:00:00Z,d\n",
         ),
         "state_csv": ("\n".join(state_lines), "\r\n".join(reversed(state_lines)) + "\r\n"),
         "status_log": ("\r\n".join(state_lines).replace(",", " | "), "\n".join(state_lines).replace(",", "|")),
         "capture_client": (
-            f'{{banner}}\r\n{{"notification": [{{"timestamp": {NEW_YEAR_NS + 1}}}, {{"prefix": "{state_path}", "update": [{client}]}}]}}',
+            f'{{banner}}\r\n{{"notification": [{{"timestamp": {NEW_YEAR_NS + 1}}}, {prefixed}]}}',
             'banner\n{"notification": [{"timestamp": 5, "prefix": null, "update": [{"path": "m:a/b", "val": 1}]}]}',
             'banner\n{"notification": [{"update": [{"path": "a", "val": 1}]}]} trailing',
             "banner only",
         ),
-        "capture_cli": (f'[{{"timestamp": {NEW_YEAR_NS + 1}, "updates": [{cli}]}}, {{"updates": []}}]', f'[{{"updates": [{cli}]}}'),
-        "capture_stream": ("\n".join(streamed) + "\n", "".join(streamed[:3]), ",".join(streamed[:2]), "\n".join(streamed)[:-1]),
-        "switch_json": (*(_switch_json(draw) for _ in range(120)), "{}", "[]", '{"switch": {"interface": {}}}', '{"switch": {'),
+        "capture_cli": (
+            f'[{{"timestamp": {NEW_YEAR_NS + 1}, "updates": [{cli}]}}, {{"updates": []}}]', f'[{{"updates": [{cli}]}}'
+        ),
+        "capture_stream": (
+            "\n".join(streamed) + "\n", "".join(streamed[:3]), ",".join(streamed[:2]), "\n".join(streamed)[:-1]
+        ),
+        "switch_json": (
+            *(_switch_json(draw) for _ in range(120)), "{}", "[]", '{"switch": {"interface": {}}}', '{"switch": {'
+        ),
         "switch_xml": (
             switch,
             f'<?xml version="1.0" encoding="UTF-8"?>\n<!-- saved -->{switch}\n',
             "<data><switch><interface><name>a\r\nb</name></interface></switch></data>",
-            *(switch[:-2], switch + "text", switch + "<more/>", switch * 2, switch.replace("data", "other"), switch + "</file>"),
+            *(
+                switch[:-2],
+                switch + "text",
+                switch + "<more/>",
+                switch * 2,
+                switch.replace("data", "other"),
+                switch + "</file>",
+            ),
         ),
     }
     rows = [
@@ -400,7 +469,13 @@ def config_log() -> list[dict]:
         request_id = draw.choice((1, 3, 5)) if op == "get" else draw.randrange(4, 9)
         rows.append({"request_id": request_id, "device": f"d{draw.randrange(5)}", "op": op, "path": path, "val": value})
     rows += [
-        {"request_id": 5, "device": f"d{device}", "op": "get", "path": "shared", "val": '"norm"' if device else '"other"'}
+        {
+            "request_id": 5,
+            "device": f"d{device}",
+            "op": "get",
+            "path": "shared",
+            "val": '"norm"' if device else '"other"',
+        }
         for device in range(5)
     ]
     rows.append({"request_id": 1, "device": "blank", "op": "get", "path": "/", "val": None})
@@ -414,12 +489,17 @@ def flows() -> list[dict]:
         "10.0.0.1\n", "10.0.0.01", "10.0.0.256", "10.0.0", "10.0.0.1.1", "::1", "10.0.0.99999999999999999999",
     )
     pairs = [(source, target) for source in sources for target in ("10.9.0.1", "10.9.0.1", "10.9.0.2", "server", None)]
-    rows = [{"src": src, "dst": dst, "seen_at": NEW_YEAR_US + place if place % 3 else None} for place, (src, dst) in enumerate(pairs)]
+    rows = [
+        {"src": src, "dst": dst, "seen_at": NEW_YEAR_US + place if place % 3 else None}
+        for place, (src, dst) in enumerate(pairs)
+    ]
     return _numbered(rows, "flow_id") * 2
 
 
 def intents() -> list[dict]:
-    networks = ("10.0.0.0/24", "10.0.0.77/24", "0.0.0.0/0", "10.0.1.0/32", "10.0.0.0/33", "10.0.0.0", "10.0.0.0/x", "::/0", None)
+    networks = (
+        "10.0.0.0/24", "10.0.0.77/24", "0.0.0.0/0", "10.0.1.0/32", "10.0.0.0/33", "10.0.0.0", "10.0.0.0/x", "::/0", None
+    )
     rows = [
         {"policy": f"p{place % 4}", "guest_network": network, "finance_server": server}
         for place, network in enumerate(networks)
@@ -429,5 +509,7 @@ def intents() -> list[dict]:
 
 
 def acl_rules() -> list[dict]:
-    rules = ("deny ip 10.0.0.0/24 host 10.9.0.1", "DENY ip 0.0.0.0/0 host server", "deny ip 10.0.0.0/33 host server", "")
+    rules = (
+        "deny ip 10.0.0.0/24 host 10.9.0.1", "DENY ip 0.0.0.0/0 host server", "deny ip 10.0.0.0/33 host server", ""
+    )
     return [{"acl_rule": rule} for rule in rules]

@@ -21,7 +21,7 @@ def test_every_job_explains_itself(job, capsys):
 
 
 def test_options_get_the_types_of_the_parameters():
-    options = cli.build_parser().parse_args("replay-topic --source s --partitions 2 4 --limit 9".split())
+    options = cli.build_parser().parse_args("replay-topic --source s --report - --partitions 2 4 --limit 9".split())
     assert (options.source, options.partitions, options.limit, options.start_offset) == ("s", [2, 4], 9, 0)
 
 

@@ -71,7 +71,9 @@ def _predictions(spark, folder, label_of) -> list[tuple]:
         is_later = place % 2
         row = {"cpu_usage": draw.randrange(100), "packet_loss": draw.randrange(5)}
         state = label_of(_true_state(**row), is_later)
-        rows.append({**row, "ts": NEW_YEAR_US + is_later, "mem_usage": 5, "latency_ms": draw.random(), "bgp_state": state})
+        rows.append(
+            {**row, "ts": NEW_YEAR_US + is_later, "mem_usage": 5, "latency_ms": draw.random(), "bgp_state": state}
+        )
     write_rows(folder / "metrics.parquet", "device_metrics", rows)
     table = read_table(spark, str(folder / "metrics.parquet"), "device_metrics")
     scored = classifier.predict_bgp_state(table, "2025-01-01T00:00:00.000001Z")
@@ -88,7 +90,9 @@ def test_classifier_that_saw_one_label_predicts_it(spark, tmp_path):
 
 
 def test_filled_rows_are_one_a_minute_and_cover_their_ranges(spark, odd_dir):
-    times, devices, interfaces, cpu, memory, loss, latency, states = zip(*tuples(QUERIES["fill_metrics_table"](spark, odd_dir)))
+    times, devices, interfaces, cpu, memory, loss, latency, states = zip(
+        *tuples(QUERIES["fill_metrics_table"](spark, odd_dir))
+    )
 
     assert sorted(times) == [NEW_YEAR_US + 9 * DAY_US - minutes * 60 * SECOND_US for minutes in reversed(range(1000))]
     assert set(devices) == {f"router-{number}" for number in range(1, 51)}

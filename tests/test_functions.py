@@ -20,7 +20,9 @@ generated = settings(max_examples=4, deadline=None, derandomize=True, database=N
 def evaluate(spark, texts, *functions) -> list:
     """Apply column functions to each text; with several functions, each result is a tuple."""
     rows = spark.range(1).select(F.explode(F.lit(list(texts)).cast("array<string>")).alias("text"))
-    results = tuples(rows.select(*(function(F.col("text")).alias(str(place)) for place, function in enumerate(functions))))
+    results = tuples(
+        rows.select(*(function(F.col("text")).alias(str(place)) for place, function in enumerate(functions)))
+    )
     return results if len(functions) > 1 else [row[0] for row in results]
 
 
@@ -43,13 +45,19 @@ def test_canonical_path_forgets_spelling(spark):
     assert evaluate(spark, cases, paths.canonical) == list(cases.values())
 
 
-_keys = st.dictionaries(st.sampled_from(["name", "neighbor-address", "n", "é"]), st.text("a/:=", max_size=3), max_size=3)
+_keys = st.dictionaries(
+    st.sampled_from(["name", "neighbor-address", "n", "é"]), st.text("a/:=", max_size=3), max_size=3
+)
 _element = st.builds(
     lambda name, keys: name + "".join(f"[{key}={value}]" for key, value in keys.items()),
     st.sampled_from(["neighbor", "interface", "m:neighbor", "subinterface", "x"]),
     _keys,
 )
-_path = st.builds(lambda lead, parts: lead + "/".join(parts), st.sampled_from(["", "/", "o:", "//o:"]), st.lists(_element | st.just(""), max_size=4))
+_path = st.builds(
+    lambda lead, parts: lead + "/".join(parts),
+    st.sampled_from(["", "/", "o:", "//o:"]),
+    st.lists(_element | st.just(""), max_size=4),
+)
 
 
 @generated
@@ -57,7 +65,8 @@ _path = st.builds(lambda lead, parts: lead + "/".join(parts), st.sampled_from(["
 def test_path_functions_agree_with_a_character_by_character_parser(spark, texts):
     def expected(text: str) -> tuple:
         origin, elements = formats.parse_path(text)
-        return origin, formats.canonical(elements) or None, elements[-1][0] if elements else None, formats.neighbor_of(elements)
+        leaf = elements[-1][0] if elements else None
+        return origin, formats.canonical(elements) or None, leaf, formats.neighbor_of(elements)
 
     functions = (paths.origin, paths.canonical, paths.leaf, lambda path: paths.entity(path, paths.NEIGHBOR))
     assert evaluate(spark, texts, *functions) == list(map(expected, texts))
@@ -76,7 +85,16 @@ def test_only_one_strict_value_is_json(spark):
 
 
 def test_integers_are_cut_toward_zero_and_must_fit(spark):
-    cases = {"-12.75": -12, "1e3": 1000, '"-007"': -7, '"1.0"': None, '" 1"': None, "true": None, "[1]": None, str(2**63): None}
+    cases = {
+        "-12.75": -12,
+        "1e3": 1000,
+        '"-007"': -7,
+        '"1.0"': None,
+        '" 1"': None,
+        "true": None,
+        "[1]": None,
+        str(2**63): None,
+    }
     assert evaluate(spark, cases, reading(Json.integer)) == list(cases.values())
 
 
@@ -106,8 +124,16 @@ def test_epoch_units_are_guessed_from_size_and_type(spark):
     assert results == [NEW_YEAR_US, NEW_YEAR_US, NEW_YEAR_US, 1_700_000_000, None, None]
 
 
+def test_an_epoch_unit_can_be_named(spark):
+    texts = ["1735689600123", "2025-01-01 00:00:00", "9" * 21]
+    results = evaluate(spark, texts, lambda text: times.message_time(text, F.lit(True), "ms"))
+    assert results == [NEW_YEAR_US + 123_000, NEW_YEAR_US, None]
+
+
 def test_instants_keep_their_nanoseconds():
-    spellings = ("2025-01-01T01:00:00.000000001+01:00", "2025-01-01 00:00:00.000000001", str(NEW_YEAR_NS + 1), NEW_YEAR_NS + 1)
+    spellings = (
+        "2025-01-01T01:00:00.000000001+01:00", "2025-01-01 00:00:00.000000001", str(NEW_YEAR_NS + 1), NEW_YEAR_NS + 1
+    )
     assert set(map(times.epoch_ns, spellings)) == {NEW_YEAR_NS + 1}
     with pytest.raises(ValueError, match="ISO time"):
         times.epoch_ns("yesterday")
@@ -119,7 +145,9 @@ def test_health_functions_can_be_called_from_sql_text(spark):
         SELECT total_in_packets(doc:interfaces), neighbor_down(doc:bgp_neighbors),
                make_detail(doc:ts, doc:router, doc:interfaces, doc:bgp_neighbors)
         FROM (SELECT try_parse_json(:payload) AS doc)"""
-    snapshot = {"interfaces": [{"in_packets": 2**63 - 1}, {"in_packets": "5"}], "bgp_neighbors": [{"state": " established "}]}
+    snapshot = {
+        "interfaces": [{"in_packets": 2**63 - 1}, {"in_packets": "5"}], "bgp_neighbors": [{"state": " established "}]
+    }
 
     [(total, is_down, detail)] = tuples(spark.sql(statement, {"payload": json.dumps(snapshot)}))
     assert (total, is_down, json.loads(detail)) == (2**63 + 4, False, {"ts": None, "router": None, **snapshot})

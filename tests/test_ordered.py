@@ -15,7 +15,9 @@ from tests.helpers import AS_IF_LARGE, assert_rows, session_with, tuples
 def _rows() -> list[tuple]:
     draw = random.Random(0)
     keys, times, values = ("hot", "hot", "hot", None, "", "cold"), (None, 1, 1, 1, 2, 3), (None,) * 8 + (-2, 0, 5)
-    return [(draw.choice(keys), draw.choice(times), seq, draw.choice(values)) for seq in range(300)] + [("one", 1, 0, 1)]
+    return [
+        (draw.choice(keys), draw.choice(times), seq, draw.choice(values)) for seq in range(300)
+    ] + [("one", 1, 0, 1)]
 
 
 def _by_hand(rows: list[tuple]):
@@ -34,7 +36,9 @@ def _by_hand(rows: list[tuple]):
 
 @pytest.mark.parametrize("hot_rows", [None, 8, 100, 10_000])
 def test_running_values_match_a_plain_loop(spark, hot_rows):
-    own = session_with(spark, {**AS_IF_LARGE, session.HOT_GROUP_ROWS: hot_rows} if hot_rows else {session.SMALL_INPUT_BYTES: 2**63})
+    own = session_with(
+        spark, {**AS_IF_LARGE, session.HOT_GROUP_ROWS: hot_rows} if hot_rows else {session.SMALL_INPUT_BYTES: 2**63}
+    )
     rows, amount = _rows(), F.ifnull("value", F.lit(0))
     result = ordered.scan(
         own.createDataFrame(rows, "key string, time int, seq int, value int"),
@@ -62,7 +66,9 @@ def test_one_key_at_one_instant_is_shared_among_tasks(spark):
     }
     rows = session_with(spark, settings).range(60_000).withColumns({"key": F.lit("hot"), "time": F.lit(0)})
     numbered = ordered.scan(rows, ["key"], ["time", "id"], place=ordered.row_number())
-    tasks = tuples(numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bool_and(F.col("place") == F.col("id") + 1)))
+    tasks = tuples(
+        numbered.groupBy(F.spark_partition_id()).agg(F.count("*"), F.bool_and(F.col("place") == F.col("id") + 1))
+    )
 
     assert all(is_right for _, _, is_right in tasks)
     assert sum(count for _, count, _ in tasks) == 60_000

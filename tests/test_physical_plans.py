@@ -50,7 +50,9 @@ def test_filters_reach_the_scan(plan_of, name, pushed):
 
 
 def test_flattening_reads_no_values(plan_of):
-    assert "string_val" not in next(line for line in plan_of("flatten_notifications").splitlines() if line.startswith("ReadSchema"))
+    assert "string_val" not in next(
+        line for line in plan_of("flatten_notifications").splitlines() if line.startswith("ReadSchema")
+    )
 
 
 @pytest.mark.parametrize("name", ["alert_episodes", "live_state_bands", "snapshot_health_sql", "status_line_states"])

@@ -49,6 +49,8 @@ class Feed:
             str(self.folder / name) for name in ("source", "table", "checkpoint", "report")
         )
         self.topic = FolderTopic(str(self.folder / "topic"), "output")
+        self.into_table = (self.spark, self.source, self.table, self.checkpoint)
+        self.into_topic = (self.spark, self.source, self.topic, self.checkpoint)
 
     def add(self, table: str, rows: list[dict]) -> None:
         so_far = self.arrived.setdefault(table, [])
@@ -58,7 +60,9 @@ class Feed:
         complete.rename(Path(self.source) / complete.name)
         so_far.extend(rows)
 
-    def run_in_parts(self, table: str, job: Callable, order: str | None = "seq", after_each: Callable = lambda: None) -> None:
+    def run_in_parts(
+        self, table: str, job: Callable, order: str | None = "seq", after_each: Callable = lambda: None
+    ) -> None:
         """Deliver a table in three parts, shuffled if ``order`` is None, and restart the job for each.
 
         The second part's batch runs twice, as it would after a crash just before its commit.
@@ -89,9 +93,8 @@ class Feed:
 def _collect(feed: Feed, timed: bool, order: str | None, final_each_time: bool = False) -> int:
     """Run a collector, check the standing snapshots, and return how many more messages it published."""
     start = collector.collect_timed_snapshots if timed else collector.collect_snapshots
-    arguments = (feed.spark, feed.source, feed.topic, feed.checkpoint)
-    feed.run_in_parts("gnmi_responses", lambda: start(*arguments, final=final_each_time), order)
-    start(*arguments, final=True)
+    feed.run_in_parts("gnmi_responses", lambda: start(*feed.into_topic, final=final_each_time), order)
+    start(*feed.into_topic, final=True)
 
     texts = [non_empty(text) if timed else text for text in (neighbors_text(), interfaces_text())]
     standing = collector.published_snapshots(feed.published()).select("router", "session_id", "timestamp", *texts)
@@ -100,9 +103,7 @@ def _collect(feed: Feed, timed: bool, order: str | None, final_each_time: bool =
 
     messages = [(key, json.loads(payload)) for key, payload in tuples(feed.published().select("msg_key", "payload"))]
     assert all(key == (None if timed else body["router"]) for key, body in messages)
-    assert {"router": "mute", "interfaces": None if timed else []}.items() <= next(
-        body for _, body in messages if body["router"] == "mute"
-    ).items()
+    assert [body["interfaces"] for _, body in messages if body["router"] == "mute"] == [None if timed else []]
     return len(messages) - len(expected)
 
 
@@ -130,11 +131,15 @@ def timer_corrects_snapshots_for_late_responses(feed):
 @scenario
 def a_dormant_session_holds_one_row_and_forgets_nothing(feed):
     def arrive(router: str, seconds: int, neighbor: str, final: bool = False) -> None:
-        elements = [{"name": "neighbor", "key": [("neighbor-address", neighbor)]}, {"name": "session-state", "key": None}]
+        elements = [
+            {"name": "neighbor", "key": [("neighbor-address", neighbor)]}, {"name": "session-state", "key": None}
+        ]
         update = {"elem": elements, "val": {"string_val": "IDLE"}}
-        response = dict(seq=seconds, received_at=seconds * 10**6, router=router, session_id=1, kind="update", prefix=None)
+        response = dict(
+            seq=seconds, received_at=seconds * 10**6, router=router, session_id=1, kind="update", prefix=None
+        )
         feed.add("gnmi_responses", [{**response, "updates": [update]}])
-        collector.collect_snapshots(feed.spark, feed.source, feed.topic, feed.checkpoint, final=final).awaitTermination()
+        collector.collect_snapshots(*feed.into_topic, final=final).awaitTermination()
 
     arrive("sleepy", 0, "early")
     arrive("busy", 10, "other")
@@ -153,7 +158,9 @@ def a_dormant_session_holds_one_row_and_forgets_nothing(feed):
 def chain_from_responses_to_alerts(feed):
     def chain(final: bool = False):
         between = str(feed.folder / "snapshots")
-        return collector.responses_to_alerts(feed.spark, feed.source, between, feed.topic, feed.checkpoint, final=final)[-1]
+        return collector.responses_to_alerts(
+            feed.spark, feed.source, between, feed.topic, feed.checkpoint, final=final
+        )[-1]
 
     feed.run_in_parts("gnmi_responses", chain, "received_at")
     chain(final=True).awaitTermination()
@@ -164,24 +171,25 @@ def chain_from_responses_to_alerts(feed):
 
 @scenario
 def status_events_are_published_once_and_can_be_decoded(feed):
-    feed.run_in_parts("gnmi_responses", lambda: publish_status(feed.spark, feed.source, feed.topic, feed.checkpoint))
+    feed.run_in_parts("gnmi_responses", lambda: publish_status(*feed.into_topic))
     expected = feed.expected("publish_status_events")
     assert_rows(status.published_events(feed.published()), expected)
-    charted = [(row[0], row[-1].upper()) for row in expected if (row[-1] or "").upper() in ("IDLE", "ACTIVE", "ESTABLISHED")]
+    charted = [
+        (row[0], row[-1].upper()) for row in expected if (row[-1] or "").upper() in ("IDLE", "ACTIVE", "ESTABLISHED")
+    ]
     assert_rows(status.event_states(feed.published()).select("seq", "state"), charted)
 
 
 @scenario
 def archive_holds_each_message_once(feed):
-    feed.run_in_parts("topic_messages", lambda: snapshots.archive_snapshots(feed.spark, feed.source, feed.table, feed.checkpoint), None)
+    feed.run_in_parts("topic_messages", lambda: snapshots.archive_snapshots(*feed.into_table), None)
     archived = feed.spark.read.json(feed.table, snapshot_messages.ARCHIVE_SCHEMA)
     assert_rows(archived.select("seq", "ts", "router"), (row[:3] for row in feed.expected("archive_snapshots")))
 
 
 @scenario
 def alert_topic_and_report_agree(feed):
-    arguments = (feed.spark, feed.source, feed.topic, feed.checkpoint, feed.report)
-    feed.run_in_parts("topic_messages", lambda: snapshots.raise_alerts(*arguments), None)
+    feed.run_in_parts("topic_messages", lambda: snapshots.raise_alerts(*feed.into_topic, feed.report), None)
     raised = alerts.decode_alerts(feed.published()).select("seq", "alert_ts", "router", "reason", "detail")
     assert_rows(raised, feed.expected("bgp_alert_stream"))
     reported = sorted(line[line.index(' {"ts":') + 1 :] for line in report_text(Path(feed.report)))
@@ -199,7 +207,9 @@ def ingested_table_is_counted_while_it_grows(feed):
 
     feed.run_in_parts("topic_messages", ingest_and_count, None)
     assert_rows(feed.stored(f"seq BIGINT, {TABLES['bgp_events']}"), feed.expected("ingest_bgp_events"))
-    assert tuples(read_parquet(feed.spark, progress, snapshots.PROGRESS_SCHEMA).orderBy("checked_at").select("row_count")) == sizes
+    assert tuples(
+        read_parquet(feed.spark, progress, snapshots.PROGRESS_SCHEMA).orderBy("checked_at").select("row_count")
+    ) == sizes
     assert report_text(Path(feed.report))[-1].endswith(f"Z rows={sizes[-1][0]}")
     for file in Path(feed.table).rglob("*.parquet"):
         keys = tuples(feed.spark.read.parquet(str(file)).select("router", "ts"))
@@ -209,8 +219,10 @@ def ingested_table_is_counted_while_it_grows(feed):
 @scenario
 def ingest_can_reset_its_table_and_store_null_times(feed):
     for seq, reset in ((1, False), (2, True)):
-        feed.add("topic_messages", [{"seq": seq, "topic": "bgp-telemetry", "broker_ts": 0, "payload": '{"ts": "soon"}'}])
-        snapshots.ingest_snapshots(feed.spark, feed.source, feed.table, feed.checkpoint, reset, True).awaitTermination()
+        feed.add(
+            "topic_messages", [{"seq": seq, "topic": "bgp-telemetry", "broker_ts": 0, "payload": '{"ts": "soon"}'}]
+        )
+        snapshots.ingest_snapshots(*feed.into_table, reset, True).awaitTermination()
     assert tuples(feed.stored("seq BIGINT, ts TIMESTAMP")) == [(2, None)]
 
 
@@ -219,7 +231,9 @@ def spikes_take_two_hops(feed):
     skipped = feed.folder / "skipped"
 
     def both_hops():
-        cpu.relay_spikes(feed.spark, feed.source, feed.topic, f"{feed.checkpoint}/relay", report=feed.report).awaitTermination()
+        cpu.relay_spikes(
+            feed.spark, feed.source, feed.topic, f"{feed.checkpoint}/relay", report=feed.report
+        ).awaitTermination()
         return cpu.store_spikes(feed.spark, feed.topic, feed.table, f"{feed.checkpoint}/store", report=str(skipped))
 
     feed.run_in_parts("topic_messages", both_hops, None)
@@ -238,7 +252,9 @@ def anomalies_survive_a_failure_between_their_two_writes(feed):
         """Like a broker, it keeps every delivery. The first is followed by a crash."""
 
         def publish(self, messages, batch):
-            deliveries.append(sorted(json.loads(payload)["event_id"] for (payload,) in tuples(messages.select("payload"))))
+            deliveries.append(
+                sorted(json.loads(payload)["event_id"] for (payload,) in tuples(messages.select("payload")))
+            )
             if len(deliveries) == 1:
                 raise ConnectionError("made-up crash")
 
@@ -260,7 +276,7 @@ def anomalies_survive_a_failure_between_their_two_writes(feed):
 def history_is_current_and_bounded_after_every_batch(feed):
     feed.run_in_parts(
         "topic_messages",
-        lambda: keep_history(feed.spark, feed.source, feed.table, feed.checkpoint, "lines", points=50),
+        lambda: keep_history(*feed.into_table, "lines", points=50),
         order=None,
         after_each=lambda: assert_rows(read_history(feed.spark, feed.table), feed.expected("status_line_history")),
     )
@@ -270,28 +286,32 @@ def history_is_current_and_bounded_after_every_batch(feed):
 @scenario
 def overall_history_is_current_after_every_batch(feed):
     def check() -> None:
-        assert_rows(read_history(feed.spark, feed.table, overall=True).drop("neighbor"), feed.expected("recent_status_points"))
+        assert_rows(
+            read_history(feed.spark, feed.table, overall=True).drop("neighbor"), feed.expected("recent_status_points")
+        )
 
-    arguments = (feed.spark, feed.source, feed.table, feed.checkpoint)
-    feed.run_in_parts("topic_messages", lambda: keep_history(*arguments, points=50, overall=True), None, check)
+    feed.run_in_parts("topic_messages", lambda: keep_history(*feed.into_table, points=50, overall=True), None, check)
 
 
 @scenario
 def current_values_ignore_delivery_order(feed):
     def check() -> None:
-        assert_rows(subscriptions.read_current_values(feed.spark, feed.table), feed.expected("subscribe_current_values"))
+        assert_rows(
+            subscriptions.read_current_values(feed.spark, feed.table), feed.expected("subscribe_current_values")
+        )
 
-    arguments = (feed.spark, feed.source, feed.table, feed.checkpoint)
-    feed.run_in_parts("path_updates", lambda: subscriptions.keep_current_values(*arguments), None, check)
+    feed.run_in_parts("path_updates", lambda: subscriptions.keep_current_values(*feed.into_table), None, check)
     request = PathRequest(["interface"], prefix="interfaces", router="hub")
-    wanted = [row for row in feed.expected("subscribe_current_values") if row[0] == "hub" and row[1].startswith("interfaces")]
+    wanted = [
+        row for row in feed.expected("subscribe_current_values") if row[0] == "hub" and row[1].startswith("interfaces")
+    ]
     assert wanted
     assert_rows(subscriptions.read_current_values(feed.spark, feed.table, request), wanted)
 
 
 @scenario
 def held_values_survive_restarts(feed):
-    feed.run_in_parts("path_updates", lambda: subscriptions.subscribe_on_change(feed.spark, feed.source, feed.table, feed.checkpoint))
+    feed.run_in_parts("path_updates", lambda: subscriptions.subscribe_on_change(*feed.into_table))
     assert_rows(feed.stored(subscriptions.EVENT_SCHEMA), feed.expected("subscribe_on_change"))
 
 
@@ -299,8 +319,7 @@ def held_values_survive_restarts(feed):
 def a_followed_subscription_can_leave_out_initial_values(feed):
     rows = sorted(feed.tables["path_updates"], key=lambda row: row["seq"])
     feed.add("path_updates", rows[:300])
-    arguments = (feed.spark, feed.source, feed.table, feed.checkpoint)
-    query = subscriptions.subscribe_on_change(*arguments, updates_only=True, follow=True)
+    query = subscriptions.subscribe_on_change(*feed.into_table, updates_only=True, follow=True)
     try:
         query.processAllAvailable()
         feed.add("path_updates", rows[300:])
@@ -313,7 +332,7 @@ def a_followed_subscription_can_leave_out_initial_values(feed):
 
 @scenario
 def late_rows_revise_samples(feed):
-    feed.run_in_parts("path_updates", lambda: subscriptions.subscribe_sampled(feed.spark, feed.source, feed.table, feed.checkpoint), None)
+    feed.run_in_parts("path_updates", lambda: subscriptions.subscribe_sampled(*feed.into_table), None)
     assert_rows(subscriptions.read_samples(feed.spark, feed.table), feed.expected("subscribe_sampled"))
 
 
@@ -322,7 +341,7 @@ def a_late_poll_never_replaces_a_newer_one(feed):
     feed.spark.conf.set(session.MAX_FILES_PER_BATCH, "1")
     for seq, (ts, state) in enumerate(((5, "idle"), (9, " connect "), (7, "active"), (10, " "))):
         feed.add("state_polls", [{"seq": seq, "router": "r", "neighbor": "n", "ts": ts, "state": state}])
-    query = subscriptions.keep_latest_states(feed.spark, feed.source, feed.table, feed.checkpoint)
+    query = subscriptions.keep_latest_states(*feed.into_table)
     query.awaitTermination()
     assert query.lastProgress.batchId == 3
     assert tuples(subscriptions.read_latest_states(feed.spark, feed.table)) == [("r", "n", "CONNECT", 9, 1)]
