@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerscope.operators import config_model, configs, flows, switches
 from peerscope.operators.staging import stage
 from peerscope.sinks.reports import report_lines, write_report
-from peerscope.sinks.tables import KeyedTable, hash_partition, in_order
+from peerscope.sinks.tables import KeyedTable, hash_partition
 from peerscope.sources.files import read_files
 from peerscope.sources.switches import SWITCH_JSON, open_switch_json
 from peerscope.sources.tables import read_parquet, read_table
@@ -52,7 +52,7 @@ def apply_config_changes(spark: SparkSession, source: str, table: str) -> DataFr
 def preview_config_changes(spark: SparkSession, source: str, report: str) -> DataFrame:
     """Report, device by device, the net difference that pending configuration requests would make."""
     differences = stage(configs.change_preview(read_table(spark, source, "config_log")))
-    by_device = in_order(differences, "device", "path", F.desc("sign"))
+    by_device = differences.orderBy("device", "path", F.desc("sign"))
     write_report(report_lines(by_device, "%s: %s %s %s", "device", "sign", "path", "value"), report)
     return differences
 

@@ -10,7 +10,7 @@ from peerscope.functions.times import Instant, from_epoch_ns
 from peerscope.operators import readings, responses, router_snapshots, stored_snapshots, updates
 from peerscope.operators.staging import spread
 from peerscope.sinks.csv_files import read_csv, write_csv
-from peerscope.sinks.tables import in_order, write_table
+from peerscope.sinks.tables import write_table
 from peerscope.sources.tables import read_table
 
 SaveMode = Literal["errorifexists", "append", "overwrite"]
@@ -76,7 +76,7 @@ def export_state_as_of(spark: SparkSession, source: str, table: str, instants: S
 def backfill_snapshots(spark: SparkSession, source: str, table: str, interval_seconds: int = 3) -> DataFrame:
     """Rebuild router snapshots from the update log into a sorted table, replacing an earlier backfill."""
     snapshots = router_snapshots.rebuild_snapshots(_update_log(spark, source), interval_seconds)
-    return write_table(in_order(snapshots, "router", "snapshot_ts"), table, "overwrite")
+    return write_table(snapshots.orderBy("router", "snapshot_ts"), table, "overwrite")
 
 
 def repair_stored_lists(spark: SparkSession, source: str, table: str) -> DataFrame:

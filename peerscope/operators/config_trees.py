@@ -7,7 +7,8 @@ fragment at a time. Everything that relates fragments to each other is left to S
 import json
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -20,6 +21,8 @@ from peerscope.functions.paths import ELEMENT, KEY, ORIGIN
 # Tasks then carry this module's code with them, and executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LEAVES_PER_BATCH = 4096
+
 
 class _Number(str):
     """A JSON number, as it was written."""
@@ -90,7 +93,7 @@ def _leaves(root: _Place, tree: Any) -> Iterator[tuple[_Place, str]]:
             yield place, _leaf_text(value)
 
 
-def _texts(values: list[str | None]) -> pa.Array:
+def _texts(values: Sequence[str | None]) -> pa.Array:
     try:
         return pa.array(values, pa.string())
     except UnicodeEncodeError:
@@ -98,28 +101,31 @@ def _texts(values: list[str | None]) -> pa.Array:
         return pa.array([value and value.encode(errors="replace") for value in values], pa.string())
 
 
-def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _leaf_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+    for row, (path, text) in enumerate(zip(batch["path"].to_pylist(), batch["val"].to_pylist())):
+        try:
+            tree = decoder.decode(text or "")
+        except ValueError:
+            continue
+        root = _locate(path)
+        yield row, 0, root.path, root.ends, None
+        for number, (place, value) in enumerate(_leaves(root, tree), 1):
+            yield row, number, place.path, place.ends, value
+
+
+def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, numbers, places, values = [], [], [], []
-        for row, (path, text) in enumerate(zip(batch["path"].to_pylist(), batch["val"].to_pylist())):
-            try:
-                tree = decoder.decode(text or "")
-            except ValueError:
-                continue
-            root = _locate(path)
-            for number, (place, value) in enumerate([(root, None), *_leaves(root, tree)]):
-                rows.append(row)
-                numbers.append(number)
-                places.append(place)
-                values.append(value)
-        flat = batch.drop_columns(["path", "val"]).take(pa.array(rows, pa.int32()))
-        yield (
-            flat.append_column("leaf_no", pa.array(numbers, pa.int32()))
-            .append_column("path", _texts([place.path for place in places]))
-            .append_column("ends", pa.array([place.ends for place in places], pa.list_(pa.int32())))
-            .append_column("value", _texts(values))
-        )
+        carried, leaves = batch.drop_columns(["path", "val"]), _leaf_rows(batch)
+        while chunk := list(islice(leaves, _LEAVES_PER_BATCH)):
+            rows, numbers, paths, ends, values = zip(*chunk)
+            yield (
+                carried.take(pa.array(rows, pa.int32()))
+                .append_column("leaf_no", pa.array(numbers, pa.int32()))
+                .append_column("path", _texts(paths))
+                .append_column("ends", pa.array(ends, pa.list_(pa.int32())))
+                .append_column("value", _texts(values))
+            )
 
 
 def flatten(fragments: DataFrame) -> DataFrame:

@@ -89,7 +89,7 @@ def capture_diffs(log: DataFrame) -> DataFrame:
         _flattened(compared, "earlier", "later")
         .where(F.isnotnull("value"))
         .withColumn("comparison", F.explode(comparisons))
-        .groupBy("device", "comparison", "path")
+        .groupBy(*ordered.sort_keys(["device", "comparison", "path"]))
         .agg(_last_value(~is_newer).alias("before"), _last_value(is_newer).alias("after"))
     )
     return _signed(pairs.withColumnRenamed("comparison", "request_id"), [*CAPTURE, "path"])
@@ -132,7 +132,7 @@ def change_preview(log: DataFrame) -> DataFrame:
     pairs = (
         before.unionByName(after)
         .where(F.col("op") == UPDATE)
-        .groupBy("device", "path")
+        .groupBy(*ordered.sort_keys(["device", "path"]))
         .agg(_last_value(~F.col("is_after")).alias("before"), _last_value(F.col("is_after")).alias("after"))
     )
     return _signed(pairs, ["device", "path"])

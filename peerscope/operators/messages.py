@@ -10,6 +10,9 @@ from peerscope.functions.binding import bind
 from peerscope.functions.json_values import Json
 from peerscope.functions.text import is_blank, or_else
 from peerscope.functions.times import ISO_OPTIONS
+from peerscope.operators.ranking import last_arrived
+
+_END_MARGIN = 10
 
 
 def parsed(messages: DataFrame) -> DataFrame:
@@ -27,6 +30,25 @@ def json_objects(messages: DataFrame) -> DataFrame:
     return parsed(messages).where(body().is_object())
 
 
+def with_member(messages: DataFrame, name: str) -> DataFrame:
+    """Skip, without parsing them, payloads that can't have a member: they neither spell nor escape its name."""
+    payload = F.col("payload")
+    return messages.where(payload.contains(f'"{name}"') | payload.contains("\\u"))
+
+
+def last_objects(messages: DataFrame, count: int) -> DataFrame:
+    """Return the ``json_objects`` that arrived last.
+
+    Finding the end of the topic takes only its ``seq`` column. All payloads are parsed only if there
+    are too few objects near that end.
+    """
+    near_end = last_arrived(messages.select("seq"), [], count * _END_MARGIN).agg(F.min("seq")).first()[0]
+    candidates = json_objects(messages.where(F.col("seq") >= near_end))
+    if candidates.count() < count:
+        candidates = json_objects(messages)
+    return last_arrived(candidates, [], count)
+
+
 def rejected(messages: DataFrame) -> DataFrame:
     """Return the messages that ``json_objects`` skips, as ``empty``, ``not_json`` or ``not_object``."""
     problem = F.when(is_blank("payload"), "empty").when(F.isnull("parsed"), "not_json").otherwise("not_object")

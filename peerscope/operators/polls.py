@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.states import TRACKED_STATES, normalized_state
 from peerscope.functions.text import capitalized, is_blank, or_else, trimmed
+from peerscope.operators.ordered import sort_keys
 from peerscope.operators.ranking import newest
 from peerscope.operators.staging import stage_if_large
 
@@ -77,7 +78,7 @@ def resolve_history(candidates: DataFrame) -> DataFrame:
     ``polled`` remembers whether a poll was among the candidates.
     """
     return (
-        candidates.groupBy(*SESSION, "ts")
+        candidates.groupBy(*sort_keys([*SESSION, "ts"]))
         .agg(F.max(F.struct("file_id", "line_no", "seq", "state")).alias("winner"), F.max("polled").alias("polled"))
         .select(*SESSION, "ts", "winner.*", "polled")
     )

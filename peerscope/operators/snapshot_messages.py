@@ -9,8 +9,7 @@ from peerscope.functions.states import CHARTED_STATES, state_code
 from peerscope.functions.text import UNKNOWN, non_empty, or_else
 from peerscope.functions.times import EpochUnit, floor_div, message_time
 from peerscope.operators import ordered
-from peerscope.operators.messages import body, json_objects
-from peerscope.operators.ranking import last_arrived
+from peerscope.operators.messages import body, json_objects, last_objects
 from peerscope.operators.snapshot_entries import NEIGHBOR_RECORD, read_neighbors
 
 ARCHIVE_SCHEMA = """
@@ -96,8 +95,7 @@ def state_bands(messages: DataFrame) -> DataFrame:
 
 
 def _recent_entries(messages: DataFrame, member: str, count: int) -> DataFrame:
-    recent = last_arrived(json_objects(messages).select("seq", "payload", "parsed"), [], count)
-    labelled = recent.select(
+    labelled = last_objects(messages, count).select(
         "seq",
         or_else(body()["router"].text(), NOT_AVAILABLE).alias("router"),
         or_else(time_member().text(), NOT_AVAILABLE).alias("ts_text"),

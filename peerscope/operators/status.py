@@ -10,7 +10,7 @@ from peerscope.functions.readings import STATE_LEAF
 from peerscope.functions.states import CHARTED_STATES, state_code
 from peerscope.functions.text import UNKNOWN, WHITE_SPACE, or_else
 from peerscope.functions.times import from_epoch_ns
-from peerscope.operators.messages import body, encoded, json_objects
+from peerscope.operators.messages import body, encoded, json_objects, with_member
 from peerscope.operators.responses import update_entries
 from peerscope.schemas import PATH_ELEMENTS
 
@@ -82,6 +82,12 @@ def typed_events(messages: DataFrame) -> DataFrame:
     )
 
 
+def _with_string(messages: DataFrame, member: str) -> DataFrame:
+    """Keep the events in which a member is a string, and add it as a column."""
+    events = json_objects(with_member(messages, member))
+    return bind(events, **{member: body()[member].string()}).where(F.isnotnull(member))
+
+
 def _points(events: DataFrame, state: Column, neighbor: Column, *others: Column) -> DataFrame:
     """Keep events with a charted state. A missing time is 0, and an unreadable one drops the event."""
     time = body()["timestamp"]
@@ -104,7 +110,7 @@ def event_states(messages: DataFrame) -> DataFrame:
     def address(element: Json) -> Column:
         return F.when(element["name"].cast("string") == element_name, or_else(element["key"][key].text(), UNKNOWN))
 
-    events = bind(json_objects(messages), value=body()["value"].string()).where(F.isnotnull("value"))
+    events = _with_string(messages, "value")
     state = json_values.read(F.col("value"), lambda value: value["Value"]["StringVal"].string())
     addresses = F.array_compact(body()["path"]["elem"].map(address))
     return _points(events, state, or_else(F.try_element_at(addresses, F.lit(-1)), UNKNOWN))
@@ -112,8 +118,8 @@ def event_states(messages: DataFrame) -> DataFrame:
 
 def line_states(messages: DataFrame) -> DataFrame:
     """Parse text events into chart points. ``anchored`` marks those that start in the strict format."""
-    events = bind(json_objects(messages), line=body()["message"].string()).where(F.isnotnull("line"))
-    address, word = (F.regexp_extract("line", _LINE_PATTERN, group) for group in (1, 2))
-    anchored = F.col("line").startswith(F.format_string(_LINE_FORMAT, "address", "word"))
+    events = _with_string(messages, "message")
+    address, word = (F.regexp_extract("message", _LINE_PATTERN, group) for group in (1, 2))
+    anchored = F.col("message").startswith(F.format_string(_LINE_FORMAT, "address", "word"))
     matched = bind(events, address=address, word=word)
     return _points(matched, F.col("word"), F.col("address"), anchored.alias("anchored"))

@@ -53,4 +53,6 @@ def with_next_delete(updates: DataFrame, deletes: DataFrame, order: Sequence[str
     exposed = updates.join(threats, series, "left").withColumn("prefix", F.ifnull("prefix", "path"))
     timeline = stage_if_large(exposed.unionByName(removals, allowMissingColumns=True))
     answered = ordered.scan(timeline, place, order, deleted=ordered.upcoming("deleted"))
-    return answered.where(F.isnotnull("path")).groupBy(*updates.columns).agg(F.min("deleted").alias("deleted"))
+    # With the order columns first, Spark's sort rarely has to compare paths.
+    columns = dict.fromkeys([*order, *updates.columns])
+    return answered.where(F.isnotnull("path")).groupBy(*columns).agg(F.min("deleted").alias("deleted"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from peerscope.jobs import topics as jobs
 from peerscope.operators import alerts, snapshot_messages
+from peerscope.operators.staging import spread
 from peerscope.plans.workspace import Workspace
 from peerscope.schemas import TABLES
 from peerscope.sources import topics
@@ -14,7 +15,7 @@ _MESSAGES = "topic_messages"
 
 
 def _snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workspace(spark, data_dir).messages(topics.SNAPSHOTS)
+    return spread(Workspace(spark, data_dir).messages(topics.SNAPSHOTS))
 
 
 def _pairs_text(entries: str, key: str, value: str) -> Column:
@@ -41,7 +42,7 @@ def live_state_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_neighbor_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neighbors in the ten newest snapshots, incomplete entries included."""
-    return snapshot_messages.recent_neighbors(_snapshots(spark, data_dir))
+    return snapshot_messages.recent_neighbors(Workspace(spark, data_dir).messages(topics.SNAPSHOTS))
 
 
 def recent_packet_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

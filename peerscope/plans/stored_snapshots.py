@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from peerscope.functions.text import or_else
 from peerscope.jobs import updates as jobs
 from peerscope.operators import stored_snapshots as stored
+from peerscope.operators.staging import spread
 from peerscope.plans.workspace import Workspace
 from peerscope.streaming.snapshots import PROGRESS_SCHEMA, watch_ingest
 
@@ -13,7 +14,7 @@ _EVENTS = "bgp_events"
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workspace(spark, data_dir).to_parse(_EVENTS)
+    return spread(Workspace(spark, data_dir).table(_EVENTS))
 
 
 def latest_stored_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +56,7 @@ def list_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def router_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The busiest router's neighbor states and interface counters in time order."""
     space = Workspace(spark, data_dir)
-    return stored.router_history(space.to_parse(_EVENTS), stored.busiest_router(space.table(_EVENTS)))
+    return stored.router_history(spread(space.table(_EVENTS)), stored.busiest_router(space.table(_EVENTS)))
 
 
 def ingest_progress(spark: SparkSession, data_dir: str) -> DataFrame:

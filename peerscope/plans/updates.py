@@ -6,6 +6,7 @@ from peerscope.jobs import files as file_jobs
 from peerscope.jobs import updates as jobs
 from peerscope.operators import readings, updates
 from peerscope.operators.router_snapshots import interfaces_text, neighbors_text
+from peerscope.operators.staging import spread
 from peerscope.plans.workspace import Workspace
 from peerscope.streaming import subscriptions
 
@@ -20,7 +21,7 @@ _LOG = "path_updates"
 
 
 def _log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Workspace(spark, data_dir).to_parse(_LOG)
+    return spread(Workspace(spark, data_dir).table(_LOG))
 
 
 def index_paths(spark: SparkSession, data_dir: str) -> DataFrame:

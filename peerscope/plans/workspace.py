@@ -5,7 +5,6 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from peerscope import storage
-from peerscope.operators.staging import spread
 from peerscope.session import configure
 from peerscope.sources.files import read_files
 from peerscope.sources.tables import read_parquet, read_table
@@ -27,13 +26,9 @@ class Workspace:
         """Read an input table."""
         return read_table(self._spark, self.path(table), table)
 
-    def to_parse(self, table: str) -> DataFrame:
-        """Read an input table whose rows are costly to parse."""
-        return spread(self.table(table))
-
     def messages(self, topic: str) -> DataFrame:
         """Read the records of an input topic."""
-        return spread(FolderTopic(self.path("topic_messages"), topic).read(self._spark))
+        return FolderTopic(self.path("topic_messages"), topic).read(self._spark)
 
     def files(self, kind: str) -> DataFrame:
         """Read the saved files of one kind."""

@@ -13,6 +13,7 @@ DATABASE_URL = "spark.peerscope.database.url"
 DATABASE_USER = "spark.peerscope.database.user"
 DATABASE_PASSWORD = "spark.peerscope.database.password"
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SQL_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -30,9 +31,17 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the SQL settings that the jobs are designed for to an existing session."""
     for name, value in _SQL_SETTINGS.items():
         spark.conf.set(name, value)
+    # Spark's default of 200 has every task of a single machine open 200 files for each shuffle.
+    if runs_in_one_process(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        spark.conf.set(_SHUFFLE_PARTITIONS, 2 * spark.sparkContext.defaultParallelism)
     return spark
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Tell whether the session is in local mode, with no executors elsewhere."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def build_session(app_name: str = "peerscope", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a configured session. Master and resources are left to ``settings`` or spark-submit."""
     builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from peerscope import storage
+from peerscope.schemas import BATCH_COLUMN
 
 
 @dataclass(frozen=True)
@@ -23,10 +24,14 @@ class Batch:
         """A folder name that sorts in the order of a stream's batches."""
         return f"{self.number:010d}-{self.stream_id}"
 
+    def folder_in(self, parent: str) -> str:
+        """Locate the batch's output in a table, topic or report."""
+        return f"{parent}/{BATCH_COLUMN}={self.name}"
+
 
 def append_batch(rows: DataFrame, folder: str, batch: Batch, file_format: str = "parquet") -> None:
     """Commit rows as the batch's own subfolder, unless an earlier attempt already did."""
-    spark, target = rows.sparkSession, f"{folder}/batch={batch.name}"
+    spark, target = rows.sparkSession, batch.folder_in(folder)
     if not storage.exists(spark, target):
         with storage.committing(spark, target) as pending:
             rows.write.format(file_format).save(pending.path)

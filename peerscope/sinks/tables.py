@@ -1,4 +1,4 @@
-"""Sorted Parquet tables, and tables that take upserts."""
+"""Parquet tables, and tables that take upserts."""
 
 from collections.abc import Callable, Iterable
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscope import storage
-from peerscope.operators.staging import is_small, stage, temporary_stages
+from peerscope.operators.staging import stage, temporary_stages
 
 _PART = "part"
 
@@ -17,14 +17,6 @@ def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> Data
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def in_order(rows: DataFrame, *order: Column | str) -> DataFrame:
-    """Lay rows out in files of disjoint, sorted ranges, so that readers can skip most of them.
-
-    Spark reads the input twice for this, first to find the ranges; a small input needs only one.
-    """
-    return rows.repartition(1).sortWithinPartitions(*order) if is_small(rows) else rows.orderBy(*order)
-
-
 def hash_partition(*keys: str, count: int = 8) -> Column:
     """Partition a ``KeyedTable`` by a hash of key columns."""
     return F.pmod(F.xxhash64(*keys), F.lit(count))

@@ -5,12 +5,9 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 
 from peerscope import storage
-from peerscope.schemas import TABLES
+from peerscope.schemas import BATCH_COLUMN, TABLES
 from peerscope.session import MAX_FILES_PER_BATCH, integer_setting
 
-# Streaming jobs write one ``batch=...`` folder per micro-batch, which Spark reads as a column.
-BATCH_COLUMN = "batch"
-
 
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a Parquet file or folder with a declared schema."""

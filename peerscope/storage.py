@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-from peerscope.session import SHARED_FOLDER
+from peerscope.session import SHARED_FOLDER, runs_in_one_process
 
 
 def _locate(spark: SparkSession, path: str):
@@ -47,7 +47,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get(SHARED_FOLDER, None) or context.getCheckpointDir():
         return folder
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="peerscope-"))
     return context.getCheckpointDir()

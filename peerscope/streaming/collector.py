@@ -19,7 +19,7 @@ from peerscope.operators import router_snapshots
 from peerscope.operators.messages import encoded
 from peerscope.operators.ranking import newest
 from peerscope.operators.router_snapshots import MARKER, READINGS_SCHEMA, SESSION, Cadence
-from peerscope.operators.staging import stage_if_large, temporary_stages
+from peerscope.operators.staging import stage, stage_if_large, temporary_stages
 from peerscope.sinks.batches import Batch, append_batch
 from peerscope.sources import topics
 from peerscope.sources.tables import read_parquet, stream_table
@@ -41,6 +41,7 @@ class _Collector:
 
     The state is the result of ``last_per_tick``, with each session's first and last time
     (``start_us``, ``end_us``) and the ticks that the step publishes (``after_us``, ``through_us``).
+    Without ``wait_seconds`` no interval is left open.
     """
 
     def __init__(self, spark: SparkSession, topic: Topic, checkpoint: str, cadence: Cadence, wait_seconds: int | None):
@@ -50,35 +51,41 @@ class _Collector:
         self._state = CarriedState(spark, checkpoint)
         self._cadence = cadence
         self._wait_seconds = wait_seconds
-        self._flushed = False
+        self._all_published = False
 
     def take(self, responses: DataFrame, batch: Batch) -> None:
-        """Process one micro-batch."""
+        """Process one micro-batch. What it publishes follows from its saved state, and so is the same in a replay."""
         append_batch(router_snapshots.session_readings(responses), self._log, batch)
-        arrived = read_parquet(self._spark, f"{self._log}/batch={batch.name}", READINGS_SCHEMA)
-        if self._wait_seconds is None:
-            self._step(arrived, batch, closed_us=None)
-        elif (clock_us := arrived.agg(F.max("at_us")).first()[0]) is not None:
-            self._step(arrived, batch, clock_us - self._wait_seconds * US_PER_SECOND)
+        arrived = read_parquet(self._spark, batch.folder_in(self._log), READINGS_SCHEMA)
+        closed_us = None
+        if self._wait_seconds is not None:
+            clock_us = arrived.agg(F.max("at_us")).first()[0]
+            if clock_us is None:
+                return
+            closed_us = clock_us - self._wait_seconds * US_PER_SECOND
+        self._all_published = closed_us is None and batch.name not in self._state.steps()
+        held = self._state.before(batch.name)
+        self._publish(self._state.save(batch.name, self._advance(arrived, held, closed_us)), held, batch)
 
     def flush(self) -> None:
         """Publish the intervals that an earlier run left open."""
-        if not self._flushed and (steps := self._state.steps()):
-            number, stream_id = steps[-1].removesuffix(_FLUSH).split("-", 1)
-            nothing = read_parquet(self._spark, self._log, READINGS_SCHEMA).limit(0)
-            with temporary_stages():
-                self._step(nothing, Batch(stream_id + _FLUSH, int(number)), closed_us=None)
-
-    def _step(self, arrived: DataFrame, batch: Batch, closed_us: int | None) -> None:
-        is_replay = batch.name in self._state.steps()
-        held = self._state.before(batch.name)
-        state = self._state.save(batch.name, self._advance(arrived, held, closed_us))
+        if self._all_published or not (steps := self._state.steps()):
+            return
+        number, stream_id = steps[-1].removesuffix(_FLUSH).split("-", 1)
+        batch = Batch(stream_id + _FLUSH, int(number))
+        held, nothing = self._state.before(batch.name), self._spark.createDataFrame([], READINGS_SCHEMA)
+        with temporary_stages():
+            state = stage(self._advance(nothing, held, closed_us=None))
+            # Spark won't repeat this step after a crash, so it counts as done only once it is published.
+            self._publish(state, held, batch)
+            self._state.save(batch.name, state)
+
+    def _publish(self, state: DataFrame, held: DataFrame | None, batch: Batch) -> None:
         due = state.where(F.col("through_us") > F.col("after_us"))
         messages = self._message_rows(router_snapshots.fold_sessions(due, self._cadence))
         if self._cadence.timer and held is not None:
             messages = messages.unionByName(self._withdrawals(held, state), allowMissingColumns=True)
         self._topic.publish(encoded(messages, None if self._cadence.timer else F.col("router")), batch)
-        self._flushed = closed_us is None and not is_replay
 
     def _advance(self, arrived: DataFrame, held: DataFrame | None, closed_us: int | None) -> DataFrame:
         """Compute the next state. Ticks up to ``closed_us`` fall due, or all of them if that is None."""

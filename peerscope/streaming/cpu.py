@@ -10,7 +10,6 @@ from peerscope.operators.messages import encoded
 from peerscope.operators.staging import cached
 from peerscope.sinks.batches import Batch, append_batch
 from peerscope.sinks.reports import report_lines, write_report
-from peerscope.sinks.tables import in_order
 from peerscope.sources import topics
 from peerscope.sources.topics import Topic, open_topic
 from peerscope.streaming.runner import start_batches
@@ -53,7 +52,7 @@ def store_spikes(
     def handle(messages: DataFrame, batch: Batch) -> None:
         with cached(cpu.cleaned_spikes(messages, threshold)) as rows:
             sound = rows.where(~F.col("malformed")).drop("malformed", "payload")
-            append_batch(in_order(sound, "host", "ts_ms", "seq"), table, batch)
+            append_batch(sound.orderBy("host", "ts_ms", "seq"), table, batch)
             skipped = report_lines(rows.where("malformed"), "skipped malformed message %d: %s", "seq", "payload")
             write_report(skipped, report, batch)
 
@@ -80,6 +79,6 @@ def deliver_anomalies(
     def handle(messages: DataFrame, batch: Batch) -> None:
         with cached(cpu.anomalies(messages, threshold)) as anomalies:
             target.publish(encoded(anomalies.withColumnRenamed("ts_ms", "timestamp")), batch)
-            append_batch(in_order(anomalies, "ts_ms", "host", "event_id"), table, batch)
+            append_batch(anomalies.orderBy("ts_ms", "host", "event_id"), table, batch)
 
     return start_batches(open_topic(source, topics.CPU).stream(spark), handle, checkpoint, follow)

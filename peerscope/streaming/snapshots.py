@@ -9,11 +9,11 @@ from peerscope.functions.times import iso_seconds
 from peerscope.operators import alerts, snapshot_messages
 from peerscope.operators.messages import encoded
 from peerscope.operators.staging import cached
+from peerscope.schemas import BATCH_COLUMN
 from peerscope.sinks.batches import Batch, append_batch
 from peerscope.sinks.reports import CONSOLE, report_lines, write_report
-from peerscope.sinks.tables import in_order
 from peerscope.sources import topics
-from peerscope.sources.tables import BATCH_COLUMN, stream_table
+from peerscope.sources.tables import stream_table
 from peerscope.sources.topics import Topic, open_topic
 from peerscope.streaming.runner import start_batches, writer
 
@@ -77,7 +77,7 @@ def ingest_snapshots(
 
     def handle(messages: DataFrame, batch: Batch) -> None:
         with cached(snapshot_messages.stored_form(messages, null_for_bad_time)) as rows:
-            append_batch(in_order(rows, "router", "ts", "seq"), table, batch)
+            append_batch(rows.orderBy("router", "ts", "seq"), table, batch)
 
     return start_batches(open_topic(source, topics.SNAPSHOTS).stream(spark), handle, checkpoint, follow)
 

@@ -258,7 +258,10 @@ def topic_messages() -> list[dict]:
         payloads = [
             draw.choice(("", "", " \n")) + _object(draw, make()) + draw.choice(("", "\r\n")) for _ in range(count)
         ]
-        for place, payload in enumerate((*payloads, payloads[-1], "{}", *BROKEN_PAYLOADS)):
+        escaped = [
+            payload.replace('"value"', '"v\\u0061lue"').replace("ssage", "\\u0073sage") for payload in payloads[:9]
+        ]
+        for place, payload in enumerate((*payloads, payloads[-1], *escaped, "{}", *BROKEN_PAYLOADS)):
             position = {
                 "partition_no": place % 3, "msg_offset": place // 3, "broker_ts": NEW_YEAR_US + place % 7 * 999_000
             }
