@@ -14,7 +14,8 @@ def ipv4_number(address: Column) -> Column:
     """Convert a dotted address to its number. Padded, IPv6 and malformed text gives null."""
     number = F.lit(0)
     for place in range(1, 5):
-        number = number * 256 + F.split_part(address, F.lit("."), F.lit(place)).cast("bigint")
+        octet = F.substring_index(F.substring_index(address, ".", place), ".", -1)
+        number = number * 256 + octet.cast("bigint")
     return F.when(full_match(address, IPV4), number)
 
 

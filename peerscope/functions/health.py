@@ -43,8 +43,8 @@ _DEFINITIONS = (
         named_struct(
             'ts', ts,
             'router', router,
-            'interfaces', coalesce(try_cast(interfaces AS ARRAY<VARIANT>), array()),
-            'bgp_neighbors', coalesce(try_cast(bgp_neighbors AS ARRAY<VARIANT>), array())),
+            'interfaces', nvl2(try_cast(interfaces AS ARRAY<STRUCT<>>), interfaces, parse_json('[]')),
+            'bgp_neighbors', nvl2(try_cast(bgp_neighbors AS ARRAY<STRUCT<>>), bgp_neighbors, parse_json('[]'))),
         map('ignoreNullFields', 'false'))
     """,
 )
