@@ -57,6 +57,7 @@ BATCH_JOBS = (
     updates.export_history,
     updates.export_state_as_of,
     updates.backfill_snapshots,
+    updates.fold_responses,
     updates.repair_stored_lists,
     compliance.audit_switches,
     compliance.enforce_intents,

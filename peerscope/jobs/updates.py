@@ -1,7 +1,6 @@
 """Jobs that export the update log, raw responses and stored snapshots in other shapes."""
 
 from collections.abc import Sequence
-from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,11 +9,9 @@ from peerscope.functions.times import Instant, from_epoch_ns
 from peerscope.operators import readings, responses, router_snapshots, stored_snapshots, updates
 from peerscope.operators.staging import spread
 from peerscope.sinks.csv_files import read_csv, write_csv
-from peerscope.sinks.tables import write_table
+from peerscope.sinks.tables import SaveMode, write_table
 from peerscope.sources.tables import read_table
 
-SaveMode = Literal["errorifexists", "append", "overwrite"]
-
 # The CSV header's name for each column, as the pollers spell it.
 _STATE_HEADER = {
     "ts": "timestamp",
@@ -79,6 +76,15 @@ def backfill_snapshots(spark: SparkSession, source: str, table: str, interval_se
     return write_table(snapshots.orderBy("router", "snapshot_ts"), table, "overwrite")
 
 
+def fold_responses(
+    spark: SparkSession, source: str, table: str, interval_seconds: int = 3, timer: bool = False
+) -> DataFrame:
+    """Save the snapshots that the collector would publish for a table of archived responses."""
+    archived = spread(read_table(spark, source, "gnmi_responses"))
+    cadence = router_snapshots.Cadence(interval_seconds, timer)
+    return write_table(router_snapshots.session_snapshots(archived, cadence), table)
+
+
 def repair_stored_lists(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Save the stored snapshots with both lists as arrays."""
     return write_table(stored_snapshots.repair_lists(spread(read_table(spark, source, "bgp_events"))), table)

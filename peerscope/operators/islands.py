@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.states import ESTABLISHED
 from peerscope.functions.text import UNKNOWN
+from peerscope.operators import ordered
 from peerscope.operators.polls import latest_states
 from peerscope.operators.staging import stage, stage_if_large
 
@@ -31,18 +32,19 @@ def _after(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def _contract(links: DataFrame) -> list[DataFrame]:
     """Merge nodes that share a neighbor until none do; return each step's ``(node, into)`` moves.
 
-    In a step every node moves into the lowest-ranked node that it shares a neighbor with. Ranks are
+    In a step every node moves into the highest-ranked node that it shares a neighbor with. Ranks are
     hashes, so even a long chain needs only about log(n) steps (randomised contraction: Boegeholz, Brand
     and Todor, ICDE 2020). They change every second step, as two steps with the same ranks collapse
     a star of any size. The routers of a neighbor are never paired with each other.
     """
     steps: list[DataFrame] = []
     while True:
-        links = stage_if_large(links)
         ranked = F.struct(F.xxhash64("node", F.lit(len(steps) // 2)).alias("rank"), "node")
-        leaders = links.groupBy("neighbor").agg(F.min(ranked).alias("leader"), F.count("*").alias("nodes"))
-        shared = stage(links.join(stage_if_large(leaders.where(F.col("nodes") > 1)), "neighbor"))
-        if shared.isEmpty():
+        per_neighbor = {"leader": ordered.group_max(ranked), "nodes": ordered.group_sum(F.lit(1))}
+        shared = ordered.scan(stage_if_large(links), ["neighbor"], ["node"], **per_neighbor).where("nodes > 1")
+        led = ordered.scan(stage_if_large(shared), ["node"], ["neighbor"], best=ordered.group_max("leader"))
+        moved = stage(led.select("node", "neighbor", F.col("best.node").alias("into")))
+        if moved.isEmpty():
             return steps
-        steps.append(stage_if_large(shared.groupBy("node").agg(F.min("leader")["node"].alias("into"))))
-        links = shared.join(steps[-1], "node").select(F.col("into").alias("node"), "neighbor").distinct()
+        steps.append(stage_if_large(moved.select("node", "into").distinct()))
+        links = moved.select(F.col("into").alias("node"), "neighbor").distinct()

@@ -61,12 +61,17 @@ class Cadence:
         return at_us - F.pmod(elapsed, F.lit(self.step_us)) + self.step_us
 
 
-def _with_reading(placed: DataFrame, json_text: Column, string: Column | None, number: Column | None) -> DataFrame:
-    """Add ``kind``, ``name`` and ``value`` to rows with a leaf, neighbor and interface; no reading, no value."""
+def _with_reading(
+    placed: DataFrame, json_text: Column, plain_state: Column | None = None, plain_count: Column | None = None
+) -> DataFrame:
+    """Add ``kind``, ``name`` and ``value`` to rows that have a ``leaf``, ``neighbor`` and ``interface``.
+
+    The value is null where a row is no reading.
+    """
     leaf, of_neighbor = F.col("leaf"), F.isnotnull("neighbor")
     kind = F.when(of_neighbor, STATE).when(F.isnotnull("interface"), direction_of(leaf))
-    value = F.when(of_neighbor, state_reading(leaf, json_text, string)).when(
-        F.isnotnull(kind), counter_reading(leaf, json_text, number).cast("string")
+    value = F.when(of_neighbor, state_reading(leaf, json_text, plain_state)).when(
+        F.isnotnull(kind), counter_reading(leaf, json_text, plain_count).cast("string")
     )
     return bind(placed, kind=kind, name=F.ifnull("neighbor", "interface"), value=value)
 
@@ -143,27 +148,32 @@ def session_snapshots(responses: DataFrame, cadence: Cadence) -> DataFrame:
     return fold_sessions(last_per_tick(ticked), cadence)
 
 
-def rebuild_snapshots(log: DataFrame, seconds: int = 3) -> DataFrame:
-    """Fold the update log into each router's snapshots by device time. Deletes end the readings under them."""
-    cadence, path, is_delete = Cadence(seconds), F.col("path"), F.col("op") == DELETE
+def _readings_and_deletes(log: DataFrame) -> DataFrame:
+    """Return the log's timed readings, and its deletes as entities of their own kind, named by their path."""
+    path, is_delete = F.col("path"), F.col("op") == DELETE
     placed = bind(
         log.where(F.col("op").isin(UPDATE, DELETE) & F.isnotnull("ts_ns")),
         leaf=paths.leaf(path),
         neighbor=paths.entity(path, paths.NEIGHBOR),
         interface=paths.entity(path, paths.INTERFACE),
     ).where(F.isnotnull("leaf"))
-    events = _with_reading(placed, F.col("val"), None, None).where(is_delete | F.isnotnull("value"))
-    events = events.select(
+    events = _with_reading(placed, F.col("val")).where(is_delete | F.isnotnull("value"))
+    return events.select(
         "router",
-        cadence.tick_after(floor_div(F.col("ts_ns"), 1000)).alias("tick_us"),
         F.when(is_delete, DELETE).otherwise(F.col("kind")).alias("kind"),
         F.when(is_delete, path).otherwise(F.col("name")).alias("name"),
         *EVENT_ORDER,
         "value",
         "path",
     )
+
+
+def rebuild_snapshots(log: DataFrame, seconds: int = 3) -> DataFrame:
+    """Fold the update log into each router's snapshots by device time. Deletes end the readings under them."""
+    cadence = Cadence(seconds)
+    events = _readings_and_deletes(log).withColumn("tick_us", cadence.tick_after(floor_div(F.col("ts_ns"), 1000)))
     winners = newest(events, ["router", "tick_us", *ENTITY], EVENT_ORDER)
-    winners = stage(winners.withColumn("path", paths.canonical(path)))
+    winners = stage(winners.withColumn("path", paths.canonical(F.col("path"))))
     markers = winners.groupBy("router", "tick_us").agg(F.max("seq").alias("seq")).withColumn("kind", F.lit(MARKER))
     numbered = stage(_number_ticks(winners.unionByName(markers, allowMissingColumns=True), ["router"]))
 
@@ -200,10 +210,10 @@ def _number_ticks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return ordered.scan(rows, keys, ["tick_us", *ENTITY], **counts)
 
 
-def _gather(spans: DataFrame, keys: Sequence[str], cadence: Cadence) -> DataFrame:
-    """Build snapshots from rows that hold from ``tick_no`` to before ``until_no``, or to the last tick.
+def _in_blocks(spans: DataFrame, keys: Sequence[str], state: Column) -> DataFrame:
+    """Collect, for each block of consecutive ticks, the rows that hold during it, in a sorted list per kind.
 
-    A row is shuffled once per block of ticks that it reaches, not once per tick.
+    So a row is shuffled once per block and not once per tick. A list has at most a row per entity and tick.
     """
     spans = spans.withColumn("last_no", F.ifnull(F.col("until_no") - 1, "ticks")).where("last_no >= tick_no")
     reached = F.sequence(*(floor_div(F.col(name), _BLOCK_TICKS) for name in ("tick_no", "last_no")))
@@ -211,12 +221,11 @@ def _gather(spans: DataFrame, keys: Sequence[str], cadence: Cadence) -> DataFram
     def spans_of(kind: str, *fields: Column | str) -> Column:
         return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct(*fields, "tick_no", "last_no"))))
 
-    state = F.col("value") if cadence.timer else F.upper("value")
     neighbor = F.struct(F.col("name").alias("neighbor_ip"), state.alias("state")).alias("entry")
     counter = F.struct("name", F.col("value").cast("decimal(20,0)")).alias("entry")
-    blocks = (
+    return (
         spans.withColumn("block", F.explode(reached))
-        .groupBy(*keys, "block")
+        .groupBy(*ordered.sort_keys([*keys, "block"]))
         .agg(
             spans_of(MARKER, "tick_us", "seq").alias("markers"),
             spans_of(STATE, neighbor).alias(STATE),
@@ -224,6 +233,10 @@ def _gather(spans: DataFrame, keys: Sequence[str], cadence: Cadence) -> DataFram
         )
     )
 
+
+def _gather(spans: DataFrame, keys: Sequence[str], cadence: Cadence) -> DataFrame:
+    """Build snapshots from rows that hold from ``tick_no`` to before ``until_no``, or to the last tick."""
+    blocks = _in_blocks(spans, keys, state=F.col("value") if cadence.timer else F.upper("value"))
     block_start, snapshot_no = F.col("block") * _BLOCK_TICKS, F.col("snapshot_no")
     own_ticks = F.sequence(F.greatest("tick_no", block_start), F.least("last_no", block_start + (_BLOCK_TICKS - 1)))
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from peerscope.functions.times import ISO_OPTIONS
+from peerscope.sinks.tables import SaveMode, save
 
 # Spark's defaults would trim values, escape with a backslash and normalize line breaks.
 _OPTIONS = {
@@ -16,9 +17,9 @@ _OPTIONS = {
 }
 
 
-def write_csv(rows: DataFrame, folder: str, mode: str) -> None:
-    """Write rows with ISO times, in one of Spark's save modes."""
-    rows.write.mode(mode).options(**_OPTIONS).csv(folder)
+def write_csv(rows: DataFrame, folder: str, mode: SaveMode) -> None:
+    """Write rows, with times as ISO text."""
+    save(rows, folder, mode, "csv", **_OPTIONS)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:

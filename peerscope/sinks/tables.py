@@ -1,6 +1,7 @@
 """Parquet tables, and tables that take upserts."""
 
 from collections.abc import Callable, Iterable
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,12 +9,28 @@ from pyspark.sql import functions as F
 from peerscope import storage
 from peerscope.operators.staging import stage, temporary_stages
 
+SaveMode = Literal["errorifexists", "append", "overwrite"]
+
 _PART = "part"
 
 
-def write_table(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+def save(rows: DataFrame, path: str, mode: SaveMode, file_format: str = "parquet", **options: str) -> None:
+    """Write rows to a folder.
+
+    Spark's own overwrite deletes first, so a job that fails leaves nothing. Here the earlier content
+    is replaced only once the new is complete, and is kept beside it.
+    """
+    writer = rows.write.format(file_format).options(**options)
+    if mode == "overwrite":
+        with storage.committing(rows.sparkSession, path, replace=True) as pending:
+            writer.save(pending.path)
+    else:
+        writer.mode(mode).save(path)
+
+
+def write_table(rows: DataFrame, path: str, mode: SaveMode = "errorifexists") -> DataFrame:
     """Write rows as Parquet, and return the table as it is stored."""
-    rows.write.mode(mode).parquet(path)
+    save(rows, path, mode)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

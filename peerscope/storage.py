@@ -1,5 +1,7 @@
 """Folders on the cluster's shared file system, reached through Hadoop's file system API."""
 
+import logging
+import posixpath
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -9,6 +11,8 @@ from pyspark.sql import SparkSession
 
 from peerscope.session import SHARED_FOLDER, runs_in_one_process
 
+_log = logging.getLogger(__name__)
+
 
 def _locate(spark: SparkSession, path: str):
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -53,6 +57,27 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _rename(spark: SparkSession, path: str, target: str) -> None:
+    files, location = _locate(spark, path)
+    destination = _locate(spark, target)[1]
+    if files.exists(destination) or not files.rename(location, destination):
+        raise FileExistsError(f"cannot rename {path} to {target}; is another job writing there?")
+
+
+def _parent_and_name(path: str) -> tuple[str, str]:
+    parent, name = posixpath.split(path.rstrip("/"))
+    return parent or ".", name
+
+
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Free a path by giving what is there a hidden name beside it. Removing that is left to its owner."""
+    if exists(spark, path):
+        parent, name = _parent_and_name(path)
+        backup = f"{parent}/_replaced-{name}-{uuid.uuid4().hex}"
+        _rename(spark, path, backup)
+        _log.warning("the earlier content of %s is kept in %s", path, backup)
+
+
 class OwnFolder:
     """A folder under a fresh name that this run made up, and the only kind it ever removes."""
 
@@ -62,10 +87,7 @@ class OwnFolder:
 
     def rename(self, target: str) -> None:
         """Give the folder its final name, which must be free."""
-        files, location = _locate(self._spark, self.path)
-        destination = _locate(self._spark, target)[1]
-        if files.exists(destination) or not files.rename(location, destination):
-            raise FileExistsError(f"cannot commit {target}; is another job writing there?")
+        _rename(self._spark, self.path, target)
         self.path = target
 
     def remove(self) -> None:
@@ -80,14 +102,17 @@ def scratch_folder(spark: SparkSession, label: str) -> OwnFolder:
 
 
 @contextmanager
-def committing(spark: SparkSession, target: str) -> Iterator[OwnFolder]:
+def committing(spark: SparkSession, target: str, replace: bool = False) -> Iterator[OwnFolder]:
     """Yield a hidden folder to write to, and rename it to ``target`` once the block succeeds.
 
     Readers skip names that start with an underscore, so they see all of the output or none.
+    With ``replace``, an existing target stays in place until then and is set aside.
     """
-    pending = OwnFolder(spark, target.rpartition("/")[0], "_pending")
+    pending = OwnFolder(spark, _parent_and_name(target)[0], "_pending")
     try:
         yield pending
+        if replace:
+            set_aside(spark, target)
         pending.rename(target)
     except Exception:
         pending.remove()

@@ -9,6 +9,7 @@ from peerscope.operators import cpu
 from peerscope.operators.messages import encoded
 from peerscope.operators.staging import cached
 from peerscope.sinks.batches import Batch, append_batch
+from peerscope.sinks.database import Database
 from peerscope.sinks.reports import report_lines, write_report
 from peerscope.sources import topics
 from peerscope.sources.topics import Topic, open_topic
@@ -66,12 +67,15 @@ def deliver_anomalies(
     table: str,
     checkpoint: str,
     threshold: float = cpu.THRESHOLD,
+    database_table: str | None = None,
     follow: bool = False,
 ) -> StreamingQuery:
     """Publish each sample at or above the threshold with an event id, then add it to a sorted table.
 
-    A failure between the two writes repeats the batch with the same ids, and the table gets it once.
+    A failure between the writes repeats the batch with the same ids, and the table gets it once. So
+    does ``database_table``, if given, in the database that the session's settings name.
     """
+    database = None if database_table is None else Database.from_settings(spark)
     target = open_topic(topic, topics.CPU_ANOMALIES)
     target.create(spark)
     storage.make_folder(spark, table)
@@ -80,5 +84,7 @@ def deliver_anomalies(
         with cached(cpu.anomalies(messages, threshold)) as anomalies:
             target.publish(encoded(anomalies.withColumnRenamed("ts_ms", "timestamp")), batch)
             append_batch(anomalies.orderBy("ts_ms", "host", "event_id"), table, batch)
+            if database is not None:
+                database.insert(anomalies, database_table, key="event_id", clock="ts_ms")
 
     return start_batches(open_topic(source, topics.CPU).stream(spark), handle, checkpoint, follow)

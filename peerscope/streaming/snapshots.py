@@ -9,7 +9,6 @@ from peerscope.functions.times import iso_seconds
 from peerscope.operators import alerts, snapshot_messages
 from peerscope.operators.messages import encoded
 from peerscope.operators.staging import cached
-from peerscope.schemas import BATCH_COLUMN
 from peerscope.sinks.batches import Batch, append_batch
 from peerscope.sinks.reports import CONSOLE, report_lines, write_report
 from peerscope.sources import topics
@@ -67,12 +66,11 @@ def ingest_snapshots(
 ) -> StreamingQuery:
     """Load the snapshot topic into a table, each batch sorted by router and time.
 
-    An unreadable time becomes the broker's, or null on request. ``reset`` empties the table first;
+    An unreadable time becomes the broker's, or null on request. ``reset`` starts with an empty table;
     the topic is still read from where the checkpoint stands.
     """
     if reset:
-        no_rows = spark.range(0).withColumn(BATCH_COLUMN, F.lit(""))
-        no_rows.write.partitionBy(BATCH_COLUMN).option("partitionOverwriteMode", "static").parquet(table, "overwrite")
+        storage.set_aside(spark, table)
     storage.make_folder(spark, table)
 
     def handle(messages: DataFrame, batch: Batch) -> None:

@@ -15,10 +15,11 @@ from peerscope import session
 from peerscope.functions.text import non_empty
 from peerscope.functions.times import iso_time
 from peerscope.operators import alerts, snapshot_messages, status
-from peerscope.operators.cpu import ANOMALY_SCHEMA, SPIKE_SCHEMA
+from peerscope.operators.cpu import ANOMALY_SCHEMA, SPIKE_SCHEMA, per_host
 from peerscope.operators.router_snapshots import interfaces_text, neighbors_text
 from peerscope.operators.updates import PathRequest
 from peerscope.schemas import TABLES
+from peerscope.sinks.database import Database
 from peerscope.sources.tables import read_parquet
 from peerscope.sources.topics import FolderTopic
 from peerscope.streaming import collector, cpu, snapshots, subscriptions
@@ -272,6 +273,15 @@ def anomalies_survive_a_failure_between_their_two_writes(feed):
     assert_rows(feed.stored(ANOMALY_SCHEMA).drop("event_id"), feed.expected("cpu_anomaly_stream"))
 
 
+@scenario
+def anomalies_reach_a_database_once(feed):
+    database = Database.from_settings(feed.spark)
+    feed.spark.conf.set(session.DATABASE_URL, database.url)
+    places = (feed.spark, feed.source, feed.topic, feed.table, feed.checkpoint)
+    feed.run_in_parts("topic_messages", lambda: cpu.deliver_anomalies(*places, database_table="anomalies"), None)
+    assert_rows(per_host(database.read(feed.spark, "anomalies")), feed.expected("export_anomalies_database"))
+
+
 @scenario
 def history_is_current_and_bounded_after_every_batch(feed):
     feed.run_in_parts(
