@@ -4,6 +4,7 @@ Spark's expressions can't recurse, so this one step runs in Python, over Arrow b
 fragment at a time. Everything that relates fragments to each other is left to Spark.
 """
 
+import functools
 import json
 import re
 import sys
@@ -28,37 +29,36 @@ class _Number(str):
     """A JSON number, as it was written."""
 
 
-class _Place(NamedTuple):
-    """A canonical path, the offsets at which its elements end, and its last element's parts."""
+class _Root(NamedTuple):
+    """A fragment's canonical path, the offsets at which its elements end, and the path's last keys apart."""
 
-    path: str = ""
-    ends: tuple[int, ...] = ()
-    stem: str = ""
-    keys: tuple[tuple[str, str], ...] = ()
-
-    def child(self, name: str) -> "_Place":
-        if not name:
-            return self
-        path = f"{self.path}/{name}" if self.path else name
-        return _Place(path, (*self.ends, len(path)), path)
-
-    def with_keys(self, keys: dict[str, str]) -> "_Place":
-        pairs = tuple(sorted({**dict(self.keys), **keys}.items()))
-        path = self.stem + "".join(f"[{name}={value}]" for name, value in pairs)
-        return _Place(path, (*self.ends[:-1], len(path)), self.stem, pairs)
+    path: str
+    ends: tuple[int, ...]
+    stem: str
+    keys: dict[str, str]
 
 
 def _unprefixed(name: str) -> str:
     return name[name.find(":") + 1 :]
 
 
-def _locate(path: str) -> _Place:
-    place = _Place()
-    for element in re.findall(ELEMENT, re.sub(ORIGIN, "", path)):
-        place = place.child(_unprefixed(element.partition("[")[0]))
-        if pairs := [pair[1:-1].partition("=") for pair in re.findall(KEY, element)]:
-            place = place.with_keys({_unprefixed(name): value for name, _, value in pairs})
-    return place
+def _below(path: str, name: str) -> str:
+    return f"{path}/{name}" if path and name else path or name
+
+
+def _keyed(stem: str, keys: dict[str, str]) -> str:
+    return stem + "".join([f"[{name}={value}]" for name, value in sorted(keys.items())])
+
+
+def _locate(spelling: str) -> _Root:
+    root = _Root("", (), "", {})
+    for element in re.findall(ELEMENT, re.sub(ORIGIN, "", spelling)):
+        pairs = (pair[1:-1].partition("=") for pair in re.findall(KEY, element))
+        keys = {_unprefixed(name): value for name, _, value in pairs}
+        stem = _below(root.path, _unprefixed(element.partition("[")[0]))
+        path = _keyed(stem, keys)
+        root = _Root(path, (*root.ends, len(path)), stem, keys)
+    return root
 
 
 def _reject_constant(name: str) -> None:
@@ -77,20 +77,23 @@ def _leaf_text(value: Any) -> str:
     return value if isinstance(value, str) else _compact(value)
 
 
-def _leaves(root: _Place, tree: Any) -> Iterator[tuple[_Place, str]]:
-    """Yield a tree's leaves in the order of its text."""
-    pending = [(root, tree)]
+def _leaves(root: _Root, tree: Any) -> Iterator[tuple[str, tuple[int, ...], str]]:
+    """Yield the path, element ends and value of a tree's leaves, in the order of its text."""
+    pending = [(root.path, root.ends, tree)]
     while pending:
-        place, value = pending.pop()
+        path, ends, value = pending.pop()
         if isinstance(value, dict):
-            pending.extend((place.child(_unprefixed(name)), member) for name, member in reversed(value.items()))
+            for name, member in reversed(value.items()):
+                child = _below(path, _unprefixed(name))
+                pending.append((child, (*ends, len(child)), member))
         elif isinstance(value, list) and (entries := [entry for entry in value if isinstance(entry, dict)]):
+            stem, given = (root.stem, root.keys) if value is tree else (path, {})
             for entry in reversed(entries):
-                scalars = ((name, item) for name, item in entry.items() if isinstance(item, str | bool))
-                keys = {_unprefixed(name): _leaf_text(item) for name, item in scalars}
-                pending.append((place.with_keys(keys), entry))
+                scalars = ((name, item) for name, item in entry.items() if isinstance(item, (str, bool)))
+                child = _keyed(stem, given | {_unprefixed(name): _leaf_text(item) for name, item in scalars})
+                pending.append((child, (*ends[:-1], len(child)), entry))
         elif value is not None and value != []:
-            yield place, _leaf_text(value)
+            yield path, ends, _leaf_text(value)
 
 
 def _texts(values: Sequence[str | None]) -> pa.Array:
@@ -103,15 +106,16 @@ def _texts(values: Sequence[str | None]) -> pa.Array:
 
 def _leaf_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
     decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
+    locate = functools.cache(_locate)
     for row, (path, text) in enumerate(zip(batch["path"].to_pylist(), batch["val"].to_pylist())):
         try:
             tree = decoder.decode(text or "")
         except ValueError:
             continue
-        root = _locate(path)
+        root = locate(path)
         yield row, 0, root.path, root.ends, None
-        for number, (place, value) in enumerate(_leaves(root, tree), 1):
-            yield row, number, place.path, place.ends, value
+        for number, leaf in enumerate(_leaves(root, tree), 1):
+            yield row, number, *leaf
 
 
 def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
