@@ -72,8 +72,8 @@ def deliver_anomalies(
 ) -> StreamingQuery:
     """Publish each sample at or above the threshold with an event id, then add it to a sorted table.
 
-    A failure between the writes repeats the batch with the same ids, and the table gets it once. So
-    does ``database_table``, if given, in the database that the session's settings name.
+    A failure between the writes repeats the batch with the same ids, and the table gets it once.
+    ``database_table`` also gets the rows it lacks, in the database that the session's settings name.
     """
     database = None if database_table is None else Database.from_settings(spark)
     target = open_topic(topic, topics.CPU_ANOMALIES)

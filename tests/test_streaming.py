@@ -129,6 +129,24 @@ def timer_corrects_snapshots_for_late_responses(feed):
     assert not feed.published().where(F.col("payload").contains('"withdrawn":true')).isEmpty()
 
 
+@scenario
+def a_crash_in_the_final_run_loses_no_snapshot(feed):
+    class Unreachable(FolderTopic):
+        def publish(self, messages, batch):
+            raise ConnectionError("made-up crash")
+
+    response = {"session_id": 1, "kind": "sync", "prefix": None}
+    feed.add("gnmi_responses", [{**response, "seq": 1, "received_at": 0, "router": "first"}])
+    collector.collect_snapshots(*feed.into_topic).awaitTermination()
+    unreachable = Unreachable(feed.topic.path, feed.topic.name)
+    with pytest.raises(ConnectionError):
+        collector.collect_snapshots(feed.spark, feed.source, unreachable, feed.checkpoint, final=True)
+
+    feed.add("gnmi_responses", [{**response, "seq": 2, "received_at": 10**7, "router": "second"}])
+    collector.collect_snapshots(*feed.into_topic, final=True)
+    assert_rows(feed.published().select("msg_key"), [("first",), ("second",)])
+
+
 @scenario
 def a_dormant_session_holds_one_row_and_forgets_nothing(feed):
     def arrive(router: str, seconds: int, neighbor: str, final: bool = False) -> None:
