@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from peerscope.operators.staging import is_small, stage, stage_if_large
+from peerscope.operators.staging import stage, stage_if_large
 from peerscope.session import HOT_GROUP_ROWS, integer_setting
 
 # By default a group is hot if it exceeds one core's share of the rows, kept between these limits.
@@ -159,20 +159,54 @@ def _add(within: Column, across: Column) -> Column:
     return within + F.ifnull(across, F.lit(0))
 
 
-def scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running) -> DataFrame:
+@dataclass(frozen=True)
+class HotKeys:
+    """The hashes of those values of ``columns`` that hold many rows, and into how many slices to cut them all."""
+
+    columns: Sequence[str]
+    hashes: Sequence[int]
+    slices: int
+
+    def __bool__(self) -> bool:
+        return bool(self.hashes)
+
+
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """Find the hot values of some key columns from a sample of the rows.
+
+    This only shares out the work. The result of a scan is the same whichever groups are cut.
+    """
+    spark = rows.sparkSession
+    chosen = integer_setting(spark, HOT_GROUP_ROWS)
+    least, most = (chosen, chosen) if chosen else (_ALWAYS_COLD_ROWS, _ALWAYS_HOT_ROWS)
+    rate = min(1.0, _SAMPLES_PER_HOT_GROUP / least)
+    sample = rows.select(*columns).sample(rate, seed=0).select(F.xxhash64(*columns).alias("hash"))
+    estimates = sample.rollup("hash").agg((F.count("*") / rate).alias("size")).where(F.col("size") > least)
+    sizes = dict(estimates.orderBy(F.desc("size")).limit(_MAX_HOT_GROUPS + 1).collect())
+
+    one_core_share = sizes.pop(None, 0) / spark.sparkContext.defaultParallelism
+    threshold = min(max(one_core_share, least), most)
+    hot = {key_hash: size for key_hash, size in sizes.items() if size > threshold}
+    return HotKeys(columns, list(hot), min(int(sum(hot.values()) / threshold * _SLICES_PER_HOT_GROUP), _MAX_SLICES))
+
+
+def scan(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], hot: HotKeys | None = None, **columns: Running
+) -> DataFrame:
     """Add running values to the rows of each group of ``keys``, taken in ascending ``order``.
 
-    Rows that tie in ``order`` stay in one slice, so it should tell a group's rows apart. A large
-    input is read several times; pass one that is costly to compute through ``stage_if_large``.
+    Rows that tie in ``order`` stay in one slice, so it should tell a group's rows apart. Looking for
+    hot groups takes a pass over the keys. If they are costly to compute, pass as ``hot`` what
+    ``hot_keys`` found for some of them in the source table; one finding serves many scans.
     """
-    hot_hashes, slices = ([], 0) if is_small(rows) else _find_hot_groups(rows, keys)
-    if not hot_hashes:
+    hot = hot_keys(rows, keys) if hot is None else hot
+    if not hot:
         windows = _Windows.over(keys, order)
         return rows.withColumns({name: value.finish(value.within(windows)) for name, value in columns.items()})
 
-    is_hot = F.xxhash64(*keys).isin(hot_hashes)
+    is_hot = F.xxhash64(*hot.columns).isin(hot.hashes)
     # The ranges come from a random sample. Staging fixes them for both readers.
-    ranges = rows.where(is_hot).repartitionByRange(slices, *keys, *order)
+    ranges = rows.where(is_hot).repartitionByRange(hot.slices, *keys, *order)
     sliced = stage(ranges.withColumn("_slice", F.spark_partition_id()))
     together = _with_carried(sliced, keys, order, columns).unionByName(rows.where(~is_hot), allowMissingColumns=True)
     windows = _Windows.over([*keys, "_slice"], order)
@@ -210,25 +244,6 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str)
     )
 
 
-def _find_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[list[int], int]:
-    """Return the key hashes of the hot groups, and into how many slices to cut them all.
-
-    This only shares out the work. The result of a scan is the same whichever groups are cut.
-    """
-    spark = rows.sparkSession
-    chosen = integer_setting(spark, HOT_GROUP_ROWS)
-    least, most = (chosen, chosen) if chosen else (_ALWAYS_COLD_ROWS, _ALWAYS_HOT_ROWS)
-    rate = min(1.0, _SAMPLES_PER_HOT_GROUP / least)
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(rate, seed=0)
-    estimates = sample.rollup("hash").agg((F.count("*") / rate).alias("size")).where(F.col("size") > least)
-    sizes = dict(estimates.orderBy(F.desc("size")).limit(_MAX_HOT_GROUPS + 1).collect())
-
-    one_core_share = sizes.pop(None, 0) / spark.sparkContext.defaultParallelism
-    threshold = min(max(one_core_share, least), most)
-    hot = {key_hash: size for key_hash, size in sizes.items() if size > threshold}
-    return list(hot), min(int(sum(hot.values()) / threshold * _SLICES_PER_HOT_GROUP), _MAX_SLICES)
-
-
 def _with_carried(
     sliced: DataFrame, keys: Sequence[str], order: Sequence[str], columns: dict[str, Running]
 ) -> DataFrame:
@@ -240,5 +255,7 @@ def _with_carried(
     contributions = (value.across(F.col(name), among_slices).alias(name) for name, value in columns.items())
     # Structs compare equal also where their keys are null.
     identity = F.struct("_slice", *keys).alias("_identity")
-    carried = summaries.select(identity, F.struct(*contributions).alias("_carried"))
-    return sliced.select("*", identity).join(F.broadcast(carried), "_identity").drop("_identity")
+    is_cut = (F.count("*").over(among_slices.whole) > 1).alias("_is_cut")
+    # At most two groups of a slice are cut. Once staged, Spark broadcasts them if their size allows.
+    carried = summaries.select(identity, F.struct(*contributions).alias("_carried"), is_cut).where("_is_cut")
+    return sliced.select("*", identity).join(stage(carried.drop("_is_cut")), "_identity", "left").drop("_identity")

@@ -1,6 +1,6 @@
 """Intermediate tables in the shared folder, and choices that depend on the size of an input."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -34,9 +34,13 @@ def stage(rows: DataFrame) -> DataFrame:
     The result survives the loss of executors, is computed once however often it is used, and has
     a measured size for Spark to choose join strategies by.
     """
+    return _stage(rows, _staged.get())
+
+
+def _stage(rows: DataFrame, made: list[storage.OwnFolder] | None) -> DataFrame:
     spark = rows.sparkSession
     folder = storage.scratch_folder(spark, "stage")
-    if (made := _staged.get()) is not None:
+    if made is not None:
         made.append(folder)
     rows.write.option("compression", "zstd").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
@@ -51,13 +55,25 @@ def stage_if_large(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else stage(rows)
 
 
+def reshuffled(aggregate: DataFrame) -> DataFrame:
+    """Prepare an aggregate for a join to rows with a hot key.
+
+    Spark splits a skewed join only if both sides come straight from a shuffle, which an aggregate
+    on the join key does not. The shuffle also tells Spark whether the aggregate may be broadcast.
+    """
+    return aggregate.hint("rebalance")
+
+
 @contextmanager
-def temporary_stages() -> Iterator[None]:
-    """Remove the tables that are staged inside the block once it ends."""
+def temporary_stages() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the tables that are staged inside the block once it ends.
+
+    Yields a function like ``stage``, for a result that must outlive the block.
+    """
     made: list[storage.OwnFolder] = []
-    token = _staged.set(made)
+    outer, token = _staged.get(), _staged.set(made)
     try:
-        yield
+        yield lambda result: _stage(result, outer)
     finally:
         _staged.reset(token)
         for folder in made:

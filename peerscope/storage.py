@@ -57,7 +57,8 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _rename(spark: SparkSession, path: str, target: str) -> None:
+def rename(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder another name, which must be free."""
     files, location = _locate(spark, path)
     destination = _locate(spark, target)[1]
     if files.exists(destination) or not files.rename(location, destination):
@@ -74,7 +75,7 @@ def set_aside(spark: SparkSession, path: str) -> None:
     if exists(spark, path):
         parent, name = _parent_and_name(path)
         backup = f"{parent}/_replaced-{name}-{uuid.uuid4().hex}"
-        _rename(spark, path, backup)
+        rename(spark, path, backup)
         _log.warning("the earlier content of %s is kept in %s", path, backup)
 
 
@@ -87,7 +88,7 @@ class OwnFolder:
 
     def rename(self, target: str) -> None:
         """Give the folder its final name, which must be free."""
-        _rename(self._spark, self.path, target)
+        rename(self._spark, self.path, target)
         self.path = target
 
     def remove(self) -> None:
