@@ -82,7 +82,7 @@ def _revisits(captures: DataFrame, min_bytes: int) -> DataFrame:
         original = F.max(F.struct("page_id", "url")).alias("original")
         shared = digests.groupBy("digest").agg(original, F.count("*").alias("pages")).where("pages > 1")
         copies = digests.join(reshuffled(shared), "digest").where("page_id < original.page_id")
-        return keep(copies.select("page_id", "digest", "original"))
+        return keep(copies.select("page_id", "digest", "original").distinct())
 
 
 def write_archives(
@@ -111,11 +111,11 @@ def write_archives(
             storage.rename(spark, file, f"{file.removesuffix('.txt')}.warc.zst")
 
 
-def _open(path: str, content: bytes | None):
+def _open(path: str, content: bytes | None) -> io.BufferedIOBase:
     if content is not None:
         return io.BytesIO(content)
     files, location = FileSystem.from_uri(path)
-    return files.open_input_stream(location, compression=None, buffer_size=_BATCH_BYTES)
+    return io.BufferedReader(files.open_input_file(location), _BATCH_BYTES)
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
