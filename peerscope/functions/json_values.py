@@ -10,27 +10,25 @@ from __future__ import annotations
 import re
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from peerscope.functions.binding import let
-from peerscope.functions.text import INTEGER, PLAIN_DECIMAL, cast_if, full_match, non_empty, or_else, trimmed
-
-STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+from peerscope.functions.json_depth import STRING_TOKEN, folded, is_valid_in_layers, unfolded
+from peerscope.functions.text import INTEGER, PLAIN_DECIMAL, cast_if, first_group, full_match, or_else, trimmed
 
 # A variant forgets spelling (1.50, member order, spaces), so these patterns look it up in the text.
-# Beyond this depth Spark's own spelling of the same value stands in.
-_SPELLING_DEPTH = 24
+# What lies deeper than they reach, or than Spark's parser does, is folded first and loses nothing.
+_PATTERN_LEVELS, _PARSER_LEVELS = 24, 1000
 _FLAT = rf'[^"\[\]{{}}]++|{STRING_TOKEN}'
-_CONTAINER = "|".join([rf"[\[{{](?:{_FLAT}"] * _SPELLING_DEPTH) + r")*+[\]}]" * _SPELLING_DEPTH
+_CONTAINER = "|".join([rf"[\[{{](?:{_FLAT}"] * _PATTERN_LEVELS) + r")*+[\]}]" * _PATTERN_LEVELS
 _VALUE = rf'{STRING_TOKEN}|[^\s",\[\]{{}}]++|{_CONTAINER}'
 
 
-def parse(text: Column) -> Column:
-    """Parse exactly one strict JSON value for ``Json.of``; any other text gives null.
-
-    Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
+def _parse_sealed(text: Column) -> Column:
+    """Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
     first element of an array whose second, the text's own hash, is only reached if nothing trails.
     """
     seal = F.xxhash64(text)
@@ -38,6 +36,22 @@ def parse(text: Column) -> Column:
     return let(sealed, lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, parsed))
 
 
+def parse(text: Column) -> Column:
+    """Parse exactly one strict JSON value, of any depth, for ``Json.of``; any other text gives null."""
+
+    def parse_whole(whole: Column) -> Column:
+        is_valid = is_valid_in_layers(whole, _PARSER_LEVELS // 2, lambda layer: F.isnotnull(_parse_sealed(layer)))
+        is_deep = (F.octet_length(whole) >= 2 * _PARSER_LEVELS) & is_valid
+        return F.coalesce(_parse_sealed(whole), F.when(is_deep, let(folded(whole, _PATTERN_LEVELS), _parse_sealed)))
+
+    return let(text, parse_whole)
+
+
+def printed(variant: Column) -> Column:
+    """Return a part of a parsed document as JSON, in Spark's spelling."""
+    return unfolded(F.to_json(variant))
+
+
 def read(text: Column, body: Callable[[Json], Column]) -> Column:
     """Parse a text and compute one column from the document."""
     return let(parse(text), lambda parsed: body(Json.of(parsed, text)))
@@ -48,6 +62,10 @@ def without_spaces(json_text: Column) -> Column:
     return F.regexp_replace(json_text, rf"({STRING_TOKEN})|\s+", "$1")
 
 
+def _within_reach(text: Column) -> Column:
+    return F.when(full_match(text, _VALUE), text).otherwise(folded(text, _PATTERN_LEVELS))
+
+
 def _no_source() -> Column:
     return F.lit(None).cast("string")
 
@@ -66,7 +84,7 @@ class Json:
     @classmethod
     def of(cls, parsed: Column, text: Column | None = None) -> Json:
         """Open the result of ``parse(text)``. Without the text, values have Spark's spelling."""
-        return cls(parsed, "$[0]", _no_source if text is None else lambda: trimmed(text))
+        return cls(parsed, "$[0]", _no_source if text is None else cache(lambda: let(trimmed(text), _within_reach)))
 
     @classmethod
     def of_entry(cls, entry: Column) -> Json:
@@ -131,19 +149,19 @@ class Json:
 
     def numeral(self) -> Column:
         """Return castable text for a number or a string that holds a plain decimal; else null."""
-        printed, kind = self.cast("string"), self._kind()
+        shown, kind = self.cast("string"), self._kind()
         is_number = kind.isin("BIGINT", "DOUBLE") | kind.startswith("DECIMAL")
-        return F.when(is_number | full_match(printed, PLAIN_DECIMAL), printed)
+        return F.when(is_number | full_match(shown, PLAIN_DECIMAL), shown)
 
     def text(self) -> Column:
         """Return a string's content and any other value as written; null if missing or null."""
-        printed, kind = self.cast("string"), self._kind()
-        has_one_spelling = (kind == "STRING") | (kind == "BOOLEAN") | ((kind == "BIGINT") & (printed != "0"))
-        return F.when(has_one_spelling, printed).when(kind != "VOID", self.written())
+        shown, kind = self.cast("string"), self._kind()
+        has_one_spelling = (kind == "STRING") | (kind == "BOOLEAN") | ((kind == "BIGINT") & (shown != "0"))
+        return F.when(has_one_spelling, shown).when(kind != "VOID", self.written())
 
     def written(self) -> Column:
         """Return the value's JSON exactly as the document has it."""
-        return F.ifnull(self.source(), F.to_json(self.variant()))
+        return unfolded(F.coalesce(self.source(), F.to_json(self.variant())))
 
     def length(self) -> Column:
         """Count an array's elements; any other value has none."""
@@ -168,7 +186,7 @@ class Json:
     def _member_source(self, name_pattern: str) -> Column:
         label = rf'\s*"{name_pattern}"\s*:\s*'
         earlier_members = rf"(?:(?!{label})\s*{STRING_TOKEN}\s*:\s*(?:{_VALUE})\s*,)*+"
-        return non_empty(F.regexp_extract(self.source(), rf"\A\{{{earlier_members}{label}({_VALUE})", 1))
+        return first_group(self.source(), rf"\A\{{{earlier_members}{label}({_VALUE})")
 
     def _element_sources(self) -> Column:
         return F.regexp_extract_all(self.source(), F.lit(rf"\G(?:\A\[|,)\s*({_VALUE})\s*"), 1)

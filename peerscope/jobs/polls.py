@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscope.operators import polls, sessions
-from peerscope.operators.matrices import labels_of, wide_form
+from peerscope.operators.matrices import wide_form
 from peerscope.operators.staging import stage
 from peerscope.sinks.reports import report_lines, write_report
 from peerscope.sinks.tables import KeyedTable, day_partition
@@ -18,7 +18,7 @@ from peerscope.sources.tables import read_table
 def count_states(spark: SparkSession, source: str, wide_table: str) -> DataFrame:
     """Write each poll's count of neighbors with a column per state, and return the counts in long form."""
     counts = stage(polls.state_counts(read_table(spark, source, "state_polls")))
-    wide_form(counts, ["router", "ts"], "state", "neighbors", labels_of(counts, "state")).write.parquet(wide_table)
+    wide_form(counts, ["router", "ts"], "state", "neighbors").write.parquet(wide_table)
     return polls.with_zero_counts(counts)
 
 

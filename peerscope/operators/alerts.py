@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.binding import bind
 from peerscope.functions.health import register_health_functions
+from peerscope.functions.json_depth import unfolded
 from peerscope.functions.times import iso_seconds
 from peerscope.operators import ordered
 from peerscope.operators.messages import body, json_objects
@@ -21,7 +22,7 @@ def _call(function: str, *members: str) -> Column:
 
 def _detail() -> Column:
     members = (body()[name].variant() for name in ("router", "interfaces", "bgp_neighbors"))
-    return F.call_function("make_detail", time_member().variant(), *members).alias("detail")
+    return unfolded(F.call_function("make_detail", time_member().variant(), *members)).alias("detail")
 
 
 def _checked(messages: DataFrame) -> DataFrame:
@@ -46,13 +47,14 @@ def snapshot_health(messages: DataFrame) -> DataFrame:
         time_member().variant().alias("ts"),
         *(body()[name].variant().alias(name) for name in ("router", "interfaces", "bgp_neighbors")),
     )
-    return members.selectExpr(
+    checked = members.selectExpr(
         "seq",
         "router_name",
         "total_in_packets(interfaces) AS total_in_packets",
         "neighbor_down(bgp_neighbors) AS neighbor_down",
         "make_detail(ts, router, interfaces, bgp_neighbors) AS detail",
-    ).withColumnRenamed("router_name", "router")
+    )
+    return checked.withColumnRenamed("router_name", "router").withColumn("detail", unfolded(F.col("detail")))
 
 
 def bgp_alerts(messages: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructType
 
+from peerscope.functions.json_depth import STRING_TOKEN
 from peerscope.functions.paths import ELEMENT, KEY, ORIGIN
 
 # Tasks then carry this module's code with them, and executors needn't have the package installed.
@@ -25,7 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _LEAVES_PER_BATCH = 4096
 
 
-class _Number(str):
+class Number(str):
     """A JSON number, as it was written."""
 
 
@@ -38,42 +39,93 @@ class _Root(NamedTuple):
     keys: dict[str, str]
 
 
-def _unprefixed(name: str) -> str:
+def unprefixed(name: str) -> str:
+    """Remove a name's module prefix."""
     return name[name.find(":") + 1 :]
 
 
-def _below(path: str, name: str) -> str:
+def below(path: str, name: str) -> str:
+    """Add an element to a path."""
     return f"{path}/{name}" if path and name else path or name
 
 
-def _keyed(stem: str, keys: dict[str, str]) -> str:
+def keyed(stem: str, keys: dict[str, str]) -> str:
+    """Add keys to a path's last element."""
     return stem + "".join([f"[{name}={value}]" for name, value in sorted(keys.items())])
 
 
-def _locate(spelling: str) -> _Root:
-    root = _Root("", (), "", {})
+def elements(spelling: str) -> list[tuple[str, dict[str, str]]]:
+    """Split a text path into names and keys, without module prefixes."""
+    found = []
     for element in re.findall(ELEMENT, re.sub(ORIGIN, "", spelling)):
         pairs = (pair[1:-1].partition("=") for pair in re.findall(KEY, element))
-        keys = {_unprefixed(name): value for name, _, value in pairs}
-        stem = _below(root.path, _unprefixed(element.partition("[")[0]))
-        path = _keyed(stem, keys)
+        found.append((unprefixed(element.partition("[")[0]), {unprefixed(name): value for name, _, value in pairs}))
+    return found
+
+
+def _locate(spelling: str) -> _Root:
+    root = _Root("", (), "", {})
+    for name, keys in elements(spelling):
+        stem = below(root.path, name)
+        path = keyed(stem, keys)
         root = _Root(path, (*root.ends, len(path)), stem, keys)
     return root
 
 
-def _reject_constant(name: str) -> None:
-    raise ValueError(f"{name} is not JSON")
+def _decode_level(text: str, containers: Sequence[Any] = ()) -> Any:
+    """Decode JSON in which each NaN stands for one of the containers; a further one is an error."""
+    waiting = list(reversed(containers))
 
+    def next_container(name: str) -> Any:
+        if not waiting:
+            raise ValueError(f"{name} is not JSON")
+        return waiting.pop()
 
-def _compact(value: Any) -> str:
-    if isinstance(value, list):
-        return f"[{','.join(map(_compact, value))}]"
-    if isinstance(value, dict):
-        return "{" + ",".join(f"{_compact(name)}:{_compact(member)}" for name, member in value.items()) + "}"
-    return value if isinstance(value, _Number) else json.dumps(value, ensure_ascii=False)
+    return json.loads(text, parse_int=Number, parse_float=Number, parse_constant=next_container)
 
 
-def _leaf_text(value: Any) -> str:
+def _decode_inside_out(text: str) -> Any:
+    unclosed: list[tuple[list[str], list[Any]]] = [([], [])]
+    for token in re.findall(rf'(?s){STRING_TOKEN}|[^"\[\]{{}}]++|.', text):
+        if token in ("[", "{"):
+            unclosed.append(([], []))
+        unclosed[-1][0].append(token)
+        if token in ("]", "}") and len(unclosed) > 1:
+            tokens, containers = unclosed.pop()
+            unclosed[-1][0].append(" NaN ")
+            unclosed[-1][1].append(_decode_level("".join(tokens), containers))
+    tokens, containers = unclosed[-1]
+    return _decode_level("".join(tokens), containers)
+
+
+def decode(text: str | None) -> Any:
+    """Decode strict JSON of any depth, with numbers as written. Anything else raises ``ValueError``."""
+    try:
+        return _decode_level(text or "")
+    except RecursionError:
+        return _decode_inside_out(text)
+
+
+def _compact(tree: Any) -> str:
+    """Print JSON without spaces. On the stack, a tuple holds punctuation."""
+    printed, pending = [], [tree]
+    while pending:
+        value = pending.pop()
+        if isinstance(value, list):
+            items = [part for item in value for part in ((",",), item)]
+            pending += reversed([("[",), *items[1:], ("]",)])
+        elif isinstance(value, dict):
+            members = [part for name, member in value.items() for part in ((",",), name, (":",), member)]
+            pending += reversed([("{",), *members[1:], ("}",)])
+        elif isinstance(value, tuple):
+            printed += value
+        else:
+            printed.append(value if isinstance(value, Number) else json.dumps(value, ensure_ascii=False))
+    return "".join(printed)
+
+
+def leaf_text(value: Any) -> str:
+    """Return a string's content, and any other value as JSON."""
     return value if isinstance(value, str) else _compact(value)
 
 
@@ -84,19 +136,20 @@ def _leaves(root: _Root, tree: Any) -> Iterator[tuple[str, tuple[int, ...], str]
         path, ends, value = pending.pop()
         if isinstance(value, dict):
             for name, member in reversed(value.items()):
-                child = _below(path, _unprefixed(name))
+                child = below(path, unprefixed(name))
                 pending.append((child, (*ends, len(child)), member))
         elif isinstance(value, list) and (entries := [entry for entry in value if isinstance(entry, dict)]):
             stem, given = (root.stem, root.keys) if value is tree else (path, {})
             for entry in reversed(entries):
                 scalars = ((name, item) for name, item in entry.items() if isinstance(item, (str, bool)))
-                child = _keyed(stem, given | {_unprefixed(name): _leaf_text(item) for name, item in scalars})
+                child = keyed(stem, given | {unprefixed(name): leaf_text(item) for name, item in scalars})
                 pending.append((child, (*ends[:-1], len(child)), entry))
         elif value is not None and value != []:
-            yield path, ends, _leaf_text(value)
+            yield path, ends, leaf_text(value)
 
 
-def _texts(values: Sequence[str | None]) -> pa.Array:
+def text_array(values: Sequence[str | None]) -> pa.Array:
+    """Convert decoded strings to Arrow."""
     try:
         return pa.array(values, pa.string())
     except UnicodeEncodeError:
@@ -105,11 +158,10 @@ def _texts(values: Sequence[str | None]) -> pa.Array:
 
 
 def _leaf_rows(batch: pa.RecordBatch) -> Iterator[tuple]:
-    decoder = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=_reject_constant)
     locate = functools.cache(_locate)
     for row, (path, text) in enumerate(zip(batch["path"].to_pylist(), batch["val"].to_pylist())):
         try:
-            tree = decoder.decode(text or "")
+            tree = decode(text)
         except ValueError:
             continue
         root = locate(path)
@@ -126,9 +178,9 @@ def _flatten_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
             yield (
                 carried.take(pa.array(rows, pa.int32()))
                 .append_column("leaf_no", pa.array(numbers, pa.int32()))
-                .append_column("path", _texts(paths))
+                .append_column("path", text_array(paths))
                 .append_column("ends", pa.array(ends, pa.list_(pa.int32())))
-                .append_column("value", _texts(values))
+                .append_column("value", text_array(values))
             )
 
 

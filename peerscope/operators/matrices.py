@@ -6,21 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labels_of(rows: DataFrame, label: str) -> list[str]:
-    """Return a column's sorted distinct values. More than Spark allows in a pivot is an error."""
+def _labels_of(rows: DataFrame, label: str) -> tuple[list[str], bool]:
+    """Return a column's sorted distinct values, as many as Spark allows in a pivot, and whether it has more."""
     allowed = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
     labels = [row[0] for row in rows.select(label).distinct().orderBy(label).limit(allowed + 1).collect()]
-    if len(labels) > allowed:
-        raise ValueError(f"{label} has more than {allowed} values; raise spark.sql.pivotMaxValues to allow that")
-    return labels
+    return labels[:allowed], len(labels) > allowed
 
 
-def wide_form(rows: DataFrame, index: Sequence[str], label: str, value: str, labels: Sequence[str]) -> DataFrame:
+def wide_form(rows: DataFrame, index: Sequence[str], label: str, value: str) -> DataFrame:
     """Pivot to a row per ``index`` and a column per label, with 0 where ``rows`` has no value.
 
     A label that can't name a column, being empty or another's equal but for case, gets trailing underscores.
+    Labels beyond ``spark.sql.pivotMaxValues`` get no column of their own, and go to the map ``others``.
     """
-    taken = {"", *(name.lower() for name in index)}
+    labels, has_more = _labels_of(rows, label)
+    rest = [F.map_filter("_cells", lambda key, _: ~key.isin(labels)).alias("others")] if has_more else []
+    taken = {"", *(name.lower() for name in index), *(["others"] if has_more else [])}
     columns = []
     for wanted in labels:
         name = wanted
@@ -29,4 +30,4 @@ def wide_form(rows: DataFrame, index: Sequence[str], label: str, value: str, lab
         taken.add(name.lower())
         columns.append(F.ifnull(F.try_element_at("_cells", F.lit(wanted)), F.lit(0)).alias(name))
     cells = rows.groupBy(*index).agg(F.map_from_entries(F.collect_list(F.struct(label, value))).alias("_cells"))
-    return cells.select(*index, *columns)
+    return cells.select(*index, *columns, *rest)

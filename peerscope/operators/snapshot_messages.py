@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.functions.binding import bind, let
-from peerscope.functions.json_values import Json
+from peerscope.functions.json_values import Json, printed
 from peerscope.functions.states import CHARTED_STATES, state_code
 from peerscope.functions.text import UNKNOWN, non_empty, or_else
 from peerscope.functions.times import EpochUnit, floor_div, message_time
@@ -56,7 +56,7 @@ def typed_snapshots(messages: DataFrame, counters: tuple[str, ...] = ("in_packet
 
 def normalized(messages: DataFrame, epoch_unit: EpochUnit = "auto") -> DataFrame:
     """Bring snapshots of all producers to one form: a router, a UTC time and two arrays of JSON entries."""
-    lists = (F.ifnull(body()[name].map(lambda entry: F.to_json(entry.root)), F.array()).alias(name) for name in LISTS)
+    lists = (F.ifnull(body()[name].map(lambda entry: printed(entry.root)), F.array()).alias(name) for name in LISTS)
     return bind(json_objects(messages), stated=snapshot_time(epoch_unit)).select(
         "seq",
         _router_name().alias("router"),

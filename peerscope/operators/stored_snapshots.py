@@ -53,7 +53,7 @@ def repair_lists(events: DataFrame) -> DataFrame:
             .when(Json.of(strict).is_object(), "object")
             .otherwise("array")
         )
-        texts = F.ifnull(F.transform(entries, lambda entry: F.to_json(entry)), F.array())
+        texts = F.ifnull(F.transform(entries, json_values.printed), F.array())
         repaired = bind(repaired, strict=json_values.parse(F.col(name)))
         repaired = bind(repaired, entries=let(F.ifnull(strict, _parse_requoted(name)), _entries_of))
         repaired = repaired.withColumns({f"{name}_outcome": outcome, name: texts}).drop("strict", "entries")

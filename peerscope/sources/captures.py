@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from peerscope.functions import json_values, paths
 from peerscope.functions.binding import bind, let
-from peerscope.functions.json_values import STRING_TOKEN, Json
+from peerscope.functions.json_depth import STRING_TOKEN
+from peerscope.functions.json_values import Json
 from peerscope.functions.readings import state_reading
 from peerscope.functions.text import or_else
 from peerscope.schemas import PATH_ELEMENTS

@@ -111,6 +111,31 @@ def test_long_and_deep_documents_are_read_whole(spark):
     assert results == [json.dumps([0.5] * 50_000), deep]
 
 
+@pytest.mark.parametrize("depth", [25, 300, 990, 1200])
+def test_depth_changes_neither_a_value_nor_its_siblings(spark, depth):
+    deep = '{"b": 1.50, "a" :[' * (depth // 2) + '"é]\\"", 1e3' + " ]}" * (depth // 2)
+    texts = [f'{{"deep": [{deep}, {deep}], "v": [ {{"n": 1.50}} ], "n": 7.0}}']
+    accessors = (
+        lambda document: document["v"].text(),
+        lambda document: document["n"].text(),
+        lambda document: document["v"].map(lambda entry: entry["n"].text()),
+        lambda document: document["deep"].map(Json.written),
+        lambda document: F.regexp_count(json_values.printed(document["deep"].variant()), F.lit('"b"')),
+    )
+    results = evaluate(spark, texts, *map(reading, accessors))
+    assert results == [('[ {"n": 1.50} ]', "7.0", ["1.50"], [deep, deep], depth // 2 * 2)]
+
+
+def test_a_fault_at_any_depth_makes_json_invalid(spark):
+    def nested(depth: int, fault: str) -> str:
+        return "[" * depth + fault + "[" * (1600 - depth) + "]" * 1600
+
+    faulty = [nested(depth, fault) for depth in (1, 499, 500, 1100) for fault in (",", "1", "[", "]]", "{")]
+    texts = [nested(700, "1,"), *faulty, nested(1, "") + "[]", "]" * 1600 + "[" * 1600]
+    parsed = evaluate(spark, texts, lambda text: F.isnotnull(json_values.parse(text)))
+    assert parsed == [True] + [False] * (len(texts) - 1)
+
+
 def test_times_do_not_depend_on_the_session_zone(spark):
     elsewhere = session_with(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"})
     texts = ["2025-01-01 00:00:00", "2025-01-01T05:30:00+05:30", "2025-01-01T00:00:00.0000009Z"]
