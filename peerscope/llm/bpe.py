@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from peerscope.llm.texts import cut_bytes, flat_bytes, lists, map_texts, offsets_of
-from peerscope.llm.vocabulary import BYTE_SPELLING, ID_BYTES, Memo, WordwiseEncoder, is_latin
+from peerscope.llm.vocabulary import BYTE_SPELLING, ID_BYTES, Memo, encode_by_words, is_latin
 
 # How byte-level tokenizers split a text into the pieces that they encode apart.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -127,10 +127,13 @@ def _text_encoder(spec: dict) -> Callable[[pa.Array], pa.Array]:
                     ids += encode_piece(piece)
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    wordwise = WordwiseEncoder(encode_word)
+    known = Memo(encode_word).__getitem__
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        return pa.array(list(map(known, words.to_numpy(zero_copy_only=False))), pa.binary())
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        data, offsets = flat_bytes(wordwise(texts))
+        data, offsets = flat_bytes(encode_by_words(texts, encode_words))
         return lists(offsets // ID_BYTES, data.view("<i4"))
 
     return encode_texts

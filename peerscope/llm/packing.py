@@ -5,85 +5,28 @@ tasks' totals turn that into a place in the whole stream, and the second pass cu
 never shuffled, and only the last sequence has room left.
 """
 
-import json
-import struct
 from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from peerscope.llm.texts import documents, offsets_of, slices
-from peerscope.llm.vocabulary import BYTE_SPELLING, ID_BYTES, Memo, WordwiseEncoder, is_latin
+from peerscope.llm.vocabulary import ID_BYTES
+from peerscope.llm.word_end_bpe import text_encoder
 from peerscope.operators.staging import stage
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 16 << 20
 _ENCODED = "doc_id LONG, ids BINARY, doc_tokens LONG, part LONG, before LONG"
 
-# How tokenizers with word ends prepare a text: they lower-case it and drop all white space.
-_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-_NORMALIZERS = [
-    {"type": "NFC"},
-    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
-    {"type": "Lowercase"},
-]
-_SPLITTERS = [
-    {"type": "Split", "pattern": {"Regex": _PIECES}, "behavior": "Removed", "invert": True},
-    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
-]
 
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
-
-
-def _encodes_words_apart(tokenizer: str) -> bool:
-    spec = json.loads(tokenizer)
-    return (
-        (spec["normalizer"] or {}).get("normalizers") == _NORMALIZERS
-        and (spec["pre_tokenizer"] or {}).get("pretokenizers") == _SPLITTERS
-        and all(regex.fullmatch(r"<\S+", token["content"]) for token in spec["added_tokens"])
-    )
-
-
-def _text_encoder(tokenizer: str, by_words: bool) -> Callable[[pa.Array], pa.Array]:
-    library = Tokenizer.from_str(tokenizer)
-    library.no_truncation()
-    library.no_padding()
-
-    def encode_text(text: str) -> bytes:
-        return _as_bytes(library.encode(text, add_special_tokens=False).ids)
-
-    if not by_words:
-        return lambda texts: pa.array(list(map(encode_text, texts.to_pylist())), pa.binary())
-
-    merge, pieces = library.model.tokenize, regex.compile(_PIECES).findall
-
-    def encode_piece(piece: str) -> bytes:
-        return _as_bytes([token.id for token in merge(piece.encode().decode("latin-1").translate(BYTE_SPELLING))])
-
-    known_piece = Memo(encode_piece).__getitem__
-
-    def encode_word(word: str) -> bytes:
-        # The library spends most of its time aligning characters, which only its special cases need.
-        if is_latin(word) and "<" not in word:
-            return b"".join(map(known_piece, pieces(word.lower())))
-        return encode_text(word)
-
-    return WordwiseEncoder(encode_word)
-
-
-def _encode_part(
-    batches: Iterator[pa.RecordBatch], tokenizer: str, by_words: bool, end_id: int
-) -> Iterator[pa.RecordBatch]:
-    encode, part, total = _text_encoder(tokenizer, by_words), TaskContext.get().partitionId(), 0
+def _encode_part(batches: Iterator[pa.RecordBatch], start: Callable, end_id: int) -> Iterator[pa.RecordBatch]:
+    encode, part, total = start(), TaskContext.get().partitionId(), 0
     for batch in slices(batches, _SLICE_BYTES):
-        ids = pc.binary_join_element_wise(encode(batch["text"]), _as_bytes([end_id]), b"")
+        ids = pc.binary_join_element_wise(encode(batch["text"]), end_id.to_bytes(ID_BYTES, "little"), b"")
         sizes = pc.binary_length(ids).to_numpy().astype("int64") // ID_BYTES
         offsets = total + offsets_of(sizes)
         total = offsets[-1]
@@ -103,7 +46,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, length: int = 2048) -> Da
     A null or empty text is just the end id. A repeated row is packed again, and rows without an id
     are left out. Documents keep the order in which they are read.
     """
-    encode = partial(_encode_part, tokenizer=tokenizer, by_words=_encodes_words_apart(tokenizer), end_id=end_id)
+    encode = partial(_encode_part, start=text_encoder(tokenizer), end_id=end_id)
     encoded = stage(documents(docs).mapInArrow(encode, _ENCODED))
     # This window sees one row for each task of the first pass.
     totals = encoded.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
@@ -135,7 +78,7 @@ def sequences(pieces: DataFrame, pad_id: int, length: int = 2048) -> DataFrame:
         F.sum("length").alias("tokens"), F.array_sort(F.collect_list(piece)).alias("pieces")
     )
     missing = F.when(F.bit_count("tokens") == 1, 0).otherwise(length - F.col("tokens")).cast("int")
-    padding = F.repeat(F.lit(_as_bytes([pad_id]).hex()), missing)
+    padding = F.repeat(F.lit(pad_id.to_bytes(ID_BYTES, "little").hex()), missing)
     content = F.array_join(F.transform("pieces", lambda piece: F.hex(piece["ids"])), "")
     boundaries = F.transform("pieces", lambda piece: piece.dropFields("ids"))
     return gathered.select(

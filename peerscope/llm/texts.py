@@ -56,6 +56,8 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def _slice_bounds(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
+    # The arrays made from a slice live for milliseconds. Fresh huge pages for each cost more than they save.
+    np._core.multiarray._set_madvise_hugepage(False)
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
     return pairwise(run_offsets(np.r_[0, ends][:-1] // slice_bytes).tolist())
 

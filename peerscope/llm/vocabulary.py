@@ -58,18 +58,10 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-class WordwiseEncoder:
-    """Encodes arrays of texts, given a function that encodes a word with the white space before it."""
-
-    def __init__(self, encode_word: Callable[[str], bytes]):
-        self._known = Memo(encode_word)
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        """Return each text's ids as a byte string."""
-        data, text_offsets = flat_bytes(texts)
-        cuts = _word_offsets(data, text_offsets)
-        words = cut_bytes(data, cuts).dictionary_encode()
-        distinct = words.dictionary.view(pa.string()).to_numpy(zero_copy_only=False)
-        encoded = pa.array(list(map(self._known.__getitem__, distinct)), pa.large_binary())
-        ids, id_offsets = flat_bytes(encoded.take(words.indices))
-        return cut_bytes(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
+def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+    """Return each text's ids, given a function that encodes distinct words with the white space before them."""
+    data, text_offsets = flat_bytes(texts)
+    cuts = _word_offsets(data, text_offsets)
+    words = cut_bytes(data, cuts).dictionary_encode()
+    ids, id_offsets = flat_bytes(encode_words(words.dictionary.view(pa.string())).take(words.indices))
+    return cut_bytes(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
