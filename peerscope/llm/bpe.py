@@ -8,23 +8,33 @@ dead end is never entered twice, so the time is linear in the text (van Antwerpe
 
 import json
 import math
-import struct
-from collections.abc import Callable, Iterator
+import re
+from collections.abc import Iterator
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import pre_tokenizers
 
 from peerscope.llm.texts import cut_bytes, flat_bytes, lists, map_texts, offsets_of
-from peerscope.llm.vocabulary import BYTE_SPELLING, ID_BYTES, Memo, encode_by_words, is_latin
-
-# How byte-level tokenizers split a text into the pieces that they encode apart.
-_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+from peerscope.llm.vocabulary import (
+    BYTE_SPELLING,
+    ID_BYTES,
+    LETTER,
+    MARK,
+    Encoder,
+    Memo,
+    as_bytes,
+    encode_by_words,
+    encode_plain,
+    word_encoder,
+)
+
+# Byte-level tokenizers split such a word into just two pieces, and keep a space with what follows it.
+_PLAIN_WORD = f"^( ?{LETTER}+)?{MARK}*$"
 _SPELLED_BYTE = {character: byte for byte, character in BYTE_SPELLING.items()}
 _BEFORE_MERGING = -1
 
@@ -37,7 +47,7 @@ def _parse(tokenizer: str) -> dict:
         splitter.get("add_prefix_space"),
         *map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")),
         *(token[option] for token in spec["added_tokens"] for option in ("single_word", "lstrip", "rstrip")),
-        *(regex.search(r"\s", token["content"]) for token in spec["added_tokens"]),
+        *(not re.fullmatch(r"<\S+", token["content"]) for token in spec["added_tokens"]),
     ]
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or not splitter["use_regex"] or any(variations):
         raise ValueError("only plain byte-level BPE tokenizers are supported")
@@ -45,7 +55,7 @@ def _parse(tokenizer: str) -> dict:
 
 
 class BacktrackingEncoder:
-    """Encodes single pieces, spelled as in the vocabulary."""
+    """Encodes single pieces, given as one character for each byte."""
 
     def __init__(self, vocabulary: dict[str, int], merges: list):
         size = max(vocabulary.values()) + 1
@@ -68,7 +78,7 @@ class BacktrackingEncoder:
             prefixes = (spelling[:end] for end in range(len(spelling) - 1, 0, -1))
             self._shorter[token] = next((usable[prefix] for prefix in prefixes if prefix in usable), None)
             self._length[token] = len(spelling)
-            self._matcher.add_word(spelling, (len(spelling) - 1, token))
+            self._matcher.add_word(spelling.translate(_SPELLED_BYTE), (len(spelling) - 1, token))
         self._matcher.make_automaton()
         self._compatible = Memo(self._stay_apart)
 
@@ -106,31 +116,24 @@ class BacktrackingEncoder:
         return tokens
 
 
-def _text_encoder(spec: dict) -> Callable[[pa.Array], pa.Array]:
-    encode_piece = BacktrackingEncoder(spec["model"]["vocab"], spec["model"]["merges"]).encode
-    special = {token["content"]: token["id"] for token in spec["added_tokens"]}
-    any_special = "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) or "(?!)"
-    split_at_special, latin_pieces = regex.compile(f"({any_special})").split, regex.compile(_PIECES).findall
+def _text_encoder(spec: dict) -> Encoder:
+    backtrack = BacktrackingEncoder(spec["model"]["vocab"], spec["model"]["merges"]).encode
+    known = Memo(lambda piece: as_bytes(backtrack(piece.decode("latin-1")))).__getitem__
+    special = {token["content"]: as_bytes([token["id"]]) for token in spec["added_tokens"]}
+    any_special = re.compile(f"({'|'.join(map(re.escape, sorted(special, key=len, reverse=True))) or '(?!)'})")
     # Which rare characters are letters depends on the Unicode version, and the tokenizer's own must decide.
-    other_pieces = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
+    split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
 
-    def encode_word(word: str) -> bytes:
-        ids = []
-        for part in split_at_special(word):
-            if part in special:
-                ids.append(special[part])
-            elif is_latin(part):
-                for piece in latin_pieces(part):
-                    ids += encode_piece(piece.encode().decode("latin-1").translate(BYTE_SPELLING))
-            else:
-                for piece, _ in other_pieces(part):
-                    ids += encode_piece(piece)
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def encode_pieces(pieces: pa.Array) -> pa.Array:
+        return pa.array(list(map(known, pieces.to_numpy(zero_copy_only=False))), pa.binary())
 
-    known = Memo(encode_word).__getitem__
+    def encode_part(part: str) -> bytes:
+        return b"".join([known(piece.translate(_SPELLED_BYTE).encode("latin-1")) for piece, _ in split(part)])
+
+    def encode_word(word: str) -> bytes:
+        return b"".join([special.get(part) or encode_part(part) for part in any_special.split(word)])
 
-    def encode_words(words: pa.Array) -> pa.Array:
-        return pa.array(list(map(known, words.to_numpy(zero_copy_only=False))), pa.binary())
+    encode_words = word_encoder(_PLAIN_WORD, lambda words: encode_plain(words, encode_pieces), encode_word)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(encode_by_words(texts, encode_words))
@@ -139,7 +142,7 @@ def _text_encoder(spec: dict) -> Callable[[pa.Array], pa.Array]:
     return encode_texts
 
 
-def _text_decoder(spec: dict) -> Callable[[pa.Array], pa.Array]:
+def _text_decoder(spec: dict) -> Encoder:
     content = {token: text.translate(_SPELLED_BYTE).encode("latin-1") for text, token in spec["model"]["vocab"].items()}
     content |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
     unknown = max(content) + 1
@@ -181,7 +184,7 @@ def round_trip(text: Column | str, tokenizer: str) -> Column:
     """Return a text's ``ids`` and the text ``decoded`` from them, in one pass through Python."""
     spec = _parse(tokenizer)
 
-    def start() -> Callable[[pa.Array], pa.Array]:
+    def start() -> Encoder:
         encode_texts, decode_lists = _text_encoder(spec), _text_decoder(spec)
 
         def there_and_back(texts: pa.Array) -> pa.Array:

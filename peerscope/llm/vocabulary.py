@@ -6,11 +6,14 @@ Ids travel as little-endian unsigned 32-bit numbers in a byte string.
 """
 
 import os
+import re
+from array import array
 from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from peerscope.llm.texts import cut_bytes, flat_bytes
 
@@ -24,15 +27,23 @@ BYTE_SPELLING = {byte: byte for byte in _PRINTABLE} | {byte: 256 + place for pla
 # In UTF-8, all white space beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xC2)
 
+# Latin, Greek and Cyrillic letters that normalization leaves alone, and whose lower case is one letter.
+LETTER = "[A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ]"
+# Punctuation that starts neither a contraction nor a special token.
+_MARKS = '!"#$%&()*+,-./:;=?@[\\]^_`{|}~'
+MARK = f"[{re.escape(_MARKS)}]"
+
+Encoder = Callable[[pa.Array], pa.Array]
+
 
 def read_tokenizer(name: str, folder: str | None = None) -> str:
     """Read a tokenizer's JSON file. A relative name lies in ``folder``, by default ``$TOKENIZER_DIR``."""
     return Path(folder or os.environ.get("TOKENIZER_DIR", ""), name).read_text(encoding="utf-8")
 
 
-def is_latin(word: str) -> bool:
-    """Tell whether a word has only characters whose class, case and composition no Unicode version changes."""
-    return word.isascii() or max(word) < "ɐ"
+def as_bytes(ids: list[int]) -> bytes:
+    """Pack ids into a byte string."""
+    return array("I", ids).tobytes()
 
 
 class Memo(dict):
@@ -58,10 +69,33 @@ def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
-def encode_by_words(texts: pa.Array, encode_words: Callable[[pa.Array], pa.Array]) -> pa.Array:
+def encode_by_words(texts: pa.Array, encode_words: Encoder) -> pa.Array:
     """Return each text's ids, given a function that encodes distinct words with the white space before them."""
     data, text_offsets = flat_bytes(texts)
     cuts = _word_offsets(data, text_offsets)
     words = cut_bytes(data, cuts).dictionary_encode()
     ids, id_offsets = flat_bytes(encode_words(words.dictionary.view(pa.string())).take(words.indices))
     return cut_bytes(ids, id_offsets[np.searchsorted(cuts, text_offsets)])
+
+
+def encode_plain(words: pa.Array, encode_pieces: Encoder) -> pa.Array:
+    """Encode words of two pieces, letters and then punctuation, either of which may be empty."""
+    data, offsets = flat_bytes(words)
+    cuts = np.repeat(offsets, 2)[:-1]
+    cuts[1::2] += pc.binary_length(pc.ascii_rtrim(words, _MARKS)).to_numpy()
+    pieces = cut_bytes(data, cuts).dictionary_encode()
+    ids, id_offsets = flat_bytes(encode_pieces(pieces.dictionary).take(pieces.indices))
+    return cut_bytes(ids, id_offsets[::2])
+
+
+def word_encoder(plain_pattern: str, plain: Encoder, other: Callable[[str], bytes]) -> Encoder:
+    """Combine an encoder for all words that match a pattern with one that takes any other word by itself."""
+    known = Memo(other)
+
+    def encode_words(words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, plain_pattern).to_numpy(zero_copy_only=False)
+        others = pa.array([known[word] for word in words.filter(~is_plain).to_pylist()], pa.binary())
+        place = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([others, plain(words.filter(is_plain))]).take(place)
+
+    return encode_words

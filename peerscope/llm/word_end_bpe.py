@@ -7,7 +7,6 @@ operations. Every other word, and every other kind of tokenizer, is left to the
 
 import json
 import re
-import struct
 from collections.abc import Callable
 
 import numpy as np
@@ -16,7 +15,17 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from peerscope.llm.texts import cut_bytes, flat_bytes, offsets_of
-from peerscope.llm.vocabulary import BYTE_SPELLING, ID_BYTES, Memo, encode_by_words
+from peerscope.llm.vocabulary import (
+    BYTE_SPELLING,
+    ID_BYTES,
+    LETTER,
+    MARK,
+    Encoder,
+    as_bytes,
+    encode_by_words,
+    encode_plain,
+    word_encoder,
+)
 
 # How tokenizers with word ends prepare a text.
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -29,11 +38,7 @@ _SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": _PIECES}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-
-# Latin, Greek and Cyrillic letters that normalization leaves alone, and whose lower case is one letter.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ɏΑ-ΡΣ-ώЀ-џ"
-_PUNCTUATION = '!"#$%&()*+,-./:;=?@[\\]^_`{|}~'
-_PLAIN_WORD = rf"^[ \n]*[{_LETTERS}]{{0,40}}[{re.escape(_PUNCTUATION)}]{{0,10}}$"
+_PLAIN_WORD = rf"^[ \n]*{LETTER}{{0,40}}{MARK}{{0,10}}$"
 
 
 class _Merges:
@@ -76,16 +81,6 @@ class _Merges:
             places, ranks, sizes = places[stays], ranks[stays], sizes[goes_on] - 1
         return cut_bytes(tokens[tokens >= 0].view(np.uint8), offsets_of(tokens >= 0)[offsets] * ID_BYTES)
 
-    def encode_plain(self, words: pa.Array) -> pa.Array:
-        """Encode words whose two pieces, letters and punctuation, may each be empty."""
-        bare = pc.utf8_lower(pc.ascii_ltrim_whitespace(words))
-        data, offsets = flat_bytes(bare)
-        cuts = np.repeat(offsets, 2)[:-1]
-        cuts[1::2] += pc.binary_length(pc.ascii_rtrim(bare, _PUNCTUATION)).to_numpy()
-        pieces = cut_bytes(data, cuts).dictionary_encode()
-        ids, id_offsets = flat_bytes(self.encode(pieces.dictionary).take(pieces.indices))
-        return cut_bytes(ids, id_offsets[::2])
-
 
 def _has_word_ends(spec: dict) -> bool:
     model = spec["model"]
@@ -98,30 +93,26 @@ def _has_word_ends(spec: dict) -> bool:
     )
 
 
-def text_encoder(tokenizer: str) -> Callable[[], Callable[[pa.Array], pa.Array]]:
+def text_encoder(tokenizer: str) -> Callable[[], Encoder]:
     """Return what a task calls to get a function from texts to their ids, each text's as a byte string."""
     spec = json.loads(tokenizer)
     merges = _Merges(spec["model"]) if _has_word_ends(spec) else None
 
-    def start() -> Callable[[pa.Array], pa.Array]:
+    def start() -> Encoder:
         library = Tokenizer.from_str(tokenizer)
         library.no_truncation()
         library.no_padding()
 
         def by_library(text: str) -> bytes:
-            ids = library.encode(text, add_special_tokens=False).ids
-            return struct.pack(f"<{len(ids)}I", *ids)
+            return as_bytes(library.encode(text, add_special_tokens=False).ids)
 
         if merges is None:
             return lambda texts: pa.array(list(map(by_library, texts.to_pylist())), pa.binary())
-        known = Memo(by_library)
 
-        def encode_words(words: pa.Array) -> pa.Array:
-            is_plain = pc.match_substring_regex(words, _PLAIN_WORD).to_numpy(zero_copy_only=False)
-            others = pa.array([known[word] for word in words.filter(~is_plain).to_pylist()], pa.binary())
-            place = np.where(is_plain, len(others) + np.cumsum(is_plain), np.cumsum(~is_plain)) - 1
-            return pa.concat_arrays([others, merges.encode_plain(words.filter(is_plain))]).take(place)
+        def by_arrays(words: pa.Array) -> pa.Array:
+            return encode_plain(pc.utf8_lower(pc.ascii_ltrim_whitespace(words)), merges.encode)
 
+        encode_words = word_encoder(_PLAIN_WORD, by_arrays, by_library)
         return lambda texts: encode_by_words(texts, encode_words)
 
     return start
