@@ -16,6 +16,7 @@ from peerscope.plans.catalog import QUERIES
 from peerscope.session import build_session
 from peerscope.streaming import collector, cpu, snapshots, status, subscriptions
 from peerscope.streaming.files import follow_files
+from peerscope.streaming.responses import load_update_log
 
 STREAMING_JOBS = (
     collector.collect_snapshots,
@@ -33,7 +34,9 @@ STREAMING_JOBS = (
     subscriptions.keep_current_values,
     subscriptions.subscribe_on_change,
     subscriptions.subscribe_sampled,
+    subscriptions.subscribe_path_list,
     subscriptions.keep_latest_states,
+    load_update_log,
     follow_files,
 )
 
@@ -57,13 +60,16 @@ BATCH_JOBS = (
     updates.export_history,
     updates.export_state_as_of,
     updates.backfill_snapshots,
+    updates.convert_responses,
     updates.fold_responses,
     updates.repair_stored_lists,
     compliance.audit_switches,
     compliance.enforce_intents,
     compliance.apply_config_changes,
     compliance.preview_config_changes,
+    compliance.audit_config_requests,
     compliance.validate_configs,
+    compliance.validate_switches,
 )
 
 

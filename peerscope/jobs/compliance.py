@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscope.operators import config_model, configs, flows, switches
-from peerscope.operators.staging import stage
+from peerscope.operators.staging import spread, stage, temporary_stages
 from peerscope.sinks.reports import report_lines, write_report
-from peerscope.sinks.tables import KeyedTable, hash_partition
+from peerscope.sinks.upserts import UpsertTable
 from peerscope.sources.files import read_files
 from peerscope.sources.switches import SWITCH_JSON, open_switch_json
 from peerscope.sources.tables import read_parquet, read_table
@@ -41,25 +41,46 @@ def apply_config_changes(spark: SparkSession, source: str, table: str) -> DataFr
 
     A device's newest capture replaces what is stored for it, and later requests are applied on top.
     """
-    stored = KeyedTable(spark, table, configs.EDIT_SCHEMA, hash_partition("device"))
-    log = configs.since_newest_capture(read_table(spark, source, "config_log"))
-    is_capture = F.col("op") == configs.GET
-    for rows in (log.where(is_capture), log.where(~is_capture)):
-        stored.merge(configs.leaf_edits(rows), configs.resolve_edits)
+    stored = UpsertTable(spark, table, configs.EDIT_SCHEMA, configs.resolve_edits, ["device"])
+    stored.merge(configs.leaf_edits(configs.since_newest_capture(read_table(spark, source, "config_log"))))
     return configs.remaining_leaves(stored.read())
 
 
 def preview_config_changes(spark: SparkSession, source: str, report: str) -> DataFrame:
     """Report, device by device, the net difference that pending configuration requests would make."""
-    differences = stage(configs.change_preview(read_table(spark, source, "config_log")))
+    with temporary_stages() as keep:
+        differences = keep(configs.change_preview(read_table(spark, source, "config_log")))
     by_device = differences.orderBy("device", "path", F.desc("sign"))
     write_report(report_lines(by_device, "%s: %s %s %s", "device", "sign", "path", "value"), report)
     return differences
 
 
-def validate_configs(spark: SparkSession, source: str, report: str, model: str | None = None) -> DataFrame:
-    """Report where each device's newest configuration breaks a data model, by default the router model."""
-    leaves = configs.leaves(configs.newest_captures(read_table(spark, source, "config_log")))
-    violations = stage(config_model.validate(leaves, config_model.DataModel.load(model)))
-    write_report(report_lines(violations, "%s: %s at %s: %s", "device", "violation", "path", "value"), report)
+def audit_config_requests(spark: SparkSession, source: str, report: str) -> DataFrame:
+    """Report, by device and request, what each single change request added, removed or changed."""
+    with temporary_stages() as keep:
+        differences = keep(configs.request_diffs(read_table(spark, source, "config_log")))
+    trail = differences.orderBy(*configs.CAPTURE, "path", F.desc("sign"))
+    write_report(report_lines(trail, "%s, request %d: %s %s %s", *configs.CAPTURE, "sign", "path", "value"), report)
+    return differences
+
+
+def _validate(fragments: DataFrame, key: str, model_table: str, default_model: str, report: str) -> DataFrame:
+    models = read_table(fragments.sparkSession, model_table, "data_models")
+    with temporary_stages() as keep:
+        violations = keep(config_model.validate(fragments, [key], models, default_model))
+    write_report(report_lines(violations, "%s: %s at %s: %s", key, "violation", "path", "value"), report)
     return violations
+
+
+def validate_configs(
+    spark: SparkSession, source: str, model_table: str, report: str, default_model: str = "router"
+) -> DataFrame:
+    """Report where each device's newest configuration breaks the data models, and its unreadable fragments."""
+    fragments = spread(configs.newest_captures(read_table(spark, source, "config_log")))
+    return _validate(fragments, "device", model_table, default_model, report)
+
+
+def validate_switches(spark: SparkSession, source: str, model_table: str, report: str) -> DataFrame:
+    """Report where each JSON switch document breaks the data models, or that it is unreadable."""
+    documents = read_files(spark, source, SWITCH_JSON).selectExpr("file_id", "'/' AS path", "content AS val")
+    return _validate(documents, "file_id", model_table, "switch", report)

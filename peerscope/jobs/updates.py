@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.times import Instant, from_epoch_ns
 from peerscope.operators import readings, responses, router_snapshots, stored_snapshots, updates
-from peerscope.operators.staging import spread
+from peerscope.operators.staging import spread, temporary_stages
 from peerscope.sinks.csv_files import read_csv, write_csv
 from peerscope.sinks.tables import SaveMode, write_table
 from peerscope.sources.tables import read_table
@@ -72,8 +72,15 @@ def export_state_as_of(spark: SparkSession, source: str, table: str, instants: S
 
 def backfill_snapshots(spark: SparkSession, source: str, table: str, interval_seconds: int = 3) -> DataFrame:
     """Rebuild router snapshots from the update log into a sorted table, replacing an earlier backfill."""
-    snapshots = router_snapshots.rebuild_snapshots(_update_log(spark, source), interval_seconds)
-    return write_table(snapshots.orderBy("router", "snapshot_ts"), table, "overwrite")
+    with temporary_stages():
+        snapshots = router_snapshots.rebuild_snapshots(_update_log(spark, source), interval_seconds)
+        return write_table(snapshots, table, "overwrite")
+
+
+def convert_responses(spark: SparkSession, source: str, table: str) -> DataFrame:
+    """Save stored responses as an update log, which every job on ``path_updates`` can read."""
+    with temporary_stages():
+        return write_table(responses.update_log(spread(read_table(spark, source, "gnmi_responses"))), table)
 
 
 def fold_responses(

@@ -9,6 +9,7 @@ from peerscope.functions.json_depth import unfolded
 from peerscope.functions.times import iso_seconds
 from peerscope.operators import ordered
 from peerscope.operators.messages import body, json_objects
+from peerscope.operators.ranking import newest
 from peerscope.operators.snapshot_messages import snapshot_time, time_member
 
 ALERT_SCHEMA = """
@@ -57,11 +58,19 @@ def snapshot_health(messages: DataFrame) -> DataFrame:
     return checked.withColumnRenamed("router_name", "router").withColumn("detail", unfolded(F.col("detail")))
 
 
-def bgp_alerts(messages: DataFrame) -> DataFrame:
-    """Raise one alert per unhealthy snapshot. A neighbor that is down takes precedence as the reason."""
+def bgp_alerts(messages: DataFrame, revise: bool = False) -> DataFrame:
+    """Raise one alert per unhealthy snapshot. A neighbor that is down takes precedence as the reason.
+
+    With ``revise``, each has its snapshot's ``revision``, and a corrected snapshot that is healthy gives
+    an alert that is ``withdrawn``.
+    """
+    wanted, extras = F.isnotnull("reason"), []
+    if revise:
+        wanted |= body()["corrected"].cast("boolean")
+        extras = [body()["revision"].integer().alias("revision"), F.isnull("reason").alias("withdrawn")]
     return (
         _checked(messages)
-        .where(F.isnotnull("reason"))
+        .where(wanted)
         .select(
             "seq",
             F.ifnull(time_member().text(), iso_seconds("broker_ts")).alias("alert_ts"),
@@ -71,21 +80,38 @@ def bgp_alerts(messages: DataFrame) -> DataFrame:
             "down_neighbors",
             "total_in_packets",
             _detail(),
+            *extras,
         )
     )
 
 
-def decode_alerts(messages: DataFrame) -> DataFrame:
+def decode_alerts(messages: DataFrame, schema: str = ALERT_SCHEMA) -> DataFrame:
     """Read published alerts back."""
-    return messages.select(F.from_json("payload", ALERT_SCHEMA).alias("alert")).select("alert.*")
+    return messages.select(F.from_json("payload", schema).alias("alert")).select("alert.*")
 
 
-def episodes(messages: DataFrame) -> DataFrame:
-    """Collapse each router's consecutive alerts with one reason. A healthy snapshot ends an episode."""
+def standing_alerts(messages: DataFrame) -> DataFrame:
+    """Read revised alerts back: the last revision for each session and time, unless it is withdrawn."""
+    revised = decode_alerts(messages, f"{ALERT_SCHEMA}, revision BIGINT, withdrawn BOOLEAN")
+    last = newest(revised, ["router", "session_id", "alert_ts"], ["revision"])
+    return last.where(~F.col("withdrawn")).drop("revision", "withdrawn")
+
+
+def _history(messages: DataFrame) -> DataFrame:
     history = _checked(messages).select(
         body()["router"].string().alias("router"), F.ifnull(snapshot_time(), "broker_ts").alias("ts"), "seq", "reason"
     )
-    runs = ordered.runs(history.where(F.col("router") != ""), ["router"], ["ts", "seq"], "reason")
+    return history.where(F.col("router") != "")
+
+
+def _routers(messages: DataFrame) -> DataFrame:
+    return json_objects(messages).select(body()["router"].string().alias("router"))
+
+
+def episodes(messages: DataFrame) -> DataFrame:
+    """Collapse each router's consecutive alerts with one reason. A healthy snapshot ends an episode."""
+    hot = ordered.hot_keys(messages, ["router"], _routers)
+    runs = ordered.runs(_history(messages), ["router"], ["ts", "seq"], "reason", hot)
     return runs.where(F.isnotnull("reason")).select(
         F.col("seq").alias("first_seq"),
         "router",

@@ -1,173 +1,128 @@
-"""Validation of configuration leaves against a data model.
-
-A model is a JSON file like ``models/router.json``. Each of its ``leaves`` has a ``path`` that names
-the keys of its lists, as in ``interfaces/interface[name]/config/mtu``, a ``type``, and any of:
-
-``range``, ``length``, ``pattern``, ``values``
-    Limits on the value, or on each element if ``many`` marks a leaf-list.
-``key``
-    The key of the enclosing list entry that the value must equal.
-``mandatory``
-    Every list entry at this place, or else every device, must have the leaf.
-``choice``
-    ``{name, case}``: an entry may hold the leaves of only one case.
-``when``
-    ``{path, equals}``: the leaf is allowed only if that leaf of the same entry has that value.
-
-``repeating`` lists runs of elements that may nest without end, and count as their parent.
+"""Validation of configuration trees against data models.
+
+The ``data_models`` table defines one ``node`` per row, by the names that lead to it: a container, a list
+with its ``list_keys``, a leaf or a leaf-list. A scalar has a ``value_type``; ``value_range`` limits integers,
+and ``length_range``, ``allowed`` and ``pattern`` limit strings. A node may be ``mandatory`` wherever its parent
+is, belong to one branch of a ``choice``, or be allowed ``only_when`` a sibling has some text.
+
+Every occurrence of a node is judged, also one that another fragment overrides.
 """
 
-import json
-import re
-from dataclasses import dataclass
-from importlib import resources
-from pathlib import Path
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.functions.addresses import IPV4
-from peerscope.functions.paths import KEY
-from peerscope.functions.text import INTEGER, PLAIN_DECIMAL
+from peerscope.operators import model_trees, ordered
 from peerscope.operators.staging import stage
 
-_TYPE_PATTERNS = {
-    "string": "(?s:.*)",
-    "boolean": "true|false",
-    "integer": INTEGER,
-    "decimal": PLAIN_DECIMAL,
-    "ipv4-address": IPV4,
-    "ip-address": f"{IPV4}|[0-9A-Fa-f]{{0,4}}(?::[0-9A-Fa-f]{{0,4}}){{2,7}}",
-}
-
-_RULE = """STRUCT<
-    names: STRING, list_names: STRING, path: STRING, type_pattern: STRING, range: ARRAY<DOUBLE>, length: ARRAY<INT>,
-    pattern: STRING, values: ARRAY<STRING>, many: BOOLEAN, key: STRING, mandatory: BOOLEAN,
-    choice: STRUCT<name: STRING, case: STRING>, when: STRUCT<path: STRING, equals: STRING>>"""
-
-# Rules are broadcast, so their number is limited.
-_MAX_RULES = 50_000
-_UP_TO_LAST_KEY = r"(?s)\A.*\]"
-
-
-@dataclass(frozen=True)
-class DataModel:
-    """The leaves that a configuration may have."""
-
-    leaves: tuple[dict, ...]
-    repeating: tuple[str, ...] = ()
-
-    def __post_init__(self) -> None:
-        if len(self.leaves) > _MAX_RULES:
-            raise ValueError(f"a data model may have at most {_MAX_RULES} leaves")
-        if unknown := {leaf["type"] for leaf in self.leaves} - _TYPE_PATTERNS.keys():
-            raise ValueError(f"unknown leaf types: {', '.join(sorted(unknown))}")
-
-    @classmethod
-    def load(cls, path: str | None = None) -> "DataModel":
-        """Read a model file, by default the router model that comes with the library."""
-        source = resources.files("peerscope") / "models" / "router.json" if path is None else Path(path)
-        document = json.loads(source.read_text(encoding="utf-8"))
-        return cls(tuple(document["leaves"]), tuple(document.get("repeating", ())))
-
-    def rules(self, spark: SparkSession) -> DataFrame:
-        """Return a row per leaf, with the struct ``rule``."""
-        rules = [
-            {
-                **leaf,
-                "names": re.sub(KEY, "", leaf["path"]),
-                "list_names": re.sub(KEY, "", leaf["path"][: leaf["path"].rfind("]") + 1]),
-                "type_pattern": _TYPE_PATTERNS[leaf["type"]],
-            }
-            for leaf in self.leaves
-        ]
-        parsed = F.from_json(F.lit(json.dumps(rules)), f"ARRAY<{_RULE}>", {"mode": "FAILFAST"})
-        return spark.range(1, numPartitions=1).select(F.explode(parsed).alias("rule"))
-
-    def shape(self, path: Column | str) -> Column:
-        """Spell a path the way the model does: without key values and repeating elements."""
-        shape = F.regexp_replace(path, r"=[^\]]*+\]", "]")
-        for run in self.repeating:
-            elements = "".join(f"/{re.escape(name)}(?:{KEY})*+" for name in run.split("/"))
-            shape = F.regexp_replace(shape, rf"{elements}(?=/|\z)", "")
-        return shape
-
-
-def _names(shape: Column | str) -> Column:
-    return F.regexp_replace(shape, KEY, "")
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return F.rlike(text, F.concat(F.lit(r"\A(?:"), pattern, F.lit(r")\z")))
+# Definitions are sent to every task, so their number is checked.
+_MAX_DEFINITIONS = 50_000
+_SCALARS = ("string", "boolean", "integer", "number")
+
+# A dot outside escapes and classes. In a model it matches all but CR and LF, in Java less.
+_WILDCARD = r"(?s)\G((?:\\.|\[\^?\]?(?:\\.|[^\]])*+\]|[^.])*+)\."
+
+
+def _structure(models: DataFrame) -> model_trees.Structure:
+    rows = models.select("node", "kind", "list_keys").limit(_MAX_DEFINITIONS + 1).collect()
+    if len(rows) > _MAX_DEFINITIONS:
+        raise ValueError(f"the data models may have at most {_MAX_DEFINITIONS} definitions")
+    return {node: (kind, list_keys) for node, kind, list_keys in rows}
+
+
+def _name(node: Column | str) -> Column:
+    return F.substring_index(node, "/", -1)
 
 
 def _outside(number: Column, bounds: str) -> Column:
-    return ~number.between(F.get(bounds, 0), F.get(bounds, 1))
+    return (number < F.col(f"{bounds}.low")) | (number > F.col(f"{bounds}.high"))
 
 
-def _leaf_violations(modelled: DataFrame) -> DataFrame:
-    items = F.when(F.col("rule.many"), F.from_json("value", "array<string>")).otherwise(F.array("value"))
-    own_key = F.concat(F.lit("["), "rule.key", F.lit("="), "value", F.lit("]"))
+def _own_violations(defined: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Judge each node by its definition alone."""
+    kind, json_type, value, is_member = F.col("kind"), F.col("json_type"), F.col("value"), F.isnotnull("parent")
+    is_typed = (
+        F.when(kind.isin("list", "leaf-list") & is_member, json_type == "array")
+        .when(kind.isin("leaf", "leaf-list"), F.ifnull(json_type == F.col("value_type"), json_type.isin(*_SCALARS)))
+        .when(kind.isNotNull() | ~is_member, json_type == "object")
+    )
+    is_text = is_typed & (json_type == "string")
+    # An integer too long for a decimal is still beyond every bound once it is cut short.
+    number = F.when(is_typed & (json_type == "integer"), F.left(value, F.lit(30)).cast("decimal(38,0)"))
+    whole = F.concat(F.lit(r"\A(?:"), "pattern", F.lit(r")\z"))
     checks = {
-        "unknown_leaf": F.isnull("rule"),
-        "wrong_list_keys": F.col("shape") != F.col("rule.path"),
-        "key_mismatch": ~F.regexp_extract("entry", rf"(?:{KEY})++\z", 0).contains(own_key),
-        "wrong_type": items.isNull() | F.exists(items, lambda item: ~_matches(item, "rule.type_pattern")),
-        "out_of_range": F.exists(items, lambda item: _outside(item.try_cast("double"), "rule.range")),
-        "wrong_length": F.exists(items, lambda item: _outside(F.length(item), "rule.length")),
-        "pattern_mismatch": F.exists(items, lambda item: ~_matches(item, "rule.pattern")),
-        "value_not_allowed": F.exists(items, lambda item: ~F.array_contains("rule.values", item)),
-        "repeated_item": F.array_size(F.array_distinct(items)) < F.array_size(items),
+        "unknown_node": is_member & kind.isNull(),
+        "wrong_type": ~is_typed,
+        "out_of_range": _outside(number, "value_range"),
+        "wrong_length": is_text & _outside(F.length(value), "length_range"),
+        "value_not_allowed": is_text & ~F.array_contains("allowed", value),
+        "pattern_mismatch": is_text & ~F.rlike(value, whole),
     }
-    broken = F.array_compact(F.array(*(F.when(condition, name) for name, condition in checks.items())))
-    return modelled.select("device", "path", "value", F.explode(broken).alias("violation"))
-
-
-def _entry_violations(modelled: DataFrame, model: DataModel) -> DataFrame:
-    """Check the leaves of each list entry against each other. The model bounds how many an entry has."""
-    leaf = F.struct("path", "value", F.col("rule.path").alias("rule"), "rule.choice", "rule.when")
-    known = modelled.select("device", "entry", F.when(F.isnotnull("rule"), leaf).alias("leaf"))
-    roots = modelled.select("device", F.lit("").alias("entry"))
-    entries = known.unionByName(roots, True).groupBy("device", "entry").agg(F.collect_list("leaf").alias("leaves"))
-    mandatory = (
-        model.rules(modelled.sparkSession)
-        .where("rule.mandatory")
-        .groupBy("rule.list_names")
-        .agg(F.collect_list("rule.path").alias("mandatory"))
+    broken = F.array_compact(F.array("problem", *(F.when(condition, name) for name, condition in checks.items())))
+    return defined.select(*keys, "path", "value", F.explode(broken).alias("violation"))
+
+
+def _objects(defined: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather the ``members`` of each object from all fragments. The model bounds how many it has."""
+    is_member = F.isnotnull("parent") & F.isnotnull("kind")
+    tested = F.when(F.array_contains("tested_texts", F.col("value")), F.col("value"))
+    member = F.struct(_name("node").alias("name"), "model", "choice", "only_when", tested.alias("text"))
+    is_object = (F.col("path") == "") | (
+        (F.col("json_type") == "object") & (F.col("kind") == F.when(is_member, "container").otherwise("list"))
+    )
+    members = defined.where(is_member).select(*keys, F.col("parent").alias("path"), member.alias("member"))
+    objects = defined.where(is_object).select(*keys, "path", "node")
+    return (
+        members.unionByName(objects, allowMissingColumns=True)
+        .groupBy(*ordered.sort_keys([*keys, "path"]))
+        .agg(F.max("node").alias("node"), F.collect_set("member").alias("members"))
     )
 
-    def finding(path: Column, value: Column, violation: str) -> Column:
-        return F.struct(path.alias("path"), value.alias("value"), F.lit(violation).alias("violation"))
+
+def _sibling_violations(defined: DataFrame, keys: Sequence[str], models: DataFrame, default_model: str) -> DataFrame:
+    """Judge the members of each object against each other."""
+    required = F.collect_list(F.struct(_name("node").alias("name"), "model")).alias("required")
+    parent = F.regexp_replace("node", r"/?[^/]+\z", "").alias("node")
+    mandatory = models.where("mandatory").groupBy(parent).agg(required)
+    used = F.when(F.size("members") > 0, F.col("members.model")).otherwise(F.lit([default_model]))
+
+    def finding(name: Column, violation: str, condition: Column) -> Column:
+        path = F.concat_ws("/", F.nullif("path", F.lit("")), name)
+        return F.when(condition, F.struct(path.alias("path"), F.lit(violation).alias("violation")))
 
     def judged(own: Column) -> Column:
-        choice, condition = own["choice"], own["when"]
-        rival = F.exists("leaves.choice", lambda other: (other["name"] == choice["name"]) & (other != choice))
-        tested = F.filter("leaves", lambda other: other["rule"] == condition["path"])
-        met = F.array_contains(tested["value"], condition["equals"])
-        return F.array(
-            F.when(rival, finding(own["path"], own["value"], "choice_conflict")),
-            F.when(condition.isNotNull() & ~met, finding(own["path"], own["value"], "condition_not_met")),
-        )
-
-    def missing(rule: Column) -> Column:
-        path = F.concat("entry", F.regexp_replace(rule, _UP_TO_LAST_KEY, ""))
-        return finding(path, F.lit(None).cast("string"), "missing_mandatory")
-
-    absent = F.transform(F.array_except(F.ifnull("mandatory", F.array()), "leaves.rule"), missing)
-    findings = F.array_compact(F.concat(F.flatten(F.transform("leaves", judged)), absent))
-    joined = entries.join(F.broadcast(mandatory), _names(model.shape("entry")) == F.col("list_names"), "left")
-    return joined.select("device", F.inline(findings))
-
-
-def validate(leaves: DataFrame, model: DataModel) -> DataFrame:
-    """Return a row of ``device``, ``path``, ``value`` and ``violation`` for every constraint that is broken."""
-    shaped = leaves.select(
-        "device",
-        "path",
-        "value",
-        model.shape("path").alias("shape"),
-        F.regexp_extract("path", _UP_TO_LAST_KEY, 0).alias("entry"),
-    )
-    rules = F.broadcast(model.rules(leaves.sparkSession))
-    modelled = stage(shaped.join(rules, _names("shape") == F.col("rule.names"), "left"))
-    return _leaf_violations(modelled).unionByName(_entry_violations(modelled, model))
+        choice, condition = own["choice"], own["only_when"]
+        rival = F.exists("members.choice", lambda other: (other["name"] == choice["name"]) & (other != choice))
+        sibling, text = condition["sibling"], condition["text"]
+        met = F.exists("members", lambda other: (other["name"] == sibling) & other["text"].eqNullSafe(text))
+        unmet = condition.isNotNull() & ~met
+        return F.array(finding(own["name"], "choice_conflict", rival), finding(own["name"], "condition_not_met", unmet))
+
+    def missed(wanted: Column) -> Column:
+        is_absent = F.array_contains(used, wanted["model"]) & ~F.array_contains("members.name", wanted["name"])
+        return finding(wanted["name"], "missing_mandatory", is_absent)
+
+    missing = F.transform(F.ifnull("required", F.array()), missed)
+    findings = F.array_compact(F.concat(F.flatten(F.transform("members", judged)), missing))
+    return _objects(defined, keys).join(F.broadcast(mandatory), "node", "left").select(*keys, F.inline(findings))
+
+
+def _definitions(models: DataFrame) -> DataFrame:
+    """Add to each definition the ``tested_texts`` that its siblings' conditions name, and spell patterns for Java."""
+    sibling = F.concat(F.regexp_replace("node", r"[^/]+\z", ""), "only_when.sibling").alias("node")
+    tested = models.groupBy(sibling).agg(F.collect_set("only_when.text").alias("tested_texts"))
+    pattern = F.regexp_replace("pattern", _WILDCARD, r"$1[^\\r\\n]")
+    return models.withColumn("pattern", pattern).join(F.broadcast(tested), "node", "left")
+
+
+def validate(fragments: DataFrame, keys: Sequence[str], models: DataFrame, default_model: str = "router") -> DataFrame:
+    """Return ``keys``, ``path``, ``value`` and ``violation`` once for every constraint that a tree breaks.
+
+    The fragments, each a JSON ``val`` at a ``path``, that agree in ``keys`` form one tree. Its root needs the
+    mandatory nodes of the models that it uses, or of ``default_model`` if it is empty or unreadable.
+    """
+    found = stage(model_trees.nodes(fragments.select(*keys, "path", "val"), _structure(models)))
+    defined = found.join(F.broadcast(_definitions(models)), "node", "left")
+    among_siblings = _sibling_violations(defined, keys, models, default_model)
+    return _own_violations(defined, keys).unionByName(among_siblings, allowMissingColumns=True).distinct()

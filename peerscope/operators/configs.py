@@ -8,12 +8,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.functions.text import or_else
+from peerscope.functions import paths
+from peerscope.functions.states import ESTABLISHED
+from peerscope.functions.text import UNKNOWN, or_else
 from peerscope.operators import ordered
 from peerscope.operators.config_trees import flatten
+from peerscope.operators.polls import latest_states
 from peerscope.operators.ranking import newest
-from peerscope.operators.staging import spread, stage, stage_if_large
-from peerscope.operators.subtrees import DELETE, UPDATE, surviving
+from peerscope.operators.staging import reshuffled, spread, stage
+from peerscope.operators.subtrees import DELETE, UPDATE, surviving, with_next_delete
 
 GET, REPLACE = "get", "replace"
 CAPTURE = ("device", "request_id")
@@ -40,7 +43,7 @@ def _flattened(fragments: DataFrame, *carried: str) -> DataFrame:
 
 def since_newest_capture(log: DataFrame) -> DataFrame:
     """Keep each device's newest capture and the requests after it; all its requests if it has no capture."""
-    captures = stage_if_large(_gets(log).groupBy("device").agg(F.max("request_id").alias("captured")))
+    captures = reshuffled(_gets(log).groupBy("device").agg(F.max("request_id").alias("captured")))
     request_id, captured = F.col("request_id"), F.col("captured")
     is_current = F.when(F.col("op") == GET, request_id == captured).otherwise(or_else(request_id > captured, True))
     return log.join(captures, "device", "left").where(is_current).drop("captured")
@@ -75,13 +78,14 @@ def capture_diffs(log: DataFrame) -> DataFrame:
     Each leaf is flattened once and sent to both comparisons that it takes part in.
     """
     captures = ordered.scan(
-        stage_if_large(_gets(log).select(*CAPTURE).distinct()),
+        _gets(log).select(*CAPTURE).distinct(),
         ["device"],
         ["request_id"],
+        ordered.hot_keys(_gets(log), ["device"]),
         earlier=ordered.previous("request_id"),
         later=ordered.following("request_id"),
     )
-    fragments = _gets(log).join(stage_if_large(captures), list(CAPTURE))
+    fragments = _gets(log).join(captures, list(CAPTURE))
     compared = fragments.where(F.isnotnull("earlier") | F.isnotnull("later"))
     comparisons = F.array_compact(F.array(F.when(F.isnotnull("earlier"), F.col("request_id")), "later"))
     is_newer = F.col("comparison") == F.col("request_id")
@@ -111,10 +115,13 @@ def leaf_edits(log: DataFrame) -> DataFrame:
     return edits.unionByName(resets, allowMissingColumns=True)
 
 
+def _ancestors() -> Column:
+    return F.transform(F.array_prepend("ends", 0), lambda end: F.left("path", end))
+
+
 def resolve_edits(edits: DataFrame) -> DataFrame:
     """Reduce ``leaf_edits`` to the leaves that remain, and the deletes that older edits must not undo."""
-    prefixes = F.transform(F.array_prepend("ends", 0), lambda end: F.left("path", end))
-    return surviving(edits, ["device"], _EDIT_ORDER, prefixes)
+    return surviving(edits, ["device"], _EDIT_ORDER, _ancestors())
 
 
 def remaining_leaves(resolved: DataFrame) -> DataFrame:
@@ -125,7 +132,7 @@ def remaining_leaves(resolved: DataFrame) -> DataFrame:
 def change_preview(log: DataFrame) -> DataFrame:
     """Show the net difference that pending requests would make to each device."""
     current = since_newest_capture(log)
-    changing = stage_if_large(current.where(F.col("op") != GET).select("device").distinct())
+    changing = reshuffled(current.where(F.col("op") != GET).select("device").distinct())
     edits = stage(leaf_edits(current.join(changing, "device", "left_semi")))
     before = edits.where(F.col("phase") == len(_PHASES)).withColumn("is_after", F.lit(False))
     after = resolve_edits(edits).withColumn("is_after", F.lit(True))
@@ -138,6 +145,59 @@ def change_preview(log: DataFrame) -> DataFrame:
     return _signed(pairs, ["device", "path"])
 
 
+def request_diffs(log: DataFrame) -> DataFrame:
+    """Show the net effect of each change request on what the capture and the requests before it had left.
+
+    No configuration is replayed. Each written value lasts until its path is next written or deleted, and
+    is the ``after`` of the request that wrote it and the ``before`` of the one that ended it.
+    """
+    changing = reshuffled(log.where(F.col("op") != GET).select("device").distinct())
+    edits = stage(leaf_edits(log.join(changing, "device", "left_semi")))
+    hot, written = ordered.hot_keys(edits, ["device"]), edits.where(F.col("op") == UPDATE)
+    deletes = edits.where(F.col("op") == DELETE).select("device", "path", *_EDIT_ORDER)
+    values = with_next_delete(written, deletes, ["device"], _EDIT_ORDER, hot, _ancestors())
+    replaced = ordered.following(F.struct(*_EDIT_ORDER))
+    lives = ordered.scan(values, ["device", "path"], _EDIT_ORDER, hot, replaced=replaced)
+
+    def request_of(edit: Column) -> Column:
+        return F.when(edit["phase"] < len(_PHASES), edit["request_id"])
+
+    def side(request: Column, is_after: bool) -> Column:
+        return F.struct(request.alias("request_id"), F.lit(is_after).alias("is_after"))
+
+    writer, ender = request_of(F.struct(*_EDIT_ORDER)), request_of(F.least("deleted", "replaced"))
+    outlasting = lives.where(~writer.eqNullSafe(ender))
+    sides = outlasting.select("device", "path", "value", F.inline(F.array(side(writer, True), side(ender, False))))
+    pairs = (
+        sides.where(F.isnotnull("request_id"))
+        .groupBy(*ordered.sort_keys([*CAPTURE, "path"]))
+        .agg(F.expr("max(if(is_after, NULL, value)) AS before"), F.expr("max(if(is_after, value, NULL)) AS after"))
+    )
+    return _signed(pairs, [*CAPTURE, "path"])
+
+
+def peer_audit(log: DataFrame, polls: DataFrame) -> DataFrame:
+    """Reconcile the BGP peers in each router's newest capture with its sessions' newest polls.
+
+    The ``finding`` is the first that applies of ``no_capture``, ``not_configured``, ``never_polled``, ``down``
+    and ``ok``. Names and addresses are compared as exact text.
+    """
+    named = _flattened(newest_captures(log)).where(F.isnotnull("value"))
+    peers = named.select(F.col("device").alias("router"), paths.entity(F.col("path"), paths.NEIGHBOR).alias("neighbor"))
+    configured = peers.distinct().dropna().withColumn("is_configured", F.lit(True))
+    polled = latest_states(polls.where(F.col("neighbor") != UNKNOWN))
+    captured = _gets(log).selectExpr("device AS router", "true AS is_captured").distinct()
+    finding = (
+        F.when(F.isnull("is_captured"), "no_capture")
+        .when(F.isnull("is_configured"), "not_configured")
+        .when(F.isnull("state"), "never_polled")
+        .when(F.col("state") != ESTABLISHED, "down")
+        .otherwise("ok")
+    )
+    sessions = configured.join(polled, ["router", "neighbor"], "full").join(reshuffled(captured), "router", "left")
+    return sessions.select("router", "neighbor", finding.alias("finding"), "state", "ts")
+
+
 def drift(log: DataFrame) -> DataFrame:
     """Find where devices depart from a *norm*: a value that more than half of the fleet holds at a path.
 
@@ -151,8 +211,8 @@ def drift(log: DataFrame) -> DataFrame:
 
     current = stage(leaves(newest_captures(log)).drop("request_id"))
     votes = current.groupBy("path", F.col("value").alias("expected")).agg(F.count("*").alias("agreeing_devices"))
-    norms = stage_if_large(votes.where(F.col("agreeing_devices") * 2 > fleet_size))
-    members = stage_if_large(fleet.groupBy(block).agg(F.collect_list("device").alias("members")))
+    norms = stage(votes.where(F.col("agreeing_devices") * 2 > fleet_size))
+    members = reshuffled(fleet.groupBy(block).agg(F.collect_list("device").alias("members")))
     holders = (
         current.join(norms, "path", "left_semi")
         .groupBy("path", block)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.functions.addresses import cidr_range, ipv4_number
-from peerscope.operators.staging import stage_if_large
+from peerscope.operators.staging import reshuffled
 
 INTENT = ("policy", "guest_network", "finance_server")
 
@@ -20,7 +20,7 @@ def _match(flows: DataFrame, intents: DataFrame, how: str) -> DataFrame:
     Spark broadcasts the intents while their size allows it, and otherwise joins on the server and
     splits a hot one.
     """
-    barred = stage_if_large(intents.select(*INTENT).distinct().withColumn("barred", cidr_range(F.col("guest_network"))))
+    barred = reshuffled(intents.select(*INTENT).distinct().withColumn("barred", cidr_range(F.col("guest_network"))))
     sources = flows.withColumn("source", ipv4_number(F.col("src")))
     from_guests = F.col("source").between(F.col("barred.first"), F.col("barred.last"))
     return sources.join(barred, (F.col("dst") == F.col("finance_server")) & from_guests, how).drop("source", "barred")

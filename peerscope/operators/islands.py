@@ -7,26 +7,26 @@ from pyspark.sql import functions as F
 
 from peerscope.functions.states import ESTABLISHED
 from peerscope.functions.text import UNKNOWN
-from peerscope.operators import ordered
 from peerscope.operators.polls import latest_states
-from peerscope.operators.staging import stage, stage_if_large
+from peerscope.operators.staging import reshuffled, stage, temporary_stages
 
 
 def peering_islands(polls: DataFrame) -> DataFrame:
     """Give every polled router its island, named after its first router, and the island's size."""
     up = latest_states(polls).where((F.col("state") == ESTABLISHED) & (F.col("neighbor") != UNKNOWN))
-    steps = _contract(up.select(F.col("router").alias("node"), "neighbor"))
     unmoved = polls.select(F.col("router").alias("node"), F.col("router").alias("into")).distinct()
-    # The last step is the smallest, so composing from there joins few rows until the end.
-    routers = stage(reduce(_after, reversed([unmoved, *steps])))
+    with temporary_stages() as keep:
+        steps = _contract(stage(up.select(F.col("router").alias("node"), "neighbor")))
+        # The last step is the smallest, so composing from there joins few rows until the end.
+        routers = keep(reduce(_after, reversed([unmoved, *steps])))
     islands = routers.groupBy("into").agg(F.min("node").alias("island"), F.count("*").alias("island_size"))
-    return routers.join(stage_if_large(islands), "into").select(F.col("node").alias("router"), "island", "island_size")
+    return routers.join(reshuffled(islands), "into").select(F.col("node").alias("router"), "island", "island_size")
 
 
 def _after(later: DataFrame, earlier: DataFrame) -> DataFrame:
     """Compose two tables of moves."""
     onward = later.select(F.col("node").alias("into"), F.col("into").alias("onward"))
-    return earlier.join(onward, "into", "left").select("node", F.ifnull("onward", "into").alias("into"))
+    return earlier.join(reshuffled(onward), "into", "left").select("node", F.ifnull("onward", "into").alias("into"))
 
 
 def _contract(links: DataFrame) -> list[DataFrame]:
@@ -40,11 +40,11 @@ def _contract(links: DataFrame) -> list[DataFrame]:
     steps: list[DataFrame] = []
     while True:
         ranked = F.struct(F.xxhash64("node", F.lit(len(steps) // 2)).alias("rank"), "node")
-        per_neighbor = {"leader": ordered.group_max(ranked), "nodes": ordered.group_sum(F.lit(1))}
-        shared = ordered.scan(stage_if_large(links), ["neighbor"], ["node"], **per_neighbor).where("nodes > 1")
-        led = ordered.scan(stage_if_large(shared), ["node"], ["neighbor"], best=ordered.group_max("leader"))
-        moved = stage(led.select("node", "neighbor", F.col("best.node").alias("into")))
+        leaders = links.groupBy("neighbor").agg(F.max(ranked).alias("leader"), F.count("*").alias("nodes"))
+        shared = links.join(reshuffled(leaders.where("nodes > 1")), "neighbor")
+        moves = shared.groupBy("node").agg(F.max("leader")["node"].alias("into"))
+        moved = stage(shared.join(reshuffled(moves), "node").select("node", "neighbor", "into"))
         if moved.isEmpty():
             return steps
-        steps.append(stage_if_large(moved.select("node", "into").distinct()))
+        steps.append(moved.select("node", "into").distinct())
         links = moved.select(F.col("into").alias("node"), "neighbor").distinct()

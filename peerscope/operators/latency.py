@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from peerscope.functions.numbers import is_finite
 from peerscope.operators import ordered
 from peerscope.operators.ranking import top
-from peerscope.operators.staging import stage_if_large
+from peerscope.operators.staging import reshuffled
 
 QUANTILE = 0.95
 _DECIMALS = 6
@@ -29,9 +29,10 @@ def baseline(metrics: DataFrame, quantile: float = QUANTILE) -> DataFrame:
         .agg(F.count("latency").alias("copies"))
     )
     ranked = ordered.scan(
-        stage_if_large(histogram),
+        histogram,
         ["device_id"],
         ["latency"],
+        ordered.hot_keys(metrics, ["device_id"]),
         up_to=ordered.running_sum("copies"),
         samples=ordered.group_sum("copies"),
         higher=ordered.following("latency"),
@@ -55,7 +56,7 @@ def outliers(metrics: DataFrame, quantile: float = QUANTILE, limit: int = 200) -
     """List the samples that lie furthest above their own device's latency quantile."""
     samples = _measured(metrics).select("ts", "device_id", "interface", "latency_ms")
     limits = baseline(samples, quantile).select("device_id", F.round("p95_lat", _DECIMALS).alias("p95_lat"))
-    above = samples.join(stage_if_large(limits), "device_id").where(F.col("latency_ms") > F.col("p95_lat"))
+    above = samples.join(reshuffled(limits), "device_id").where(F.col("latency_ms") > F.col("p95_lat"))
     scored = above.select(*samples.columns, "p95_lat").withColumn(
         "excess", F.round(F.col("latency_ms") - F.col("p95_lat"), _DECIMALS)
     )

@@ -16,8 +16,8 @@ _END_MARGIN = 10
 
 
 def parsed(messages: DataFrame) -> DataFrame:
-    """Parse each payload once, for ``body()`` to read."""
-    return bind(messages, parsed=json_values.parse(F.col("payload")))
+    """Parse each payload once, for ``body()`` to read. Messages that are parsed already stay as they are."""
+    return messages if "parsed" in messages.columns else bind(messages, parsed=json_values.parse(F.col("payload")))
 
 
 def body() -> Json:

@@ -18,7 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from peerscope.operators.staging import stage, stage_if_large
+from peerscope.operators.staging import stage
 from peerscope.session import HOT_GROUP_ROWS, integer_setting
 
 # By default a group is hot if it exceeds one core's share of the rows, kept between these limits.
@@ -27,8 +27,8 @@ _ALWAYS_HOT_ROWS = 8_000_000
 _SAMPLES_PER_HOT_GROUP = 64
 _SLICES_PER_HOT_GROUP = 8
 
-# These bound the list of hot groups and the broadcast of one row per slice. Beyond them slices
-# grow, and a group that stays whole has at most a ten-thousandth of the rows.
+# These bound the list of hot groups and the number of tasks. Beyond them slices grow,
+# and a group that stays whole has at most a ten-thousandth of the rows.
 _MAX_HOT_GROUPS = 10_000
 _MAX_SLICES = 50_000
 
@@ -171,8 +171,10 @@ class HotKeys:
         return bool(self.hashes)
 
 
-def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
-    """Find the hot values of some key columns from a sample of the rows.
+def hot_keys(
+    rows: DataFrame, columns: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+) -> HotKeys:
+    """Find the hot values of some key columns from a sample of the rows, or of what ``derive`` makes of each.
 
     This only shares out the work. The result of a scan is the same whichever groups are cut.
     """
@@ -180,7 +182,7 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
     chosen = integer_setting(spark, HOT_GROUP_ROWS)
     least, most = (chosen, chosen) if chosen else (_ALWAYS_COLD_ROWS, _ALWAYS_HOT_ROWS)
     rate = min(1.0, _SAMPLES_PER_HOT_GROUP / least)
-    sample = rows.select(*columns).sample(rate, seed=0).select(F.xxhash64(*columns).alias("hash"))
+    sample = derive(rows.sample(rate, seed=0)).select(F.xxhash64(*columns).alias("hash"))
     estimates = sample.rollup("hash").agg((F.count("*") / rate).alias("size")).where(F.col("size") > least)
     sizes = dict(estimates.orderBy(F.desc("size")).limit(_MAX_HOT_GROUPS + 1).collect())
 
@@ -217,7 +219,7 @@ def scan(
     return together.withColumns(merged).drop("_slice", "_carried")
 
 
-def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str) -> DataFrame:
+def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str, hot: HotKeys) -> DataFrame:
     """Collapse consecutive rows with an equal ``label`` into their first. ``order`` starts with a time.
 
     Each run gets its ``run_no`` from 1, its number of ``rows``, the time of its last row
@@ -225,17 +227,18 @@ def runs(rows: DataFrame, keys: Sequence[str], order: Sequence[str], label: str)
     """
     time = order[0]
     placed = scan(
-        stage_if_large(rows),
+        rows,
         keys,
         order,
+        hot,
         _before=previous(F.struct(label, time)),
         _place=row_number(),
         _size=group_sum(F.lit(1)),
         _end=group_max(time),
     )
-    starts = stage_if_large(placed.where(F.isnull("_before") | ~F.equal_null(f"_before.{label}", label)))
+    starts = placed.where(F.isnull("_before") | ~F.equal_null(f"_before.{label}", label))
     boundary = F.struct("_place", F.col(time).alias("start"), F.col(f"_before.{time}").alias("prior"))
-    return scan(starts, keys, ["_place"], run_no=row_number(), _next=following(boundary)).select(
+    return scan(starts, keys, ["_place"], hot, run_no=row_number(), _next=following(boundary)).select(
         *rows.columns,
         "run_no",
         (F.ifnull("_next._place", F.col("_size") + 1) - F.col("_place")).alias("rows"),

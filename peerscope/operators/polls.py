@@ -7,7 +7,7 @@ from peerscope.functions.states import TRACKED_STATES, normalized_state
 from peerscope.functions.text import capitalized, is_blank, or_else, trimmed
 from peerscope.operators.ordered import sort_keys
 from peerscope.operators.ranking import newest
-from peerscope.operators.staging import stage_if_large
+from peerscope.operators.staging import reshuffled
 
 SESSION = ("router", "neighbor")
 POLL_ORDER = ("ts", "seq")
@@ -44,7 +44,7 @@ def with_zero_counts(counts: DataFrame) -> DataFrame:
     )
     states = counts.select("router", "state").distinct()
     neighbors = or_else(F.try_element_at("seen", "state"), 0)
-    return stage_if_large(polls).join(stage_if_large(states), "router").select(
+    return reshuffled(polls).join(reshuffled(states), "router").select(
         "router", "ts", "state", neighbors.alias("neighbors")
     )
 

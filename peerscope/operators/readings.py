@@ -9,7 +9,6 @@ from peerscope.functions.readings import COUNTER_LEAVES, counter_reading, direct
 from peerscope.functions.times import NS_PER_SECOND, US_PER_SECOND, from_epoch_ns
 from peerscope.operators import ordered
 from peerscope.operators.ranking import last_arrived, newest, number_points
-from peerscope.operators.staging import stage_if_large
 from peerscope.operators.subtrees import UPDATE
 
 
@@ -48,15 +47,15 @@ def last_counter_points(log: DataFrame, points: int = 50, direction: str = "in")
     return number_points(last_arrived(counter_readings(log, direction).drop("direction"), series, points), series)
 
 
-def hourly_throughput(counters: DataFrame) -> DataFrame:
+def hourly_throughput(log: DataFrame) -> DataFrame:
     """Sum the steps between consecutive ``counter_readings`` by the UTC hour in which they end.
 
     A step on which the counter falls is a restart: it is counted, but adds neither octets nor time.
     """
     series = ["router", "interface", "direction"]
-    readings = newest(counters.where(F.isnotnull("ts_ns")), [*series, "ts_ns"], ["seq"]).drop("seq")
+    readings = newest(counter_readings(log).where(F.isnotnull("ts_ns")), [*series, "ts_ns"], ["seq"]).drop("seq")
     before = ordered.previous(F.struct("ts_ns", "octets"))
-    steps = ordered.scan(stage_if_large(readings), series, ["ts_ns"], before=before)
+    steps = ordered.scan(readings, series, ["ts_ns"], ordered.hot_keys(log, ["router"]), before=before)
     gain, elapsed = F.col("octets") - F.col("before.octets"), F.col("ts_ns") - F.col("before.ts_ns")
     hours = (
         steps.where(F.isnotnull("before"))

@@ -11,7 +11,7 @@ or ``out``; a row of kind ``MARKER`` only says that its interval has a snapshot.
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscope.functions import paths, typed_values
@@ -21,7 +21,7 @@ from peerscope.functions.text import or_else
 from peerscope.functions.times import US_PER_SECOND, floor_div
 from peerscope.operators import ordered
 from peerscope.operators.ranking import newest
-from peerscope.operators.staging import stage, stage_if_large
+from peerscope.operators.staging import reshuffled, stage
 from peerscope.operators.subtrees import DELETE, UPDATE, with_next_delete
 from peerscope.operators.updates import EVENT_ORDER
 
@@ -29,7 +29,8 @@ SESSION = ("router", "session_id")
 ENTITY = ("kind", "name")
 MARKER, STATE = "", "state"
 
-_BLOCK_TICKS = 32
+_BLOCK_TICKS, _LONG_SPAN_TICKS = 32, 8
+_KINDS = (STATE, *COUNTER_LEAVES)
 
 READINGS_SCHEMA = """
     router STRING, session_id BIGINT, at_us BIGINT, seq BIGINT, pos INT, kind STRING, name STRING, value STRING"""
@@ -110,23 +111,24 @@ def last_per_tick(readings: DataFrame) -> DataFrame:
     return newest(readings, [*SESSION, "tick_us", *ENTITY], ["seq", "pos"])
 
 
-def fold_sessions(ticked: DataFrame, cadence: Cadence) -> DataFrame:
+def fold_sessions(ticked: DataFrame, cadence: Cadence, hot: ordered.HotKeys, *per_session: str) -> DataFrame:
     """Turn ``last_per_tick`` into each session's snapshots later than ``after_us``, up to ``through_us``.
 
     A snapshot's ``seq`` is that of the newest response in it. States are upper-cased, except that
-    a timer leaves them as sent, and ignores output counters.
+    a timer leaves them as sent, and ignores output counters. Columns named ``per_session`` are kept.
     """
-    keys = [*SESSION, "after_us"]
+    keys = [*SESSION, "after_us", *per_session]
     due = ticked.where(F.col("tick_us") <= F.col("through_us"))
     if cadence.timer:
         tick_no, ticks = (floor_div(F.col(name), cadence.step_us) for name in ("tick_us", "through_us"))
         numbered = due.where(F.col("kind") != "out").withColumns({"tick_no": tick_no, "ticks": ticks})
     else:
-        numbered = _number_ticks(due, keys)
+        numbered = _number_ticks(due, keys, hot)
     spans = ordered.scan(
-        stage_if_large(numbered),
+        numbered,
         [*keys, *ENTITY],
         ["tick_no"],
+        hot,
         winner=ordered.running_max(F.struct("seq", "pos", "value")),
         until_no=ordered.following("tick_no"),
     )
@@ -138,14 +140,14 @@ def session_snapshots(responses: DataFrame, cadence: Cadence) -> DataFrame:
     """Fold a table of responses into each session's snapshots. Deletes and device times are ignored."""
     readings = stage(session_readings(responses))
     bounds = readings.groupBy(*SESSION).agg(F.min("at_us").alias("start_us"), F.max("at_us").alias("end_us"))
-    ticked = readings.join(stage_if_large(bounds), list(SESSION)).withColumns(
+    ticked = readings.join(reshuffled(bounds), list(SESSION)).withColumns(
         {
             "tick_us": cadence.tick_after(F.col("at_us")),
             "after_us": F.col("start_us"),
             "through_us": cadence.tick_after(F.col("end_us")),
         }
     )
-    return fold_sessions(last_per_tick(ticked), cadence)
+    return fold_sessions(last_per_tick(ticked), cadence, ordered.hot_keys(readings, SESSION))
 
 
 def _readings_and_deletes(log: DataFrame) -> DataFrame:
@@ -169,23 +171,21 @@ def _readings_and_deletes(log: DataFrame) -> DataFrame:
 
 
 def rebuild_snapshots(log: DataFrame, seconds: int = 3) -> DataFrame:
-    """Fold the update log into each router's snapshots by device time. Deletes end the readings under them."""
+    """Fold the update log into snapshots by device time, sorted by router and time. Deletes end readings."""
     cadence = Cadence(seconds)
     events = _readings_and_deletes(log).withColumn("tick_us", cadence.tick_after(floor_div(F.col("ts_ns"), 1000)))
     winners = newest(events, ["router", "tick_us", *ENTITY], EVENT_ORDER)
     winners = stage(winners.withColumn("path", paths.canonical(F.col("path"))))
     markers = winners.groupBy("router", "tick_us").agg(F.max("seq").alias("seq")).withColumn("kind", F.lit(MARKER))
-    numbered = stage(_number_ticks(winners.unionByName(markers, allowMissingColumns=True), ["router"]))
+    hot, kind = ordered.hot_keys(winners, ["router"]), F.col("kind")
+    numbered = stage(_number_ticks(winners.unionByName(markers, allowMissingColumns=True), ["router"], hot))
 
-    kind = F.col("kind")
-    readings = with_next_delete(
-        numbered.where(~kind.isin(MARKER, DELETE)), numbered.where(kind == DELETE), EVENT_ORDER, "tick_no"
-    )
-    readings = stage_if_large(readings.drop("path"))
-    spans = ordered.scan(readings, ["router", *ENTITY], ["tick_no"], until_no=ordered.following("tick_no"))
+    deletes = numbered.where(kind == DELETE).select("router", "path", *EVENT_ORDER, "tick_no")
+    readings = with_next_delete(numbered.where(~kind.isin(MARKER, DELETE)), deletes, ["router"], EVENT_ORDER, hot)
+    spans = ordered.scan(readings, ["router", *ENTITY], ["tick_no"], hot, until_no=ordered.following("tick_no"))
     spans = spans.withColumn("until_no", F.least("until_no", "deleted.tick_no"))
     own_tick = numbered.where(kind == MARKER).withColumn("until_no", F.col("tick_no") + 1)
-    return _gather(spans.unionByName(own_tick, allowMissingColumns=True), ["router"], cadence)
+    return _gather(spans.unionByName(own_tick, allowMissingColumns=True), ["router"], cadence, in_order=True)
 
 
 def neighbors_text() -> Column:
@@ -203,56 +203,65 @@ def interfaces_text() -> Column:
     return F.array_join(F.transform("interfaces", printed), ";").alias("interfaces")
 
 
-def _number_ticks(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _number_ticks(rows: DataFrame, keys: Sequence[str], hot: ordered.HotKeys) -> DataFrame:
     """Number the ticks that have a marker, which sorts first in its tick."""
     is_marker = (F.col("kind") == MARKER).cast("int")
     counts = {"tick_no": ordered.running_sum(is_marker), "ticks": ordered.group_sum(is_marker)}
-    return ordered.scan(rows, keys, ["tick_us", *ENTITY], **counts)
+    return ordered.scan(rows, keys, ["tick_us", *ENTITY], hot, **counts)
 
 
-def _in_blocks(spans: DataFrame, keys: Sequence[str], state: Column) -> DataFrame:
-    """Collect, for each block of consecutive ticks, the rows that hold during it, in a sorted list per kind.
+def _in_lists(spans: DataFrame, keys: Sequence[str], cadence: Cadence) -> DataFrame:
+    """Collect spans into a list per kind: short ones for each ``snapshot_no``, long ones for each ``block``.
 
-    So a row is shuffled once per block and not once per tick. A list has at most a row per entity and tick.
+    A quiet entity is thus shuffled once per block and not once per tick, and no list holds more than a
+    few spans of an entity, however often it is sent.
     """
     spans = spans.withColumn("last_no", F.ifnull(F.col("until_no") - 1, "ticks")).where("last_no >= tick_no")
-    reached = F.sequence(*(floor_div(F.col(name), _BLOCK_TICKS) for name in ("tick_no", "last_no")))
-
-    def spans_of(kind: str, *fields: Column | str) -> Column:
-        return F.sort_array(F.collect_list(F.when(F.col("kind") == kind, F.struct(*fields, "tick_no", "last_no"))))
-
-    neighbor = F.struct(F.col("name").alias("neighbor_ip"), state.alias("state")).alias("entry")
-    counter = F.struct("name", F.col("value").cast("decimal(20,0)")).alias("entry")
-    return (
-        spans.withColumn("block", F.explode(reached))
-        .groupBy(*ordered.sort_keys([*keys, "block"]))
-        .agg(
-            spans_of(MARKER, "tick_us", "seq").alias("markers"),
-            spans_of(STATE, neighbor).alias(STATE),
-            *(spans_of(direction, counter).alias(direction) for direction in COUNTER_LEAVES),
-        )
+    first, last, kind, place = F.col("tick_no"), F.col("last_no"), F.col("kind"), F.col("place")
+    is_long = (kind != MARKER) & (last - first >= _LONG_SPAN_TICKS)
+    blocks = F.sequence(floor_div(first, _BLOCK_TICKS), floor_div(last, _BLOCK_TICKS))
+    placed = spans.withColumn("place", F.explode(F.when(is_long, blocks).otherwise(F.sequence(first, last))))
+    block = F.when(is_long, place).otherwise(floor_div(place, _BLOCK_TICKS))
+    placed = placed.withColumns({"block": block, "snapshot_no": F.when(~is_long, place)})
+
+    state = F.col("value") if cadence.timer else F.upper("value")
+    neighbor = F.struct(F.col("name").alias("neighbor_ip"), state.alias("state"))
+    counter = F.struct("name", F.col("value").cast("decimal(20,0)"))
+
+    def spans_of(wanted: str) -> Column:
+        span = F.struct((neighbor if wanted == STATE else counter).alias("entry"), first, last)
+        return F.sort_array(F.collect_list(F.when(kind == wanted, span))).alias(wanted)
+
+    return placed.groupBy(*ordered.sort_keys([*keys, "block", "snapshot_no"])).agg(
+        F.max(F.when(kind == MARKER, F.col("tick_us") + (place - first) * cadence.step_us)).alias("tick_us"),
+        F.max(F.when(kind == MARKER, F.col("seq"))).alias("seq"),
+        *map(spans_of, _KINDS),
     )
 
 
-def _gather(spans: DataFrame, keys: Sequence[str], cadence: Cadence) -> DataFrame:
+def _gather(spans: DataFrame, keys: Sequence[str], cadence: Cadence, in_order: bool = False) -> DataFrame:
     """Build snapshots from rows that hold from ``tick_no`` to before ``until_no``, or to the last tick."""
-    blocks = _in_blocks(spans, keys, state=F.col("value") if cadence.timer else F.upper("value"))
-    block_start, snapshot_no = F.col("block") * _BLOCK_TICKS, F.col("snapshot_no")
-    own_ticks = F.sequence(F.greatest("tick_no", block_start), F.least("last_no", block_start + (_BLOCK_TICKS - 1)))
+    lists = _in_lists(spans, keys, cadence)
+    # Ordering the blocks costs far less than ordering the snapshots that they expand to.
+    lists = lists.repartitionByRange(*keys, "block") if in_order else lists
+    snapshot_no, block = F.col("snapshot_no"), Window.partitionBy(*keys, "block").orderBy("snapshot_no")
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lasting = F.first(F.when(snapshot_no.isNull(), F.struct(*_KINDS))).over(whole_block)
 
     def held(kind: str) -> Column:
-        return F.filter(kind, lambda span: snapshot_no.between(span["tick_no"], span["last_no"]))["entry"]
+        long = F.filter(f"lasting.{kind}", lambda span: snapshot_no.between(span["tick_no"], span["last_no"]))
+        return F.concat(F.coalesce(long, F.array()), kind)["entry"]
 
     def interface(name: Column, octets_in: Column, octets_out: Column) -> Column:
         received, sent = or_else(octets_in, 0), or_else(octets_out, 0)
         return F.struct(name.alias("name"), received.alias("in_packets"), sent.alias("out_packets"))
 
     interfaces = F.map_zip_with(F.map_from_entries(held("in")), F.map_from_entries(held("out")), interface)
-    ticks = blocks.select("*", F.inline("markers")).withColumn("snapshot_no", F.explode(own_ticks))
+    ticks = lists.withColumn("lasting", lasting).where(snapshot_no.isNotNull())
     return ticks.select(
         *keys,
-        F.timestamp_micros(F.col("tick_us") + (snapshot_no - F.col("tick_no")) * cadence.step_us).alias("snapshot_ts"),
+        F.timestamp_micros("tick_us").alias("snapshot_ts"),
         "seq",
         F.sort_array(F.map_values(interfaces)).alias("interfaces"),
-        held(STATE).alias("bgp_neighbors"),
+        F.sort_array(held(STATE)).alias("bgp_neighbors"),
     )

@@ -9,7 +9,8 @@ from peerscope.functions.times import US_PER_SECOND, floor_div
 from peerscope.operators import ordered
 from peerscope.operators.metrics import HOT_CPU
 from peerscope.operators.polls import POLL_ORDER, SESSION, latest_states, usable
-from peerscope.operators.staging import stage_if_large
+from peerscope.operators.readings import state_readings
+from peerscope.operators.staging import spread, stage
 
 
 def _is_drop() -> Column:
@@ -47,6 +48,8 @@ def with_device_load(events: DataFrame, metrics: DataFrame, minutes: int = 15, t
     A range join would pair every event with every sample near it. Instead the router's running
     totals are read at both ends of the range and subtracted.
     """
+    events = stage(events)
+    hot = ordered.hot_keys(events.select("router").union(metrics.select("device_id")), ["router"])
     load = (
         metrics.dropna(subset=["device_id", "ts", "cpu_usage"])
         .groupBy(F.col("device_id").alias("router"), F.unix_micros("ts").alias("at_us"))
@@ -62,9 +65,10 @@ def with_device_load(events: DataFrame, metrics: DataFrame, minutes: int = 15, t
     measures = ("samples", "hot_samples", "cpu")
     # Samples have no seq, so they sort before the range ends of their instant.
     totals = ordered.scan(
-        stage_if_large(range_ends.unionByName(load, allowMissingColumns=True)),
+        range_ends.unionByName(load, allowMissingColumns=True),
         ["router"],
         ["at_us", "seq"],
+        hot,
         **{name: ordered.running_sum(or_else(name, 0)) for name in measures},
     )
     return (
@@ -76,11 +80,11 @@ def with_device_load(events: DataFrame, metrics: DataFrame, minutes: int = 15, t
     )
 
 
-def disagreements(polls: DataFrame, readings: DataFrame) -> DataFrame:
-    """Find polls that contradict the last state reading of their session at or before their time."""
+def disagreements(polls: DataFrame, log: DataFrame) -> DataFrame:
+    """Find polls that contradict the update log's last state of their session at or before their time."""
     ts_ns = F.col("ts_ns")
     report = F.struct(normalized_state("state").alias("reported_state"), ts_ns.alias("reported_ts_ns"))
-    reports = readings.where(ts_ns.isNotNull()).select(
+    reports = state_readings(spread(log)).where(ts_ns.isNotNull()).select(
         *SESSION,
         F.timestamp_micros(floor_div(ts_ns, 1000)).alias("ts"),
         F.pmod(ts_ns, F.lit(1000)).alias("nanos"),
@@ -90,9 +94,10 @@ def disagreements(polls: DataFrame, readings: DataFrame) -> DataFrame:
     )
     asked = usable(polls).withColumns({"nanos": F.lit(0), "is_poll": F.lit(True)})
     answered = ordered.scan(
-        asked.unionByName(stage_if_large(reports), allowMissingColumns=True),
+        asked.unionByName(reports, allowMissingColumns=True),
         SESSION,
         ["ts", "nanos", "is_poll", "seq"],
+        ordered.hot_keys(polls.select("router").union(log.select("router")), ["router"]),
         report=ordered.latest("report"),
     )
     return answered.where(F.col("state") != F.col("report.reported_state")).select(

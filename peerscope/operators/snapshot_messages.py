@@ -82,7 +82,8 @@ def state_bands(messages: DataFrame) -> DataFrame:
     timed = bind(json_objects(messages), router=_router_name(), ts=F.ifnull(snapshot_time(), "broker_ts"))
     records = F.posexplode(body()["bgp_neighbors"].cast(f"ARRAY<{NEIGHBOR_RECORD}>")).alias("pos", "record")
     charted = read_neighbors(timed.select("router", "ts", "seq", records)).where(F.col("state").isin(*CHARTED_STATES))
-    return ordered.runs(charted, ["router", "neighbor"], ["ts", "seq", "pos"], "state").select(
+    hot = ordered.hot_keys(messages, ["router"], lambda some: json_objects(some).withColumn("router", _router_name()))
+    return ordered.runs(charted, ["router", "neighbor"], ["ts", "seq", "pos"], "state", hot).select(
         "router",
         "neighbor",
         F.col("run_no").alias("band_no"),

@@ -1,4 +1,4 @@
-"""Intermediate tables in the shared folder, and choices that depend on the size of an input."""
+"""Intermediate tables in the shared folder, and ways to share rows among tasks."""
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -7,10 +7,8 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame
 
 from peerscope import storage
-from peerscope.session import SMALL_INPUT_BYTES, integer_setting
 
 _MEGABYTE = 1 << 20
-_SMALL_INPUT_BYTES = 4 * _MEGABYTE
 _BYTES_WORTH_A_TASK = 96 << 10
 _ROW_IDS = ("seq", "file_id")
 
@@ -23,11 +21,6 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(leaves.apply(index).stats().sizeInBytes()) for index in range(leaves.size()))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Tell whether the sources are so small that even a single task could take all their rows."""
-    return input_bytes(rows) < integer_setting(rows.sparkSession, SMALL_INPUT_BYTES, _SMALL_INPUT_BYTES)
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Write rows to the shared folder and read them back.
 
@@ -46,15 +39,6 @@ def _stage(rows: DataFrame, made: list[storage.OwnFolder] | None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
-def stage_if_large(rows: DataFrame) -> DataFrame:
-    """Stage rows, unless their sources are small enough to be read again for less.
-
-    Use this on an aggregate that is joined to rows with a hot key. Spark splits a skewed join only
-    if both sides come straight from a shuffle, which an aggregate on the join key does not.
-    """
-    return rows if is_small(rows) else stage(rows)
-
-
 def reshuffled(aggregate: DataFrame) -> DataFrame:
     """Prepare an aggregate for a join to rows with a hot key.
 

@@ -12,7 +12,6 @@ from peerscope.operators import ordered
 from peerscope.operators.ranking import newest, top
 from peerscope.operators.snapshot_entries import INTERFACE_RECORD, NEIGHBOR_RECORD, read_interfaces, read_neighbors
 from peerscope.operators.snapshot_messages import LISTS
-from peerscope.operators.staging import stage_if_large
 
 
 def _router() -> Column:
@@ -109,8 +108,8 @@ def entities(events: DataFrame) -> DataFrame:
         .union(named(neighbor_states(events), "neighbor"))
         .union(named(interface_counters(events), "interface"))
     )
-    distinct = stage_if_large(found.distinct())
-    numbered = ordered.scan(distinct, ["router", "level"], ["entity"], entity_no=ordered.row_number())
+    hot = ordered.hot_keys(events.select(_router()), ["router"])
+    numbered = ordered.scan(found.distinct(), ["router", "level"], ["entity"], hot, entity_no=ordered.row_number())
     return numbered.withColumn("entity_no", F.col("entity_no").cast("int"))
 
 
@@ -121,22 +120,24 @@ def busiest_router(events: DataFrame) -> str | None:
     return busiest and busiest.router
 
 
-def router_history(events: DataFrame, router: str | None) -> DataFrame:
-    """Give one router's neighbor states and interface counters, numbered per entity in time order."""
-    own = events.where((F.col("router") == router) & F.isnotnull("ts"))
-
+def _points(events: DataFrame) -> DataFrame:
     def series(rows: DataFrame, kind: str) -> DataFrame:
         return rows.withColumnRenamed(kind, "entity").withColumn("entity_kind", F.lit(kind))
 
-    points = series(neighbor_states(own), "neighbor").unionByName(
-        series(interface_counters(own), "interface"), allowMissingColumns=True
-    )
+    states, counters = series(neighbor_states(events), "neighbor"), series(interface_counters(events), "interface")
+    return states.unionByName(counters, allowMissingColumns=True)
+
+
+def router_history(events: DataFrame, router: str | None) -> DataFrame:
+    """Give one router's neighbor states and interface counters, numbered per entity in time order."""
+    own = events.where((F.col("router") == router) & F.isnotnull("ts"))
     values = ["ts", "state", "in_packets", "out_packets"]
     # Copies are interchangeable; telling them apart lets a large group of them be split.
     numbered = ordered.scan(
-        stage_if_large(points.withColumn("copy", F.monotonically_increasing_id())),
-        ["entity_kind", "entity"],
+        _points(own).withColumn("copy", F.monotonically_increasing_id()),
+        ["router", "entity_kind", "entity"],
         [*values, "copy"],
+        ordered.hot_keys(own, ["router"]),
         point_no=ordered.row_number(),
     )
     return numbered.select("entity_kind", "entity", "point_no", "router", *values)

@@ -12,11 +12,21 @@ from pyspark.sql import functions as F
 from peerscope.functions import paths
 from peerscope.operators import ordered
 from peerscope.operators.ranking import newest
-from peerscope.operators.staging import stage, stage_if_large
+from peerscope.operators.staging import reshuffled
 
 UPDATE, DELETE = "update", "delete"
 
 
+def _each_prefix(ancestors: Column | None = None) -> Column:
+    return F.explode(paths.ancestors(F.col("path")) if ancestors is None else ancestors)
+
+
+def lying_under(rows: DataFrame, subtrees: DataFrame, how: str = "left_semi") -> DataFrame:
+    """Join rows to each of their router's subtrees that their path lies under. Both have ``router`` and ``path``."""
+    roots = subtrees.withColumnRenamed("path", "prefix")
+    return rows.withColumn("prefix", _each_prefix()).join(roots, ["router", "prefix"], how).drop("prefix")
+
+
 def surviving(
     edits: DataFrame, scope: Sequence[str], order: Sequence[str], ancestors: Column | None = None
 ) -> DataFrame:
@@ -24,35 +34,56 @@ def surviving(
 
     These are each path's newest update, unless a newer delete covers it, and each path's newest
     delete, which keeps late updates from reviving it. ``ancestors`` defaults to splitting the path.
+    The edits are read three times, so they should be stored rows.
     """
     identity = [*scope, "path", "op"]
-    current = stage(newest(edits, identity, order))
+    current = newest(edits, identity, order)
     deletes = current.where(F.col("op") == DELETE).select(
         *scope, F.col("path").alias("prefix"), F.struct(*order).alias("deleted_at")
     )
     covered = (
         current.where(F.col("op") == UPDATE)
-        .withColumn("prefix", F.explode(paths.ancestors(F.col("path")) if ancestors is None else ancestors))
-        .join(deletes, [*scope, "prefix"])
+        .withColumn("prefix", _each_prefix(ancestors))
+        .join(reshuffled(deletes), [*scope, "prefix"])
         .where(F.col("deleted_at") > F.struct(*order))
     )
     return current.join(covered, identity, "left_anti").select(*edits.columns)
 
 
-def with_next_delete(updates: DataFrame, deletes: DataFrame, order: Sequence[str], *details: str) -> DataFrame:
-    """Add ``deleted`` to each update: the first later delete of its router that covers its path, or null.
+def next_deletes(
+    updates: DataFrame,
+    deletes: DataFrame,
+    scope: Sequence[str],
+    order: Sequence[str],
+    hot: ordered.HotKeys,
+    ancestors: Column | None = None,
+) -> DataFrame:
+    """Repeat each update for its path and every deleted subtree above it, with the next delete there.
 
-    It holds the delete's ``order`` columns and ``details``. Both inputs are read twice, and ``order``
-    must tell a path's updates apart.
+    That is ``deleted``: null, or all of the delete's columns but ``scope`` and ``path``. The deletes are
+    read twice.
     """
-    series, place = ["router", "path"], ["router", "prefix"]
-    deleted = F.struct(*order, *details).alias("deleted")
-    removals = deletes.select("router", F.col("path").alias("prefix"), *order, deleted)
-    threats = updates.select(*series).distinct().withColumn("prefix", F.explode(paths.ancestors(F.col("path"))))
-    threats = stage_if_large(threats.join(removals, place, "left_semi"))
-    exposed = updates.join(threats, series, "left").withColumn("prefix", F.ifnull("prefix", "path"))
-    timeline = stage_if_large(exposed.unionByName(removals, allowMissingColumns=True))
-    answered = ordered.scan(timeline, place, order, deleted=ordered.upcoming("deleted"))
+    place = [*scope, "prefix"]
+    deleted = F.struct(*dict.fromkeys([*order, *deletes.drop(*scope, "path").columns])).alias("deleted")
+    removals = deletes.select(*scope, F.col("path").alias("prefix"), *order, deleted)
+    places = reshuffled(removals.select(*place, F.lit(True).alias("is_deleted")).distinct())
+    exposed = updates.withColumn("prefix", _each_prefix(ancestors)).join(places, place, "left")
+    exposed = exposed.where("is_deleted OR prefix = path").drop("is_deleted")
+    timeline = exposed.unionByName(removals, allowMissingColumns=True)
+    answered = ordered.scan(timeline, place, order, hot, deleted=ordered.upcoming("deleted"))
+    return answered.where(F.isnotnull("path")).drop("prefix")
+
+
+def with_next_delete(
+    updates: DataFrame,
+    deletes: DataFrame,
+    scope: Sequence[str],
+    order: Sequence[str],
+    hot: ordered.HotKeys,
+    ancestors: Column | None = None,
+) -> DataFrame:
+    """Add to each update the first of its ``next_deletes``. ``order`` must tell a path's updates apart."""
     # With the order columns first, Spark's sort rarely has to compare paths.
     columns = dict.fromkeys([*order, *updates.columns])
-    return answered.where(F.isnotnull("path")).groupBy(*columns).agg(F.min("deleted").alias("deleted"))
+    candidates = next_deletes(updates, deletes, scope, order, hot, ancestors)
+    return candidates.groupBy(*columns).agg(F.min("deleted").alias("deleted"))

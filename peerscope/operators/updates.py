@@ -12,7 +12,6 @@ from peerscope.functions.text import UNKNOWN, or_else
 from peerscope.functions.times import NS_PER_SECOND, US_PER_SECOND, Instant, epoch_ns, floor_div, from_epoch_ns
 from peerscope.operators import ordered
 from peerscope.operators.ranking import newest
-from peerscope.operators.staging import stage, stage_if_large
 from peerscope.operators.subtrees import DELETE, UPDATE, surviving, with_next_delete
 
 SERIES = ("router", "path")
@@ -119,8 +118,9 @@ def state_as_of(log: DataFrame, instants: Sequence[Instant]) -> DataFrame:
 
 def changes(log: DataFrame, heartbeat_seconds: int | None = 60) -> DataFrame:
     """Thin each path's updates to its first, its changes and the first of every heartbeat interval."""
-    updates = stage_if_large(timed_edits(log, UPDATE).select("seq", *SERIES, "ts_ns", "val"))
-    steps = ordered.scan(updates, SERIES, EVENT_ORDER, before=ordered.previous(F.struct("ts_ns", "val")))
+    updates = timed_edits(log, UPDATE).select("seq", *SERIES, "ts_ns", "val")
+    hot = ordered.hot_keys(log, ["router"])
+    steps = ordered.scan(updates, SERIES, EVENT_ORDER, hot, before=ordered.previous(F.struct("ts_ns", "val")))
     cause = F.when(F.isnull("before"), "first").when(~F.equal_null("val", "before.val"), "change")
     if heartbeat_seconds:
         now, before = (floor_div(F.col(name), heartbeat_seconds * NS_PER_SECOND) for name in ("ts_ns", "before.ts_ns"))
@@ -144,26 +144,33 @@ def sample(log: DataFrame, seconds: int = 10, suppress_redundant: bool = True) -
     samples = last_per_interval(in_intervals(log, seconds)).drop("seq")
     if not suppress_redundant:
         return samples
-    steps = ordered.scan(stage_if_large(samples), SERIES, ["interval_start"], before=ordered.previous(F.struct("val")))
+    hot = ordered.hot_keys(log, ["router"])
+    steps = ordered.scan(samples, SERIES, ["interval_start"], hot, before=ordered.previous(F.struct("val")))
     return steps.where(F.isnull("before") | ~F.equal_null("val", "before.val")).drop("before")
 
 
-def track_changes(log: DataFrame, leaves: Sequence[str], held: DataFrame | None = None) -> DataFrame:
-    """Follow the paths that end in ``leaves`` in order of arrival, starting from ``held`` values.
+def subscribed_edits(log: DataFrame, leaves: Sequence[str]) -> DataFrame:
+    """Keep all deletes and the updates of paths that end in ``leaves``, and make the path canonical."""
+    subscribed = (F.col("op") == UPDATE) & paths.ends_in(F.col("path"), leaves)
+    return _with_canonical_path(log.where(subscribed | (F.col("op") == DELETE))).where(F.isnotnull("path"))
+
 
-    Returns the updates that matter to ``change_events`` and ``held_values``.
+def track_changes(edits: DataFrame, held: DataFrame | None = None) -> DataFrame:
+    """Follow ``subscribed_edits`` in order of arrival, starting from ``held`` values.
+
+    Returns the updates that matter to ``change_events``.
     """
-    subscribed = (F.col("op") == UPDATE) & paths.ends_in(F.col("path"), leaves)
-    edits = _with_canonical_path(log.where(subscribed | (F.col("op") == DELETE))).where(F.isnotnull("path"))
+    updates = edits.where(F.col("op") == UPDATE).drop("op")
+    deletes = edits.where(F.col("op") == DELETE).select(*SERIES, "seq", "ts_ns")
     if held is not None:
         # Held values have no seq, so they come before all new rows.
-        edits = edits.unionByName(held.withColumn("op", F.lit(UPDATE)), allowMissingColumns=True)
-    edits = stage(edits)
-    updates, deletes = (edits.where(F.col("op") == op).drop("op") for op in (UPDATE, DELETE))
+        updates = updates.unionByName(held.select(*SERIES, "val"), allowMissingColumns=True)
+    hot = ordered.hot_keys(edits, ["router"])
     steps = ordered.scan(
-        stage_if_large(with_next_delete(updates, deletes, ["seq"], "ts_ns")),
+        with_next_delete(updates, deletes, ["router"], ["seq"], hot),
         SERIES,
         ["seq"],
+        hot,
         before=ordered.previous(F.struct("val", "deleted")),
         next_seq=ordered.following("seq"),
     )
@@ -174,31 +181,18 @@ def track_changes(log: DataFrame, leaves: Sequence[str], held: DataFrame | None
         .when(~F.equal_null("val", "before.val"), "change")
     )
     ended_by = F.when(is_last | (F.col("deleted.seq") < F.col("next_seq")), F.col("deleted"))
-    tracked = steps.select(
-        *updates.columns,
-        event.alias("event"),
-        ended_by.alias("ended_by"),
-        (is_last & F.isnull("deleted")).alias("held"),
-    )
-    return tracked.where(F.isnotnull("event") | F.isnotnull("ended_by") | F.col("held"))
+    tracked = steps.select(*updates.columns, event.alias("event"), ended_by.alias("ended_by"))
+    return tracked.where(F.isnotnull("event") | F.isnotnull("ended_by"))
 
 
-def change_events(tracked: DataFrame, updates_only: bool = False) -> DataFrame:
-    """List the ``initial``, ``change`` and ``delete`` events; ``updates_only`` leaves out the first kind."""
+def change_events(tracked: DataFrame) -> DataFrame:
+    """List the ``initial``, ``change`` and ``delete`` events. A path's last event tells what it holds."""
     written = F.struct("seq", "ts_ns", "event", "val")
     removed = F.struct(
         "ended_by.seq", "ended_by.ts_ns", F.lit(DELETE).alias("event"), F.lit(None).cast("string").alias("val")
     )
-    kinds = ("change", DELETE) if updates_only else ("initial", "change", DELETE)
-    events = tracked.select(*SERIES, F.inline(F.array(written, removed)))
-    return events.where(F.isnotnull("seq") & F.col("event").isin(*kinds)).select(
-        "seq", "path", "router", "ts_ns", "event", "val"
-    )
-
-
-def held_values(tracked: DataFrame) -> DataFrame:
-    """List the values that are held once all tracked rows have arrived."""
-    return tracked.where("held").select(*SERIES, "val")
+    events = tracked.select(*SERIES, F.inline(F.array(written, removed))).dropna(subset=["seq", "event"])
+    return events.select("seq", "path", "router", "ts_ns", "event", "val")
 
 
 def series_cardinality(log: DataFrame) -> DataFrame:

@@ -85,7 +85,25 @@ def config_change_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.preview_config_changes(spark, space.path(_CONFIGS), space.report)
 
 
+def config_request_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An audit trail of what each single change request added, removed or changed on its device."""
+    space = Workspace(spark, data_dir)
+    return jobs.audit_config_requests(spark, space.path(_CONFIGS), space.report)
+
+
+def configured_peer_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each configured or polled BGP peer, to find those that are down, unmonitored or not configured."""
+    space = Workspace(spark, data_dir)
+    return configs.peer_audit(space.table(_CONFIGS), space.table("state_polls"))
+
+
 def config_model_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each device's newest configuration breaks the router data model."""
+    """Where each device's newest configuration breaks the data models."""
+    space = Workspace(spark, data_dir)
+    return jobs.validate_configs(spark, space.path(_CONFIGS), space.path("data_models"), space.report)
+
+
+def switch_document_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each saved JSON switch document breaks the data models."""
     space = Workspace(spark, data_dir)
-    return jobs.validate_configs(spark, space.path(_CONFIGS), space.report)
+    return jobs.validate_switches(spark, space.path("device_files"), space.path("data_models"), space.report)

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from peerscope.jobs import polls as jobs
-from peerscope.operators import islands, polls, readings, sessions
-from peerscope.operators.staging import spread
+from peerscope.operators import islands, polls, sessions
 from peerscope.plans.workspace import Workspace
 from peerscope.sources import state_files
 from peerscope.streaming import subscriptions
@@ -37,7 +36,7 @@ def drops_with_device_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def poll_update_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls that contradict the state last reported in the update log."""
     space = Workspace(spark, data_dir)
-    return sessions.disagreements(space.table(_POLLS), readings.state_readings(spread(space.table("path_updates"))))
+    return sessions.disagreements(space.table(_POLLS), space.table("path_updates"))
 
 
 def triage_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:

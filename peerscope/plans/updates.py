@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from peerscope.jobs import files as file_jobs
 from peerscope.jobs import updates as jobs
 from peerscope.operators import readings, updates
+from peerscope.operators.path_lists import Subscription
 from peerscope.operators.router_snapshots import interfaces_text, neighbors_text
 from peerscope.operators.staging import spread
 from peerscope.plans.workspace import Workspace
@@ -16,6 +17,12 @@ SUBTREES = (
 )
 INSTANTS = ("2025-01-01T00:00:00Z", "2025-01-01T12:00:00Z", "2025-01-02T00:00:00Z")
 HISTORY_RANGE = ("2025-01-01T00:00:00Z", "2025-01-02T00:00:00Z")
+PATH_LIST = (
+    Subscription("interfaces/interface[name=Ethernet1]/state/counters/in-octets", "sample"),
+    Subscription("interfaces/interface[name=Ethernet1]/state/oper-status"),
+    Subscription("interfaces", "sample", suppress_redundant=True, heartbeat_seconds=30),
+    Subscription("network-instances", heartbeat_seconds=30),
+)
 
 _LOG = "path_updates"
 
@@ -59,7 +66,7 @@ def last_counter_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def interface_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly traffic and rate of every interface, allowing for counter restarts."""
-    return readings.hourly_throughput(readings.counter_readings(_log(spark, data_dir)))
+    return readings.hourly_throughput(_log(spark, data_dir))
 
 
 def state_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +129,11 @@ def subscribe_sampled(spark: SparkSession, data_dir: str) -> DataFrame:
     table = space.output("samples")
     subscriptions.subscribe_sampled(spark, space.path(_LOG), table, space.checkpoint).awaitTermination()
     return subscriptions.read_samples(spark, table)
+
+
+def subscribe_path_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The events of one subscription to four paths, sampled or on change, two of them with a heartbeat."""
+    space = Workspace(spark, data_dir)
+    table = space.output("events")
+    subscriptions.subscribe_path_list(spark, space.path(_LOG), table, space.checkpoint, PATH_LIST).awaitTermination()
+    return subscriptions.read_path_events(spark, table)

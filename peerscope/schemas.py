@@ -34,4 +34,9 @@ TABLES = {
     "flows": "flow_id BIGINT, seen_at TIMESTAMP, src STRING, dst STRING",
     "intents": "policy STRING, guest_network STRING, finance_server STRING",
     "acl_rules": "acl_rule STRING",
+    "data_models": """
+        node STRING, model STRING, kind STRING, list_keys ARRAY<STRING>, value_type STRING,
+        value_range STRUCT<low: BIGINT, high: BIGINT>, length_range STRUCT<low: BIGINT, high: BIGINT>,
+        pattern STRING, allowed ARRAY<STRING>, mandatory BOOLEAN, choice STRUCT<name: STRING, branch: STRING>,
+        only_when STRUCT<sibling: STRING, text: STRING>""",
 }

@@ -5,13 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SHARED_FOLDER = "spark.checkpoint.dir"
-SMALL_INPUT_BYTES = "spark.peerscope.smallInputBytes"
 HOT_GROUP_ROWS = "spark.peerscope.hotGroupRows"
 MAX_FILES_PER_BATCH = "spark.peerscope.maxFilesPerBatch"
 MAX_MESSAGES_PER_BATCH = "spark.peerscope.maxMessagesPerBatch"
+ARCHIVE_BATCHES = "spark.peerscope.collector.batchesPerArchive"
 DATABASE_URL = "spark.peerscope.database.url"
 DATABASE_USER = "spark.peerscope.database.user"
 DATABASE_PASSWORD = "spark.peerscope.database.password"
+DATABASE_CONNECTIONS = "spark.peerscope.database.connections"
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _SQL_SETTINGS = {

@@ -29,9 +29,11 @@ class Batch:
         return f"{parent}/{BATCH_COLUMN}={self.name}"
 
 
-def append_batch(rows: DataFrame, folder: str, batch: Batch, file_format: str = "parquet") -> None:
-    """Commit rows as the batch's own subfolder, unless an earlier attempt already did."""
+def append_batch(rows: DataFrame, folder: str, batch: Batch, file_format: str = "parquet") -> storage.OwnFolder | None:
+    """Commit rows as the batch's own subfolder and return that, unless an earlier attempt already did."""
     spark, target = rows.sparkSession, batch.folder_in(folder)
-    if not storage.exists(spark, target):
-        with storage.committing(spark, target) as pending:
-            rows.write.format(file_format).save(pending.path)
+    if storage.exists(spark, target):
+        return None
+    with storage.committing(spark, target) as pending:
+        rows.write.format(file_format).save(pending.path)
+    return pending

@@ -1,4 +1,4 @@
-"""Parquet tables, and tables that take upserts."""
+"""Parquet tables, and tables that take upserts from a single writer."""
 
 from collections.abc import Callable, Iterable
 from typing import Literal
@@ -34,8 +34,8 @@ def write_table(rows: DataFrame, path: str, mode: SaveMode = "errorifexists") ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def hash_partition(*keys: str, count: int = 8) -> Column:
-    """Partition a ``KeyedTable`` by a hash of key columns."""
+def hash_partition(*keys: str, count: int) -> Column:
+    """Partition a ``KeyedTable`` by a hash of key columns. The count must never change."""
     return F.pmod(F.xxhash64(*keys), F.lit(count))
 
 
@@ -45,7 +45,7 @@ def day_partition(time: str) -> Column:
 
 
 class KeyedTable:
-    """A partitioned Parquet table that takes upserts from a single writer.
+    """A partitioned Parquet table for upserts that touch few partitions, or that must leave no old row behind.
 
     A merge rewrites only the partitions that it touches, into a new ``version=`` folder that appears
     at once. The table is the newest version of each partition, so a failed merge changes nothing.

@@ -19,12 +19,15 @@ def read_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     return read_parquet(spark, path, TABLES[table])
 
 
-def stream_table(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read an input table from its start, and then every file that is added to it."""
+def stream_table(spark: SparkSession, path: str, table: str, whole_backlog: bool = False) -> DataFrame:
+    """Read an input table from its start, and then every file that is added to it.
+
+    Files hold rows in any order, so a job that goes by ``seq`` must take the ``whole_backlog`` in one batch.
+    """
     if storage.is_file(spark, path):
         # A file stream takes a folder or a pattern, so name a single file by a pattern.
         path = re.sub(r"([^/]+)$", r"{\1}", path)
     reader = spark.readStream.schema(f"{TABLES[table]}, {BATCH_COLUMN} STRING")
-    if max_files := integer_setting(spark, MAX_FILES_PER_BATCH):
+    if not whole_backlog and (max_files := integer_setting(spark, MAX_FILES_PER_BATCH)):
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(path).drop(BATCH_COLUMN)

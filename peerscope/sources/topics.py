@@ -4,8 +4,9 @@ Both kinds give records with the columns of ``topic_messages``. Both take messag
 ``msg_key``, ``payload`` and ``seq``, the arrival number of the input that caused the message.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+import json
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Protocol
 from urllib.parse import parse_qsl, urlsplit
 
@@ -25,7 +26,8 @@ CPU_ANOMALIES = "telemetry-cpu-anomalies"
 
 # monotonically_increasing_id keeps a row's number within its task in the low 33 bits.
 _OFFSETS_PER_BATCH = 1 << 33
-_MAX_KAFKA_PARTITIONS = 1 << 16
+# A time in milliseconds leaves 21 bits of a BIGINT for these.
+_PARTITION_BITS, _OFFSET_BITS = 8, 13
 
 
 class Topic(Protocol):
@@ -37,6 +39,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """Return the topic's records as a stream."""
 
+    def seek(self, partitions: Sequence[int], offset: int) -> "Topic":
+        """Return the topic for a reader that needs only these partitions, from this offset on."""
+
     def create(self, spark: SparkSession) -> None:
         """Make the topic readable before its first message."""
 
@@ -57,6 +62,10 @@ class FolderTopic:
     def stream(self, spark: SparkSession) -> DataFrame:
         return stream_table(spark, self.path, "topic_messages").where(F.col("topic") == self.name)
 
+    def seek(self, partitions: Sequence[int], offset: int) -> "FolderTopic":
+        """Do nothing: the reader's filter reaches the Parquet scan."""
+        return self
+
     def create(self, spark: SparkSession) -> None:
         storage.make_folder(spark, self.path)
 
@@ -94,6 +103,14 @@ class KafkaTopic:
             reader = reader.option("maxOffsetsPerTrigger", max_messages)
         return from_kafka(reader.load())
 
+    def seek(self, partitions: Sequence[int], offset: int) -> "KafkaTopic":
+        """Have the connector fetch just that. An offset that has expired means the earliest one left."""
+        options = {
+            "assign": json.dumps({self.name: sorted(set(partitions))}),
+            "startingOffsets": json.dumps({self.name: dict.fromkeys(partitions, max(offset, 0))}),
+        }
+        return replace(self, options={"failOnDataLoss": "false", **self.options, **options})
+
     def create(self, spark: SparkSession) -> None:
         """Do nothing: Kafka topics are created on the broker."""
 
@@ -108,9 +125,15 @@ class KafkaTopic:
 
 
 def from_kafka(records: DataFrame) -> DataFrame:
-    """Convert the connector's rows. Without a ``seq`` header, offset and partition give the order."""
+    """Convert the connector's rows.
+
+    Without a ``seq`` header the broker's time gives the order. The low bits of partition and offset only
+    tell apart the messages of one millisecond.
+    """
     header = F.get(F.filter("headers", lambda entry: entry["key"] == "seq"), 0)["value"]
-    position = F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+    position = F.unix_millis("timestamp")
+    for name, bits in (("partition", _PARTITION_BITS), ("offset", _OFFSET_BITS)):
+        position = F.shiftleft(position, bits) + F.col(name) % (1 << bits)
     return records.select(
         F.ifnull(header.cast("string").try_cast("bigint"), position).alias("seq"),
         "topic",

@@ -1,12 +1,13 @@
 """The collector: from a stream of subscription responses to a topic of whole-router snapshots.
 
 An interval's snapshot is published once the collector's clock, as seen in the stream, has passed its
-end. Between batches each session keeps only its last reading per entity and its open intervals.
+end. Between batches each active session keeps only its last reading per entity and its open intervals,
+and a quiet one is left to the ``SessionLog`` until it returns. A final run publishes only at its end, so
+each snapshot appears once, in whatever order and batches the responses come.
 
-Nothing that comes late is dropped. All readings are also logged in the checkpoint, and a session that
-gets one for a published interval is folded again from that log. The corrected snapshots are published
-anew, so a consumer takes the last message for each session and time. The log also lets a session that
-has been quiet for an hour go *dormant*, and keep a single row of state.
+Nothing that comes late is dropped. A session that gets a reading for a published interval is folded
+again from the log. Its later snapshots are published anew as ``corrected``, and a consumer takes the
+greatest ``revision`` for each session and time.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,109 +16,114 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerscope.functions.text import or_else
 from peerscope.functions.times import US_PER_SECOND
-from peerscope.operators import router_snapshots
+from peerscope.operators import ordered, router_snapshots
 from peerscope.operators.messages import encoded
 from peerscope.operators.ranking import newest
-from peerscope.operators.router_snapshots import MARKER, READINGS_SCHEMA, SESSION, Cadence
-from peerscope.operators.staging import stage, stage_if_large, temporary_stages
-from peerscope.sinks.batches import Batch, append_batch
+from peerscope.operators.router_snapshots import MARKER, SESSION, Cadence
+from peerscope.operators.staging import reshuffled, stage, temporary_stages
+from peerscope.sinks.batches import Batch
 from peerscope.sources import topics
-from peerscope.sources.tables import read_parquet, stream_table
+from peerscope.sources.tables import stream_table
 from peerscope.sources.topics import Topic, open_topic
 from peerscope.streaming.runner import CarriedState, start_batches
+from peerscope.streaming.session_log import SessionLog
 from peerscope.streaming.snapshots import raise_alerts
 
 _MESSAGE_SCHEMA = """
-    router STRING, session_id BIGINT, timestamp TIMESTAMP, withdrawn BOOLEAN,
+    router STRING, session_id BIGINT, timestamp TIMESTAMP, revision BIGINT, withdrawn BOOLEAN,
     interfaces ARRAY<STRUCT<name: STRING, in_packets: DECIMAL(20,0), out_packets: DECIMAL(20,0)>>,
     bgp_neighbors ARRAY<STRUCT<neighbor_ip: STRING, state: STRING>>"""
 
 _FLUSH = "-flush"
-_DORMANT_AFTER_US = 3600 * US_PER_SECOND
+_QUIET_AFTER_US = 60 * US_PER_SECOND
 
 
 class _Collector:
-    """Folds micro-batches into state, and publishes what falls due.
+    """Folds logged readings into state step by step, and publishes what falls due.
 
-    The state is the result of ``last_per_tick``, with each session's first and last time
-    (``start_us``, ``end_us``) and the ticks that the step publishes (``after_us``, ``through_us``).
-    Without ``wait_seconds`` no interval is left open.
+    The state is the result of ``last_per_tick``, with each session's first and last time (``start_us``,
+    ``end_us``), the ticks that the step publishes (``after_us``, ``through_us``), and where the session
+    stood before (``old_start_us``, ``published_us``). Without ``wait_seconds``, only ``flush`` takes a step.
     """
 
     def __init__(self, spark: SparkSession, topic: Topic, checkpoint: str, cadence: Cadence, wait_seconds: int | None):
-        self._spark = spark
         self._topic = topic
-        self._log = f"{checkpoint}/readings"
+        self._log = SessionLog(spark, checkpoint)
         self._state = CarriedState(spark, checkpoint)
         self._cadence = cadence
         self._wait_seconds = wait_seconds
-        self._all_published = False
 
     def take(self, responses: DataFrame, batch: Batch) -> None:
-        """Process one micro-batch. What it publishes follows from its saved state, and so is the same in a replay."""
-        append_batch(router_snapshots.session_readings(responses), self._log, batch)
-        arrived = read_parquet(self._spark, batch.folder_in(self._log), READINGS_SCHEMA)
-        closed_us = None
+        """Process one micro-batch, unless a step has covered it already."""
+        if (last := self._finish_last_step()) >= batch.name:
+            return
+        self._log.add(router_snapshots.session_readings(responses), batch)
         if self._wait_seconds is not None:
-            clock_us = arrived.agg(F.max("at_us")).first()[0]
-            if clock_us is None:
-                return
-            closed_us = clock_us - self._wait_seconds * US_PER_SECOND
-        self._all_published = closed_us is None and batch.name not in self._state.steps()
-        held = self._state.before(batch.name)
-        self._publish(self._state.save(batch.name, self._advance(arrived, held, closed_us)), held, batch)
+            clock_us = self._log.arrived(last, batch.name).agg(F.max("at_us")).first()[0]
+            if clock_us is not None:
+                self._step(batch.name, last, clock_us - self._wait_seconds * US_PER_SECOND)
 
     def flush(self) -> None:
-        """Publish the intervals that an earlier run left open."""
-        if self._all_published or not (steps := self._state.steps()):
-            return
-        number, stream_id = steps[-1].removesuffix(_FLUSH).split("-", 1)
-        batch = Batch(stream_id + _FLUSH, int(number))
-        held, nothing = self._state.before(batch.name), self._spark.createDataFrame([], READINGS_SCHEMA)
+        """Publish all intervals that are still open."""
         with temporary_stages():
-            state = stage(self._advance(nothing, held, closed_us=None))
-            # Spark won't repeat this step after a crash, so it counts as done only once it is published.
-            self._publish(state, held, batch)
-            self._state.save(batch.name, state)
-
-    def _publish(self, state: DataFrame, held: DataFrame | None, batch: Batch) -> None:
-        due = state.where(F.col("through_us") > F.col("after_us"))
-        messages = self._message_rows(router_snapshots.fold_sessions(due, self._cadence))
-        if self._cadence.timer and held is not None:
-            messages = messages.unionByName(self._withdrawals(held, state), allowMissingColumns=True)
-        self._topic.publish(encoded(messages, None if self._cadence.timer else F.col("router")), batch)
-
-    def _advance(self, arrived: DataFrame, held: DataFrame | None, closed_us: int | None) -> DataFrame:
-        """Compute the next state. Ticks up to ``closed_us`` fall due, or all of them if that is None."""
-        tick_after, published = self._cadence.tick_after, F.col("published_us")
-        sessions = stage_if_large(_progress(arrived, held))
-        readings = arrived if held is None else arrived.unionByName(held.select(*arrived.columns))
-
-        # Published ticks collapse into the last of them, which leaves one reading per entity.
-        rows = readings.join(sessions.where(~F.col("needs_log")), list(SESSION))
-        rows = rows.withColumn("tick_us", F.greatest(tick_after(F.col("at_us")), published))
-        if held is not None and (logged := self._logged(sessions.where("needs_log"))) is not None:
-            rows = rows.unionByName(logged.withColumn("tick_us", tick_after(F.col("at_us"))))
-
-        through, dormant = tick_after(F.col("end_us")), F.col("dormant")
+            last = self._finish_last_step()
+            if (newest_batch := max(last, self._log.newest_batch())) and not newest_batch.endswith(_FLUSH):
+                self._step(newest_batch + _FLUSH, last, closed_us=None)
+
+    def _step(self, step: str, last: str, closed_us: int | None) -> None:
+        self._finish(step, self._state.save(step, self._advance(step, last, closed_us)))
+
+    def _finish_last_step(self) -> str:
+        """Complete the last step if a crash interrupted it, and return its name; '' if there is none."""
+        last = max(self._state.steps(), default="")
+        if last and not self._state.is_done(last):
+            self._finish(last, self._state.after(last))
+        return last
+
+    def _finish(self, step: str, state: DataFrame) -> None:
+        """Publish and archive. Both follow from the saved state alone, and so are the same when repeated."""
+        number, stream_id = step.split("-", 1)
+        due, hot = state.where("through_us > after_us"), ordered.hot_keys(state, SESSION)
+        messages = self._message_rows(router_snapshots.fold_sessions(due, self._cadence, hot, "published_us"))
+        if self._cadence.timer:
+            messages = messages.unionByName(self._withdrawals(state), allowMissingColumns=True)
+        messages = messages.withColumn("revision", F.lit(2 * int(number) + step.endswith(_FLUSH)))
+        key = None if self._cadence.timer else F.col("router")
+        self._topic.publish(encoded(messages, key), Batch(stream_id, int(number)))
+        self._log.archive_if_due(step, state)
+        self._state.mark_done(step)
+
+    def _advance(self, step: str, last: str, closed_us: int | None) -> DataFrame:
+        """Compute a step's state. Ticks up to ``closed_us`` fall due, or all of them if that is None."""
+        tick_after, step_us, published = self._cadence.tick_after, self._cadence.step_us, F.col("published_us")
+        rows = self._readings_by_session(self._log.arrived(last, step), last)
+        through = tick_after(F.col("end_us"))
         if closed_us is not None:
-            dormant |= (through == published) & (through < closed_us - _DORMANT_AFTER_US)
-            through = F.least(through, tick_after(F.greatest(F.lit(closed_us), published)) - self._cadence.step_us)
-        marks = {
-            "after_us": F.least(published, "first_new_us"),
-            "through_us": through,
-            "dormant": F.isnull("first_new_us") & dormant,
-        }
-        kept = rows.withColumns(marks).where(~F.col("dormant") | (F.col("kind") == MARKER))
-        return router_snapshots.last_per_tick(kept.drop("first_new_us", "published_us", "needs_log"))
-
-    def _logged(self, sessions: DataFrame) -> DataFrame | None:
-        """Return all readings that the sessions ever had; None if there are no sessions."""
-        since_us = sessions.agg(F.min("start_us")).first()[0]
-        if since_us is None:
-            return None
-        log = read_parquet(self._spark, self._log, READINGS_SCHEMA)
-        return log.where(F.col("at_us") >= since_us).join(sessions, list(SESSION))
+            if last == self._log.archived_step:
+                is_quiet = F.isnull("first_new_us") & (through == published) & (through < closed_us - _QUIET_AFTER_US)
+                rows = rows.where(~is_quiet)
+            through = F.least(through, tick_after(F.greatest(F.lit(closed_us), published)) - step_us)
+        # Ticks that stay as published collapse into the last of them, which leaves one reading per entity.
+        tick = F.greatest(tick_after(F.col("at_us")), tick_after(F.col("after_us")) - step_us)
+        ticked = rows.withColumns({"tick_us": tick, "through_us": through})
+        return router_snapshots.last_per_tick(ticked.drop("first_new_us", "needs_log"))
+
+    def _readings_by_session(self, arrived: DataFrame, last: str) -> DataFrame:
+        """Return the new readings and the earlier ones that are needed, each with its session's progress."""
+        if not last:
+            return arrived.join(reshuffled(_progress(arrived)), list(SESSION))
+        held = self._state.after(last)
+        known = held.where(F.col("kind") == MARKER).select(*SESSION, "start_us", "end_us", "through_us")
+        known = known.withColumn("is_held", F.lit(True))
+        if self._log.archived_step:
+            returning = self._log.progress(arrived.select(*SESSION).subtract(known.select(*SESSION)))
+            known = known.unionByName(returning.withColumn("is_held", F.lit(False)))
+        sessions = stage(_progress(arrived, known))
+        readings = arrived.union(held.select(*arrived.columns))
+        if not (refolded := sessions.where("needs_log")).isEmpty():
+            still_held = held.join(refolded, list(SESSION), "left_anti").select(*arrived.columns)
+            readings = arrived.union(still_held).unionByName(self._log.history(refolded, last))
+        return readings.join(sessions, list(SESSION))
 
     def _message_rows(self, snapshots: DataFrame) -> DataFrame:
         """Shape snapshots for the topic. A timer's have input counters only, and null for []."""
@@ -125,45 +131,43 @@ class _Collector:
             inputs = F.transform("interfaces", lambda entry: entry.dropFields("out_packets"))
             lists = {"interfaces": inputs, "bgp_neighbors": F.col("bgp_neighbors")}
             snapshots = snapshots.withColumns({name: _null_if_empty(entries) for name, entries in lists.items()})
-        return snapshots.withColumnRenamed("snapshot_ts", "timestamp")
+        corrected = or_else(F.unix_micros("snapshot_ts") <= F.col("published_us"), False)
+        flagged = snapshots.withColumn("corrected", corrected).drop("published_us")
+        return flagged.withColumnRenamed("snapshot_ts", "timestamp")
 
-    def _withdrawals(self, held: DataFrame, state: DataFrame) -> DataFrame:
+    def _withdrawals(self, state: DataFrame) -> DataFrame:
         """Take back a timer's published ticks if a late first response has moved all of its ticks."""
-        step_us, start, through = self._cadence.step_us, F.col("start_us"), F.col("through_us")
-        new_starts = _sessions(state).select(*SESSION, start.alias("new_start_us"))
-        moved = _sessions(held).join(new_starts, list(SESSION))
-        moved = moved.where(((start - F.col("new_start_us")) % step_us != 0) & (through > start))
-        ticks = moved.withColumn("tick_us", F.explode(F.sequence(start + step_us, through, F.lit(step_us))))
+        step_us, start, published = self._cadence.step_us, F.col("old_start_us"), F.col("published_us")
+        moved = state.where(((start - F.col("start_us")) % step_us != 0) & (published > start))
+        sessions = moved.groupBy(*SESSION, start, published).agg(F.max("seq").alias("seq"))
+        ticks = sessions.withColumn("tick_us", F.explode(F.sequence(start + step_us, published, F.lit(step_us))))
         withdrawn = ticks.select(*SESSION, "seq", F.timestamp_micros("tick_us").alias("timestamp"))
         return withdrawn.withColumn("withdrawn", F.lit(True))
 
 
-def _sessions(state: DataFrame) -> DataFrame:
-    markers = state.where(F.col("kind") == MARKER)
-    return markers.groupBy(*SESSION, "start_us", "end_us", "through_us", "dormant").agg(F.max("seq").alias("seq"))
-
-
-def _progress(arrived: DataFrame, held: DataFrame | None) -> DataFrame:
-    """Tell per session how far it has come, and whether the held state can't take its new readings."""
+def _progress(arrived: DataFrame, known: DataFrame | None = None) -> DataFrame:
+    """Tell per session how far it has come, and whether its held state can't take its new readings."""
     times = arrived.selectExpr(
         *SESSION,
         "at_us AS start_us",
         "at_us AS end_us",
         "at_us AS first_new_us",
         "CAST(NULL AS BIGINT) AS through_us",
-        "false AS dormant",
+        "false AS is_held",
     )
-    if held is not None:
-        times = times.unionByName(_sessions(held), allowMissingColumns=True)
+    if known is not None:
+        times = times.unionByName(known, allowMissingColumns=True)
     sessions = times.groupBy(*SESSION).agg(
         F.min("start_us").alias("start_us"),
         F.max("end_us").alias("end_us"),
         F.min("first_new_us").alias("first_new_us"),
+        F.min(F.when(F.isnull("first_new_us"), F.col("start_us"))).alias("old_start_us"),
         F.max("through_us").alias("published_us"),
-        F.max("dormant").alias("dormant"),
+        F.max("is_held").alias("is_held"),
     )
-    is_late = or_else(F.col("first_new_us") < F.col("published_us"), False)
-    return sessions.withColumn("needs_log", is_late | (F.col("dormant") & F.isnotnull("first_new_us")))
+    needs_log = F.isnotnull("published_us") & or_else(F.expr("first_new_us < published_us OR NOT is_held"), False)
+    after = F.least("published_us", "first_new_us")
+    return sessions.withColumns({"needs_log": needs_log, "after_us": after}).drop("is_held")
 
 
 def _null_if_empty(entries: Column) -> Column:
@@ -232,8 +236,8 @@ def collect_timed_snapshots(
 
 def published_snapshots(messages: DataFrame) -> DataFrame:
     """Read a collector's topic back, with its corrections applied."""
-    snapshots = messages.select("msg_offset", "broker_ts", F.inline(F.array(F.from_json("payload", _MESSAGE_SCHEMA))))
-    standing = newest(snapshots, [*SESSION, "timestamp"], ["broker_ts", "msg_offset"]).where(F.isnull("withdrawn"))
+    snapshots = messages.select(F.inline(F.array(F.from_json("payload", _MESSAGE_SCHEMA))))
+    standing = newest(snapshots, [*SESSION, "timestamp"], ["revision"]).where(F.isnull("withdrawn"))
     return standing.select(*SESSION, "timestamp", "bgp_neighbors", "interfaces")
 
 
@@ -250,11 +254,13 @@ def responses_to_alerts(
 ) -> list[StreamingQuery]:
     """Start the collector and, on its topic, the alert job.
 
-    Each has a checkpoint of its own. A snapshot that is corrected for late responses is checked again.
+    Each has a checkpoint of its own. A snapshot that is corrected for late responses is checked again,
+    and its alert revised or withdrawn; ``alerts.standing_alerts`` reads the alert topic accordingly.
     """
     collecting = collect_snapshots(
         spark, source, snapshot_topic, f"{checkpoint}/snapshots", interval_seconds, wait_seconds, final, follow
     )
     if not follow:
         collecting.awaitTermination()
-    return [collecting, raise_alerts(spark, snapshot_topic, alert_topic, f"{checkpoint}/alerts", None, follow)]
+    alerting = raise_alerts(spark, snapshot_topic, alert_topic, f"{checkpoint}/alerts", None, follow, revise=True)
+    return [collecting, alerting]

@@ -15,6 +15,7 @@ from peerscope.sinks.batches import Batch
 
 # The thread property in which Spark keeps the id of the running query's checkpoint.
 _QUERY_ID = "sql.streaming.queryId"
+_DONE = "_done"
 
 
 def writer(stream: DataFrame, checkpoint: str, follow: bool, every_seconds: int) -> DataStreamWriter:
@@ -60,7 +61,19 @@ class CarriedState:
     def before(self, step: str) -> DataFrame | None:
         """Return the state that a step starts from; None for the first. Steps sort by their names."""
         earlier = [name for name in self.steps() if name < step]
-        return self._spark.read.parquet(self._version(earlier[-1])) if earlier else None
+        return self.after(earlier[-1]) if earlier else None
+
+    def after(self, step: str) -> DataFrame:
+        """Return the state that a step has saved."""
+        return self._spark.read.parquet(self._version(step))
+
+    def mark_done(self, step: str) -> None:
+        """Note that everything that follows from a step's state has been done."""
+        storage.make_folder(self._spark, f"{self._version(step)}/{_DONE}")
+
+    def is_done(self, step: str) -> bool:
+        """Tell whether ``mark_done`` was reached for a step."""
+        return storage.exists(self._spark, f"{self._version(step)}/{_DONE}")
 
     def save(self, step: str, state: DataFrame) -> DataFrame:
         """Store a step's result, unless an earlier attempt did, and return what is stored."""

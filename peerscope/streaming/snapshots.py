@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from peerscope import storage
+from peerscope.functions.text import or_else
 from peerscope.functions.times import iso_seconds
 from peerscope.operators import alerts, snapshot_messages
 from peerscope.operators.messages import encoded
@@ -40,16 +41,21 @@ def raise_alerts(
     checkpoint: str,
     report: str | None,
     follow: bool = False,
+    revise: bool = False,
 ) -> StreamingQuery:
-    """Publish an alert for each snapshot with a neighbor down or no input traffic, and report it in a line."""
+    """Publish an alert for each snapshot with a neighbor down or no input traffic, and report it in a line.
+
+    With ``revise``, alerts carry the collector's revisions, and a healthy correction withdraws its alert.
+    """
     target = open_topic(topic, topics.ALERTS)
     target.create(spark)
 
     def handle(messages: DataFrame, batch: Batch) -> None:
-        with cached(alerts.bgp_alerts(messages)) as raised:
+        with cached(alerts.bgp_alerts(messages, revise)) as raised:
             target.publish(encoded(raised, F.col("router")), batch)
             if report is not None:
-                lines = report_lines(raised, "ALERT %s %s %s %s", "alert_ts", "router", "reason", "detail")
+                reason = or_else("reason", "withdrawn")
+                lines = report_lines(raised, "ALERT %s %s %s %s", "alert_ts", "router", reason, "detail")
                 write_report(lines, report, batch)
 
     return start_batches(open_topic(source, topics.SNAPSHOTS).stream(spark), handle, checkpoint, follow)

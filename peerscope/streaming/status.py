@@ -37,13 +37,14 @@ class _History:
 
     path: str
     overall: bool
+    buckets: int = 1
 
     @property
     def keys(self) -> list[str]:
         return [] if self.overall else ["neighbor"]
 
     def table(self, spark: SparkSession) -> KeyedTable:
-        partition = F.lit(0) if self.overall else hash_partition("neighbor")
+        partition = F.lit(0) if self.overall else hash_partition("neighbor", count=self.buckets)
         return KeyedTable(spark, self.path, status.POINT_SCHEMA, partition)
 
 
@@ -55,10 +56,15 @@ def keep_history(
     form: Form = "events",
     points: int = 100,
     overall: bool = False,
+    buckets: int = 64,
     follow: bool = False,
 ) -> StreamingQuery:
-    """Keep a table of each neighbor's last states, or with ``overall`` the last across all neighbors."""
-    decode, history = _DECODERS[form], _History(table, overall)
+    """Keep a table of each neighbor's last states, or with ``overall`` the last across all neighbors.
+
+    A batch rewrites the ``buckets`` of the neighbors that it mentions, so a large fleet wants many. Their
+    number must stay the same for the life of the table.
+    """
+    decode, history = _DECODERS[form], _History(table, overall, buckets)
     stored = history.table(spark)
 
     def trim(rows: DataFrame) -> DataFrame:

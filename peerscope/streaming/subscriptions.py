@@ -4,6 +4,7 @@ A row counts however late it is, so results are kept in tables that take upserts
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,30 +12,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from peerscope import storage
 from peerscope.functions import paths
-from peerscope.operators import polls, updates
-from peerscope.operators.subtrees import DELETE, UPDATE, surviving
-from peerscope.operators.updates import EVENT_ORDER, PathRequest
+from peerscope.operators import path_lists, polls, updates
+from peerscope.operators.path_lists import PathList, Subscription
+from peerscope.operators.ranking import newest
+from peerscope.operators.staging import reshuffled, stage
+from peerscope.operators.subtrees import DELETE, UPDATE, lying_under, surviving
+from peerscope.operators.updates import EVENT_ORDER, SERIES, PathRequest
 from peerscope.schemas import TABLES
 from peerscope.sinks.batches import Batch, append_batch
-from peerscope.sinks.tables import KeyedTable, day_partition, hash_partition
+from peerscope.sinks.reports import report_lines, write_report
+from peerscope.sinks.upserts import UpsertTable
 from peerscope.sources.tables import stream_table
-from peerscope.streaming.runner import CarriedState, start_batches
+from peerscope.streaming.runner import start_batches
 
 EVENT_SCHEMA = "seq BIGINT, path STRING, router STRING, ts_ns BIGINT, event STRING, val STRING"
 _SAMPLE_SCHEMA = "router STRING, path STRING, interval_start TIMESTAMP, ts_ns BIGINT, val STRING, seq BIGINT"
 _STATE_SCHEMA = "router STRING, neighbor STRING, state STRING, ts TIMESTAMP, seq BIGINT"
 
 
-def _value_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, TABLES["path_updates"], hash_partition("router"))
+def _value_table(spark: SparkSession, path: str) -> UpsertTable:
+    resolve = partial(surviving, scope=["router"], order=EVENT_ORDER)
+    return UpsertTable(spark, path, TABLES["path_updates"], resolve, ["router"])
 
 
-def _sample_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _SAMPLE_SCHEMA, day_partition("interval_start"))
+def _sample_table(spark: SparkSession, path: str) -> UpsertTable:
+    return UpsertTable(spark, path, _SAMPLE_SCHEMA, updates.last_per_interval, ["interval_start"])
 
 
-def _state_table(spark: SparkSession, path: str) -> KeyedTable:
-    return KeyedTable(spark, path, _STATE_SCHEMA, hash_partition("router"))
+def _state_table(spark: SparkSession, path: str) -> UpsertTable:
+    return UpsertTable(spark, path, _STATE_SCHEMA, polls.latest_states, ["router"])
+
+
+def _step_table(spark: SparkSession, path: str) -> UpsertTable:
+    return UpsertTable(spark, path, path_lists.STEP_SCHEMA, path_lists.resolve_steps, ["router"])
 
 
 def keep_current_values(
@@ -44,7 +54,7 @@ def keep_current_values(
     stored = _value_table(spark, table)
 
     def handle(log: DataFrame, _) -> None:
-        stored.merge(updates.timed_edits(log, UPDATE, DELETE), lambda edits: surviving(edits, ["router"], EVENT_ORDER))
+        stored.merge(newest(updates.timed_edits(log, UPDATE, DELETE), [*SERIES, "op"], EVENT_ORDER))
 
     return start_batches(stream_table(spark, source, "path_updates"), handle, checkpoint, follow)
 
@@ -64,24 +74,74 @@ def subscribe_on_change(
     checkpoint: str,
     leaves: Sequence[str] = ("session-state", "oper-status"),
     updates_only: bool = False,
+    report: str | None = None,
     follow: bool = False,
 ) -> StreamingQuery:
     """Append an event whenever a path that ends in one of the leaves appears, changes or is deleted.
 
-    Rows count in order of arrival. ``updates_only`` leaves out initial values.
+    Rows count in order of ``seq``, and each batch takes all that have arrived. Events can't be taken
+    back, so a row that comes behind a later one of its router is not applied but reported, by default
+    in ``<output>-out-of-order``. ``updates_only`` leaves out initial values.
     """
     storage.make_folder(spark, output)
-    state = CarriedState(spark, checkpoint)
+    # Each path's last event, and without a path each router's last seq.
+    last_events = partial(newest, keys=SERIES, order=["seq"])
+    state = UpsertTable(spark, f"{checkpoint}/held", EVENT_SCHEMA, last_events, ["router"])
+
+    def in_order(edits: DataFrame, batch: Batch) -> DataFrame:
+        marks = state.changes().where(F.isnull("path")).groupBy("router").agg(F.max("seq").alias("mark"))
+        marked = edits.join(reshuffled(marks), "router", "left")
+        template = "%s: seq %d came after %d and was not applied: %s %s"
+        lines = report_lines(marked.where("seq <= mark"), template, "router", "seq", "mark", "op", "path")
+        write_report(lines, report or f"{output.rstrip('/')}-out-of-order", batch)
+        return marked.where("mark IS NULL OR seq > mark").drop("mark")
+
+    def held_values(edits: DataFrame) -> DataFrame:
+        touched = reshuffled(edits.select(*SERIES).distinct())
+        stored = state.changes().join(touched.select("router").distinct(), "router", "left_semi")
+        return last_events(lying_under(stored, touched)).where(F.col("event") != DELETE)
 
     def handle(log: DataFrame, batch: Batch) -> None:
-        before = state.before(batch.name)
-        held = None if before is None else updates.held_values(before)
-        tracked = state.save(batch.name, updates.track_changes(log, leaves, held))
-        append_batch(updates.change_events(tracked, updates_only), output, batch)
+        edits = in_order(stage(updates.subscribed_edits(log, leaves)), batch)
+        held = None if state.is_new() else held_values(edits)
+        events = stage(updates.change_events(updates.track_changes(edits, held)))
+        append_batch(events.where(F.col("event") != "initial") if updates_only else events, output, batch)
+        # This comes last: when a batch is repeated after it, all its rows are behind the marks.
+        marks = edits.groupBy("router").agg(F.max("seq").alias("seq"))
+        state.merge(last_events(events).unionByName(marks, allowMissingColumns=True))
+
+    return start_batches(stream_table(spark, source, "path_updates", whole_backlog=True), handle, checkpoint, follow)
+
+
+def subscribe_path_list(
+    spark: SparkSession,
+    source: str,
+    table: str,
+    checkpoint: str,
+    subscriptions: Sequence[str | Subscription],
+    follow: bool = False,
+) -> StreamingQuery:
+    """Keep a table of the events of several subscriptions, and revise them for late rows.
+
+    Each is a JSON object with a path, and any of: mode (on_change or sample), sample_seconds,
+    suppress_redundant and heartbeat_seconds. The list must stay the same for the life of the table.
+    """
+    if not subscriptions:
+        raise ValueError("name at least one subscription")
+    wanted, stored = PathList(list(map(Subscription.of, subscriptions))), _step_table(spark, table)
+
+    def handle(log: DataFrame, batch: Batch) -> None:
+        steps = wanted.revised_steps(stage(wanted.edits(log)), None if stored.is_new() else stored.changes())
+        stored.merge(steps.withColumn("revision", F.lit(batch.number).cast("bigint")))
 
     return start_batches(stream_table(spark, source, "path_updates"), handle, checkpoint, follow)
 
 
+def read_path_events(spark: SparkSession, table: str) -> DataFrame:
+    """Return what ``subscribe_path_list`` holds now."""
+    return path_lists.events(_step_table(spark, table).read())
+
+
 def subscribe_sampled(
     spark: SparkSession,
     source: str,
@@ -97,7 +157,7 @@ def subscribe_sampled(
 
     def handle(log: DataFrame, _) -> None:
         timed = updates.in_intervals(log.where(paths.ends_in(F.col("path"), leaves)), interval_seconds)
-        stored.merge(timed.where(paths.in_subtrees(F.col("path"), [subtree])), updates.last_per_interval)
+        stored.merge(updates.last_per_interval(timed.where(paths.in_subtrees(F.col("path"), [subtree]))))
 
     return start_batches(stream_table(spark, source, "path_updates"), handle, checkpoint, follow)
 
@@ -114,7 +174,7 @@ def keep_latest_states(
     stored = _state_table(spark, table)
 
     def handle(rows: DataFrame, _) -> None:
-        stored.merge(polls.latest_states(rows), polls.latest_states)
+        stored.merge(polls.latest_states(rows))
 
     return start_batches(stream_table(spark, source, "state_polls"), handle, checkpoint, follow)
 

@@ -3,7 +3,19 @@
 from collections import Counter
 from itertools import pairwise
 
-from tests.brute_force.formats import INVALID, Number, canonical, compact, elements_of, grouped, is_under, load, text
+from tests.brute_force.formats import (
+    INVALID,
+    SPACE,
+    Number,
+    canonical,
+    compact,
+    elements_of,
+    grouped,
+    is_under,
+    load,
+    neighbor_of,
+    text,
+)
 
 
 def _bare(name):
@@ -52,17 +64,53 @@ def _differences(before, after):
         yield from ((canonical(path), sign, value) for path, value in own.items() if other.get(path) != value)
 
 
+def _after(leaves, requests):
+    after, order = dict(leaves), ["delete", "replace", "update"]
+    changes = [row for row in requests if row["op"] in order]
+    for row in sorted(changes, key=lambda row: (row["request_id"], order.index(row["op"]), row["seq"])):
+        value = None if row["op"] == "delete" else load(row["val"])
+        if row["op"] != "update" and value is not INVALID:
+            after = {path: leaf for path, leaf in after.items() if not is_under(path, _path(row))}
+        after.update(_flatten(_path(row), value))
+    return after
+
+
 def _applied(tables):
     for device, rows, captures in _devices(tables):
         captured, before = captures[-1] if captures else (float("-inf"), {})
-        after, order = dict(before), ["delete", "replace", "update"]
-        pending = [row for row in rows if row["op"] in order and row["request_id"] > captured]
-        for row in sorted(pending, key=lambda row: (row["request_id"], order.index(row["op"]), row["seq"])):
-            value = None if row["op"] == "delete" else load(row["val"])
-            if row["op"] != "update" and value is not INVALID:
-                after = {path: leaf for path, leaf in after.items() if not is_under(path, _path(row))}
-            after.update(_flatten(_path(row), value))
-        yield device, before, after
+        yield device, before, _after(before, (row for row in rows if row["request_id"] > captured))
+
+
+def expected_config_request_diff(tables):
+    for device, rows, captures in _devices(tables):
+        before = {}
+        for request_id, request in grouped(rows, lambda row: row["request_id"]).items():
+            after = _after(before, request)
+            yield from ((device, request_id, *difference) for difference in _differences(before, after))
+            before = dict(captures).get(request_id, after)
+
+
+def expected_configured_peer_audit(tables):
+    captured = {device: captures[-1][1] for device, _, captures in _devices(tables) if captures}
+    configured = {(device, neighbor_of(path)) for device, leaves in captured.items() for path in leaves}
+    usable = [
+        poll
+        for poll in tables["state_polls"]
+        if poll["ts"] is not None and poll["neighbor"] not in (None, "unknown") and (poll["state"] or "").strip(SPACE)
+    ]
+    polled = {
+        (poll["router"], poll["neighbor"]): (poll["state"].strip(SPACE).upper(), poll["ts"])
+        for poll in sorted(usable, key=lambda poll: (poll["ts"], poll["seq"]))
+    }
+    for session in {session for session in configured if session[1] is not None} | polled.keys():
+        state, ts = polled.get(session, (None, None))
+        findings = {
+            "no_capture": session[0] not in captured,
+            "not_configured": session not in configured,
+            "never_polled": state is None,
+            "down": state != "ESTABLISHED",
+        }
+        yield *session, next(filter(findings.get, findings), "ok"), state, ts
 
 
 def expected_config_leaves(tables):

@@ -6,6 +6,7 @@ import re
 from decimal import ROUND_HALF_UP, Context, Decimal
 
 from tests.brute_force.formats import (
+    INVALID,
     SPACE,
     Number,
     canonical,
@@ -95,6 +96,28 @@ def expected_flatten_notifications(tables):
             yield *head, prefix.get("origin"), prefix.get("target"), canonical(path) or None, is_atomic
 
 
+def _value_json(kind, content):
+    if kind in ("json", "json_ietf"):
+        return (compact(content) if load(content) is INVALID else content) if content else None
+    if (number := _number(kind, content)) is not None:
+        plain = f"{number.normalize():f}"
+        return (plain if "." in plain else f"{plain}.0") if math.isfinite(number) else None
+    if kind in ("int", "uint"):
+        return str(content)
+    return None if content is None else compact(base64.b64encode(content).decode() if kind == "bytes" else content)
+
+
+def expected_responses_to_update_log(tables):
+    seq = 0
+    for response in sorted(tables["gnmi_responses"], key=lambda response: response["seq"]):
+        ts_ns = response["ts_ns"]
+        rows = [(ts_ns, "delete", path, None) for path in _full_paths(response, "deletes")]
+        rows += [(ts_ns, "update", path, _value_json(*value)) for _, path, *value in _updates(response)]
+        rows += [(None, "sync", (), None)] * (response["kind"] == "sync")
+        for pos, (ts_ns, op, path, val) in enumerate(rows, 1):
+            yield (seq := seq + 1), response["router"], ts_ns, op, canonical(path) or None, val, response["seq"], pos
+
+
 def expected_decode_values(tables):
     for response, pos, _, kind, content in _all_updates(tables):
         printed, number = _value_text(kind, content), _number(kind, content)

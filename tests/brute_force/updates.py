@@ -214,3 +214,38 @@ def exact_series_cardinality(tables):
     rows = (row for row in _edits(tables, "update") if row["elements"])
     leaves = grouped(rows, lambda row: row["elements"][-1][0])
     return {leaf: (len(updates), len(set(map(_series, updates)))) for leaf, updates in leaves.items()}
+
+
+def _series_events(steps, sampled, repeats, heartbeat):
+    steps = list({row["ts_ns"] // (10 * SECOND): row for row in steps}.values()) if sampled else steps
+    for before, row in pairwise([{"op": None}, *steps]):
+        if row["op"] == "delete":
+            event = before["op"] == "update" and "delete"
+        elif before["op"] != "update":
+            event = "initial"
+        elif row["val"] != before["val"]:
+            event = "change"
+        elif heartbeat and row["ts_ns"] // (30 * SECOND) != before["ts_ns"] // (30 * SECOND):
+            event = "heartbeat"
+        else:
+            event = repeats and "sample"
+        if event:
+            yield row["seq"], row["ts_ns"], event, None if event == "delete" else row["val"]
+
+
+def expected_subscribe_path_list(tables):
+    wanted = [
+        ("interfaces/interface[name=Ethernet1]/state/counters/in-octets", True, True, False),
+        ("interfaces/interface[name=Ethernet1]/state/oper-status", False, False, False),
+        ("interfaces", True, False, True),
+        ("network-instances", False, False, True),
+    ]
+    deletes = grouped(_edits(tables, "delete", timed=True), lambda row: row["router"])
+    for (router, path), rows in grouped(_edits(tables, "update", timed=True), _series).items():
+        found = rows[0]["elements"]
+        steps = rows + [row for row in deletes[router] if is_under(found, row["elements"])]
+        steps.sort(key=lambda row: (row["ts_ns"], row["seq"]))
+        for number, (text, *settings) in enumerate(wanted, 1):
+            request = elements_of(text)
+            if len(found) >= len(request) and all(a[0] == b[0] and {*a[1]} <= {*b[1]} for a, b in zip(request, found)):
+                yield from ((number, router, path, *event) for event in _series_events(steps, *settings))

@@ -19,12 +19,13 @@ from peerscope import session
 from peerscope.plans.catalog import equivalent_sql
 from peerscope.schemas import TABLES
 from tests import brute_force
+from tests.result_columns import RESULT_COLUMNS
 
 # These columns hold JSON in no particular spelling.
 _JSON_COLUMNS = ("detail", "val_json")
 
-# Under these settings every input counts as large, and every group of more than a dozen rows is cut.
-AS_IF_LARGE = {session.SMALL_INPUT_BYTES: 0, session.HOT_GROUP_ROWS: 12, "spark.sql.autoBroadcastJoinThreshold": -1}
+# Under these settings nothing is broadcast by size, and every group of more than a dozen rows is cut.
+AS_IF_LARGE = {session.HOT_GROUP_ROWS: 12, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 def session_with(spark: SparkSession, settings: dict) -> SparkSession:
@@ -108,6 +109,7 @@ def assert_query_result(name: str, result: DataFrame, data_dir: str) -> None:
     """Compare a query's result with its SQL statement and its brute-force version, whichever exist."""
     statement, version = equivalent_sql().get(name), brute_force.VERSIONS.get(name)
     assert statement or version
+    assert ", ".join(map(" ".join, result.dtypes)) == RESULT_COLUMNS[name]
     if statement:
         expected = run_sql(statement, data_dir)
         assert result.columns == expected.column_names

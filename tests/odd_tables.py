@@ -516,3 +516,32 @@ def acl_rules() -> list[dict]:
         "deny ip 10.0.0.0/24 host 10.9.0.1", "DENY ip 0.0.0.0/0 host server", "deny ip 10.0.0.0/33 host server", ""
     )
     return [{"acl_rule": rule} for rule in rules]
+
+
+def data_models() -> list[dict]:
+    def node(path: str, kind: str = "leaf", value_type: str | None = None, **rules) -> dict:
+        model = "switch" if path.startswith("switch") else "router"
+        return {"node": path, "model": model, "kind": kind, "list_keys": [], "value_type": value_type, **rules}
+
+    return [
+        node("host", "leaf", "string", pattern="[a-z.]+|x.y", length_range={"low": 2, "high": 5}, mandatory=True),
+        node("port", "list", list_keys=["id"]),
+        node("port/id", "leaf", "integer"),
+        node("port/up", "leaf", "boolean"),
+        node("port/mtu", "leaf", "integer", value_range={"low": 68, "high": None}),
+        node("port/config", "container"),
+        node("port/config/mode", "leaf", "string", allowed=["access", "trunk"], mandatory=True),
+        node("port/config/peer", "leaf", "string", pattern="[0-9a-f]+(:[0-9a-f]+)*::[0-9a-f]+"),
+        node("port/config/vlan", choice={"name": "v", "branch": "1"}, only_when={"sibling": "mode", "text": "access"}),
+        node(
+            "port/config/vlans",
+            "leaf-list",
+            "integer",
+            value_range={"low": 1, "high": 4094},
+            choice={"name": "v", "branch": "n"},
+        ),
+        node("switch", "container"),
+        node("switch/interface", "list", list_keys=["name"]),
+        node("switch/interface/name", "leaf", "string", pattern=".*Ethernet0/[0-9]+"),
+        node("switch/interface/speed", "leaf", "integer"),
+    ]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from peerscope.functions import json_values, paths, times
 from peerscope.functions.health import register_health_functions
 from peerscope.functions.json_values import Json
+from peerscope.functions.numbers import shortest_plain
 from tests.brute_force import formats
 from tests.helpers import session_with, tuples
 from tests.odd_tables import NEW_YEAR_NS, NEW_YEAR_US
@@ -136,6 +137,12 @@ def test_a_fault_at_any_depth_makes_json_invalid(spark):
     assert parsed == [True] + [False] * (len(texts) - 1)
 
 
+def test_doubles_are_printed_in_the_fewest_digits_without_an_exponent(spark):
+    cases = {"90": "90.0", "-0.0": "-0.0", "1e-7": "0.0000001", "2e23": "2" + "0" * 23 + ".0", "NaN": None}
+    cases |= {"0.30000000000000004": "0.30000000000000004", "-100.25": "-100.25", "5e-324": "0." + "0" * 323 + "5"}
+    assert evaluate(spark, cases, lambda text: shortest_plain(text.cast("double"))) == list(cases.values())
+
+
 def test_times_do_not_depend_on_the_session_zone(spark):
     elsewhere = session_with(spark, {"spark.sql.session.timeZone": "Asia/Kolkata"})
     texts = ["2025-01-01 00:00:00", "2025-01-01T05:30:00+05:30", "2025-01-01T00:00:00.0000009Z"]

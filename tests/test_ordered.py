@@ -36,9 +36,7 @@ def _by_hand(rows: list[tuple]):
 
 @pytest.mark.parametrize("hot_rows", [None, 8, 100, 10_000])
 def test_running_values_match_a_plain_loop(spark, hot_rows):
-    own = session_with(
-        spark, {**AS_IF_LARGE, session.HOT_GROUP_ROWS: hot_rows} if hot_rows else {session.SMALL_INPUT_BYTES: 2**63}
-    )
+    own = session_with(spark, {**AS_IF_LARGE, session.HOT_GROUP_ROWS: hot_rows} if hot_rows else {})
     rows, amount = _rows(), F.ifnull("value", F.lit(0))
     result = ordered.scan(
         own.createDataFrame(rows, "key string, time int, seq int, value int"),
@@ -57,9 +55,17 @@ def test_running_values_match_a_plain_loop(spark, hot_rows):
     assert_rows(result, _by_hand(rows))
 
 
+def test_hot_keys_of_the_source_serve_a_scan_by_finer_keys(spark):
+    source = session_with(spark, AS_IF_LARGE).range(200).selectExpr("id", "if(id < 150, 0, id) AS router")
+    hot = ordered.hot_keys(source, ["router"])
+    rows = source.withColumn("path", F.col("id") % 7)
+    numbered = ordered.scan(rows, ["router", "path"], ["id"], hot, place=ordered.row_number())
+    assert len(hot.hashes) == 1
+    assert_rows(numbered.select("id", "place"), ((n, n // 7 + 1 if n < 150 else 1) for n in range(200)))
+
+
 def test_one_key_at_one_instant_is_shared_among_tasks(spark):
     settings = {
-        session.SMALL_INPUT_BYTES: 0,
         session.HOT_GROUP_ROWS: 4000,
         "spark.sql.shuffle.partitions": 16,
         "spark.sql.adaptive.coalescePartitions.enabled": False,

@@ -1,7 +1,9 @@
 """Properties of the plans that matter on large tables."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from peerscope.functions import json_values
 from peerscope.plans.catalog import QUERIES
 
 ROW_BY_ROW = (
@@ -56,8 +58,10 @@ def test_flattening_reads_no_values(plan_of):
 
 
 @pytest.mark.parametrize("name", ["alert_episodes", "live_state_bands", "snapshot_health_sql", "status_line_states"])
-def test_a_payload_is_parsed_once(plan_of, name):
-    assert plan_of(name, "simple").count("parseJson") == 1
+def test_a_payload_is_parsed_once(spark, capsys, plan_of, name):
+    once = spark.range(1).select(json_values.parse(F.col("id").cast("string")))
+    once.explain()
+    assert capsys.readouterr().out.count("parseJson") == plan_of(name, "simple").count("parseJson") > 0
 
 
 def test_limits_apply_before_the_shuffle(plan_of):

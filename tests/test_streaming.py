@@ -14,16 +14,19 @@ from pyspark.sql import functions as F
 from peerscope import session
 from peerscope.functions.text import non_empty
 from peerscope.functions.times import iso_time
+from peerscope.jobs.updates import convert_responses
 from peerscope.operators import alerts, snapshot_messages, status
 from peerscope.operators.cpu import ANOMALY_SCHEMA, SPIKE_SCHEMA, per_host
 from peerscope.operators.router_snapshots import interfaces_text, neighbors_text
-from peerscope.operators.updates import PathRequest
+from peerscope.operators.updates import PathRequest, state_as_of
+from peerscope.plans.updates import INSTANTS, PATH_LIST
 from peerscope.schemas import TABLES
 from peerscope.sinks.database import Database
-from peerscope.sources.tables import read_parquet
+from peerscope.sources.tables import read_parquet, read_table
 from peerscope.sources.topics import FolderTopic
 from peerscope.streaming import collector, cpu, snapshots, subscriptions
 from peerscope.streaming.files import follow_files
+from peerscope.streaming.responses import UPDATE_LOG_SCHEMA, load_update_log
 from peerscope.streaming.status import keep_history, publish_status, read_history
 from tests import background, brute_force, odd_tables
 from tests.helpers import assert_rows, load_tables, report_text, session_with, tuples, write_rows
@@ -91,6 +94,13 @@ class Feed:
         return self.topic.read(self.spark)
 
 
+def _in_three_batches(feed: Feed, table: str) -> None:
+    """Deliver a table at once, shuffled into files that a stream takes one at a time."""
+    feed.spark.conf.set(session.MAX_FILES_PER_BATCH, "1")
+    for part in range(3):
+        feed.add(table, feed.tables[table][part::3])
+
+
 def _collect(feed: Feed, timed: bool, order: str | None, final_each_time: bool = False) -> int:
     """Run a collector, check the standing snapshots, and return how many more messages it published."""
     start = collector.collect_timed_snapshots if timed else collector.collect_snapshots
@@ -123,8 +133,16 @@ def collector_corrects_snapshots_for_late_responses(feed):
     assert _collect(feed, timed=False, order=None) > 0
 
 
+@scenario
+def a_final_run_publishes_each_snapshot_once_however_it_is_batched(feed):
+    _in_three_batches(feed, "gnmi_responses")
+    assert collector.collect_snapshots(*feed.into_topic, final=True).lastProgress.batchId == 2
+    assert feed.published().count() == len(feed.expected("collect_router_snapshots"))
+
+
 @scenario
 def timer_corrects_snapshots_for_late_responses(feed):
+    feed.spark.conf.set(session.ARCHIVE_BATCHES, "2")
     assert _collect(feed, timed=True, order=None, final_each_time=True) > 0
     assert not feed.published().where(F.col("payload").contains('"withdrawn":true')).isEmpty()
 
@@ -148,7 +166,9 @@ def a_crash_in_the_final_run_loses_no_snapshot(feed):
 
 
 @scenario
-def a_dormant_session_holds_one_row_and_forgets_nothing(feed):
+def a_quiet_session_leaves_the_state_and_returns_from_its_last_archive(feed):
+    feed.spark.conf.set(session.ARCHIVE_BATCHES, "1")
+
     def arrive(router: str, seconds: int, neighbor: str, final: bool = False) -> None:
         elements = [
             {"name": "neighbor", "key": [("neighbor-address", neighbor)]}, {"name": "session-state", "key": None}
@@ -164,7 +184,13 @@ def a_dormant_session_holds_one_row_and_forgets_nothing(feed):
     arrive("busy", 10, "other")
     arrive("busy", 7200, "other")
     state = feed.spark.read.parquet(str(max(Path(feed.checkpoint).glob("carried/step=*"))))
-    assert state.where("router = 'sleepy'").count() == 1
+    assert state.where("router = 'sleepy'").isEmpty()
+    # Corrupt on purpose all that must not be read: other archives, and other sessions' buckets.
+    first, second, _ = sorted(Path(feed.checkpoint).glob("archives/0*"))
+    [own_bucket] = first.glob("bucket=*")
+    for file in Path(feed.checkpoint).glob("archives/*/*/*.parquet"):
+        if file.parent != second / own_bucket.name:
+            file.write_bytes(b"corrupt")
 
     arrive("sleepy", 7300, "late", final=True)
     standing = collector.published_snapshots(feed.published())
@@ -173,19 +199,42 @@ def a_dormant_session_holds_one_row_and_forgets_nothing(feed):
     assert feed.published().count() == 4
 
 
-@scenario
-def chain_from_responses_to_alerts(feed):
+def _chain(feed: Feed, order: str | None) -> int:
+    """Run the chain, check the standing alerts, and return how many more messages it published."""
+
     def chain(final: bool = False):
         between = str(feed.folder / "snapshots")
         return collector.responses_to_alerts(
             feed.spark, feed.source, between, feed.topic, feed.checkpoint, final=final
         )[-1]
 
-    feed.run_in_parts("gnmi_responses", chain, "received_at")
+    feed.run_in_parts("gnmi_responses", chain, order)
     chain(final=True).awaitTermination()
-    raised = alerts.decode_alerts(feed.published()).withColumn("alert_ts", iso_time(F.col("alert_ts")))
+    raised = alerts.standing_alerts(feed.published()).withColumn("alert_ts", iso_time(F.col("alert_ts")))
     columns = ("router", "session_id", "alert_ts", "reason", "down_neighbors", "total_in_packets")
-    assert_rows(raised.select(*columns), feed.expected("responses_to_alerts"))
+    assert_rows(raised.select(*columns), expected := feed.expected("responses_to_alerts"))
+    return feed.published().count() - len(expected)
+
+
+@scenario
+def chain_from_responses_to_alerts(feed):
+    assert _chain(feed, "received_at") == 0
+
+
+@scenario
+def late_responses_revise_and_withdraw_alerts(feed):
+    assert _chain(feed, None) > 0
+
+
+@scenario
+def update_log_grows_across_restarts_and_serves_the_log_queries(feed):
+    feed.run_in_parts("gnmi_responses", lambda: load_update_log(*feed.into_table))
+    assert_rows(log := feed.stored(UPDATE_LOG_SCHEMA), rows := feed.expected("responses_to_update_log"))
+    as_table = {"path_updates": [dict(zip(log.columns, row)) for row in rows]}
+    states = list(brute_force.VERSIONS["state_as_of"](as_table))
+    assert states
+    assert_rows(state_as_of(read_table(feed.spark, feed.table, "path_updates"), INSTANTS), states)
+    assert_rows(convert_responses(feed.spark, feed.source, str(feed.folder / "at_once")), rows)
 
 
 @scenario
@@ -343,6 +392,40 @@ def held_values_survive_restarts(feed):
     assert_rows(feed.stored(subscriptions.EVENT_SCHEMA), feed.expected("subscribe_on_change"))
 
 
+@scenario
+def changes_do_not_depend_on_files_and_a_straggler_is_reported(feed):
+    _in_three_batches(feed, "path_updates")
+    subscriptions.subscribe_on_change(*feed.into_table, report=feed.report).awaitTermination()
+    expected = feed.expected("subscribe_on_change")
+    feed.add("path_updates", [dict(seq=-99, router="hub", op="update", path="a/oper-status", val="1")])
+    subscriptions.subscribe_on_change(*feed.into_table, report=feed.report).awaitTermination()
+    assert_rows(feed.stored(subscriptions.EVENT_SCHEMA), expected)
+    [line] = report_text(Path(feed.report))
+    assert line.startswith("hub: seq -99 came after ")
+
+
+@scenario
+def late_rows_revise_the_events_of_a_path_list(feed):
+    def check() -> None:
+        assert_rows(subscriptions.read_path_events(feed.spark, feed.table), feed.expected("subscribe_path_list"))
+
+    as_text = [json.dumps(vars(subscription)) for subscription in PATH_LIST]
+    feed.run_in_parts("path_updates", lambda: subscriptions.subscribe_path_list(*feed.into_table, as_text), None, check)
+
+
+@scenario
+def a_batch_writes_no_more_when_the_table_is_a_hundred_times_larger(feed):
+    def written(rows: int) -> int:
+        start, before = len(feed.arrived.get("path_updates", ())), set(Path(feed.table).rglob("*.parquet"))
+        update = {"router": "hub", "ts_ns": 0, "op": "update"}
+        feed.add("path_updates", [{**update, "seq": n, "path": f"a/b{n}"} for n in range(start, start + rows)])
+        subscriptions.keep_current_values(*feed.into_table).awaitTermination()
+        return sum(file.stat().st_size for file in set(Path(feed.table).rglob("*.parquet")) - before)
+
+    _, early, _, late = map(written, (1000, 1000, 100_000, 1000))
+    assert late < 1.5 * early
+
+
 @scenario
 def a_followed_subscription_can_leave_out_initial_values(feed):
     rows = sorted(feed.tables["path_updates"], key=lambda row: row["seq"])
