@@ -69,7 +69,7 @@ def _minimize(objective: Callable[[np.ndarray], tuple[float, np.ndarray]], size:
 
 
 def fit(
-    features: np.ndarray, labels: np.ndarray, chain: np.ndarray, penalty: float = 1.0, steps: int = 150
+    features: np.ndarray, labels: np.ndarray, chain: np.ndarray, penalty: float = 10.0, steps: int = 150
 ) -> tuple[np.ndarray, float]:
     """Return the feature weights and the coupling of greatest likelihood, under a Gaussian prior."""
     sign, follows, items = 2.0 * labels - 1, _positions(chain) > 0, max(len(labels), 1)

@@ -35,9 +35,10 @@ def _in_fold(fold: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % 5 == fold
 
 
-def quality_model(spark: SparkSession, docs: DataFrame, sf_dir: str) -> quality.QualityModel:
-    """Train the line model on the folder's labels, but for a fifth that is held out."""
-    return quality.train(docs, read_corpus(spark, sf_dir, "labels").where(~_in_fold(_QUALITY_TEST_FOLD)))
+def quality_model(spark: SparkSession, sf_dir: str) -> quality.QualityModel:
+    """Train the line model on the folder's labelled documents, but for a fifth that is held out."""
+    labels = read_corpus(spark, sf_dir, "labels").where(~_in_fold(_QUALITY_TEST_FOLD))
+    return quality.train(read_corpus(spark, sf_dir, "documents"), labels)
 
 
 def training_pieces(docs: DataFrame) -> DataFrame:
@@ -91,7 +92,6 @@ def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's quality from 0 to 1, whether that passes, and whether its label was held out."""
-    docs = _documents(spark, sf_dir)
-    scored = bind(docs, score=quality_model(spark, docs, sf_dir).assess("text")["score"])
+    scored = bind(_documents(spark, sf_dir), score=quality_model(spark, sf_dir).assess("text")["score"])
     predicted = (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", _in_fold(_QUALITY_TEST_FOLD).alias("held_out"), "score", predicted)

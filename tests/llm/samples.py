@@ -22,7 +22,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for their own columns.
-CLASHING = "fingerprint component_id block pos name score ids part shard keep_id first payload digest host tokens".split()
+CLASHING = "fingerprint component_id block pos name score ids part shard first payload digest host tokens".split()
 
 
 def prose(seed: int, words: int, vocabulary: int = 300) -> str:

@@ -26,8 +26,8 @@ def test_pieces_rebuild_the_documents_and_fill_the_sequences(spark, name):
         assert piece.start == len(rebuilt[piece.doc_id])
         rebuilt[piece.doc_id] += numbers(piece.ids)
         position += piece.length
-    library = Tokenizer.from_str(tokenizer)
-    assert rebuilt == {n: [*library.encode(text or "", add_special_tokens=False).ids, 1] for n, text in enumerate(texts)}
+    wanted = Tokenizer.from_str(tokenizer).encode_batch([text or "" for text in texts], add_special_tokens=False)
+    assert rebuilt == {number: [*encoding.ids, 1] for number, encoding in enumerate(wanted)}
     assert all(piece.doc_tokens == len(rebuilt[piece.doc_id]) for piece in pieces)
 
 

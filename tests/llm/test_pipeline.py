@@ -22,7 +22,8 @@ def test_every_stage_removes_what_it_should_and_no_more(spark, fleet_dir):
 
     results = []
     for _, function in corpus_pipeline.STAGES:
-        result = function(spark, with_clashing_columns(spark.createDataFrame(rows, queries.TABLES["documents"])), fleet_dir)
+        docs = with_clashing_columns(spark.createDataFrame(rows, queries.TABLES["documents"]))
+        result = function(spark, docs, fleet_dir)
         assert result.columns == COLUMNS or function is corpus_pipeline.pack_sequences
         results.append(rows := tuples(result))
     accepted, unique, distinct, packed = ({row[0]: row[1] for row in kept if row[0] is not None} for kept in results)

@@ -12,7 +12,7 @@ from tests.llm.samples import with_clashing_columns
 
 PATTERNS = ["example.org", "A.example.org.", "http://a.example.org/x/", "example.org/x/y", "example.net", "", None]
 URLS = [
-    *(f"https://{host}{path}" for host in ("example.org", "b.a.example.org") for path in ("", "/x?y", "/xy", "//x/y/z")),
+    *(f"https://{lead}example.org{path}" for lead in ("", "b.a.") for path in ("", "/x?y", "/xy", "//x/y/z")),
     "http://example.org@Example.NET:80/#example.org",
     "https://notexample.org/x",
     "https://example.org" + "/x" * 5000,
@@ -44,7 +44,8 @@ def verdict(url: str | None, time: int | None, entries: list[tuple]) -> tuple:
         if covers and None not in (time, listed) and listed <= time and action in ("allow", "block", "remove"):
             key, entry = (len(prefix), len(domain), name or ""), (listed, action, 99 if expires is None else expires)
             newest[key] = max(newest.get(key, entry), entry)
-    active = [(*key[:2], action, key[2]) for key, (_, action, end) in newest.items() if action != "remove" and time < end]
+    valid = {key: action for key, (_, action, end) in newest.items() if action != "remove" and time < end}
+    active = [(*key[:2], action, key[2]) for key, action in valid.items()]
     *_, action, name = max(active, default=(None, None))
     return action == "block", len(active), name, action
 
@@ -52,7 +53,8 @@ def verdict(url: str | None, time: int | None, entries: list[tuple]) -> tuple:
 @pytest.mark.parametrize("session", ["spark", "cutting"])
 def test_verdicts_match_brute_force(request, session):
     draw, times = random.Random(0), [*range(8), None]
-    choices = (["ads", "spam", None], PATTERNS, ["allow", "block", "block", "remove", "?", None], times, times + [None] * 9)
+    actions = ["allow", "block", "block", "remove", "?", None]
+    choices = (["ads", "spam", None], PATTERNS, actions, times, times + [None] * 9)
     entries = [tuple(map(draw.choice, choices)) for _ in range(70)]
     captures = [(number % 50 or None, url, time) for number, url in enumerate(URLS) for time in times]
     captures += captures[:20]
