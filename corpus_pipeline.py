@@ -28,9 +28,9 @@ def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the line model accepts. It learns from the folder's ``labels``."""
-    docs = _prepared(spark, docs)
-    return docs.where(queries.quality_model(spark, docs, sf_dir).assess("text")["score"] >= queries.QUALITY_THRESHOLD)
+    """Keep the documents that the line model accepts. It learns from the folder's labelled documents."""
+    score = queries.quality_model(spark, sf_dir).assess("text")["score"]
+    return _prepared(spark, docs).where(score >= queries.QUALITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
