@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from peerscope.functions import paths
 from peerscope.operators import ordered
 from peerscope.operators.ranking import newest
-from peerscope.operators.staging import reshuffled
+from peerscope.operators.staging import reshuffled, stage
 
 UPDATE, DELETE = "update", "delete"
 
@@ -28,16 +28,17 @@ def lying_under(rows: DataFrame, subtrees: DataFrame, how: str = "left_semi") ->
 
 
 def surviving(
-    edits: DataFrame, scope: Sequence[str], order: Sequence[str], ancestors: Column | None = None
+    edits: DataFrame, scope: Sequence[str], order: Sequence[str], ancestors: Column | None = None, costly: bool = False
 ) -> DataFrame:
     """Reduce updates and deletes (``op``) of canonical paths to those that still matter.
 
     These are each path's newest update, unless a newer delete covers it, and each path's newest
     delete, which keeps late updates from reviving it. ``ancestors`` defaults to splitting the path.
-    The edits are read three times, so they should be stored rows.
+    The newest edits are read three times, and staged if they are ``costly`` to compute.
     """
     identity = [*scope, "path", "op"]
     current = newest(edits, identity, order)
+    current = stage(current) if costly else current
     deletes = current.where(F.col("op") == DELETE).select(
         *scope, F.col("path").alias("prefix"), F.struct(*order).alias("deleted_at")
     )

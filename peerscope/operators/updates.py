@@ -111,7 +111,8 @@ def state_as_of(log: DataFrame, instants: Sequence[Instant]) -> DataFrame:
         raise ValueError("name at least one instant")
     edits = timed_edits(log.where(F.col("ts_ns") <= instants_ns[-1]), UPDATE, DELETE)
     affected = F.filter(F.lit(instants_ns), lambda instant: instant >= F.col("ts_ns"))
-    current = surviving(edits.withColumn("as_of_ns", F.explode(affected)), ["as_of_ns", "router"], EVENT_ORDER)
+    edits = edits.withColumn("as_of_ns", F.explode(affected))
+    current = surviving(edits, ["as_of_ns", "router"], EVENT_ORDER, costly=True)
     as_of = from_epoch_ns(F.col("as_of_ns")).alias("as_of")
     return current.where(F.col("op") == UPDATE).select(as_of, *SERIES, "val", "ts_ns")
 
