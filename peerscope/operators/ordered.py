@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from peerscope.operators.staging import stage
 from peerscope.session import HOT_GROUP_ROWS, integer_setting
 
-# By default a group is hot if it exceeds one core's share of the rows, kept between these limits.
+# By default a group is hot if it exceeds one task's share of the rows, kept between these limits.
 _ALWAYS_COLD_ROWS = 20_000
 _ALWAYS_HOT_ROWS = 8_000_000
 _SAMPLES_PER_HOT_GROUP = 64
@@ -172,7 +172,10 @@ class HotKeys:
 
 
 def hot_keys(
-    rows: DataFrame, columns: Sequence[str], derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    rows: DataFrame,
+    columns: Sequence[str],
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    min_rows: int = _ALWAYS_COLD_ROWS,
 ) -> HotKeys:
     """Find the hot values of some key columns from a sample of the rows, or of what ``derive`` makes of each.
 
@@ -180,14 +183,14 @@ def hot_keys(
     """
     spark = rows.sparkSession
     chosen = integer_setting(spark, HOT_GROUP_ROWS)
-    least, most = (chosen, chosen) if chosen else (_ALWAYS_COLD_ROWS, _ALWAYS_HOT_ROWS)
+    least, most = (chosen, chosen) if chosen else (min_rows, _ALWAYS_HOT_ROWS)
     rate = min(1.0, _SAMPLES_PER_HOT_GROUP / least)
     sample = derive(rows.sample(rate, seed=0)).select(F.xxhash64(*columns).alias("hash"))
     estimates = sample.rollup("hash").agg((F.count("*") / rate).alias("size")).where(F.col("size") > least)
     sizes = dict(estimates.orderBy(F.desc("size")).limit(_MAX_HOT_GROUPS + 1).collect())
 
-    one_core_share = sizes.pop(None, 0) / spark.sparkContext.defaultParallelism
-    threshold = min(max(one_core_share, least), most)
+    tasks = max(spark.sparkContext.defaultParallelism, integer_setting(spark, "spark.sql.shuffle.partitions", 0))
+    threshold = min(max(sizes.pop(None, 0) / tasks, least), most)
     hot = {key_hash: size for key_hash, size in sizes.items() if size > threshold}
     return HotKeys(columns, list(hot), min(int(sum(hot.values()) / threshold * _SLICES_PER_HOT_GROUP), _MAX_SLICES))
 

@@ -77,9 +77,12 @@ class PathList:
         is_own, hot = F.isnotnull("subscription"), ordered.hot_keys(edits, ["router"])
         steps, deletes = edits.where(is_own).withColumn("is_context", F.lit(False)), edits.where(~is_own)
         if stored is not None:
-            stored = stored.join(edits.select("router").distinct(), "router", "left_semi").select(*_STEP)
-            steps = steps.unionByName(stage(self._affected(stored.where(is_own), edits)))
-            deletes = deletes.unionByName(stored.where(~is_own))
+            routers = reshuffled(edits.groupBy("router").agg(F.min("ts_ns").alias("first_ns")))
+            stored = stored.join(routers, "router")
+            steps = steps.unionByName(stage(self._affected(stored.where(is_own).select(*_STEP), edits)))
+            reach_ns = max(one.sample_seconds for one in self.subscriptions) * NS_PER_SECOND
+            recent = stored.where(~is_own & (F.col("ts_ns") >= F.col("first_ns") - reach_ns))
+            deletes = deletes.unionByName(recent.select(*_STEP))
         everything = steps.unionByName(self._ending(steps, deletes, hot).withColumn("is_context", F.lit(False)))
         before = ordered.previous(F.struct("op", "ts_ns", "val"))
         kept = newest(everything, [*_SERIES, "slot"], EVENT_ORDER)
