@@ -7,6 +7,7 @@ Ids travel as little-endian unsigned 32-bit numbers in a byte string.
 
 import os
 import re
+import sys
 from array import array
 from collections.abc import Callable
 from pathlib import Path
@@ -18,6 +19,7 @@ import pyarrow.compute as pc
 from peerscope.llm.texts import cut_bytes, flat_bytes
 
 ID_BYTES = 4
+_MEMO_KEYS, _MEMO_KEY_BYTES = 500_000, 128
 
 # Byte-level vocabularies spell these bytes as themselves, and the others as the characters from 256 on.
 _PRINTABLE = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
@@ -47,14 +49,14 @@ def as_bytes(ids: list[int]) -> bytes:
 
 
 class Memo(dict):
-    """Remembers the first ``capacity`` results of a function. In a corpus, the frequent ones come early."""
+    """Remembers a function's results for the first small keys. In a corpus, the frequent ones come early."""
 
-    def __init__(self, compute: Callable, capacity: int = 500_000):
-        self._compute, self._capacity = compute, capacity
+    def __init__(self, compute: Callable):
+        self._compute = compute
 
     def __missing__(self, key):
         value = self._compute(key)
-        if len(self) < self._capacity:
+        if len(self) < _MEMO_KEYS and sys.getsizeof(key) <= _MEMO_KEY_BYTES:
             self[key] = value
         return value
 
