@@ -31,14 +31,26 @@ def _priorities(nodes: np.ndarray, seed: int) -> np.ndarray:
     return mixed
 
 
-def _merge_partition(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]) for batch in batches]
-    if ends:
-        ends = np.concatenate(ends, axis=1).ravel()
-        _, first, positions = np.unique(_priorities(ends, seed), return_index=True, return_inverse=True)
-        nodes, roots = ends[first], np.arange(len(first))
-        unite(roots, *positions.reshape(2, -1))
-        yield pa.record_batch({"node": nodes, "root": nodes[roots]})
+def _pieces(ends: np.ndarray, seed: int) -> pa.RecordBatch:
+    _, first, positions = np.unique(_priorities(ends.ravel(), seed), return_index=True, return_inverse=True)
+    nodes, roots = ends.ravel()[first], np.arange(len(first))
+    unite(roots, *positions.reshape(2, -1))
+    return pa.record_batch({"node": nodes, "root": nodes[roots]})
+
+
+def _merge_links(batches: Iterator[pa.RecordBatch], seed: int, at_once: int) -> Iterator[pa.RecordBatch]:
+    ends = np.zeros((2, 0), np.int64)
+    for batch in batches:
+        ends = np.hstack([ends, [batch["a"].to_numpy(), batch["b"].to_numpy()]])
+        while ends.shape[1] >= at_once:
+            yield _pieces(ends[:, :at_once], seed)
+            ends = ends[:, at_once:]
+    yield _pieces(ends, seed)
+
+
+def _by_node(links: DataFrame) -> DataFrame:
+    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
+    return links.select(both_ways).distinct().orderBy("a", "b")
 
 
 def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
@@ -46,22 +58,22 @@ def _followed_by(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return earlier.join(onward, "into", "left").select("node", F.ifnull("onward", "into").alias("into"))
 
 
-def connected_components(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+def connected_components(links: DataFrame, links_at_once: int = 500_000) -> DataFrame:
     """Give each ``node`` of the integer links ``(a, b)`` its ``component``, the least node that it can reach.
 
-    In each step every task merges a range of the sorted links and names each piece after a random
-    member. Pieces that share a node are the next step's links, so the graph shrinks by a constant
-    factor at least. Ranges cut through the links of a hub, and a task reports each node once.
+    In each step every task merges its links and names each piece after a random member. Pieces that share
+    a node are the next step's links. If they don't get fewer, they are sorted by node first, which makes
+    sure that the graph shrinks by a constant factor. A hub's links may lie in many tasks, and each
+    reports the hub once.
     """
-    both_ways = F.inline(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b"))))
     with temporary_stages() as keep:
-        links, moves = stage(links.select("a", "b")), []
+        links, moves, before = stage(links.select("a", "b")), [], math.inf
         while count := links.count():
-            tasks = math.ceil(count / links_per_task)
-            ranges = links.select(both_ways).distinct().repartitionByRange(tasks, "a", "b")
-            pieces = ranges.mapInArrow(partial(_merge_partition, seed=len(moves)), "node LONG, root LONG")
+            links, before = _by_node(links) if count > 0.8 * before else links, count
+            merge = partial(_merge_links, seed=len(moves), at_once=links_at_once)
+            pieces = links.mapInArrow(merge, "node LONG, root LONG")
             pieces = stage(pieces.withColumn("into", F.min("root").over(Window.partitionBy("node"))))
-            moves.append(pieces.where(F.col("root") == F.col("into")).select("node", "into"))
+            moves.append(pieces.where(F.col("root") == F.col("into")).select("node", "into").distinct())
             links = pieces.where(F.col("root") != F.col("into")).select("root", "into").toDF("a", "b")
         if not moves:
             return links.sparkSession.range(0).selectExpr("id AS node", "id AS component")

@@ -67,5 +67,5 @@ def test_no_link_is_lost_where_a_key_spans_many_segments(cutting):
 def test_components_of_chains_and_stars_that_span_tasks(cutting):
     chain = random.Random(0).sample(range(-200, 200), 400)
     links = [*zip(chain, chain[1:]), *((900, leaf) for leaf in range(500, 800)), (1000, 1000), *[(1002, 1001)] * 9]
-    found = connected_components(cutting.createDataFrame(links, "a LONG, b LONG"), links_per_task=100)
+    found = connected_components(cutting.createDataFrame(links, "a LONG, b LONG"), links_at_once=100)
     assert_rows(found, components({node for link in links for node in link}, links).items())
