@@ -1,6 +1,6 @@
 """The candidate contexts of a suffix tree over words, and the state in which each token of a text occurs."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from functools import partial
 
 import numpy as np
@@ -39,13 +39,14 @@ class Tokens:
 
 
 class ContextTree:
-    """Contexts as numbered states. A parent is its child without the oldest word, and state 0 is empty.
+    """Contexts and their suffixes as numbered states. A parent lacks its child's oldest word; state 0 is empty.
 
     A context is spelled from its newest word to its oldest, with spaces between them.
     """
 
-    def __init__(self, contexts: Sequence[str]):
-        paths = [(), *sorted(tuple(context.split(" ")) for context in contexts)]
+    def __init__(self, contexts: Iterable[str]):
+        given = [tuple(context.split(" ")) for context in contexts]
+        paths = [(), *sorted({path[: length + 1] for path in given for length in range(len(path))})]
         state = {path: number for number, path in enumerate(paths)}
         self.size = len(paths)
         self.depth = np.array([len(path) for path in paths])

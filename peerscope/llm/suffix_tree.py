@@ -19,7 +19,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,10 +52,10 @@ class _Sharding:
         """Counts are merged per salt and then per shard; the square root evens out the two steps."""
         return _Sharding(self.shards, {shard: math.ceil(salts**0.5) for shard, salts in self.salts.items()})
 
-    def salted(self, rows: pa.RecordBatch, texts: pa.RecordBatch) -> pa.RecordBatch:
-        """Add a salt to the rows that were made from one slice of texts."""
-        draw = xxhash.xxh32_intdigest(texts["doc_id"].to_numpy())
-        return rows.append_column("salt", pa.array([draw % self.salts.get(n, 1) for n in rows["shard"].to_pylist()]))
+    def salted(self, rows: pa.RecordBatch) -> pa.RecordBatch:
+        """Add a salt by task, so that a task that runs again sends every token where it went before."""
+        task = TaskContext.get().partitionId()
+        return rows.append_column("salt", pa.array([task % self.salts.get(n, 1) for n in rows["shard"].to_pylist()]))
 
     def table(self, like: DataFrame) -> DataFrame:
         """List the split shards. There are no more of them than frequent words, so they may be broadcast."""
@@ -96,7 +96,7 @@ def _count(texts: DataFrame, tree: ContextTree, sharding: _Sharding) -> DataFram
     def tally_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, SLICE_BYTES):
             tokens = Tokens(batch["text"])
-            yield sharding.salted(tally(tokens, tree.states(tokens), sharding.shards)[0], batch)
+            yield sharding.salted(tally(tokens, tree.states(tokens), sharding.shards)[0])
 
     def merged(rows: DataFrame, keys: list[str], finish: Callable[[Counts], Counts]) -> DataFrame:
         def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,7 +107,7 @@ def _count(texts: DataFrame, tree: ContextTree, sharding: _Sharding) -> DataFram
 
         return stage(rows.groupBy(*keys).applyInArrow(merge, PACKED.format("LONG")))
 
-    tallies = texts.mapInArrow(tally_slices, f"{PACKED.format('INT')}, salt LONG")
+    tallies = texts.select("text").mapInArrow(tally_slices, f"{PACKED.format('INT')}, salt LONG")
     by_salt = merged(tallies, ["shard", "salt"], lambda counts: no_counts().plus(counts.with_suffixes(tree)))
     is_split = F.col("shard").isin(list(sharding.salts))
     return by_salt.where(~is_split).union(merged(by_salt.where(is_split), ["shard"], lambda counts: counts))
@@ -160,7 +160,7 @@ def _requests(batches: Iterator[pa.RecordBatch], shape: Shape, sharding: _Shardi
         id_cuts = run_offsets(row_of_id)
         rows = rows.append_column("doc_ids", lists(id_cuts, batch["doc_id"].take(text_of_id)))
         rows = rows.append_column("places", lists(cuts, (present.indices.to_numpy() - id_cuts[row]).astype(np.int32)))
-        yield sharding.salted(rows, batch)
+        yield sharding.salted(rows)
 
 
 def _answer(requests: pa.RecordBatch, model: Counts, shape: Shape) -> pa.RecordBatch:
