@@ -7,7 +7,7 @@ texts, and no row that is sorted is larger than a block.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,8 @@ WINDOW copies AS (PARTITION BY text)
 # The variant, a checksum, only tells apart texts that wrongly share an id.
 _DOCUMENT = ("doc_id", "variant")
 _OCCURRENCE = "CAST(doc_id * 10000000000000000000BD + (shiftleft(variant, 31) + pos) AS DECIMAL(38, 0))"
+# Fewer copies of a block than this, about a megabyte, are not worth sharing among tasks.
+_MIN_HOT_ROWS = 1000
 
 
 def _blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
@@ -74,16 +76,16 @@ def _pairs(named: DataFrame) -> DataFrame:
 def identities(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     """Return ``doc_id``, ``text_sha256`` and an identity ``(level, name)`` that exactly the equal texts share."""
     with temporary_stages() as keep:
-        blocks = _blocks(docs, block_bytes)
-        hot = ordered.hot_keys(blocks, ["block"])
-        named, finished = _named(blocks, ["block"], hot), []
+        hot = ordered.hot_keys(docs, ["block"], partial(_blocks, block_bytes=block_bytes), _MIN_HOT_ROWS)
+        named, finished = _named(_blocks(docs, block_bytes), ["block"], hot), []
         for level in count():
             finished.append(named.where("last_pos = 0").withColumn("level", F.lit(level)))
             unfinished = named.where("last_pos > 0")
             if unfinished.isEmpty():
                 break
             # A pair is no more frequent than its left half, so a level without hot names is followed by none.
-            hot = hot and ordered.hot_keys(unfinished.where("pos % 2 = 0").selectExpr("name AS left"), ["left"])
+            lefts = unfinished.where("pos % 2 = 0").selectExpr("name AS left")
+            hot = hot and ordered.hot_keys(lefts, ["left"], min_rows=_MIN_HOT_ROWS)
             named = _named(_pairs(unfinished), ["left", "right"], hot)
         return keep(reduce(DataFrame.union, finished).select("doc_id", "text_sha256", "level", "name").distinct())
 
@@ -96,5 +98,7 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = 1024) -> DataFrame:
     Rows that repeat both id and text are one document, and rows without an id are left out.
     """
     copies = {"keep_id": ordered.group_max("doc_id"), "group_size": ordered.group_sum(F.lit(1))}
-    grouped = ordered.scan(identities(docs, block_bytes), ["level", "name"], ["doc_id"], **copies)
+    named, identity = identities(docs, block_bytes), ["level", "name"]
+    hot = ordered.hot_keys(named, identity, min_rows=_MIN_HOT_ROWS)
+    grouped = ordered.scan(named, identity, ["doc_id"], hot, **copies)
     return grouped.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept", "text_sha256")
