@@ -20,8 +20,8 @@ from peerscope.functions.json_depth import STRING_TOKEN, folded, is_valid_in_lay
 from peerscope.functions.text import INTEGER, PLAIN_DECIMAL, cast_if, first_group, full_match, or_else, trimmed
 
 # A variant forgets spelling (1.50, member order, spaces), so these patterns look it up in the text.
-# What lies deeper than they reach, or than Spark's parser does, is folded first and loses nothing.
-_PATTERN_LEVELS, _PARSER_LEVELS = 24, 1000
+# What lies deeper than they reach, or than Spark's recursion over variants safely does, is folded first.
+_PATTERN_LEVELS, _VARIANT_LEVELS = 24, 200
 _FLAT = rf'[^"\[\]{{}}]++|{STRING_TOKEN}'
 _CONTAINER = "|".join([rf"[\[{{](?:{_FLAT}"] * _PATTERN_LEVELS) + r")*+[\]}]" * _PATTERN_LEVELS
 _VALUE = rf'{STRING_TOKEN}|[^\s",\[\]{{}}]++|{_CONTAINER}'
@@ -39,12 +39,14 @@ def _parse_sealed(text: Column) -> Column:
 def parse(text: Column) -> Column:
     """Parse exactly one strict JSON value, of any depth, for ``Json.of``; any other text gives null."""
 
-    def parse_whole(whole: Column) -> Column:
-        is_valid = is_valid_in_layers(whole, _PARSER_LEVELS // 2, lambda layer: F.isnotnull(_parse_sealed(layer)))
-        is_deep = (F.octet_length(whole) >= 2 * _PARSER_LEVELS) & is_valid
-        return F.coalesce(_parse_sealed(whole), F.when(is_deep, let(folded(whole, _PATTERN_LEVELS), _parse_sealed)))
+    def parsable(whole: Column) -> Column:
+        size = F.octet_length(whole)
+        containers = size - F.octet_length(F.replace(F.replace(whole, F.lit("[")), F.lit("{")))
+        is_shallow = (size < 2 * _VARIANT_LEVELS) | (containers < _VARIANT_LEVELS) | full_match(trimmed(whole), _VALUE)
+        is_valid = is_valid_in_layers(whole, _VARIANT_LEVELS, lambda layer: F.isnotnull(_parse_sealed(layer)))
+        return F.when(is_shallow, whole).when(is_valid, folded(whole, _PATTERN_LEVELS))
 
-    return let(text, parse_whole)
+    return let(let(text, parsable), _parse_sealed)
 
 
 def printed(variant: Column) -> Column:

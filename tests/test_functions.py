@@ -112,7 +112,7 @@ def test_long_and_deep_documents_are_read_whole(spark):
     assert results == [json.dumps([0.5] * 50_000), deep]
 
 
-@pytest.mark.parametrize("depth", [25, 300, 990, 1200])
+@pytest.mark.parametrize("depth", [25, 96, 300, 990, 1200])
 def test_depth_changes_neither_a_value_nor_its_siblings(spark, depth):
     deep = '{"b": 1.50, "a" :[' * (depth // 2) + '"é]\\"", 1e3' + " ]}" * (depth // 2)
     texts = [f'{{"deep": [{deep}, {deep}], "v": [ {{"n": 1.50}} ], "n": 7.0}}']
@@ -131,7 +131,7 @@ def test_a_fault_at_any_depth_makes_json_invalid(spark):
     def nested(depth: int, fault: str) -> str:
         return "[" * depth + fault + "[" * (1600 - depth) + "]" * 1600
 
-    faulty = [nested(depth, fault) for depth in (1, 499, 500, 1100) for fault in (",", "1", "[", "]]", "{")]
+    faulty = [nested(depth, fault) for depth in (1, 199, 200, 1100) for fault in (",", "1", "[", "]]", "{")]
     texts = [nested(700, "1,"), *faulty, nested(1, "") + "[]", "]" * 1600 + "[" * 1600]
     parsed = evaluate(spark, texts, lambda text: F.isnotnull(json_values.parse(text)))
     assert parsed == [True] + [False] * (len(texts) - 1)
