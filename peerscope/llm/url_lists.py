@@ -18,6 +18,8 @@ ALLOW, BLOCK, REMOVE = "allow", "block", "remove"
 _ADDRESS = r"^(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]/]*\]|[^/?#:\s]*)(?::\d*)?(?=[/?#]|\z)([^?#]*)"
 _ENTRY = ["list_name", "pattern"]
 _CAPTURE = ("page_id", "url", "fetched_at")
+# A pattern's timeline with fewer rows than this is not worth sharing among tasks.
+_MIN_HOT_ROWS = 1000
 
 
 def host(url: Column | str) -> Column:
@@ -55,14 +57,16 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 
 
 def _covering_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Expand captures to their host's suffixes times their path's prefixes, as deep as any listed pattern."""
+    """Expand captures to their host's suffixes times their path's prefixes, at the lengths that are listed."""
     labels = F.size(F.split(F.substring_index("pattern", "/", 1), r"\."))
-    deepest = intervals.agg(F.max(labels), F.max(F.regexp_count("pattern", F.lit("/")))).first()
-    max_labels, max_segments = (F.lit(depth or 1) for depth in deepest)
+    lengths = intervals.agg(F.collect_set(labels), F.collect_set(F.regexp_count("pattern", F.lit("/")))).first()
+
+    def up_to(limit: Column, listed: list[int]) -> Column:
+        return F.explode(F.filter(F.lit(listed).cast("array<int>"), lambda length: length <= limit))
+
     parts = bind(captures, host=host("url"), segments=_segments("url")).where("host != ''")
-    suffixes = F.least(F.size(F.split("host", r"\.")), max_labels)
-    parts = parts.withColumn("labels", F.explode(F.sequence(F.lit(1), suffixes)))
-    parts = parts.withColumn("depth", F.explode(F.sequence(F.lit(0), F.least(F.size("segments"), max_segments))))
+    parts = parts.withColumn("labels", up_to(F.size(F.split("host", r"\.")), lengths[0]))
+    parts = parts.withColumn("depth", up_to(F.size("segments"), lengths[1]))
     pattern = F.concat_ws("/", F.expr("substring_index(host, '.', -labels)"), F.slice("segments", 1, F.col("depth")))
     return parts.select(*_CAPTURE, "labels", "depth", pattern.alias("pattern"))
 
@@ -72,7 +76,8 @@ def _deciding_entries(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     probes = _covering_patterns(captures, intervals).join(listed, "pattern").withColumn("at", F.col("fetched_at"))
     openings = intervals.select(*_ENTRY, F.col("valid_from").alias("at"), F.struct(*intervals.columns).alias("entry"))
     timeline = stage(probes.unionByName(openings, allowMissingColumns=True).withColumn("is_probe", F.isnull("entry")))
-    answered = ordered.scan(timeline, _ENTRY, ["at", "is_probe", "page_id"], current=ordered.latest("entry"))
+    hot = ordered.hot_keys(timeline, _ENTRY, min_rows=_MIN_HOT_ROWS)
+    answered = ordered.scan(timeline, _ENTRY, ["at", "is_probe", "page_id"], hot, current=ordered.latest("entry"))
     active = answered.where(F.col("is_probe") & F.isnotnull("current"))
     active = active.where(or_else(F.col("at") < F.col("current.valid_to"), True))
     precedence = F.struct("depth", "labels", "current.action", "list_name")
