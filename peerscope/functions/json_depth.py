@@ -1,82 +1,94 @@
-"""JSON of any depth, for tools that only reach so far: patterns, and Spark's parser.
+"""JSON of any depth, for tools that only reach so far: patterns, and Spark's recursion over variants.
 
 Containers that lie too deep are *folded* into marked strings that hold their exact text, and unfolded
 wherever a value is printed. Finding them takes a scan that counts brackets, which ordinary rows skip.
-"""
 
-from collections.abc import Callable
+These expressions are part of every parse. They are SQL text because that is far quicker to build.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from peerscope.functions.binding import let
+_PATTERN_LEVELS, _VARIANT_LEVELS = 24, 200
 
 STRING_TOKEN = r'"(?:[^"\\]++|\\.)*+"'
+_FLAT = rf'[^"\[\]{{}}]++|{STRING_TOKEN}'
+_CONTAINER = "|".join([rf"[\[{{](?:{_FLAT}"] * _PATTERN_LEVELS) + r")*+[\]}]" * _PATTERN_LEVELS
+VALUE = rf'{STRING_TOKEN}|[^\s",\[\]{{}}]++|{_CONTAINER}'
+_IS_SHALLOW = rf"whole RLIKE r'\A\s*+(?:{VALUE})\s*+\z'"
 
 # A random constant, so that no string of a document is taken for a folded container.
 _MARK = "folded-7c1f0b52e8a94d36b0d5"
-_UP_TO_BRACKET = rf'\G(?:[^"\[\]{{}}]++|{STRING_TOKEN})*+[\[\]{{}}]'
-
 
-def _cut(text: Column, is_cut: Callable[[Column], Column]) -> Column:
-    """Cut a text around the containers at some depths. A ``part`` either ``opens`` one or follows one."""
 
-    def boundary(offset: Column, opens: Column) -> Column:
-        return F.struct(offset.alias("offset"), opens.alias("opens"))
+def _cut(is_cut: str) -> str:
+    """Cut ``whole`` around the containers at some ``{depth}``. A ``part`` either ``opens`` one or follows one."""
+    return rf"""zip_with(
+        array(binary(whole)),
+        array(aggregate(
+            transform(
+                regexp_extract_all(whole, r'\G(?:{_FLAT})*+[\[\]{{}}]', 0),
+                token -> named_struct('size', octet_length(token), 'opens', int(right(token, 1) IN ('[', '{{')))),
+            named_struct('depth', 0, 'at', 0, 'cuts', array(named_struct('at', 0, 'opens', 1))),
+            (seen, token) -> named_struct(
+                'depth', seen.depth + 2 * token.opens - 1,
+                'at', seen.at + token.size,
+                'cuts', if(
+                    {is_cut.format(depth="(seen.depth + token.opens)")},
+                    seen.cuts || array(named_struct('at', seen.at + token.size - token.opens, 'opens', token.opens)),
+                    seen.cuts))).cuts),
+        (data, cuts) -> transform(cuts, (cut, n) -> named_struct(
+            'part', string(substring(data, cut.at + 1, coalesce(get(cuts, n + 1).at, length(data)) - cut.at)),
+            'opens', cut.opens = 1)))[0]"""
 
-    def scanned(depth: Column, offset: Column, cuts: Column) -> Column:
-        return F.struct(depth.alias("depth"), offset.alias("offset"), cuts.alias("cuts"))
 
-    def step(seen: Column, token: Column) -> Column:
-        opens, end = F.right(token, F.lit(1)).isin("[", "{").cast("int"), seen["offset"] + F.octet_length(token)
-        depth = seen["depth"] + opens
-        cuts = F.when(is_cut(depth), F.array_append(seen["cuts"], boundary(end - opens, opens == 1)))
-        return scanned(depth + opens - 1, end, cuts.otherwise(seen["cuts"]))
+def _sealed(text: str) -> str:
+    """Parse exactly one value, as the first element of an array.
 
-    def parts(data: Column, cuts: Column) -> Column:
-        def part(cut: Column, index: Column) -> Column:
-            size = F.ifnull(F.get(cuts, index + 1)["offset"], F.length(data)) - cut["offset"]
-            content = F.substring(data, cut["offset"] + 1, size).cast("string")
-            return F.struct(content.alias("part"), cut["opens"].alias("opens"))
+    Spark's parser ignores whatever follows the first value. The array's second element, the text's own
+    hash, is only reached if nothing trails.
+    """
+    return f"""transform(
+        array(try_parse_json('[' || {text} || ',' || xxhash64({text}) || ']')),
+        parsed -> if(try_variant_get(parsed, '$[1]', 'bigint') = xxhash64({text}), parsed, NULL))[0]"""
 
-        return F.transform(cuts, part)
 
-    start = F.expr("struct(0, 0, array(struct(0, true)))").cast(
-        "STRUCT<depth: INT, offset: INT, cuts: ARRAY<STRUCT<offset: INT, opens: BOOLEAN>>>"
-    )
-    cuts = F.aggregate(F.regexp_extract_all(text, F.lit(_UP_TO_BRACKET), 0), start, step)["cuts"]
-    return F.zip_with(F.array(text.cast("binary")), F.array(cuts), parts)[0]
+_FOLDED = f"""array_join(transform(
+    {_cut(f"{{depth}} = {_PATTERN_LEVELS + 1}")},
+    (cut, n) -> if(n % 2 = 0, cut.part, '"{_MARK}' || hex(cut.part) || '{_MARK}"')), '')"""
 
+# The text is checked in layers, innermost first. A container that passes counts as [] in the layer above.
+_IS_VALID = f"""aggregate(
+    {_cut(f"{{depth}} > 0 AND {{depth}} % {_VARIANT_LEVELS} = 0")},
+    CAST(array() AS ARRAY<STRING>),
+    (layers, cut) -> CASE
+        WHEN cut.opens THEN array(cut.part) || layers
+        WHEN {_sealed("get(layers, 0)")} IS NOT NULL
+        THEN array(get(layers, 1) || '[]' || cut.part) || slice(layers, 3, size(layers)) END,
+    layers -> size(layers) = 1 AND {_sealed("get(layers, 0)")} IS NOT NULL)"""
 
-def folded(text: Column, levels: int) -> Column:
-    """Fold the containers of valid JSON that lie below its first ``levels``."""
+_PARSABLE = f"""CASE
+    WHEN octet_length(whole) < {2 * _VARIANT_LEVELS}
+        OR octet_length(whole) - octet_length(replace(replace(whole, '['), '{{')) < {_VARIANT_LEVELS}
+        OR {_IS_SHALLOW} THEN whole
+    WHEN {_IS_VALID} THEN {_FOLDED} END"""
 
-    def spelled(cut: Column, index: Column) -> Column:
-        return F.when(index % 2 == 0, cut["part"]).otherwise(F.format_string(f'"{_MARK}%s{_MARK}"', F.hex(cut["part"])))
 
-    return F.array_join(F.transform(_cut(text, lambda depth: depth == levels + 1), spelled), "")
+def _of_whole(text: Column, expression: str) -> Column:
+    return F.call_function("transform", F.array(text), F.expr(f"whole -> {expression}"))[0]
 
 
-def unfolded(text: Column) -> Column:
-    """Put the folded containers back into JSON text."""
+def parse_sealed(text: Column) -> Column:
+    """Parse strict JSON into the first element of a variant array; any other text gives null."""
+    return _of_whole(_of_whole(text, _PARSABLE), _sealed("whole"))
 
-    def restored(whole: Column) -> Column:
-        parts = F.split(whole, f'"{_MARK}|{_MARK}"')
-        plain = F.transform(parts, lambda part, n: F.when(n % 2 == 0, part).otherwise(F.unhex(part).cast("string")))
-        return F.when(whole.contains(_MARK), F.array_join(plain, "")).otherwise(whole)
 
-    return let(text, restored)
+def within_reach(text: Column) -> Column:
+    """Fold valid JSON as far as it takes to match ``VALUE``."""
+    return _of_whole(text, f"if({_IS_SHALLOW}, whole, {_FOLDED})")
 
 
-def is_valid_in_layers(text: Column, levels: int, is_valid: Callable[[Column], Column]) -> Column:
-    """Check a text ``levels`` at a time. A container that passes counts as ``[]`` in the layer above."""
-
-    def step(unclosed: Column, cut: Column) -> Column:
-        size = F.size(unclosed)
-        closed, above = (F.try_element_at(unclosed, F.lit(place)) for place in (-1, -2))
-        continued = F.array_append(F.slice(unclosed, 1, size - 2), F.concat(above, F.lit("[]"), cut["part"]))
-        return F.when(cut["opens"], F.array_append(unclosed, cut["part"])).when(is_valid(closed), continued)
-
-    cuts = _cut(text, lambda depth: (depth > 0) & (depth % levels == 0))
-    nothing = F.array().cast("array<string>")
-    return F.aggregate(cuts, nothing, step, lambda left: (F.size(left) == 1) & is_valid(F.get(left, 0)))
+def unfolded(text: Column) -> Column:
+    """Put the folded containers back into JSON text."""
+    parts = f"""transform(split(whole, '"{_MARK}|{_MARK}"'), (part, n) -> if(n % 2 = 0, part, string(unhex(part))))"""
+    return _of_whole(text, f"if(contains(whole, '{_MARK}'), array_join({parts}, ''), whole)")

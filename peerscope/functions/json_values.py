@@ -16,37 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from peerscope.functions.binding import let
-from peerscope.functions.json_depth import STRING_TOKEN, folded, is_valid_in_layers, unfolded
+from peerscope.functions.json_depth import STRING_TOKEN, VALUE, parse_sealed, unfolded, within_reach
 from peerscope.functions.text import INTEGER, PLAIN_DECIMAL, cast_if, first_group, full_match, or_else, trimmed
 
-# A variant forgets spelling (1.50, member order, spaces), so these patterns look it up in the text.
-# What lies deeper than they reach, or than Spark's recursion over variants safely does, is folded first.
-_PATTERN_LEVELS, _VARIANT_LEVELS = 24, 200
-_FLAT = rf'[^"\[\]{{}}]++|{STRING_TOKEN}'
-_CONTAINER = "|".join([rf"[\[{{](?:{_FLAT}"] * _PATTERN_LEVELS) + r")*+[\]}]" * _PATTERN_LEVELS
-_VALUE = rf'{STRING_TOKEN}|[^\s",\[\]{{}}]++|{_CONTAINER}'
-
-
-def _parse_sealed(text: Column) -> Column:
-    """Spark's parser ignores whatever follows the first value. The text is therefore parsed as the
-    first element of an array whose second, the text's own hash, is only reached if nothing trails.
-    """
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
-    return let(sealed, lambda parsed: F.when(F.try_variant_get(parsed, "$[1]", "bigint") == seal, parsed))
-
 
 def parse(text: Column) -> Column:
     """Parse exactly one strict JSON value, of any depth, for ``Json.of``; any other text gives null."""
-
-    def parsable(whole: Column) -> Column:
-        size = F.octet_length(whole)
-        containers = size - F.octet_length(F.replace(F.replace(whole, F.lit("[")), F.lit("{")))
-        is_shallow = (size < 2 * _VARIANT_LEVELS) | (containers < _VARIANT_LEVELS) | full_match(trimmed(whole), _VALUE)
-        is_valid = is_valid_in_layers(whole, _VARIANT_LEVELS, lambda layer: F.isnotnull(_parse_sealed(layer)))
-        return F.when(is_shallow, whole).when(is_valid, folded(whole, _PATTERN_LEVELS))
-
-    return let(let(text, parsable), _parse_sealed)
+    return parse_sealed(text)
 
 
 def printed(variant: Column) -> Column:
@@ -64,10 +40,6 @@ def without_spaces(json_text: Column) -> Column:
     return F.regexp_replace(json_text, rf"({STRING_TOKEN})|\s+", "$1")
 
 
-def _within_reach(text: Column) -> Column:
-    return F.when(full_match(text, _VALUE), text).otherwise(folded(text, _PATTERN_LEVELS))
-
-
 def _no_source() -> Column:
     return F.lit(None).cast("string")
 
@@ -76,7 +48,8 @@ def _no_source() -> Column:
 class Json:
     """The value at ``path`` in the variant column ``root``. No accessor ever fails on bad data.
 
-    ``source`` finds the value in the original text. It runs only for rows whose spelling is needed.
+    A variant forgets spelling (1.50, member order, spaces), so ``source`` finds the value in the original
+    text. It runs only for rows whose spelling is needed.
     """
 
     root: Column
@@ -86,7 +59,7 @@ class Json:
     @classmethod
     def of(cls, parsed: Column, text: Column | None = None) -> Json:
         """Open the result of ``parse(text)``. Without the text, values have Spark's spelling."""
-        return cls(parsed, "$[0]", _no_source if text is None else cache(lambda: let(trimmed(text), _within_reach)))
+        return cls(parsed, "$[0]", _no_source if text is None else cache(lambda: within_reach(trimmed(text))))
 
     @classmethod
     def of_entry(cls, entry: Column) -> Json:
@@ -187,8 +160,8 @@ class Json:
 
     def _member_source(self, name_pattern: str) -> Column:
         label = rf'\s*"{name_pattern}"\s*:\s*'
-        earlier_members = rf"(?:(?!{label})\s*{STRING_TOKEN}\s*:\s*(?:{_VALUE})\s*,)*+"
-        return first_group(self.source(), rf"\A\{{{earlier_members}{label}({_VALUE})")
+        earlier_members = rf"(?:(?!{label})\s*{STRING_TOKEN}\s*:\s*(?:{VALUE})\s*,)*+"
+        return first_group(self.source(), rf"\A\{{{earlier_members}{label}({VALUE})")
 
     def _element_sources(self) -> Column:
-        return F.regexp_extract_all(self.source(), F.lit(rf"\G(?:\A\[|,)\s*({_VALUE})\s*"), 1)
+        return F.regexp_extract_all(self.source(), F.lit(rf"\G(?:\A\[|,)\s*({VALUE})\s*"), 1)

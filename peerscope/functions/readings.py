@@ -43,7 +43,7 @@ def state_reading(leaf: Column, json_text: Column, plain_text: Column | None = N
         return F.get(F.array_remove(texts, ""), 0)
 
     usual = F.when(on_state_leaf, _usual_content(leaf, json_text, r'"\w++"'))
-    state = F.when(F.isnotnull(json_text), F.ifnull(usual, json_values.read(json_text, find)))
+    state = F.when(F.isnotnull(json_text), F.coalesce(usual, json_values.read(json_text, find)))
     return state if plain_text is None else state.when(on_state_leaf & (plain_text != ""), plain_text)
 
 
@@ -61,7 +61,7 @@ def counter_reading(leaf: Column, json_text: Column, plain_text: Column | None =
         return F.when(value.is_object(), F.coalesce(*members)).otherwise(value.text())
 
     usual = _usual_content(leaf, json_text, '0|[1-9][0-9]*+|"[0-9]++"')
-    digits = F.when(F.isnotnull(json_text), F.ifnull(usual, digits_only(json_values.read(json_text, find))))
+    digits = F.when(F.isnotnull(json_text), F.coalesce(usual, digits_only(json_values.read(json_text, find))))
     if plain_text is not None:
         digits = digits.otherwise(digits_only(plain_text))
     return let(digits.try_cast("decimal(20,0)"), lambda count: F.when(count < F.expr(f"{2**64}BD"), count))

@@ -30,7 +30,7 @@ def _entries_of(parsed: Column, entry_type: str = "VARIANT") -> Column:
 
 def _records(events: DataFrame, name: str, record_type: str) -> DataFrame:
     """Explode a list text, after repairing single quotes if need be. A lone object is one entry."""
-    parsed = F.ifnull(json_values.parse(F.col(name)), _parse_requoted(name))
+    parsed = F.coalesce(json_values.parse(F.col(name)), _parse_requoted(name))
     lists = events.select(_router(), "ts", parsed.alias("parsed"))
     return lists.select("router", "ts", F.explode(_entries_of(F.col("parsed"), record_type)).alias("record"))
 
@@ -54,7 +54,7 @@ def repair_lists(events: DataFrame) -> DataFrame:
         )
         texts = F.ifnull(F.transform(entries, json_values.printed), F.array())
         repaired = bind(repaired, strict=json_values.parse(F.col(name)))
-        repaired = bind(repaired, entries=let(F.ifnull(strict, _parse_requoted(name)), _entries_of))
+        repaired = bind(repaired, entries=let(F.coalesce(strict, _parse_requoted(name)), _entries_of))
         repaired = repaired.withColumns({f"{name}_outcome": outcome, name: texts}).drop("strict", "entries")
     return repaired
 

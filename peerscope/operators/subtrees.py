@@ -59,17 +59,17 @@ def next_deletes(
     hot: ordered.HotKeys,
     ancestors: Column | None = None,
 ) -> DataFrame:
-    """Repeat each update for its path and every deleted subtree above it, with the next delete there.
+    """Give each update, once for every deleted subtree that it lies under, the next delete there.
 
-    That is ``deleted``: null, or all of the delete's columns but ``scope`` and ``path``. The deletes are
-    read twice.
+    That is ``deleted``: null, or all of the delete's columns but ``scope`` and ``path``. An update under
+    no such subtree stays once. Both inputs are read twice.
     """
-    place = [*scope, "prefix"]
+    series, place = [*scope, "path"], [*scope, "prefix"]
     deleted = F.struct(*dict.fromkeys([*order, *deletes.drop(*scope, "path").columns])).alias("deleted")
     removals = deletes.select(*scope, F.col("path").alias("prefix"), *order, deleted)
-    places = reshuffled(removals.select(*place, F.lit(True).alias("is_deleted")).distinct())
-    exposed = updates.withColumn("prefix", _each_prefix(ancestors)).join(places, place, "left")
-    exposed = exposed.where("is_deleted OR prefix = path").drop("is_deleted")
+    above = updates.dropDuplicates(series).withColumn("prefix", _each_prefix(ancestors)).select(*series, "prefix")
+    threats = reshuffled(above.join(removals, place, "left_semi"))
+    exposed = updates.join(threats, series, "left").withColumn("prefix", F.ifnull("prefix", "path"))
     timeline = exposed.unionByName(removals, allowMissingColumns=True)
     answered = ordered.scan(timeline, place, order, hot, deleted=ordered.upcoming("deleted"))
     return answered.where(F.isnotnull("path")).drop("prefix")

@@ -23,6 +23,8 @@ _SQL_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Parsing and gathering cost far more per shuffled byte than Spark's default of 1 MB assumes.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Spark's default gives up hashing after 128 lists, and the ones collected here are short.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
     # Python workers hold several copies of a batch, outside the memory that Spark manages.
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
