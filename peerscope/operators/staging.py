@@ -11,6 +11,9 @@ from peerscope import storage
 _MEGABYTE = 1 << 20
 _BYTES_WORTH_A_TASK = 96 << 10
 _ROW_IDS = ("seq", "file_id")
+# Writers and readers hold a row group in memory, and by default Parquet first measures one after 100
+# rows. A row may have megabytes, so it is measured from the first on.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.block.size": 32 * _MEGABYTE, "parquet.page.size.row.check.min": 1}
 
 _staged: ContextVar[list[storage.OwnFolder] | None] = ContextVar("staged", default=None)
 
@@ -35,7 +38,7 @@ def _stage(rows: DataFrame, made: list[storage.OwnFolder] | None) -> DataFrame:
     folder = storage.scratch_folder(spark, "stage")
     if made is not None:
         made.append(folder)
-    rows.write.option("compression", "zstd").parquet(folder.path)
+    rows.write.options(**_PARQUET_OPTIONS).parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
