@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from peerscope.llm.texts import slices
 from peerscope.operators.staging import stage, temporary_stages
 
-SLICE_BYTES = 8 << 20
-
 
 class Tokens:
     """The tokens of some texts: their words, with A to Z lower-cased, and after each text the empty word.
@@ -69,7 +67,7 @@ class ContextTree:
 
 def _locally_frequent(batches: Iterator[pa.RecordBatch], depth: int, share: float) -> Iterator[pa.RecordBatch]:
     """Count the contexts that precede the given share of a slice's tokens; null stands for all tokens."""
-    for batch in slices(batches, SLICE_BYTES):
+    for batch in slices(batches):
         tokens = Tokens(batch["text"])
         names, covered, parent = pa.nulls(1, pa.string()), np.arange(len(tokens.ids)), np.int64(0)
         yield pa.record_batch({"context": names, "tokens": [len(covered)]})

@@ -66,11 +66,32 @@ class Counts:
         """Add up the entries of both tables. The result has distinct words and is sorted by word and state."""
         words = pa.concat_arrays([self.words, other.words]).dictionary_encode()
         word = words.indices.to_numpy()[np.concatenate([self.word, other.word + len(self.words)])]
-        entries = pa.array(entry_keys(word, np.concatenate([self.state, other.state]))).dictionary_encode()
-        sums = np.bincount(entries.indices.to_numpy(), np.concatenate([self.count, other.count]))
-        keys = entries.dictionary.to_numpy()
-        order = np.argsort(keys)
-        return Counts(words.dictionary, *np.divmod(keys[order], 1 << _STATE_BITS), sums[order].astype(np.int64))
+        keys = entry_keys(word, np.concatenate([self.state, other.state], dtype=np.int32))
+        counts = np.concatenate([self.count, other.count], dtype=np.int64)[np.argsort(keys)]
+        keys.sort()
+        starts = run_offsets(keys)[:-1]
+        return Counts(words.dictionary, *np.divmod(keys[starts], 1 << _STATE_BITS), np.add.reduceat(counts, starts))
+
+
+class Lookup:
+    """Finds counts in a table that has distinct words and is sorted by word and state."""
+
+    def __init__(self, table: Counts):
+        self._words = table.words
+        # A last entry, which sorts after any other, stands for all unknown words.
+        self._keys = np.append(entry_keys(table.word, table.state), np.iinfo(np.int64).max)
+        self._counts = np.append(table.count, 0)
+        self.word_counts = np.append(table.count[table.state == 0], 0)
+
+    def numbers(self, words: pa.Array) -> np.ndarray:
+        """Return the table's number for each word; unknown words share one."""
+        return pc.index_in(words, self._words).fill_null(len(self._words)).to_numpy()
+
+    def counts(self, word: np.ndarray, state: np.ndarray) -> np.ndarray:
+        """Return how often each numbered word followed its state."""
+        keys = entry_keys(word, state)
+        found = np.searchsorted(self._keys, keys)
+        return np.where(self._keys[found] == keys, self._counts[found], 0)
 
 
 def no_counts() -> Counts:

@@ -18,19 +18,19 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.llm.contexts import SLICE_BYTES, ContextTree, Tokens, frequent_contexts
-from peerscope.llm.successor_counts import PACKED, Counts, each_row, entry_keys, no_counts, shards_of, tally
+from peerscope.llm.contexts import ContextTree, Tokens, frequent_contexts
+from peerscope.llm.successor_counts import PACKED, Counts, Lookup, each_row, entry_keys, no_counts, shards_of, tally
 from peerscope.llm.texts import documents, lists, offsets_of, run_offsets, slices
 from peerscope.operators.staging import stage
 
 _MIXING_WEIGHTS = np.array([0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98])
 _MIN_SHARDS = 32
 _TOKENS_PER_SHARD = 4_000_000
+_TOKENS_AT_ONCE = 200_000
 _SUMS = "doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE"
 
 
@@ -94,7 +94,7 @@ def _count(texts: DataFrame, tree: ContextTree, sharding: _Sharding) -> DataFram
     """Return one packed row per shard, with each word's count after every context of the tree."""
 
     def tally_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, SLICE_BYTES):
+        for batch in slices(batches):
             tokens = Tokens(batch["text"])
             yield sharding.salted(tally(tokens, tree.states(tokens), sharding.shards)[0])
 
@@ -150,7 +150,7 @@ def _gains(counts: Counts, shape: Shape, depth: int) -> np.ndarray:
 def _requests(batches: Iterator[pa.RecordBatch], shape: Shape, sharding: _Sharding) -> Iterator[pa.RecordBatch]:
     """Pack each slice's tokens by shard. ``places`` names each token's document among the row's ``doc_ids``."""
     retained = shape.retained_suffixes()
-    for batch in slices(batches, SLICE_BYTES):
+    for batch in slices(batches):
         tokens = Tokens(batch["text"])
         rows, document = tally(tokens, retained[shape.tree.states(tokens)], sharding.shards)
         cuts = offsets_of(rows["counts"].flatten().to_numpy())[rows["counts"].offsets.to_numpy()]
@@ -163,19 +163,18 @@ def _requests(batches: Iterator[pa.RecordBatch], shape: Shape, sharding: _Shardi
         yield sharding.salted(rows)
 
 
-def _answer(requests: pa.RecordBatch, model: Counts, shape: Shape) -> pa.RecordBatch:
+def _answer(requests: pa.RecordBatch, model: Lookup, shape: Shape) -> pa.RecordBatch:
     """Score the tokens of some requests to one shard, and sum the scores by document."""
     asked = Counts.unpack(requests)
-    word = pc.index_in(asked.words, model.words).fill_null(len(model.words)).to_numpy()[asked.word]
-    keys, counts = pa.array(entry_keys(model.word, model.state)), np.append(model.count, 0)
-    word_count = np.append(model.count[model.state == 0], 0)[word]
+    word = model.numbers(asked.words)[asked.word]
+    word_count = model.word_counts[word]
     base = shape.base(word_count)
 
     probability, rest = np.zeros(len(word)), np.ones(len(word))
     entry, state = np.arange(len(word)), asked.state
     while (deeper := state > 0).any():
         entry, state = entry[deeper], state[deeper]
-        count = counts[pc.index_in(entry_keys(word[entry], state), keys).fill_null(-1).to_numpy()]
+        count = model.counts(word[entry], state)
         probability[entry] += rest[entry] * shape.weights[state] * count / np.maximum(shape.totals[state], 1)
         rest[entry] *= 1 - shape.weights[state]
         state = shape.tree.parent[state]
@@ -190,16 +189,18 @@ def _answer(requests: pa.RecordBatch, model: Counts, shape: Shape) -> pa.RecordB
     return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
 
-def _answer_all(batches: Iterator[pa.RecordBatch], shape: Shape) -> Iterator[pa.RecordBatch]:
+def _answer_all(batches: Iterator[pa.RecordBatch], shape: Shape, tokens_at_once: int) -> Iterator[pa.RecordBatch]:
     """Go through rows in which each shard's counts come before the requests to it."""
-    loaded = {}
+    loaded, unknown = {}, Lookup(no_counts())
     for batch in batches:
         shard, is_request = batch["shard"].to_numpy(), batch["places"].is_valid().to_numpy(zero_copy_only=False)
-        for start, end in pairwise(run_offsets(2 * shard + is_request)):
+        tokens_before = offsets_of(batch["places"].value_lengths().fill_null(0).to_numpy())[:-1]
+        cuts = np.union1d(run_offsets(2 * shard + is_request), run_offsets(tokens_before // tokens_at_once))
+        for start, end in pairwise(cuts):
             if is_request[start]:
-                yield _answer(batch[start:end], loaded.get(shard[start]) or no_counts(), shape)
+                yield _answer(batch[start:end], loaded.get(shard[start], unknown), shape)
             else:
-                loaded = {shard[start]: Counts.unpack(batch[start : start + 1])}
+                loaded = {shard[start]: Lookup(Counts.unpack(batch[start : start + 1]))}
 
 
 @dataclass(frozen=True)
@@ -210,11 +211,12 @@ class SuffixTreeModel:
     counts: DataFrame
     sharding: _Sharding
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, tokens_at_once: int = _TOKENS_AT_ONCE) -> DataFrame:
         """Return per ``doc_id`` its ``n_tokens``, the ``n_known`` from training, and two log10 probabilities.
 
         ``base_score`` is by the empty context alone and ``score`` by the tree. A null or blank text is
         just the end token. Rows that share an id are added up, and rows without one are left out.
+        ``tokens_at_once`` sizes a task's working arrays and has no bearing on the result.
         """
         ask = partial(_requests, shape=self.shape, sharding=self.sharding)
         columns = f"{PACKED.format('INT')}, doc_ids ARRAY<LONG>, places ARRAY<INT>, salt LONG"
@@ -222,7 +224,7 @@ class SuffixTreeModel:
         copies = self.counts.join(self.sharding.table(docs), "shard", "left").withColumn("salt", salts).drop("salts")
         together = copies.unionByName(documents(docs).mapInArrow(ask, columns), allowMissingColumns=True)
         by_shard = together.repartition("shard", "salt").sortWithinPartitions("shard", F.isnotnull("places"))
-        sums = by_shard.mapInArrow(partial(_answer_all, shape=self.shape), _SUMS)
+        sums = by_shard.mapInArrow(partial(_answer_all, shape=self.shape, tokens_at_once=tokens_at_once), _SUMS)
         return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
 
 

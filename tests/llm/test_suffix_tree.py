@@ -69,6 +69,7 @@ def test_scores_match_brute_force(spark):
     model = suffix_tree.train(frame(spark, enumerate(training)), max_depth=3, min_share=0.002)
     assert model.sharding.salts and (model.shape.weights > 0).sum() == len(plain.weight)
     assert_rows(model.score(frame(spark, [*scored, (None, "no id")], 2)), (plain.row(*doc) for doc in scored))
+    assert_rows(model.score(frame(spark, scored), tokens_at_once=7), (plain.row(*doc) for doc in scored))
     twice = model.score(frame(spark, [(1, "red fox")] * 2))
     assert_rows(twice, [(1, *(2 * value for value in plain.row(1, "red fox")[1:]))])
 
