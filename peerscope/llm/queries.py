@@ -76,7 +76,7 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, storing each payload once, and list what reading the archives finds."""
     folder = Workspace(spark, sf_dir).output("archives")
     warc.write_archives(read_corpus(spark, sf_dir, "pages"), folder, datetime.now(UTC), min_revisit_bytes=0)
-    return warc.page_index(warc.read_archives(spark, folder))
+    return warc.page_index(warc.read_archives(spark, folder, payloads=False))
 
 
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ _DICTIONARY_BYTES = 64 << 10
 _SAMPLE_RECORDS, _SAMPLE_BYTES = 500, 8 << 10
 _BATCH_BYTES = 8 << 20
 _RECORDS = """path STRING, offset LONG, length LONG, headers MAP<STRING, STRING>, http_head STRING,
-    payload BINARY, error STRING"""
+    payload BINARY, payload_bytes LONG, error STRING"""
 
 
 def _target(page_id: int, url: str | None) -> str:
@@ -121,27 +121,33 @@ def _open(path: str, content: bytes | None) -> io.BufferedIOBase:
 def _read_files(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for path, content in chain.from_iterable(zip(*batch.columns) for batch in batches):
-        with _open(path.as_py(), content.as_py()) as stream:
+        with _open(name := path.as_py(), content.as_py()) as stream:
             for record in records(stream):
-                rows.append({"path": path.as_py(), **record._asdict()})
-                size += record.length + len(record.payload or b"")
+                payload_bytes = None if record.error else len(record.payload)
+                rows.append(dict(zip(record._fields, record), path=name, payload_bytes=payload_bytes))
+                size += record.length + (payload_bytes or 0)
                 if size >= _BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows, schema)
                     rows, size = [], 0
     yield pa.RecordBatch.from_pylist(rows, schema)
 
 
-def read_archives(spark: SparkSession, path: str, strict: bool = True, whole_file_bytes: int = 256 << 20) -> DataFrame:
+def read_archives(
+    spark: SparkSession, path: str, strict: bool = True, payloads: bool = True, whole_file_bytes: int = 256 << 20
+) -> DataFrame:
     """Read the records of all ``*.warc.zst`` files at a path, checking headers, lengths and digests.
 
-    A row has the ``path``, ``offset`` and ``length`` of its frame, its ``headers``, any ``http_head`` and
-    the ``payload``. Damage fails the job if ``strict``, and otherwise gives a row with an ``error``. Spark
-    loads files of up to ``whole_file_bytes``; larger ones are streamed through Arrow's file systems.
+    A row has the ``path``, ``offset`` and ``length`` of its frame, its ``headers``, any ``http_head``, the
+    ``payload`` and its ``payload_bytes``. Without ``payloads`` they are decoded and checked all the same, but
+    not handed to Spark, which can't prune the columns of a Python step itself.
+
+    Damage fails the job if ``strict``, and otherwise gives a row with an ``error``. Spark loads files of up
+    to ``whole_file_bytes``; larger ones are streamed through Arrow's file systems.
     """
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.warc.zst", recursiveFileLookup=True).load(path)
     loaded = files.where(F.col("length") <= whole_file_bytes).select("path", "content")
     streamed = files.where(F.col("length") > whole_file_bytes).select("path", F.lit(None).cast("binary"))
-    schema = StructType.fromDDL(_RECORDS)
+    schema = StructType([field for field in StructType.fromDDL(_RECORDS) if payloads or field.name != "payload"])
     found = loaded.union(streamed).mapInArrow(partial(_read_files, schema=to_arrow_schema(schema)), schema)
     complaint = F.format_string("%s at byte %d: %s", "path", "offset", "error")
     return found.where(F.isnull(F.assert_true(F.isnull("error"), complaint))) if strict else found
@@ -154,9 +160,10 @@ def page_index(archived: DataFrame) -> DataFrame:
         first_group(headers[name], rf"{_PAGE_URN}(-?\d+)").cast("long") for name in ("warc-record-id", "warc-refers-to")
     )
     declared_bytes = first_group("http_head", r"(?i)\nContent-Length: *(\d+)").cast("long")
+    is_revisit = headers["warc-type"] == "revisit"
     return archived.select(
         page_id.alias("page_id"),
-        F.when(headers["warc-type"] == "revisit", declared_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
+        F.when(is_revisit, declared_bytes).otherwise(F.col("payload_bytes")).alias("payload_bytes"),
         F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
         headers["warc-type"].alias("record_type"),
         refers_to.alias("refers_to"),

@@ -13,8 +13,10 @@ import zstandard
 _FRAME, _SKIPPABLE, _DICTIONARY = 0xFD2FB528, range(0x184D2A50, 0x184D2A60), 0x184D2A5D
 _RUN_LENGTH_BLOCK = 1
 _MANDATORY = ("warc-type", "warc-record-id", "warc-date", "content-length")
-_DATE = r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?"
-_FIELD = r"([-!#$%&'*+.^_`|~0-9A-Za-z]+):(.*)"
+_DIGEST_ALGORITHMS = {"md5": hashlib.md5, "sha1": hashlib.sha1, "sha256": hashlib.sha256, "sha512": hashlib.sha512}
+_DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
+_FIELD = re.compile(r"([-!#$%&'*+.^_`|~0-9A-Za-z]+):(.*)")
+_FOLD = re.compile(r"\r\n[ \t]+")
 _BLANK_LINE = b"\r\n\r\n"
 
 EMPTY_FRAME = struct.pack("<II", _SKIPPABLE[0], 0)
@@ -49,12 +51,12 @@ def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
 
 
 def _headers(head: bytes) -> dict[str, str]:
-    version, *lines = re.sub(r"\r\n[ \t]+", " ", head.decode()).split("\r\n")
+    version, *lines = _FOLD.sub(" ", head.decode()).split("\r\n")
     if version not in ("WARC/1.0", "WARC/1.1"):
         raise ValueError("not a WARC record")
     headers = {}
     for line in lines:
-        if not (field := re.fullmatch(_FIELD, line)):
+        if not (field := _FIELD.fullmatch(line)):
             raise ValueError("malformed header line")
         name, value = field[1].lower(), field[2].strip(" \t")
         if name in headers and name in _MANDATORY:
@@ -62,24 +64,31 @@ def _headers(head: bytes) -> dict[str, str]:
         headers[name] = f"{headers[name]}, {value}" if name in headers else value
     if missing := [name for name in _MANDATORY if not headers.get(name)]:
         raise ValueError(f"missing header {missing[0]}")
-    if not re.fullmatch(_DATE, headers["warc-date"]):
+    if not _DATE.fullmatch(headers["warc-date"]):
         raise ValueError("malformed date")
     return headers
 
 
+def _verify(labelled_digest: str, content: bytes, part: str) -> None:
+    """Compare content with a digest in base32 or hexadecimal, unless its algorithm is missing or unknown."""
+    label, _, given = labelled_digest.upper().partition(":")
+    if algorithm := _DIGEST_ALGORITHMS.get(label.lower().replace("-", "")):
+        digest = algorithm(content).digest()
+        if given.rstrip("=") not in (base64.b32encode(digest).decode().rstrip("="), digest.hex().upper()):
+            raise ValueError(f"the digest doesn't match the {part}")
+
+
 def _parse(content: bytes) -> tuple[dict[str, str], str | None, bytes]:
     head, _, rest = content.partition(_BLANK_LINE)
     headers, payload, http_head = _headers(head), rest[: -len(_BLANK_LINE)], None
     if headers["content-length"].lstrip("0") != str(len(payload)).lstrip("0") or not rest.endswith(_BLANK_LINE):
         raise ValueError("the length doesn't match the record")
+    _verify(headers.get("warc-block-digest", ""), payload, "block")
     if headers.get("content-type", "").startswith("application/http"):
         http, _, payload = payload.partition(_BLANK_LINE)
         http_head = http.decode("latin-1")
-    algorithm, _, digest = headers.get("warc-payload-digest", "").partition(":")
-    is_whole = headers["warc-type"] != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}
-    if algorithm == "sha1" and is_whole and digest.upper() != sha1_base32(payload):
-        if digest.lower() != hashlib.sha1(payload).hexdigest():
-            raise ValueError("the digest doesn't match the payload")
+    if headers["warc-type"] != "revisit" and not headers.keys() & {"warc-truncated", "warc-segment-number"}:
+        _verify(headers.get("warc-payload-digest", ""), payload, "payload")
     return headers, http_head, payload
 
 

@@ -8,7 +8,7 @@ import zstandard
 from pyspark.errors import SparkRuntimeException
 
 from peerscope.llm import warc
-from peerscope.llm.warc_format import records
+from peerscope.llm.warc_format import record_bytes, records
 from tests.helpers import assert_rows
 from tests.llm.samples import ODD_TEXTS, prose, with_clashing_columns
 
@@ -44,6 +44,9 @@ def test_round_trip(spark, tmp_path, min_bytes):
         for kind in ["revisit" if n in original else "response"]
     ]
     assert_rows(warc.page_index(warc.read_archives(spark, folder)), expected)
+    lean = warc.read_archives(spark, folder, payloads=False)
+    assert "payload" not in lean.columns
+    assert_rows(warc.page_index(lean), expected)
     streamed = warc.read_archives(spark, folder, whole_file_bytes=0).select("payload")
     assert_rows(streamed, ((b"" if n in original else body,) for n, body in payloads))
 
@@ -76,6 +79,24 @@ def test_a_damaged_record_spoils_no_other(old, new, error):
     assert (good.offset, good.payload, good.headers["note"], good.error) == (bad.length, b"hello", "folded line", None)
 
 
+@pytest.mark.parametrize("part", ["Block", "Payload"])
+@pytest.mark.parametrize("label", ["md5", "SHA-1", "sha256", "sha512"])
+@pytest.mark.parametrize("spell", [bytes.hex, lambda digest: base64.b32encode(digest).decode()])
+def test_digests_are_checked_in_any_usual_spelling(part, label, spell):
+    digest = spell(hashlib.new(label.lower().replace("-", ""), b"hello").digest())
+    named = {"WARC-Type": "resource", "WARC-Record-ID": "<urn:x:1>", "WARC-Date": "2025"}
+    headers = named | {f"WARC-{part}-Digest": f"{label}:{digest}"}
+    contents = (record_bytes(headers, body) for body in (b"hello", b"jello"))
+    good, bad = records(io.BytesIO(b"".join(map(zstandard.compress, contents))))
+    assert (good.error, bad.error) == (None, f"the digest doesn't match the {part.lower()}")
+
+
+def test_payloads_that_are_left_out_are_still_checked(spark, tmp_path):
+    (tmp_path / "altered.warc.zst").write_bytes(zstandard.compress(RECORD.replace(b"hello", b"jello")))
+    found = warc.read_archives(spark, str(tmp_path), strict=False, payloads=False)
+    assert_rows(found.select("payload_bytes", "error"), [(None, "the digest doesn't match the payload")])
+
+
 def test_damaged_archives_fail_or_are_reported(spark, tmp_path):
     frame = zstandard.compress(RECORD)
     (tmp_path / "cut.warc.zst").write_bytes(frame + frame[:-3])
