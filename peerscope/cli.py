@@ -97,24 +97,34 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, type=annotation if annotation in (int, float) else str, **settings)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """Return the parser of all commands."""
-    parser = argparse.ArgumentParser(prog="peerscope", description="Run a router telemetry job or query on Spark.")
+def _add_commands(parser: argparse.ArgumentParser, jobs: Sequence[Callable]):
     parser.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(metavar="command", required=True)
+    for job in jobs:
+        about = inspect.getdoc(job)
+        command = commands.add_parser(job.__name__.replace("_", "-"), help=about.partition("\n")[0], description=about)
+        for parameter in list(inspect.signature(job).parameters.values())[1:]:
+            _add_option(command, parameter)
+        command.set_defaults(job=job)
+    return commands
+
+
+def job_parser(program: str, description: str, jobs: Sequence[Callable]) -> argparse.ArgumentParser:
+    """Return a parser with a command for each function that takes a session and then its options."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
+    _add_commands(parser, jobs)
+    return parser
 
+
+def build_parser() -> argparse.ArgumentParser:
+    """Return the parser of all telemetry commands."""
+    parser = argparse.ArgumentParser(prog="peerscope", description="Run a router telemetry job or query on Spark.")
+    commands = _add_commands(parser, (*STREAMING_JOBS, *BATCH_JOBS))
     query = commands.add_parser("query", help="Run a ready-made query, and show or save its result.")
     query.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of: %(choices)s")
     query.add_argument("--data", required=True, help="the folder that holds the input tables")
     query.add_argument("--output", help="a new folder for the result, as Parquet")
     query.set_defaults(job=_run_query)
-
-    for job in (*STREAMING_JOBS, *BATCH_JOBS):
-        about = inspect.getdoc(job)
-        command = commands.add_parser(job.__name__.replace("_", "-"), help=about.partition("\n")[0], description=about)
-        for parameter in list(inspect.signature(job).parameters.values())[1:]:
-            _add_option(command, parameter)
-        command.set_defaults(job=job)
     return parser
 
 
@@ -140,9 +150,9 @@ def run_job(spark: SparkSession, job: Callable, options: dict, shutdown: threadi
         stream.awaitTermination()
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
     """Parse the command line and run its job. SIGTERM shuts a following job down in good order."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars((parser or build_parser()).parse_args(arguments))
     job, settings = options.pop("job"), dict(setting.partition("=")[::2] for setting in options.pop("conf"))
     spark = build_session(f"peerscope {job.__name__.strip('_')}", settings)
     shutdown = threading.Event()
