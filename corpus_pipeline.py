@@ -2,7 +2,8 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns of ``documents``. A
 null text is empty, which the quality stage rejects; nulls elsewhere pass through. The stages that
-compare documents leave out rows without an id and keep one row of those that share an id.
+compare documents leave out rows without an id and keep one row of those that share an id. All
+of those rows are compared, so another document can go as the copy of one that doesn't stay.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
