@@ -2,14 +2,14 @@
 
 Every stage takes ``(spark, docs, sf_dir)``, and all but the last return the columns of ``documents``. A
 null text is empty, which the quality stage rejects; nulls elsewhere pass through. The stages that
-compare documents leave out rows without an id and keep one row of those that share an id. All
-of those rows are compared, so another document can go as the copy of one that doesn't stay.
+compare documents leave out rows without an id. Of rows that share an id they first choose the one that
+sorts first, so a document only ever goes as the copy of one that stays.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from peerscope.llm import block_naming, queries, simhash
+from peerscope.llm.texts import one_row_per_id, without_ids
 from peerscope.operators.staging import spread, stage, temporary_stages
 from peerscope.session import configure
 
@@ -18,36 +18,31 @@ _COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 def _prepared(spark: SparkSession, docs: DataFrame) -> DataFrame:
     configure(spark)
-    return spread(docs.select(*_COLUMNS))
-
-
-def _only(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Keep one row for each chosen id, the one that sorts first."""
-    first = F.row_number().over(Window.partitionBy("doc_id").orderBy(*_COLUMNS[1:])) == 1
-    unique = docs.select(*_COLUMNS, first.alias("first")).where("first").drop("first")
-    return unique.join(chosen.select("doc_id"), "doc_id", "left_semi")
+    return docs.select(*_COLUMNS)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the line model accepts. It learns from the folder's labelled documents."""
     score = queries.quality_model(spark, sf_dir).assess("text")["score"]
-    return _prepared(spark, docs).where(score >= queries.QUALITY_THRESHOLD)
+    return spread(_prepared(spark, docs)).where(score >= queries.QUALITY_THRESHOLD)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of texts that are equal but for the case of A to Z, keep the one with the greatest id."""
-    return _only(docs, block_naming.exact_duplicates(_prepared(spark, docs)).where("kept"))
+    docs = one_row_per_id(_prepared(spark, docs))
+    return without_ids(docs, block_naming.exact_duplicates(spread(docs)).where("NOT kept"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of each group that SimHash links, keep the document with the least id."""
-    groups = simhash.near_duplicates(_prepared(spark, docs), shingle_words=4, max_distance=4)
-    return _only(docs, groups.where("doc_id = component_id"))
+    docs = one_row_per_id(_prepared(spark, docs))
+    groups = simhash.near_duplicates(spread(docs), shingle_words=4, max_distance=4)
+    return without_ids(docs, groups.where("doc_id != component_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents and return the pieces of the training sequences, with their ids."""
-    return queries.training_pieces(_prepared(spark, docs))
+    return queries.training_pieces(spread(_prepared(spark, docs)))
 
 
 STAGES = [

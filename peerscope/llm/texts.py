@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from peerscope.operators.staging import stage
+
 SLICE_BYTES = 4 << 20
 
 
@@ -18,6 +20,27 @@ def documents(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id IS NOT NULL").selectExpr("bigint(doc_id) AS doc_id", "ifnull(text, '') AS text")
 
 
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """Of rows that share a ``doc_id``, keep the one that sorts first. Rows without an id are left out.
+
+    Repeats are found from the ids alone, so a table without any is neither shuffled nor sorted.
+    """
+    identified = docs.where("doc_id IS NOT NULL")
+    repeated = stage(identified.groupBy("doc_id").count().where("count > 1").select("doc_id"))
+    if repeated.isEmpty():
+        return identified
+    first = identified.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct("*")).alias("row"))
+    return identified.join(repeated, "doc_id", "left_anti").unionByName(stage(first.select("row.*")))
+
+
+def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Remove the documents whose ``doc_id`` is in ``unwanted``.
+
+    The ids are staged, so that Spark knows their size: it broadcasts few, and shuffles texts only for many.
+    """
+    return docs.join(stage(unwanted.select("doc_id")), "doc_id", "left_anti")
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
     is_ascii = F.octet_length(text) == F.length(text)

@@ -1,6 +1,7 @@
 from itertools import combinations
 
 import pyarrow.parquet as pq
+import pytest
 
 import corpus_pipeline
 from peerscope.llm import queries
@@ -36,6 +37,20 @@ def test_every_stage_removes_what_it_should_and_no_more(spark, fleet_dir):
     assert longest[0] not in unique and 10**6 + 1 in unique.keys() - distinct.keys()
 
 
+@pytest.mark.parametrize("drop_copies", [corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies])
+def test_no_document_goes_as_the_copy_of_a_row_that_goes_too(spark, fleet_dir, drop_copies):
+    texts = [(1, "alder"), (1, "willow"), (2, "willow"), (3, "birch"), (3, "birch"), (3, "willow"), (None, "oak")]
+    docs = spark.createDataFrame([(*row, None, None, None) for row in texts], queries.TABLES["documents"])
+    kept = drop_copies(spark, docs, fleet_dir)
+    assert sorted(tuples(kept.select("doc_id", "text"))) == [(1, "alder"), (2, "willow"), (3, "birch")]
+
+
+def test_a_few_copies_are_removed_without_shuffling_the_texts(spark, fleet_dir):
+    kept = corpus_pipeline.drop_near_copies(spark, queries.read_corpus(spark, fleet_dir, "documents"), fleet_dir)
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "LeftAnti" in plan and "partitioning(" not in plan.lower()
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     for table in ("documents", "labels"):
         spark.createDataFrame([], queries.TABLES[table]).write.parquet(str(tmp_path / f"{table}.parquet"))
