@@ -18,6 +18,8 @@ _DATE = re.compile(r"\d{4}(-\d\d(-\d\d(T\d\d:\d\d(:\d\d(\.\d{1,9})?)?Z)?)?)?")
 _FIELD = re.compile(r"([-!#$%&'*+.^_`|~0-9A-Za-z]+):(.*)")
 _FOLD = re.compile(r"\r\n[ \t]+")
 _BLANK_LINE = b"\r\n\r\n"
+_VERSION_LINES = (b"WARC/1.0\r\n", b"WARC/1.1\r\n")
+_DECODED_AT_ONCE = 64 << 10
 
 EMPTY_FRAME = struct.pack("<II", _SKIPPABLE[0], 0)
 
@@ -51,11 +53,8 @@ def dictionary_frame(dictionary: zstandard.ZstdCompressionDict) -> bytes:
 
 
 def _headers(head: bytes) -> dict[str, str]:
-    version, *lines = _FOLD.sub(" ", head.decode()).split("\r\n")
-    if version not in ("WARC/1.0", "WARC/1.1"):
-        raise ValueError("not a WARC record")
     headers = {}
-    for line in lines:
+    for line in _FOLD.sub(" ", head.decode().partition("\r\n")[2]).split("\r\n"):
         if not (field := _FIELD.fullmatch(line)):
             raise ValueError("malformed header line")
         name, value = field[1].lower(), field[2].strip(" \t")
@@ -66,6 +65,8 @@ def _headers(head: bytes) -> dict[str, str]:
         raise ValueError(f"missing header {missing[0]}")
     if not _DATE.fullmatch(headers["warc-date"]):
         raise ValueError("malformed date")
+    if not headers["content-length"].encode().isdigit():
+        raise ValueError("malformed length")
     return headers
 
 
@@ -78,11 +79,27 @@ def _verify(labelled_digest: str, content: bytes, part: str) -> None:
             raise ValueError(f"the digest doesn't match the {part}")
 
 
-def _parse(content: bytes) -> tuple[dict[str, str], str | None, bytes]:
-    head, _, rest = content.partition(_BLANK_LINE)
-    headers, payload, http_head = _headers(head), rest[: -len(_BLANK_LINE)], None
-    if headers["content-length"].lstrip("0") != str(len(payload)).lstrip("0") or not rest.endswith(_BLANK_LINE):
+def _headers_and_block(decoded: BinaryIO) -> tuple[dict[str, str], bytes]:
+    """Read a record no further than its headers declare, since a small frame can decode to gigabytes."""
+    content, searched = bytearray(decoded.read(_DECODED_AT_ONCE)), 0
+    if not content.startswith(_VERSION_LINES):
+        raise ValueError("not a WARC record")
+    while (head_end := content.find(_BLANK_LINE, searched)) < 0:
+        searched = len(content) - len(_BLANK_LINE)
+        if not (more := decoded.read(_DECODED_AT_ONCE)):
+            raise ValueError("the headers don't end")
+        content += more
+    headers, start = _headers(content[:head_end]), head_end + len(_BLANK_LINE)
+    end = start + int(headers["content-length"])
+    while len(content) <= end + len(_BLANK_LINE) and (more := decoded.read(_DECODED_AT_ONCE)):
+        content += more
+    if content[end:] != _BLANK_LINE:
         raise ValueError("the length doesn't match the record")
+    return headers, bytes(memoryview(content)[start:end])
+
+
+def _parse(decoded: BinaryIO) -> tuple[dict[str, str], str | None, bytes]:
+    (headers, payload), http_head = _headers_and_block(decoded), None
     _verify(headers.get("warc-block-digest", ""), payload, "block")
     if headers.get("content-type", "").startswith("application/http"):
         http, _, payload = payload.partition(_BLANK_LINE)
@@ -120,7 +137,7 @@ def _decoder(dictionary: bytes) -> zstandard.ZstdDecompressor:
 
 def _decoded(frame: bytes, offset: int, decoder: zstandard.ZstdDecompressor) -> Record:
     try:
-        return Record(offset, len(frame), *_parse(decoder.decompressobj().decompress(frame)))
+        return Record(offset, len(frame), *_parse(decoder.stream_reader(frame)))
     except (ValueError, zstandard.ZstdError) as error:
         return Record(offset, len(frame), error=str(error))
 

@@ -1,6 +1,7 @@
 import base64
 import hashlib
 import io
+import tracemalloc
 from datetime import UTC, datetime
 
 import pytest
@@ -65,6 +66,8 @@ def test_no_pages_give_no_records(spark, tmp_path):
     [
         (b"WARC/1.0", b"HTTP/1.0", "not a WARC"),
         (b"Length: 5", b"Length: 4", "length"),
+        (b"Length: 5", b"Length: +5", "length"),
+        (b"Length: 5", b"Length: 99999999999999999999", "length"),
         (b"hello\r\n\r\n", b"hello\r\n..", "length"),
         (b"hello", b"jello", "digest"),
         (b"warc-type", b"kind", "missing header"),
@@ -79,6 +82,30 @@ def test_a_damaged_record_spoils_no_other(old, new, error):
     assert (good.offset, good.payload, good.headers["note"], good.error) == (bad.length, b"hello", "folded line", None)
 
 
+@pytest.mark.parametrize(("start", "error"), [(RECORD, "length"), (b"", "not a WARC")], ids=["record", "none"])
+def test_a_frame_is_decoded_no_further_than_its_headers_declare(start, error):
+    archive = zstandard.compress(start + bytes(64 << 20)) + zstandard.compress(RECORD)
+    tracemalloc.start()
+    try:
+        bad, good = records(io.BytesIO(archive))
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert error in bad.error and good.payload == b"hello" and peak_bytes < 1 << 20
+
+
+def test_headers_may_end_at_any_place():
+    for head_bytes in [*range((64 << 10) - 16, (64 << 10) + 4), 3 << 20]:
+        padded = RECORD.replace(b"folded", b"folded" + b"x" * (head_bytes - RECORD.index(b"\r\n\r\n")))
+        assert [record.payload for record in records(io.BytesIO(zstandard.compress(padded)))] == [b"hello"]
+
+
+def test_the_checksum_of_a_frame_is_checked():
+    frame = zstandard.ZstdCompressor(write_checksum=True).compress(RECORD)
+    bad, good = records(io.BytesIO(frame[:-1] + bytes([frame[-1] ^ 1]) + frame))
+    assert "checksum" in bad.error and good.payload == b"hello"
+
+
 @pytest.mark.parametrize("part", ["Block", "Payload"])
 @pytest.mark.parametrize("label", ["md5", "SHA-1", "sha256", "sha512"])
 @pytest.mark.parametrize("spell", [bytes.hex, lambda digest: base64.b32encode(digest).decode()])
