@@ -8,7 +8,7 @@ intervals into one timeline per pattern, so a busy host with a long history yiel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.functions.binding import bind
+from peerscope.functions.binding import bind, let
 from peerscope.functions.text import or_else, trimmed
 from peerscope.operators import ordered
 from peerscope.operators.staging import reshuffled, stage, temporary_stages
@@ -20,6 +20,7 @@ _ENTRY = ["list_name", "pattern"]
 _CAPTURE = ("page_id", "url", "fetched_at")
 # A pattern's timeline with fewer rows than this is not worth sharing among tasks.
 _MIN_HOT_ROWS = 1000
+_ALL_SEGMENTS = 2**31 - 1
 
 
 def host(url: Column | str) -> Column:
@@ -27,8 +28,27 @@ def host(url: Column | str) -> Column:
     return F.lower(F.btrim(F.regexp_extract(trimmed(url), _ADDRESS, 1), F.lit(".")))
 
 
-def _segments(url: Column | str) -> Column:
-    return F.array_remove(F.split(F.regexp_extract(trimmed(url), _ADDRESS, 2), "/"), "")
+def _unescaped(path: Column) -> Column:
+    """Decode percent escapes once. If they aren't UTF-8, only those of ASCII, so that such paths stay apart."""
+
+    def decoding(digits: str) -> Column:
+        return F.url_decode(F.replace(F.regexp_replace(path, f"%(?!{digits})", "%25"), F.lit("+"), F.lit("%2B")))
+
+    as_utf8, as_ascii = decoding("[0-9A-Fa-f]{2}"), decoding("[0-7][0-9A-Fa-f]")
+    return F.when(~path.contains("%"), path).when(~as_utf8.contains("\ufffd"), as_utf8).otherwise(as_ascii)
+
+
+def _segments(url: Column | str, leading: int = _ALL_SEGMENTS) -> Column:
+    """Return the ``leading`` segments of the path that a URL names, once all of it is decoded and resolved."""
+
+    def follow(place: Column, segment: Column) -> Column:
+        depth = F.greatest(place["depth"] + F.when(segment == "..", -1).otherwise(1), F.lit(0))
+        segments = F.slice(F.array_append(place["segments"], segment), 1, F.least(depth, F.lit(leading)))
+        return F.struct(segments.alias("segments"), depth.alias("depth"))
+
+    written = F.split(let(F.regexp_extract(trimmed(url), _ADDRESS, 2), _unescaped), "/")
+    root = F.struct(F.array().cast("array<string>").alias("segments"), F.lit(0).alias("depth"))
+    return F.aggregate(F.array_remove(F.array_remove(written, ""), "."), root, follow)["segments"]
 
 
 def validity_intervals(entries: DataFrame) -> DataFrame:
@@ -64,7 +84,7 @@ def _covering_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     def up_to(limit: Column, listed: list[int]) -> Column:
         return F.explode(F.filter(F.lit(listed).cast("array<int>"), lambda length: length <= limit))
 
-    parts = bind(captures, host=host("url"), segments=_segments("url")).where("host != ''")
+    parts = bind(captures, host=host("url"), segments=_segments("url", max(lengths[1], default=0))).where("host != ''")
     parts = parts.withColumn("labels", up_to(F.size(F.split("host", r"\.")), lengths[0]))
     parts = parts.withColumn("depth", up_to(F.size("segments"), lengths[1]))
     pattern = F.concat_ws("/", F.expr("substring_index(host, '.', -labels)"), F.slice("segments", 1, F.col("depth")))
@@ -92,7 +112,8 @@ def judge(captures: DataFrame, entries: DataFrame) -> DataFrame:
     Of its ``active_entries``, the one with the longest path decides, then the longest domain, then
     block before allow, then the last list name. It gives ``blocked``, ``list_name``, ``pattern``, ``action``,
     ``valid_from`` and ``valid_to``. A capture without a host, a time or an active entry isn't blocked.
-    Hosts compare without case and paths exactly, without query or fragment. Repeated rows are kept.
+    Hosts compare without case. Paths compare exactly, without query or fragment, once percent escapes
+    are decoded and ``.`` and ``..`` are resolved. Repeated rows are kept.
     """
     captures = captures.select(*_CAPTURE)
     with temporary_stages() as keep:

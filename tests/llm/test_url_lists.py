@@ -64,6 +64,17 @@ def test_verdicts_match_brute_force(request, session):
     assert_rows(judged.drop("pattern", "valid_from", "valid_to"), expected)
 
 
+def test_a_path_is_judged_however_it_is_spelled(spark):
+    listed = ["/x/y", "/caf%C3%A9", "/a+b", "/old/../100%", "/%E9"]
+    blocked = ["/%78/y", "/x%2Fy", "/./x/./y", "/../x/y", "/a/b/c/../../%2e%2E/x/y", "/%78/y/%zz", "/%78/y/%FF"]
+    blocked += ["/café", "/caf%c3%a9", "/a%2Bb", "/100%25", "/%E9", "/a" * 100_000 + "/.." * 100_000 + "/x/y"]
+    free = ["/x/y/..", "/x/y/z/../../w", "/x/.../y", "/%2578/y", "/a%20b", "/old", "/%E8"]
+    captures = [(number, f"https://example.org{path}", 1) for number, path in enumerate(blocked + free)]
+    entries = [("ads", f"example.org{path}", "block", 0, None) for path in listed]
+    judged = url_lists.judge(*tables(spark, captures, entries))
+    assert_rows(judged.select("page_id", "blocked"), enumerate([True] * len(blocked) + [False] * len(free)))
+
+
 def test_entries_become_disjoint_intervals(spark):
     events = [("block", 1, None), ("remove", 3, None), ("block", 5, 7), ("allow", 8, 20), ("block", 9, None)]
     _, entries = tables(spark, [], [("ads", "Example.org/", *event) for event in events])
