@@ -1,4 +1,4 @@
-"""The candidate contexts of a suffix tree over words, and the state in which each token of a text occurs."""
+"""The frequent contexts of a suffix tree over words, and the state in which each token of a text occurs."""
 
 from collections.abc import Iterable, Iterator
 from functools import partial
@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.llm.texts import slices
+from peerscope.llm.texts import lists, offsets_of, slices
 from peerscope.operators.staging import stage, temporary_stages
 
 
@@ -35,6 +35,12 @@ class Tokens:
             at_start = history == end
             yield history
 
+    def tails(self, skipped: np.ndarray, depth: int) -> pa.Array:
+        """Spell each token's history of ``depth`` words from new to old, without its ``skipped`` newest words."""
+        histories = np.column_stack(list(self.histories(depth)))
+        older = self.words.take(histories[np.arange(depth) >= skipped[:, None]])
+        return pc.binary_join(lists(offsets_of(depth - skipped), older), " ")
+
 
 class ContextTree:
     """Contexts and their suffixes as numbered states. A parent lacks its child's oldest word; state 0 is empty.

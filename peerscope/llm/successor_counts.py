@@ -105,19 +105,17 @@ def entry_keys(word: np.ndarray, state: np.ndarray) -> np.ndarray:
 
 
 def tally(tokens: Tokens, states: np.ndarray, shards: int) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Count tokens by word and state into packed rows. Also list the tokens' documents in the rows' order."""
+    """Count tokens by word and state into packed rows. Also list the tokens' positions in the rows' order."""
     shard = shards_of(tokens.words.cast(pa.binary()).to_numpy(zero_copy_only=False), shards)
     by_shard = np.argsort(shard, kind="stable")
     place = np.empty_like(by_shard)
     place[by_shard] = np.arange(len(place))
-    document_bits = int(tokens.document[-1]).bit_length()
-    state_bits = int(states.max()).bit_length()
-    keys = np.sort((place[tokens.ids] << state_bits | states) << document_bits | tokens.document)
-    runs = run_offsets(keys >> document_bits)
-    entries = keys[runs[:-1]] >> document_bits
-    word, state = entries >> state_bits, entries & (1 << state_bits) - 1
+    keys = entry_keys(place[tokens.ids], states)
+    order = np.argsort(keys)
+    runs = run_offsets(keys[order])
+    word, state = np.divmod(keys[order[runs[:-1]]], 1 << _STATE_BITS)
     counts = Counts(tokens.words.take(by_shard), word, state, np.diff(runs).astype(np.int32))
-    return counts.pack(shard[by_shard]), keys & (1 << document_bits) - 1
+    return counts.pack(shard[by_shard]), order
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:

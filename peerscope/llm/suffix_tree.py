@@ -2,12 +2,13 @@
 
 The empty context predicts each word by its count plus one half, with one more symbol for all unknown
 words. A longer context mixes its own successors' frequencies into its parent's prediction. It is
-retained if it is frequent and the mixture diverges enough from the parent. The divergence is estimated
+retained, however rare, if the mixture diverges enough from the parent. The divergence is estimated
 with each token left out in turn, so that sparse counts don't pass for knowledge, and the same estimate
 chooses the weight of the mixture. A token is scored in the longest retained suffix of its history.
 
-Only the tree's shape is broadcast, which ``min_share`` bounds. Every word and count stays in a sharded
-table, and texts send their tokens there to be scored.
+Only the shape of the tree's frequent top is broadcast. Its counts stay in a table sharded by word, and all
+other contexts in one sharded by context. A token visits the first for its probability under the top, and
+then the second, where longer contexts refine that.
 """
 
 import math
@@ -18,11 +19,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.llm.contexts import ContextTree, Tokens, frequent_contexts
+from peerscope.llm.rare_contexts import BRANCH_ROWS, Branches, branch_shards, learn, pack, strings
 from peerscope.llm.successor_counts import PACKED, Counts, Lookup, each_row, entry_keys, no_counts, shards_of, tally
 from peerscope.llm.texts import documents, lists, offsets_of, run_offsets, slices
 from peerscope.operators.staging import stage
@@ -30,7 +33,9 @@ from peerscope.operators.staging import stage
 _MIXING_WEIGHTS = np.array([0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98])
 _MIN_SHARDS = 32
 _TOKENS_PER_SHARD = 4_000_000
+_TOKENS_PER_BRANCH_SHARD = 400_000
 _TOKENS_AT_ONCE = 200_000
+_NAMING_COST = math.log(50_000)
 _SUMS = "doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE"
 
 
@@ -66,12 +71,13 @@ class _Sharding:
 
 @dataclass(frozen=True)
 class Shape:
-    """All of a model but its counts. A state has ``totals`` successors, and a ``weights`` above 0 if retained."""
+    """A model's top without its counts. A state has ``totals`` successors, and a ``weights`` above 0 if retained."""
 
     tree: ContextTree
     totals: np.ndarray
     weights: np.ndarray
     distinct_words: int
+    max_depth: int
 
     @property
     def tokens(self) -> int:
@@ -82,12 +88,31 @@ class Shape:
         """Return the empty context's probabilities for words with these counts."""
         return (count - left_out + 0.5) / (self.tokens - left_out + 0.5 * (self.distinct_words + 1))
 
-    def retained_suffixes(self) -> np.ndarray:
-        """Map each state to its longest retained suffix."""
-        states = np.arange(self.tree.size)
-        for _ in range(self.tree.depth.max()):
-            states = np.where(self.weights[states] > 0, states, self.tree.parent[states])
-        return states
+    @property
+    def branch_shards(self) -> int:
+        """The number of shards for the contexts below the top."""
+        return max(_MIN_SHARDS, math.ceil(self.tokens / _TOKENS_PER_BRANCH_SHARD))
+
+
+@dataclass(frozen=True)
+class _DivergenceTest:
+    """Gives contexts their best mixing weight, or 0 if they gain too little by it."""
+
+    min_divergence: float
+    naming_cost: float
+
+    def weights(self, gains: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        diverges = gains.max(axis=0) > self.min_divergence * totals + self.naming_cost
+        return np.where(diverges, _MIXING_WEIGHTS[gains.argmax(axis=0)], 0)
+
+    def weigh(self, context: np.ndarray, count: np.ndarray, excess: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        """Judge contexts by all their successors. One that predicts none better than its parent can only lose."""
+        hopeful = np.bincount(context, excess > 0) > 0
+        here, number = hopeful[context], np.cumsum(hopeful) - 1
+        gains = _log_ratios(number[context[here]], count[here], excess[here], hopeful.sum())
+        weights = np.zeros(len(totals))
+        weights[hopeful] = self.weights(gains, totals[hopeful])
+        return weights
 
 
 def _count(texts: DataFrame, tree: ContextTree, sharding: _Sharding) -> DataFrame:
@@ -133,6 +158,10 @@ def _sizes(counts: Counts, states: int) -> np.ndarray:
     return np.stack([np.bincount(counts.state, counts.count, states), np.bincount(counts.state, minlength=states)])
 
 
+def _log_ratios(context: np.ndarray, count: np.ndarray, excess: np.ndarray, contexts: int) -> np.ndarray:
+    return np.stack([np.bincount(context, count * np.log1p(mix * excess), contexts) for mix in _MIXING_WEIGHTS])
+
+
 def _gains(counts: Counts, shape: Shape, depth: int) -> np.ndarray:
     """For each mixing weight and context of this depth, sum the leave-one-out log ratio of mixture to parent."""
     keys, level = entry_keys(counts.word, counts.state), shape.tree.depth[counts.state]
@@ -143,73 +172,129 @@ def _gains(counts: Counts, shape: Shape, depth: int) -> np.ndarray:
         by_parent = predicted[np.searchsorted(keys, entry_keys(counts.word[here], shape.tree.parent[state]))]
         own = (count - 1) / np.maximum(shape.totals[state] - 1, 1)
         predicted[here] = by_parent + shape.weights[state] * (own - by_parent)
-    excess = own / by_parent - 1
-    return np.stack([np.bincount(state, count * np.log1p(mix * excess), shape.tree.size) for mix in _MIXING_WEIGHTS])
+    return _log_ratios(state, count, own / by_parent - 1, shape.tree.size)
 
 
 def _requests(batches: Iterator[pa.RecordBatch], shape: Shape, sharding: _Sharding) -> Iterator[pa.RecordBatch]:
     """Pack each slice's tokens by shard. ``places`` names each token's document among the row's ``doc_ids``."""
-    retained = shape.retained_suffixes()
     for batch in slices(batches):
         tokens = Tokens(batch["text"])
-        rows, document = tally(tokens, retained[shape.tree.states(tokens)], sharding.shards)
+        states = shape.tree.states(tokens)
+        rows, order = tally(tokens, states, sharding.shards)
         cuts = offsets_of(rows["counts"].flatten().to_numpy())[rows["counts"].offsets.to_numpy()]
         row = np.repeat(np.arange(len(rows)), np.diff(cuts))
-        present = pa.array(row * len(batch) + document).dictionary_encode()
+        present = pa.array(row * len(batch) + tokens.document[order]).dictionary_encode()
         row_of_id, text_of_id = np.divmod(present.dictionary.to_numpy(), len(batch))
         id_cuts = run_offsets(row_of_id)
         rows = rows.append_column("doc_ids", lists(id_cuts, batch["doc_id"].take(text_of_id)))
         rows = rows.append_column("places", lists(cuts, (present.indices.to_numpy() - id_cuts[row]).astype(np.int32)))
-        yield sharding.salted(rows)
+        tails = tokens.tails(shape.tree.depth[states], shape.max_depth).take(order)
+        yield sharding.salted(rows.append_column("tails", pc.binary_join(lists(cuts, tails), "\n")))
 
 
-def _answer(requests: pa.RecordBatch, model: Lookup, shape: Shape) -> pa.RecordBatch:
-    """Score the tokens of some requests to one shard, and sum the scores by document."""
-    asked = Counts.unpack(requests)
+def _predict(asked: Counts, model: Lookup, shape: Shape, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Return for each entry the count of its word, and its probability under the top of the tree."""
     word = model.numbers(asked.words)[asked.word]
     word_count = model.word_counts[word]
-    base = shape.base(word_count)
-
     probability, rest = np.zeros(len(word)), np.ones(len(word))
     entry, state = np.arange(len(word)), asked.state
     while (deeper := state > 0).any():
         entry, state = entry[deeper], state[deeper]
-        count = model.counts(word[entry], state)
-        probability[entry] += rest[entry] * shape.weights[state] * count / np.maximum(shape.totals[state], 1)
+        own = (model.counts(word[entry], state) - left_out) / np.maximum(shape.totals[state] - left_out, 1)
+        probability[entry] += rest[entry] * shape.weights[state] * own
         rest[entry] *= 1 - shape.weights[state]
         state = shape.tree.parent[state]
+    return word_count, probability + rest * shape.base(word_count, left_out)
+
+
+def _to_branches(
+    requests: pa.RecordBatch, asked: Counts, chances: np.ndarray, shape: Shape, **per_token: pa.Array
+) -> pa.RecordBatch:
+    """Pack by branch the tokens whose history goes on below the top."""
+    entry = np.repeat(np.arange(len(chances)), asked.count)
+    token = np.flatnonzero(shape.tree.depth[asked.state[entry]] < shape.max_depth)
+    entry = entry[token]
+    states, tails = asked.state[entry], strings(requests["tails"]).take(token)
+    items = {"states": states, "tails": tails, "words": asked.words.take(asked.word[entry]), "chances": chances[entry]}
+    items |= {name: values.take(token) for name, values in per_token.items()}
+    return pack(pa.record_batch(items), branch_shards(states, tails, shape.branch_shards))
 
+
+def _examples(requests: pa.RecordBatch, model: Lookup, shape: Shape) -> Iterator[pa.RecordBatch]:
+    """Pass training tokens on to their branches, each with its probability when it is left out."""
+    asked = Counts.unpack(requests)
+    yield _to_branches(requests, asked, _predict(asked, model, shape, left_out=1)[1], shape)
+
+
+def _answer(requests: pa.RecordBatch, model: Lookup | None, shape: Shape) -> Iterator[pa.RecordBatch]:
+    """Score tokens under the top and pass them on to their branches. One more row has their ``sums`` by document."""
+    asked = Counts.unpack(requests)
+    word_count, chances = _predict(asked, model or Lookup(no_counts()), shape)
     first_place = offsets_of(requests["doc_ids"].value_lengths().to_numpy())[:-1]
     place = requests["places"].flatten().to_numpy() + np.repeat(first_place, requests["places"].value_lengths())
+    doc_ids = requests["doc_ids"].flatten()
     known, base_score, score = (
         np.bincount(place, np.repeat(values, asked.count))
-        for values in (word_count > 0, np.log10(base), np.log10(probability + rest * base))
+        for values in (word_count > 0, np.log10(shape.base(word_count)), np.log10(chances))
     )
-    columns = [requests["doc_ids"].flatten(), np.bincount(place), known.astype(np.int64), base_score, score]
-    return pa.record_batch(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-
-def _answer_all(batches: Iterator[pa.RecordBatch], shape: Shape, tokens_at_once: int) -> Iterator[pa.RecordBatch]:
-    """Go through rows in which each shard's counts come before the requests to it."""
-    loaded, unknown = {}, Lookup(no_counts())
-    for batch in batches:
-        shard, is_request = batch["shard"].to_numpy(), batch["places"].is_valid().to_numpy(zero_copy_only=False)
-        tokens_before = offsets_of(batch["places"].value_lengths().fill_null(0).to_numpy())[:-1]
-        cuts = np.union1d(run_offsets(2 * shard + is_request), run_offsets(tokens_before // tokens_at_once))
-        for start, end in pairwise(cuts):
-            if is_request[start]:
-                yield _answer(batch[start:end], loaded.get(shard[start], unknown), shape)
-            else:
-                loaded = {shard[start]: Lookup(Counts.unpack(batch[start : start + 1]))}
+    sums = _sums(doc_ids, np.bincount(place), known.astype(np.int64), base_score, score)
+    sums = lists(np.array([0, len(sums)]), sums.to_struct_array())
+
+    rows = _to_branches(requests, asked, chances, shape, doc_ids=doc_ids.take(place))
+    yield rows.append_column("sums", pa.nulls(len(rows), sums.type))
+    # Negative shards hold no branches, and a task that runs again sends its sums where they went before.
+    carrier = pa.RecordBatch.from_pylist([{"shard": -1 - TaskContext.get().partitionId()}], rows.schema)
+    yield carrier.append_column("sums", sums)
+
+
+def _refine(rows: pa.RecordBatch, model: Branches | None) -> Iterator[pa.RecordBatch]:
+    """Unpack the sums under the top, and sum by document what the branches change about its scores."""
+    if not rows["sums"].null_count:
+        yield pa.RecordBatch.from_struct_array(rows["sums"].flatten())
+    elif model:
+        change = np.log10(model.refine(rows) / rows["chances"].flatten().to_numpy())
+        changed = np.flatnonzero(change)
+        ids = rows["doc_ids"].flatten().take(changed).dictionary_encode()
+        score = np.bincount(ids.indices.to_numpy(), change[changed]).astype(np.float64)
+        yield _sums(ids.dictionary, *np.zeros((2, len(score)), np.int64), np.zeros(len(score)), score)
+
+
+def _sums(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(list(columns), ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+
+def _serve(
+    table: DataFrame, requests: DataFrame, load: Callable, answer: Callable, columns: str, tokens_at_once: int
+) -> DataFrame:
+    """Bring requests to their shard's row of a table, and answer them by what ``load`` makes of it, or by None."""
+    per_token = "places" if "places" in requests.columns else "doc_ids"
+
+    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        loaded = {}
+        for batch in batches:
+            shard, is_request = batch["shard"].to_numpy(), batch["is_request"].to_numpy(zero_copy_only=False)
+            tokens_before = offsets_of(batch[per_token].value_lengths().fill_null(0).to_numpy())[:-1]
+            cuts = np.union1d(run_offsets(2 * shard + is_request), run_offsets(tokens_before // tokens_at_once))
+            for start, end in pairwise(cuts):
+                if is_request[start]:
+                    yield from answer(batch[start:end], loaded.get(shard[start]))
+                else:
+                    loaded = {shard[start]: load(batch[start : start + 1])}
+
+    table, requests = table.withColumn("is_request", F.lit(False)), requests.withColumn("is_request", F.lit(True))
+    keys = [name for name in ("shard", "salt") if name in table.columns]
+    together = table.unionByName(requests, allowMissingColumns=True).repartition(*keys)
+    return together.sortWithinPartitions("shard", "is_request").mapInArrow(answer_all, columns)
 
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. ``counts`` is a table in the shared folder."""
+    """A trained model. The top's ``counts`` and the ``branches`` below it are tables in the shared folder."""
 
     shape: Shape
     counts: DataFrame
     sharding: _Sharding
+    branches: DataFrame
 
     def score(self, docs: DataFrame, tokens_at_once: int = _TOKENS_AT_ONCE) -> DataFrame:
         """Return per ``doc_id`` its ``n_tokens``, the ``n_known`` from training, and two log10 probabilities.
@@ -218,36 +303,58 @@ class SuffixTreeModel:
         just the end token. Rows that share an id are added up, and rows without one are left out.
         ``tokens_at_once`` sizes a task's working arrays and has no bearing on the result.
         """
-        ask = partial(_requests, shape=self.shape, sharding=self.sharding)
-        columns = f"{PACKED.format('INT')}, doc_ids ARRAY<LONG>, places ARRAY<INT>, salt LONG"
-        salts = F.explode(F.sequence(F.lit(0), F.ifnull("salts", F.lit(1)) - 1))
-        copies = self.counts.join(self.sharding.table(docs), "shard", "left").withColumn("salt", salts).drop("salts")
-        together = copies.unionByName(documents(docs).mapInArrow(ask, columns), allowMissingColumns=True)
-        by_shard = together.repartition("shard", "salt").sortWithinPartitions("shard", F.isnotnull("places"))
-        sums = by_shard.mapInArrow(partial(_answer_all, shape=self.shape, tokens_at_once=tokens_at_once), _SUMS)
+        columns = f"{BRANCH_ROWS}, doc_ids ARRAY<LONG>, sums ARRAY<STRUCT<{_SUMS}>>"
+        copies, requests = _by_word(documents(docs), self.shape, self.counts, self.sharding)
+        tokens = _serve(copies, requests, _lookup, partial(_answer, shape=self.shape), columns, tokens_at_once)
+        sums = _serve(self.branches, tokens, Branches, _refine, _SUMS, tokens_at_once)
         return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
 
 
+def _lookup(row: pa.RecordBatch) -> Lookup:
+    return Lookup(Counts.unpack(row))
+
+
+def _by_word(texts: DataFrame, shape: Shape, counts: DataFrame, sharding: _Sharding) -> tuple[DataFrame, DataFrame]:
+    """Return a copy of each shard's counts for every salt, and the texts' requests to them."""
+    columns = f"{PACKED.format('INT')}, doc_ids ARRAY<LONG>, places ARRAY<INT>, tails STRING, salt LONG"
+    salts = F.explode(F.sequence(F.lit(0), F.ifnull("salts", F.lit(1)) - 1))
+    copies = counts.join(sharding.table(texts), "shard", "left").withColumn("salt", salts).drop("salts")
+    return copies, texts.mapInArrow(partial(_requests, shape=shape, sharding=sharding), columns)
+
+
 def train(
-    docs: DataFrame, max_depth: int = 3, min_share: float = 2e-5, min_divergence: float = 0.01
+    docs: DataFrame,
+    max_depth: int = 3,
+    broadcast_share: float = 2e-5,
+    min_divergence: float = 0.01,
+    naming_cost: float = _NAMING_COST,
 ) -> SuffixTreeModel:
     """Learn a model from all tokens of the documents. Without documents, every text has probability 1.
 
-    A context has up to ``max_depth`` words and precedes at least ``min_share`` of the tokens. It must
-    gain ``min_divergence`` nats per token over its parent, beyond what it costs to name the context.
+    Every context of up to ``max_depth`` words is tested. It must gain ``min_divergence`` nats per token
+    over its parent, and ``naming_cost`` nats on top. Contexts that precede ``broadcast_share`` of the
+    tokens are known to all tasks; that share has no bearing on the scores.
     """
-    if not 1e-6 <= min_share <= 1 or not 1 <= max_depth <= 8:
-        raise ValueError("min_share must lie between 1e-6 and 1, and max_depth between 1 and 8")
-    texts = documents(docs)
-    candidates, tokens = frequent_contexts(texts, max_depth, min_share)
-    tree, sharding = ContextTree(candidates), _Sharding.plan(candidates, tokens)
+    if not 1e-6 <= broadcast_share <= 1 or not 1 <= max_depth <= 8:
+        raise ValueError("broadcast_share must lie between 1e-6 and 1, and max_depth between 1 and 8")
+    if min_divergence < 0 or naming_cost < 0:
+        raise ValueError("min_divergence and naming_cost must not be negative")
+    texts, test = documents(docs), _DivergenceTest(min_divergence, naming_cost)
+    frequent, tokens = frequent_contexts(texts, max_depth, broadcast_share)
+    tree, sharding = ContextTree(frequent), _Sharding.plan(frequent, tokens)
     counts = _count(texts, tree, sharding.for_merging())
 
     totals, successors = _sum_by_state(counts, tree.size, 2, partial(_sizes, states=tree.size))
-    shape = Shape(tree, totals, np.zeros(tree.size), int(successors[0]))
+    shape = Shape(tree, totals, np.zeros(tree.size), int(successors[0]), max_depth)
     for depth in range(1, tree.depth.max() + 1):
         gains = _sum_by_state(counts, tree.size, len(_MIXING_WEIGHTS), partial(_gains, shape=shape, depth=depth))
-        diverges = gains.max(axis=0) > min_divergence * totals - math.log(min_share)
-        retained = diverges & (totals >= min_share * tokens) & (tree.depth == depth)
-        shape = replace(shape, weights=np.where(retained, _MIXING_WEIGHTS[gains.argmax(axis=0)], shape.weights))
-    return SuffixTreeModel(shape, counts, sharding)
+        shape = replace(shape, weights=np.where(tree.depth == depth, test.weights(gains, totals), shape.weights))
+
+    def learn_shard(examples: pa.Table) -> pa.Table:
+        return learn(examples, test.weigh)
+
+    # Learning has no use for ids, and equal ones take next to no room.
+    copies, requests = _by_word(texts.withColumn("doc_id", F.lit(0).cast("long")), shape, counts, sharding)
+    examples = _serve(copies, requests, _lookup, partial(_examples, shape=shape), BRANCH_ROWS, _TOKENS_AT_ONCE)
+    branches = stage(examples.groupBy("shard").applyInArrow(learn_shard, f"{BRANCH_ROWS}, weights ARRAY<DOUBLE>"))
+    return SuffixTreeModel(shape, counts, sharding, branches)

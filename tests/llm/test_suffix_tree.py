@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from peerscope.llm import queries, suffix_tree
@@ -19,17 +20,16 @@ def events(text: str | None, depth: int):
 class PlainTree:
     """The same model in dictionaries."""
 
-    def __init__(self, texts, depth: int, min_share: float):
+    def __init__(self, texts, depth: int, naming_cost: float):
         self.depth, self.after, self.weight = depth, defaultdict(Counter), {}
         for history, word in (event for text in texts for event in events(text, depth)):
             for start in range(depth + 1):
                 self.after[history[start:]][word] += 1
         self.total = {context: counts.total() for context, counts in self.after.items()}
         for context in sorted(self.after.keys() - {()}, key=len):
-            if self.total[context] >= min_share * self.total[()]:
-                gain, weight = max((self.gain(context, weight), weight) for weight in WEIGHTS)
-                if gain > 0.01 * self.total[context] - math.log(min_share):
-                    self.weight[context] = weight
+            gain, weight = max((self.gain(context, weight), weight) for weight in WEIGHTS)
+            if gain > 0.01 * self.total[context] + naming_cost:
+                self.weight[context] = weight
 
     def gain(self, context, weight: float) -> float:
         return sum(
@@ -64,16 +64,27 @@ def phrases(seed: int, count: int) -> str:
 def test_scores_match_brute_force(spark):
     training = [*ODD_TEXTS, *(phrases(seed, 40) for seed in range(30)), phrases(0, 40), phrases(99, 3000)]
     scored = list(enumerate([*training, phrases(100, 50), "never seen the fox"]))
-    plain = PlainTree(training, depth=3, min_share=0.002)
+    plain = PlainTree(training, depth=3, naming_cost=-math.log(0.002))
     assert {len(context) for context in plain.weight} == {1, 2, 3}
-    model = suffix_tree.train(frame(spark, enumerate(training)), max_depth=3, min_share=0.002)
-    assert model.sharding.salts and (model.shape.weights > 0).sum() == len(plain.weight)
+    model = suffix_tree.train(frame(spark, enumerate(training)), 3, broadcast_share=0.002, naming_cost=-math.log(0.002))
+    rare = model.branches.select(F.inline(F.arrays_zip("states", F.split("tails", "\n")))).distinct().count()
+    assert model.sharding.salts and rare and (model.shape.weights > 0).sum() + rare == len(plain.weight)
     assert_rows(model.score(frame(spark, [*scored, (None, "no id")], 2)), (plain.row(*doc) for doc in scored))
     assert_rows(model.score(frame(spark, scored), tokens_at_once=7), (plain.row(*doc) for doc in scored))
     twice = model.score(frame(spark, [(1, "red fox")] * 2))
     assert_rows(twice, [(1, *(2 * value for value in plain.row(1, "red fox")[1:]))])
 
 
+@pytest.mark.parametrize(("depth", "broadcast_share"), [(1, 0.01), (4, 0.01), (3, 1)])
+def test_rare_contexts_count_whatever_is_broadcast(spark, depth, broadcast_share):
+    training = [*ODD_TEXTS, *(phrases(seed, 40) for seed in range(20)), *["quartz sphinx"] * 2]
+    scored = list(enumerate([*training, "a quartz sphinx", "quartz fox", "quartz unheard", phrases(100, 50)]))
+    plain = PlainTree(training, depth, naming_cost=-math.log(2e-5))
+    assert plain.total[("quartz",)] == 2 and plain.chance(("quartz",), "sphinx") > 0.9
+    model = suffix_tree.train(frame(spark, enumerate(training)), depth, broadcast_share)
+    assert_rows(model.score(frame(spark, scored)), (plain.row(*doc) for doc in scored))
+
+
 def test_a_model_of_nothing(spark):
     model = suffix_tree.train(frame(spark, []))
     assert_rows(model.score(frame(spark, [(1, "two words")])), [(1, 3, 0, 0.0, 0.0)])
