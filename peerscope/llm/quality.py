@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from peerscope.llm.crf import fit, marginals
 from peerscope.llm.texts import documents, flat_bytes, lists, map_texts, offsets_of
+from peerscope.operators.staging import stage, temporary_stages
 
 # The kinds of characters whose shares are features. Beyond ASCII, a character counts by its first byte.
 _KINDS = (
@@ -131,12 +132,26 @@ class QualityModel:
         return pa.StructArray.from_arrays(fields, ["score", "lines"])
 
 
+def _whole_documents(sample: DataFrame, max_lines: int) -> DataFrame:
+    """Take documents in the order of their draws until they have ``max_lines`` lines, and the first of each label."""
+    filled_lines = F.sum(F.regexp_count("text", F.lit(r"\S[^\n]*"))).alias("lines")
+    sizes = sample.groupBy("draw", "quality").agg(filled_lines).where("lines > 0").collect()
+    taken, labels, total = [], set(), 0
+    for draw, label, lines in sorted(sizes):
+        if total < max_lines or label not in labels:
+            taken.append(draw)
+            labels.add(label)
+            total += lines
+    draws = sample.sparkSession.createDataFrame(pa.table({"draw": pa.array(taken, pa.int64())}))
+    return sample.join(F.broadcast(draws), "draw")
+
+
 def train(docs: DataFrame, labels: DataFrame, max_documents: int = 5_000, max_lines: int = 50_000) -> QualityModel:
     """Fit the model to documents whose ``quality`` in ``labels`` is 0 or 1; their lines take that label.
 
-    The fit uses a fixed pseudo-random sample of at most ``max_documents`` documents and ``max_lines``
-    lines, to which the longest documents give up their last lines. Every two documents are spliced
-    into one chain, so that the field sees quality change between lines.
+    The fit uses a fixed pseudo-random sample of at most ``max_documents`` whole documents. It ends with
+    the document that reaches ``max_lines`` lines, plus one of any label that is still missing. Every two
+    documents are spliced into one chain, so that the field sees quality change between lines.
 
     Null labels are ignored, and of clashing ones 0 counts. Without any, every line gets one half.
     """
@@ -144,8 +159,9 @@ def train(docs: DataFrame, labels: DataFrame, max_documents: int = 5_000, max_li
     present = marks.join(documents(docs), "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     sample = documents(docs).join(F.broadcast(present.orderBy("draw").limit(max_documents)), "doc_id")
     described = map_texts("text", lambda: _line_features, "ARRAY<STRUCT<line_no: LONG, features: ARRAY<DOUBLE>>>")
-    lines = sample.select("draw", "quality", F.inline_outer(described)).where(F.isnotnull("line_no"))
-    table = lines.orderBy("line_no", "draw").limit(max_lines).toArrow()
+    with temporary_stages():
+        lines = _whole_documents(stage(sample), max_lines).select("draw", "quality", F.inline_outer(described))
+        table = lines.where(F.isnotnull("line_no")).toArrow()
     if not len(table):
         return QualityModel(np.zeros(_FEATURES), np.ones(_FEATURES), np.zeros(3 * (_FEATURES + 1)), 0.0)
 

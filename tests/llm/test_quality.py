@@ -1,5 +1,6 @@
 import itertools
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -60,6 +61,20 @@ def test_lines_are_labelled_and_weighted_by_length(spark):
     assert tuples(frame(spark, [(1, None)]).select(model.assess("text")["score"])) == [(0,)]
 
 
+@pytest.mark.parametrize("max_lines", [10, 400])
+def test_junk_late_in_long_documents_is_learned(spark, max_lines):
+    # Made-up documents that all open alike; the bad ones turn to junk only after that.
+    docs = frame(spark, ((seed, f"{clean(99, 10)}\n{(junk, clean)[seed % 2](seed, 30)}") for seed in range(40)))
+    labels = spark.createDataFrame([(seed, seed % 2) for seed in range(40)], "doc_id LONG, quality INT")
+    with mock.patch.object(quality, "fit", wraps=crf.fit) as fit:
+        model = quality.train(docs, labels, max_lines=max_lines)
+    lines_by_label = np.bincount(fit.call_args.args[1], minlength=2)
+    assert lines_by_label.all() and not (lines_by_label % 40).any() and lines_by_label.sum() == max(max_lines, 80)
+    scores = dict(tuples(docs.select("doc_id", model.assess("text")["score"])))
+    bad, good = (np.mean([scores[seed] for seed in range(label, 40, 2)]) for label in (0, 1))
+    assert good > bad + 0.3
+
+
 def test_without_labels_every_line_gets_one_half(spark):
     model = quality.train(frame(spark, []), spark.createDataFrame([], "doc_id LONG, quality INT"))
     assert tuples(frame(spark, [(1, "Any\ntext")]).select(model.assess("text")["score"])) == [(0.5,)]
