@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.llm.texts import lists, offsets_of, slices
+from peerscope.llm.texts import numbered_pairs, slices
 from peerscope.operators.staging import stage, temporary_stages
 
 
@@ -35,12 +35,6 @@ class Tokens:
             at_start = history == end
             yield history
 
-    def tails(self, skipped: np.ndarray, depth: int) -> pa.Array:
-        """Spell each token's history of ``depth`` words from new to old, without its ``skipped`` newest words."""
-        histories = np.column_stack(list(self.histories(depth)))
-        older = self.words.take(histories[np.arange(depth) >= skipped[:, None]])
-        return pc.binary_join(lists(offsets_of(depth - skipped), older), " ")
-
 
 class ContextTree:
     """Contexts and their suffixes as numbered states. A parent lacks its child's oldest word; state 0 is empty.
@@ -64,6 +58,7 @@ class ContextTree:
         known = pc.index_in(tokens.words, self._words).fill_null(-1).to_numpy()
         states, descending = np.zeros(len(tokens.ids), np.int64), np.arange(len(tokens.ids))
         for history in tokens.histories(self.depth.max()):
+            descending = descending[known[history[descending]] >= 0]
             edge = pc.index_in(states[descending] << 32 | known[history[descending]], self._edges)
             child = edge.fill_null(-1).to_numpy() + 1
             descending = descending[child > 0]
@@ -75,16 +70,15 @@ def _locally_frequent(batches: Iterator[pa.RecordBatch], depth: int, share: floa
     """Count the contexts that precede the given share of a slice's tokens; null stands for all tokens."""
     for batch in slices(batches):
         tokens = Tokens(batch["text"])
-        names, covered, parent = pa.nulls(1, pa.string()), np.arange(len(tokens.ids)), np.int64(0)
+        names, covered, parent = pa.nulls(1, pa.string()), np.arange(len(tokens.ids)), np.zeros_like(tokens.ids)
         yield pa.record_batch({"context": names, "tokens": [len(covered)]})
         for history in tokens.histories(depth):
-            encoded = pa.array(parent << 32 | history[covered]).dictionary_encode()
-            context = encoded.indices.to_numpy()
+            context, example = numbered_pairs(parent, history[covered])
             counts = np.bincount(context)
             frequent = counts >= share * len(history)
-            edges = encoded.dictionary.to_numpy()[frequent]
-            newer = pc.binary_join_element_wise(names.take(edges >> 32), "", " ").fill_null("")
-            names = pc.binary_join_element_wise(newer, tokens.words.take(edges & 0xFFFFFFFF), "")
+            example = example[frequent]
+            newer = pc.binary_join_element_wise(names.take(parent[example]), "", " ").fill_null("")
+            names = pc.binary_join_element_wise(newer, tokens.words.take(history[covered[example]]), "")
             yield pa.record_batch({"context": names, "tokens": counts[frequent]})
             goes_on = frequent[context]
             covered, parent = covered[goes_on], (np.cumsum(frequent) - 1)[context[goes_on]]

@@ -1,122 +1,122 @@
 """The branches of a suffix tree below its broadcast top, in a table that grows with the corpus.
 
-A token's ``state`` is its longest context in the top, and its ``tail`` the rest of its history, newest
+A token's ``state`` is its longest context in the top, and its tail the rest of its history, newest
 word first. The state and the tail's first word name a branch, which lies in one shard with all its
 longer contexts. No branch is hot, because every frequent context is in the top.
+
+A token's ``words`` are its own and then those of its tail, filled up with ``NO_WORD``.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from peerscope.llm.successor_counts import shards_of
-from peerscope.llm.texts import lists, run_offsets
-
-# Many tokens or counts travel in a row, with line feeds between their strings.
-BRANCH_ROWS = "shard LONG, states ARRAY<INT>, tails STRING, words STRING, chances ARRAY<DOUBLE>"
-
+from peerscope.llm.texts import lists, numbered_pairs
+from peerscope.llm.token_rows import NO_WORD, Coded, Lexicon, find_words, numbered_words
 
-def branch_shards(states: np.ndarray, tails: pa.Array, shards: int) -> np.ndarray:
-    """Return the shard of each token's branch."""
-    first = pc.list_element(pc.split_pattern(tails, " ", max_splits=1), 0).dictionary_encode()
-    of_word = shards_of(first.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False), shards)
-    return (of_word[first.indices.to_numpy()] + states) % shards
+# A shard is one row, with line feeds between its strings. Each context has a state, a tail and a
+# weight, and ``fan`` is how many of the words and counts are its successors.
+BRANCH_ROWS = """
+    shard LONG, states ARRAY<INT>, tails STRING, weights ARRAY<DOUBLE>, fan ARRAY<INT>,
+    words STRING, counts ARRAY<INT>"""
 
 
-def pack(items: pa.RecordBatch, shard: np.ndarray) -> pa.RecordBatch:
-    """Gather the items of each shard in one row."""
-    order = np.argsort(shard, kind="stable")
-    cuts = run_offsets(shard[order])
-    rows = {"shard": shard[order[cuts[:-1]]]}
+def _in_one_row(levels: list[pa.RecordBatch]) -> dict[str, pa.Array]:
+    items, row = pa.concat_batches(levels), {}
     for name in items.column_names:
-        gathered = lists(cuts, items[name].take(order))
-        rows[name] = pc.binary_join(gathered, "\n") if items[name].type == pa.string() else gathered
-    return pa.record_batch(rows)
+        gathered = lists(np.array([0, len(items)]), items[name])
+        row[name] = pc.binary_join(gathered, "\n") if items[name].type == pa.string() else gathered
+    return row
 
 
-def strings(packed: pa.Array) -> pa.Array:
-    """Unpack a column of strings."""
+def _strings(packed: pa.Array) -> pa.Array:
     return pc.split_pattern(packed, "\n").flatten()
 
 
-def _numbered(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
-    encoded = pc.dictionary_encode(values)
-    return encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-
-
-def _find(values: np.ndarray | pa.Array, among: pa.Array) -> np.ndarray:
-    return pc.index_in(values, among).fill_null(-1).to_numpy().astype(np.int64)
+def learn(shard: int, tokens: Coded, lexicon: Lexicon, weigh: Callable[..., np.ndarray]) -> pa.Table:
+    """Test every context of a shard, given all its tokens with their leave-one-out ``chance`` under the top.
 
-
-def _levels(rows: pa.RecordBatch) -> Iterator[tuple[np.ndarray, pa.Array]]:
-    """Yield for one word, then two and so on, the tokens whose tails are that long, and those words."""
-    tails = pc.split_pattern(strings(rows["tails"]), " ")
-    words, starts, lengths = tails.flatten(), tails.offsets.to_numpy(), tails.value_lengths().to_numpy()
-    token, spelled = np.arange(len(tails)), words.take(starts[:-1])
-    yield token, spelled
-    for length in range(1, lengths.max()):
-        longer = lengths[token] > length
-        token = token[longer]
-        spelled = pc.binary_join_element_wise(spelled.filter(longer), words.take(starts[token] + length), " ")
-        yield token, spelled
-
-
-def learn(table: pa.Table, weigh: Callable[..., np.ndarray]) -> pa.Table:
-    """Test every context of a shard, given all its tokens with their leave-one-out ``chances`` under the top.
-
-    The result has an item for each successor of a retained context, with its relative frequency in
-    ``chances`` and the context's mixing weight in ``weights``.
+    The result is a row with the retained contexts, if there are any.
     """
-    rows = table.combine_chunks().to_batches()[0]
-    states, predicted = rows["states"].flatten().to_numpy(), rows["chances"].flatten().to_numpy().copy()
-    word, words = _numbered(strings(rows["words"]))
-    levels = []
-    for token, tails in _levels(rows):
-        context = _numbered(_numbered(tails)[0] << 32 | states[token])[0]
-        entry = _numbered(context << 32 | word[token])[0]
+    place, spelled = numbered_words(tokens.spelled)
+    words, states = tokens.recoded(place, lexicon), tokens.fields["state"]
+    token, context, predicted = np.arange(len(states)), states.astype(np.int64), tokens.fields["chance"]
+    contexts, successors = [], []
+    for length in range(1, len(words)):
+        context, in_context = numbered_pairs(context, words[length][token])
+        entry, in_entry = numbered_pairs(context, words[0][token])
+        owner, by_parent = context[in_entry], predicted[in_entry]
         totals, count = np.bincount(context), np.bincount(entry)
-        example = np.empty(len(count), np.int64)
-        example[entry] = np.arange(len(entry))
-        owner = context[example]
         own = (count - 1) / np.maximum(totals[owner] - 1, 1)
-        weights = weigh(owner, count, own / predicted[token[example]] - 1, totals)
-        predicted[token] += weights[context] * (own[entry] - predicted[token])
-
-        kept = example[weights[owner] > 0]
-        items = {
-            "states": states[token[kept]],
-            "tails": tails.take(kept),
-            "words": words.take(word[token[kept]]),
-            "chances": count[entry[kept]] / totals[context[kept]],
-            "weights": weights[context[kept]],
+        weights = weigh(owner, count, own / by_parent - 1, totals)
+
+        retained, kept = np.flatnonzero(weights), np.flatnonzero(weights[owner])
+        example, word = token[in_context[retained]], words[0][token[in_entry[kept]]]
+        tails = lexicon.decode(words[1 : length + 1, example].T.ravel(), spelled)
+        of_context = {
+            "states": states[example].astype(np.int32),
+            "tails": pc.binary_join(lists(np.arange(len(retained) + 1) * length, tails), " "),
+            "weights": weights[retained],
+            "fan": np.bincount(owner)[retained].astype(np.int32),
         }
-        levels.append(pa.record_batch(items))
-    retained = pa.concat_batches(levels)
-    return pa.table(pack(retained, np.full(len(retained), rows["shard"][0].as_py())))
+        contexts.append(pa.record_batch(of_context))
+        of_successor = {"words": lexicon.decode(word, spelled), "counts": count[kept].astype(np.int32)}
+        successors.append(pa.record_batch(of_successor))
+
+        # Where no word follows twice, a left-out token is never predicted, in any longer context either.
+        goes_on = (np.bincount(owner, count > 1) > 0)[context]
+        goes_on &= length + 1 < len(words) and words[length + 1][token] != NO_WORD
+        if not goes_on.any():
+            break
+        token, context = token[goes_on], context[goes_on]
+        predicted = (by_parent + weights[owner] * (own - by_parent))[entry[goes_on]]
+    row = pa.table({"shard": [shard], **_in_one_row(contexts), **_in_one_row(successors)})
+    return row if any(map(len, contexts)) else row[:0]
 
 
 class Branches:
     """The retained contexts of one shard, as ``learn`` returns them."""
 
-    def __init__(self, rows: pa.RecordBatch):
-        tail, self._tails = _numbered(strings(rows["tails"]))
-        word, self._words = _numbered(strings(rows["words"]))
-        context, self.contexts = _numbered(tail << 32 | rows["states"].flatten().to_numpy())
-        self._entries = pa.array(context << 32 | word)
+    def __init__(self, row: pa.RecordBatch, lexicon: Lexicon):
+        states, weights, fan, counts = (
+            row[name].flatten().to_numpy() for name in ("states", "weights", "fan", "counts")
+        )
+        tails = pc.split_pattern(_strings(row["tails"]), " ")
+        starts, lengths = tails.offsets.to_numpy(), tails.value_lengths().to_numpy()
+        word, distinct = numbered_words(pa.concat_arrays([tails.flatten(), _strings(row["words"])]))
+        codes, self._spelled = lexicon.encode(distinct)
+        older, successor = np.split(codes[word], [starts[-1]])
+        self._lexicon, self._weights = lexicon, weights
+
+        owner = np.repeat(np.arange(len(fan)), fan)
+        self._entries = pd.Index(owner << 32 | successor)
         # The last frequency stands for all words that never followed their context.
-        self._frequencies = np.append(rows["chances"].flatten().to_numpy(), 0)
-        self._weights = np.zeros(len(self.contexts))
-        self._weights[context] = rows["weights"].flatten().to_numpy()
-
-    def refine(self, rows: pa.RecordBatch) -> np.ndarray:
-        """Turn tokens' ``chances`` under the top into those in their longest retained contexts."""
-        states, chances = rows["states"].flatten().to_numpy(), rows["chances"].flatten().to_numpy().copy()
-        word = _find(strings(rows["words"]), self._words)
-        for token, tails in _levels(rows):
-            context = _find(_find(tails, self._tails) << 32 | states[token], self.contexts)
-            token, context = token[context >= 0], context[context >= 0]
-            own = self._frequencies[_find(context << 32 | word[token], self._entries)]
-            chances[token] += self._weights[context] * (own - chances[token])
+        self._frequencies = np.append(counts / np.bincount(owner, counts)[owner], 0)
+
+        # For each length, the edges that lead towards retained contexts, and which of them each reaches, or -1.
+        self._levels = []
+        context, node = np.arange(len(fan)), states.astype(np.int64)
+        for length in range(1, lengths.max() + 1):
+            node, edges = pd.factorize(node << 32 | older[starts[context] + length - 1])
+            ends, reached = lengths[context] == length, np.full(len(edges), -1)
+            reached[node[ends]] = context[ends]
+            self._levels.append((pd.Index(edges), reached))
+            context, node = context[~ends], node[~ends]
+
+    def refine(self, tokens: Coded) -> np.ndarray:
+        """Turn tokens' ``chance`` under the top into that in their longest retained contexts."""
+        words = tokens.recoded(find_words(tokens.spelled, self._spelled), self._lexicon)
+        chances = tokens.fields["chance"].copy()
+        token, node = np.arange(len(chances)), tokens.fields["state"].astype(np.int64)
+        for older, (edges, reached) in zip(words[1:], self._levels):
+            node = edges.get_indexer(node << 32 | older[token])
+            found = np.flatnonzero(node >= 0)
+            token, node = token[found], node[found]
+            context = reached[node]
+            here, context = token[context >= 0], context[context >= 0]
+            own = self._frequencies[self._entries.get_indexer(context << 32 | words[0][here])]
+            chances[here] += self._weights[context] * (own - chances[here])
         return chances

@@ -104,18 +104,17 @@ def entry_keys(word: np.ndarray, state: np.ndarray) -> np.ndarray:
     return word.astype(np.int64) << _STATE_BITS | state
 
 
-def tally(tokens: Tokens, states: np.ndarray, shards: int) -> tuple[pa.RecordBatch, np.ndarray]:
-    """Count tokens by word and state into packed rows. Also list the tokens' positions in the rows' order."""
+def tally(tokens: Tokens, states: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Count tokens by word and state into packed rows."""
     shard = shards_of(tokens.words.cast(pa.binary()).to_numpy(zero_copy_only=False), shards)
     by_shard = np.argsort(shard, kind="stable")
     place = np.empty_like(by_shard)
     place[by_shard] = np.arange(len(place))
-    keys = entry_keys(place[tokens.ids], states)
-    order = np.argsort(keys)
-    runs = run_offsets(keys[order])
-    word, state = np.divmod(keys[order[runs[:-1]]], 1 << _STATE_BITS)
+    keys = np.sort(entry_keys(place[tokens.ids], states))
+    runs = run_offsets(keys)
+    word, state = np.divmod(keys[runs[:-1]], 1 << _STATE_BITS)
     counts = Counts(tokens.words.take(by_shard), word, state, np.diff(runs).astype(np.int32))
-    return counts.pack(shard[by_shard]), order
+    return counts.pack(shard[by_shard])
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:

@@ -9,32 +9,40 @@ chooses the weight of the mixture. A token is scored in the longest retained suf
 Only the shape of the tree's frequent top is broadcast. Its counts stay in a table sharded by word, and all
 other contexts in one sharded by context. A token visits the first for its probability under the top, and
 then the second, where longer contexts refine that.
+
+With its history a token takes several times the room of its word. So texts are staged as codes, and their tokens
+travel in a few waves, each for some of the context shards. A wave's shuffle files are freed before the next.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark import Broadcast, TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscope.llm.contexts import ContextTree, Tokens, frequent_contexts
-from peerscope.llm.rare_contexts import BRANCH_ROWS, Branches, branch_shards, learn, pack, strings
+from peerscope.llm.rare_contexts import BRANCH_ROWS, Branches, learn
 from peerscope.llm.successor_counts import PACKED, Counts, Lookup, each_row, entry_keys, no_counts, shards_of, tally
-from peerscope.llm.texts import documents, lists, offsets_of, run_offsets, slices
-from peerscope.operators.staging import stage
+from peerscope.llm.texts import documents, lists, numbered_pairs, offsets_of, run_offsets, slices
+from peerscope.llm.token_rows import NO_WORD, TOKEN_ROWS, Coded, Layout, Lexicon
+from peerscope.operators.staging import stage, temporary_shuffles, temporary_stages
 
 _MIXING_WEIGHTS = np.array([0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98])
 _MIN_SHARDS = 32
 _TOKENS_PER_SHARD = 4_000_000
 _TOKENS_PER_BRANCH_SHARD = 400_000
 _TOKENS_AT_ONCE = 200_000
+_LEXICON_WORDS = 1 << 18
+_TOKENS_WORTH_A_WAVE, _MAX_WAVES = 8_000_000, 8
+_LEAST_BROADCAST_SHARE = 2e-5
+_LARGE_PRIME = 1_000_003
 _NAMING_COST = math.log(50_000)
 _SUMS = "doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOUBLE"
 
@@ -121,7 +129,7 @@ def _count(texts: DataFrame, tree: ContextTree, sharding: _Sharding) -> DataFram
     def tally_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             tokens = Tokens(batch["text"])
-            yield sharding.salted(tally(tokens, tree.states(tokens), sharding.shards)[0])
+            yield sharding.salted(tally(tokens, tree.states(tokens), sharding.shards))
 
     def merged(rows: DataFrame, keys: list[str], finish: Callable[[Counts], Counts]) -> DataFrame:
         def merge(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -175,21 +183,17 @@ def _gains(counts: Counts, shape: Shape, depth: int) -> np.ndarray:
     return _log_ratios(state, count, own / by_parent - 1, shape.tree.size)
 
 
-def _requests(batches: Iterator[pa.RecordBatch], shape: Shape, sharding: _Sharding) -> Iterator[pa.RecordBatch]:
-    """Pack each slice's tokens by shard. ``places`` names each token's document among the row's ``doc_ids``."""
-    for batch in slices(batches):
-        tokens = Tokens(batch["text"])
-        states = shape.tree.states(tokens)
-        rows, order = tally(tokens, states, sharding.shards)
-        cuts = offsets_of(rows["counts"].flatten().to_numpy())[rows["counts"].offsets.to_numpy()]
-        row = np.repeat(np.arange(len(rows)), np.diff(cuts))
-        present = pa.array(row * len(batch) + tokens.document[order]).dictionary_encode()
-        row_of_id, text_of_id = np.divmod(present.dictionary.to_numpy(), len(batch))
-        id_cuts = run_offsets(row_of_id)
-        rows = rows.append_column("doc_ids", lists(id_cuts, batch["doc_id"].take(text_of_id)))
-        rows = rows.append_column("places", lists(cuts, (present.indices.to_numpy() - id_cuts[row]).astype(np.int32)))
-        tails = tokens.tails(shape.tree.depth[states], shape.max_depth).take(order)
-        yield sharding.salted(rows.append_column("tails", pc.binary_join(lists(cuts, tails), "\n")))
+def _lexicon(counts: DataFrame, sharding: _Sharding) -> Lexicon:
+    """List the most frequent words of every shard, ``_LEXICON_WORDS`` at most in all."""
+
+    def most_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in each_row(batches):
+            count = shard.count[shard.state == 0]
+            chosen = np.argsort(-count)[: _LEXICON_WORDS // sharding.shards]
+            yield pa.record_batch({"word": shard.words.take(chosen), "count": count[chosen]})
+
+    table = counts.mapInArrow(most_frequent, "word STRING, count LONG").toArrow().sort_by([("count", "descending")])
+    return Lexicon(table["word"].combine_chunks(), table["count"].to_numpy())
 
 
 def _predict(asked: Counts, model: Lookup, shape: Shape, left_out: int = 0) -> tuple[np.ndarray, np.ndarray]:
@@ -207,79 +211,22 @@ def _predict(asked: Counts, model: Lookup, shape: Shape, left_out: int = 0) -> t
     return word_count, probability + rest * shape.base(word_count, left_out)
 
 
-def _to_branches(
-    requests: pa.RecordBatch, asked: Counts, chances: np.ndarray, shape: Shape, **per_token: pa.Array
-) -> pa.RecordBatch:
-    """Pack by branch the tokens whose history goes on below the top."""
-    entry = np.repeat(np.arange(len(chances)), asked.count)
-    token = np.flatnonzero(shape.tree.depth[asked.state[entry]] < shape.max_depth)
-    entry = entry[token]
-    states, tails = asked.state[entry], strings(requests["tails"]).take(token)
-    items = {"states": states, "tails": tails, "words": asked.words.take(asked.word[entry]), "chances": chances[entry]}
-    items |= {name: values.take(token) for name, values in per_token.items()}
-    return pack(pa.record_batch(items), branch_shards(states, tails, shape.branch_shards))
-
-
-def _examples(requests: pa.RecordBatch, model: Lookup, shape: Shape) -> Iterator[pa.RecordBatch]:
-    """Pass training tokens on to their branches, each with its probability when it is left out."""
-    asked = Counts.unpack(requests)
-    yield _to_branches(requests, asked, _predict(asked, model, shape, left_out=1)[1], shape)
-
-
-def _answer(requests: pa.RecordBatch, model: Lookup | None, shape: Shape) -> Iterator[pa.RecordBatch]:
-    """Score tokens under the top and pass them on to their branches. One more row has their ``sums`` by document."""
-    asked = Counts.unpack(requests)
-    word_count, chances = _predict(asked, model or Lookup(no_counts()), shape)
-    first_place = offsets_of(requests["doc_ids"].value_lengths().to_numpy())[:-1]
-    place = requests["places"].flatten().to_numpy() + np.repeat(first_place, requests["places"].value_lengths())
-    doc_ids = requests["doc_ids"].flatten()
-    known, base_score, score = (
-        np.bincount(place, np.repeat(values, asked.count))
-        for values in (word_count > 0, np.log10(shape.base(word_count)), np.log10(chances))
-    )
-    sums = _sums(doc_ids, np.bincount(place), known.astype(np.int64), base_score, score)
-    sums = lists(np.array([0, len(sums)]), sums.to_struct_array())
-
-    rows = _to_branches(requests, asked, chances, shape, doc_ids=doc_ids.take(place))
-    yield rows.append_column("sums", pa.nulls(len(rows), sums.type))
-    # Negative shards hold no branches, and a task that runs again sends its sums where they went before.
-    carrier = pa.RecordBatch.from_pylist([{"shard": -1 - TaskContext.get().partitionId()}], rows.schema)
-    yield carrier.append_column("sums", sums)
-
-
-def _refine(rows: pa.RecordBatch, model: Branches | None) -> Iterator[pa.RecordBatch]:
-    """Unpack the sums under the top, and sum by document what the branches change about its scores."""
-    if not rows["sums"].null_count:
-        yield pa.RecordBatch.from_struct_array(rows["sums"].flatten())
-    elif model:
-        change = np.log10(model.refine(rows) / rows["chances"].flatten().to_numpy())
-        changed = np.flatnonzero(change)
-        ids = rows["doc_ids"].flatten().take(changed).dictionary_encode()
-        score = np.bincount(ids.indices.to_numpy(), change[changed]).astype(np.float64)
-        yield _sums(ids.dictionary, *np.zeros((2, len(score)), np.int64), np.zeros(len(score)), score)
-
-
-def _sums(*columns: np.ndarray | pa.Array) -> pa.RecordBatch:
-    return pa.record_batch(list(columns), ["doc_id", "n_tokens", "n_known", "base_score", "score"])
-
-
 def _serve(
     table: DataFrame, requests: DataFrame, load: Callable, answer: Callable, columns: str, tokens_at_once: int
 ) -> DataFrame:
     """Bring requests to their shard's row of a table, and answer them by what ``load`` makes of it, or by None."""
-    per_token = "places" if "places" in requests.columns else "doc_ids"
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         loaded = {}
         for batch in batches:
             shard, is_request = batch["shard"].to_numpy(), batch["is_request"].to_numpy(zero_copy_only=False)
-            tokens_before = offsets_of(batch[per_token].value_lengths().fill_null(0).to_numpy())[:-1]
-            cuts = np.union1d(run_offsets(2 * shard + is_request), run_offsets(tokens_before // tokens_at_once))
-            for start, end in pairwise(cuts):
-                if is_request[start]:
-                    yield from answer(batch[start:end], loaded.get(shard[start]))
-                else:
-                    loaded = {shard[start]: load(batch[start : start + 1])}
+            for first, last in pairwise(run_offsets(2 * shard + is_request)):
+                rows = batch[first:last]
+                if not is_request[first]:
+                    loaded = {shard[first]: load(rows[:1])}
+                    continue
+                for start, end in pairwise(run_offsets(offsets_of(rows["tokens"].to_numpy())[:-1] // tokens_at_once)):
+                    yield answer(rows[start:end], loaded.get(shard[first]))
 
     table, requests = table.withColumn("is_request", F.lit(False)), requests.withColumn("is_request", F.lit(True))
     keys = [name for name in ("shard", "salt") if name in table.columns]
@@ -287,6 +234,133 @@ def _serve(
     return together.sortWithinPartitions("shard", "is_request").mapInArrow(answer_all, columns)
 
 
+@dataclass(frozen=True)
+class _Route:
+    """The way of tokens from their text through their word's shard to their branch, to be scored or learned from."""
+
+    shape: Shape
+    sharding: _Sharding
+    lexicon: Broadcast
+    scoring: bool
+
+    @property
+    def _in_text(self) -> Layout:
+        return Layout(1, {"state": np.min_scalar_type(self.shape.tree.size).str, "wave": "u1"})
+
+    @property
+    def _asking(self) -> Layout:
+        fields = {"state": self._in_text.fields["state"]}
+        return Layout(self.shape.max_depth + 1, {**fields, "doc_id": "<i8"} if self.scoring else fields)
+
+    @property
+    def _answered(self) -> Layout:
+        return Layout(self._asking.words, {**self._asking.fields, "chance": "<f8", "count": "<i8"})
+
+    def waves(self, texts: DataFrame, counts: DataFrame, tokens_at_once: int) -> Iterator[tuple[Column, DataFrame]]:
+        """Yield for each wave a condition on the branches' shards, and their tokens with the top's answers."""
+        coded = stage(texts.mapInArrow(self._encode, f"{TOKEN_ROWS}, doc_ids ARRAY<LONG>, starts ARRAY<LONG>"))
+        tokens = coded.agg(F.sum("tokens")).first()[0] or 0
+        # A power of two divides ``_MAX_WAVES``, so that a wave can take over the tokens of several.
+        waves = min(1 << (tokens // _TOKENS_WORTH_A_WAVE).bit_length(), _MAX_WAVES)
+        salts = F.explode(F.sequence(F.lit(0), F.ifnull("salts", F.lit(1)) - 1))
+        copies = counts.join(self.sharding.table(texts), "shard", "left").withColumn("salt", salts).drop("salts")
+        for wave in range(waves):
+            requests = coded.mapInArrow(partial(self._ask, wave=wave, waves=waves), f"{TOKEN_ROWS}, salt LONG")
+            answered = _serve(copies, requests, _lookup, self._answer, TOKEN_ROWS, tokens_at_once)
+            yield F.col("shard") % waves == wave, answered
+
+    def arrived(self, rows: pa.RecordBatch) -> Coded:
+        """Unpack tokens of a wave, with their word's ``count`` and their ``chance`` under the top."""
+        lexicon = self.lexicon.value
+        tokens = self._answered.unpack(rows, lexicon)
+        code, fields = tokens.words[0], tokens.fields
+        count = np.where(code < lexicon.size, lexicon.counts.take(code, mode="clip"), fields["count"])
+        chance = np.where(fields["state"] == 0, self.shape.base(count, int(not self.scoring)), fields["chance"])
+        return replace(tokens, fields={**fields, "count": count, "chance": chance})
+
+    def _branch_shards(self, fields: Mapping[str, np.ndarray], first: np.ndarray, spelled: pa.Array) -> np.ndarray:
+        """Place tokens by state and the ``first`` word of their tail. Those without a tail are spread by document."""
+        branch, spread = self.lexicon.value.hashes(first, spelled), first == NO_WORD
+        if "doc_id" in fields:
+            branch[spread] = fields["doc_id"][spread] % _LARGE_PRIME
+        return (branch + fields["state"]) % self.shape.branch_shards
+
+    def _encode(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Pack each slice into one row. Its tokens stay in order, so they need no histories yet."""
+        lexicon, tree = self.lexicon.value, self.shape.tree
+        for batch in slices(batches):
+            tokens = Tokens(batch["text"])
+            states, (codes, spelled) = tree.states(tokens), lexicon.encode(tokens.words)
+            words, token = codes.astype(np.int32)[tokens.ids], np.arange(len(states))
+            starts = run_offsets(tokens.document)
+            first = self._words_before(words, token, starts[tokens.document], tree.depth[states] + 1)
+            fields = {"state": states, "doc_id": batch["doc_id"].to_numpy()[tokens.document]}
+            fields["wave"] = self._branch_shards(fields, first, spelled) & (_MAX_WAVES - 1)
+            row = self._in_text.pack(Coded(words[None], spelled, fields), np.zeros_like(states), lexicon)
+            row = row.append_column("doc_ids", lists(np.array([0, len(batch)]), batch["doc_id"]))
+            yield row.append_column("starts", lists(np.array([0, len(starts)]), starts))
+
+    def _words_before(self, words: np.ndarray, token: np.ndarray, start: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        """Look back from tokens, up to ``max_depth`` steps. An end lies before each ``start``, also at place -1."""
+        return np.where(steps > self.shape.max_depth, NO_WORD, words[np.maximum(token - steps, start - 1)])
+
+    def _ask(self, batches: Iterator[pa.RecordBatch], wave: int, waves: int) -> Iterator[pa.RecordBatch]:
+        """Give a wave's tokens their tails, and pack them by their word's shard."""
+        lexicon, depth, max_depth = self.lexicon.value, self.shape.tree.depth, self.shape.max_depth
+        for row in (batch[number : number + 1] for batch in batches for number in range(len(batch))):
+            text = self._in_text.unpack(row, lexicon)
+            words, states = text.words[0], text.fields["state"]
+            token = np.flatnonzero((text.fields["wave"] & (waves - 1)) == wave)
+            token = token if self.scoring else token[depth[states[token]] < max_depth]
+            if not len(token):
+                continue
+            doc_ids, starts = (row[name].flatten().to_numpy() for name in ("doc_ids", "starts"))
+            document = np.repeat(np.arange(len(starts) - 1), np.diff(np.searchsorted(token, starts)))
+            fields = {"state": states[token], "doc_id": doc_ids[document]}
+            steps = depth[fields["state"]] + np.arange(1, max_depth + 1)[:, None]
+            with_tails = np.vstack([words[token], self._words_before(words, token, starts[document], steps)])
+            shard = lexicon.hashes(with_tails[0], text.spelled) % self.sharding.shards
+            yield self.sharding.salted(self._asking.pack(Coded(with_tails, text.spelled, fields), shard, lexicon))
+
+    def _answer(self, requests: pa.RecordBatch, model: Lookup | None) -> pa.RecordBatch:
+        """Add each token's probability under the top, in training with the token left out, and pack them by branch."""
+        lexicon = self.lexicon.value
+        tokens = self._asking.unpack(requests, lexicon)
+        entry, example = numbered_pairs(tokens.words[0], tokens.fields["state"])
+        code, state = tokens.words[0][example], tokens.fields["state"][example]
+        runs = run_offsets(code)
+        word = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+        asked = Counts(lexicon.decode(code[runs[:-1]], tokens.spelled), word, state, np.bincount(entry))
+        count, chance = _predict(asked, model or Lookup(no_counts()), self.shape, left_out=int(not self.scoring))
+        # What ``arrived`` can tell from the lexicon travels as zeros, which take next to no room.
+        count, chance = np.where(code < lexicon.size, 0, count), np.where(state == 0, 0, chance)
+        answered = replace(tokens, fields={**tokens.fields, "count": count[entry], "chance": chance[entry]})
+        shard = self._branch_shards(tokens.fields, tokens.words[1], tokens.spelled)
+        return self._answered.pack(answered, shard, lexicon)
+
+
+def _lookup(row: pa.RecordBatch) -> Lookup:
+    return Lookup(Counts.unpack(row))
+
+
+def _sum_scores(rows: pa.RecordBatch, model: Branches | None, route: _Route) -> pa.RecordBatch:
+    """Score the tokens of one shard, and add them up by document."""
+    tokens = route.arrived(rows)
+    (place, doc_ids), count = pd.factorize(tokens.fields["doc_id"]), tokens.fields["count"]
+    sums = {
+        "doc_id": doc_ids,
+        "n_tokens": np.bincount(place),
+        "n_known": np.bincount(place, count > 0).astype(np.int64),
+        "base_score": np.bincount(place, np.log10(route.shape.base(count))),
+        "score": np.bincount(place, np.log10(model.refine(tokens) if model else tokens.fields["chance"])),
+    }
+    return pa.record_batch(sums)
+
+
+def _by_document(sums: DataFrame) -> DataFrame:
+    return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+
+
 @dataclass(frozen=True)
 class SuffixTreeModel:
     """A trained model. The top's ``counts`` and the ``branches`` below it are tables in the shared folder."""
@@ -295,37 +369,32 @@ class SuffixTreeModel:
     counts: DataFrame
     sharding: _Sharding
     branches: DataFrame
+    lexicon: Broadcast
 
     def score(self, docs: DataFrame, tokens_at_once: int = _TOKENS_AT_ONCE) -> DataFrame:
         """Return per ``doc_id`` its ``n_tokens``, the ``n_known`` from training, and two log10 probabilities.
 
         ``base_score`` is by the empty context alone and ``score`` by the tree. A null or blank text is
         just the end token. Rows that share an id are added up, and rows without one are left out.
-        ``tokens_at_once`` sizes a task's working arrays and has no bearing on the result.
+        ``tokens_at_once`` sizes a task's working arrays and has no bearing on the result, which is
+        computed at once and staged.
         """
-        columns = f"{BRANCH_ROWS}, doc_ids ARRAY<LONG>, sums ARRAY<STRUCT<{_SUMS}>>"
-        copies, requests = _by_word(documents(docs), self.shape, self.counts, self.sharding)
-        tokens = _serve(copies, requests, _lookup, partial(_answer, shape=self.shape), columns, tokens_at_once)
-        sums = _serve(self.branches, tokens, Branches, _refine, _SUMS, tokens_at_once)
-        return sums.groupBy("doc_id").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+        route, parts = _Route(self.shape, self.sharding, self.lexicon, scoring=True), []
 
+        def load(row: pa.RecordBatch) -> Branches:
+            return Branches(row, route.lexicon.value)
 
-def _lookup(row: pa.RecordBatch) -> Lookup:
-    return Lookup(Counts.unpack(row))
-
-
-def _by_word(texts: DataFrame, shape: Shape, counts: DataFrame, sharding: _Sharding) -> tuple[DataFrame, DataFrame]:
-    """Return a copy of each shard's counts for every salt, and the texts' requests to them."""
-    columns = f"{PACKED.format('INT')}, doc_ids ARRAY<LONG>, places ARRAY<INT>, tails STRING, salt LONG"
-    salts = F.explode(F.sequence(F.lit(0), F.ifnull("salts", F.lit(1)) - 1))
-    copies = counts.join(sharding.table(texts), "shard", "left").withColumn("salt", salts).drop("salts")
-    return copies, texts.mapInArrow(partial(_requests, shape=shape, sharding=sharding), columns)
+        with temporary_shuffles(docs.sparkSession), temporary_stages() as keep:
+            for in_wave, tokens in route.waves(documents(docs), self.counts, tokens_at_once):
+                branches, answer = self.branches.where(in_wave), partial(_sum_scores, route=route)
+                parts.append(stage(_by_document(_serve(branches, tokens, load, answer, _SUMS, tokens_at_once))))
+            return keep(_by_document(reduce(DataFrame.unionByName, parts)))
 
 
 def train(
     docs: DataFrame,
     max_depth: int = 3,
-    broadcast_share: float = 2e-5,
+    broadcast_share: float | None = None,
     min_divergence: float = 0.01,
     naming_cost: float = _NAMING_COST,
 ) -> SuffixTreeModel:
@@ -333,28 +402,42 @@ def train(
 
     Every context of up to ``max_depth`` words is tested. It must gain ``min_divergence`` nats per token
     over its parent, and ``naming_cost`` nats on top. Contexts that precede ``broadcast_share`` of the
-    tokens are known to all tasks; that share has no bearing on the scores.
+    tokens are known to all tasks, by default those that would fill half a shard; that has no bearing on
+    the scores.
     """
-    if not 1e-6 <= broadcast_share <= 1 or not 1 <= max_depth <= 8:
+    share = _LEAST_BROADCAST_SHARE if broadcast_share is None else broadcast_share
+    if not 1e-6 <= share <= 1 or not 1 <= max_depth <= 8:
         raise ValueError("broadcast_share must lie between 1e-6 and 1, and max_depth between 1 and 8")
     if min_divergence < 0 or naming_cost < 0:
         raise ValueError("min_divergence and naming_cost must not be negative")
-    texts, test = documents(docs), _DivergenceTest(min_divergence, naming_cost)
-    frequent, tokens = frequent_contexts(texts, max_depth, broadcast_share)
-    tree, sharding = ContextTree(frequent), _Sharding.plan(frequent, tokens)
-    counts = _count(texts, tree, sharding.for_merging())
+    texts = documents(docs)
+    with temporary_shuffles(docs.sparkSession):
+        frequent, tokens = frequent_contexts(texts, max_depth, share)
+        least = _TOKENS_PER_BRANCH_SHARD // 2 if broadcast_share is None else 0
+        tree = ContextTree(context for context, count in frequent.items() if count >= least)
+        test = _DivergenceTest(min_divergence, naming_cost)
+        return _fit(texts, tree, _Sharding.plan(frequent, tokens), max_depth, test)
 
+
+def _fit(
+    texts: DataFrame, tree: ContextTree, sharding: _Sharding, max_depth: int, test: _DivergenceTest
+) -> SuffixTreeModel:
+    """Count and test the contexts of the top, and then all those below it."""
+    counts = _count(texts, tree, sharding.for_merging())
     totals, successors = _sum_by_state(counts, tree.size, 2, partial(_sizes, states=tree.size))
     shape = Shape(tree, totals, np.zeros(tree.size), int(successors[0]), max_depth)
     for depth in range(1, tree.depth.max() + 1):
         gains = _sum_by_state(counts, tree.size, len(_MIXING_WEIGHTS), partial(_gains, shape=shape, depth=depth))
         shape = replace(shape, weights=np.where(tree.depth == depth, test.weights(gains, totals), shape.weights))
 
+    lexicon = texts.sparkSession.sparkContext.broadcast(_lexicon(counts, sharding))
+    route = _Route(shape, sharding, lexicon, scoring=False)
+
     def learn_shard(examples: pa.Table) -> pa.Table:
-        return learn(examples, test.weigh)
+        rows = examples.combine_chunks().to_batches()[0]
+        return learn(rows["shard"][0].as_py(), route.arrived(rows), lexicon.value, test.weigh)
 
-    # Learning has no use for ids, and equal ones take next to no room.
-    copies, requests = _by_word(texts.withColumn("doc_id", F.lit(0).cast("long")), shape, counts, sharding)
-    examples = _serve(copies, requests, _lookup, partial(_examples, shape=shape), BRANCH_ROWS, _TOKENS_AT_ONCE)
-    branches = stage(examples.groupBy("shard").applyInArrow(learn_shard, f"{BRANCH_ROWS}, weights ARRAY<DOUBLE>"))
-    return SuffixTreeModel(shape, counts, sharding, branches)
+    with temporary_stages() as keep:
+        waves = route.waves(texts, counts, _TOKENS_AT_ONCE)
+        parts = [keep(examples.groupBy("shard").applyInArrow(learn_shard, BRANCH_ROWS)) for _, examples in waves]
+    return SuffixTreeModel(shape, counts, sharding, reduce(DataFrame.unionByName, parts), lexicon)

@@ -59,6 +59,20 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.flatnonzero(values[1:] != values[:-1]) + 1, [len(values)]])
 
 
+def numbered_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number the distinct pairs of 31-bit values in ascending order. Also return a place at which each occurs."""
+    keys = first.astype(np.int64) * (int(second.max(initial=0)) + 1) + second
+    place_bits = len(keys).bit_length()
+    # Numpy sorts values several times faster than it sorts places by them, so the places ride along if they fit.
+    if int(keys.max(initial=0)).bit_length() + place_bits < 64:
+        order = np.sort(keys << place_bits | np.arange(len(keys))) & ((1 << place_bits) - 1)
+    else:
+        order = np.argsort(keys)
+    runs, numbers = run_offsets(keys[order]), np.empty_like(order)
+    numbers[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
+    return numbers, order[runs[:-1]]
+
+
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
     """Cut values into lists at the offsets."""
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)

@@ -1,11 +1,14 @@
 import math
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from peerscope.llm import queries, suffix_tree
+from peerscope.llm.texts import numbered_pairs
 from tests.helpers import assert_rows
 from tests.llm.samples import ODD_TEXTS, frame, prose, words_of
 
@@ -85,6 +88,31 @@ def test_rare_contexts_count_whatever_is_broadcast(spark, depth, broadcast_share
     assert_rows(model.score(frame(spark, scored)), (plain.row(*doc) for doc in scored))
 
 
+def shuffle_files(spark) -> set[Path]:
+    folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    return {file for folder in folders for file in Path(folder).glob("*/shuffle_*.data")}
+
+
+def test_tokens_travel_in_waves_that_leave_no_shuffle_files(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_TOKENS_WORTH_A_WAVE", 1500, raising=False)
+    monkeypatch.setattr(suffix_tree, "_LEXICON_WORDS", 32, raising=False)
+    training = [*(phrases(seed, 40) for seed in range(20)), *[prose(1, 60, vocabulary=10**6)] * 3]
+    scored = [(-(2**63), training[0]), (2**63 - 1, training[-1]), (0, None), (1, phrases(100, 400))]
+    plain, before = PlainTree(training, depth=3, naming_cost=-math.log(2e-5)), shuffle_files(spark)
+    model = suffix_tree.train(frame(spark, enumerate(training)), broadcast_share=0.05)
+    scores = model.score(frame(spark, scored))
+    assert_rows(scores, (plain.row(*doc) for doc in scored))
+    assert shuffle_files(spark) <= before
+    assert len({Path(file).parent for file in model.branches.inputFiles()}) == 4
+
+
+@pytest.mark.parametrize("large", [9, 2**31 - 1])
+def test_pairs_are_numbered_in_order_whatever_their_size(large):
+    first, second = np.array([large, 0, large, large], np.int32), np.array([large, large, 0, large], np.int32)
+    numbers, places = numbered_pairs(first, second)
+    assert numbers.tolist() == [2, 0, 1, 2] and numbers[places].tolist() == [0, 1, 2]
+
+
 def test_a_model_of_nothing(spark):
     model = suffix_tree.train(frame(spark, []))
     assert_rows(model.score(frame(spark, [(1, "two words")])), [(1, 3, 0, 0.0, 0.0)])
