@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from peerscope import storage
+from peerscope.session import size_tasks
 
 _FAN_IN = 8
 
@@ -70,6 +71,7 @@ class UpsertTable:
         return ranges
 
     def _read(self, ranges: Sequence[range]) -> DataFrame:
+        size_tasks(self._spark, sum(storage.stored_bytes(self._spark, self._folder(merges)) for merges in ranges))
         return self._spark.read.schema(self._schema).parquet(*map(self._folder, ranges))
 
     def _write(self, rows: DataFrame, merges: range) -> None:

@@ -12,3 +12,10 @@ def test_wide_rows_are_staged_in_bounded_row_groups(spark):
         footer = pq.read_metadata(urlparse(file).path)
     sizes = [footer.row_group(number).num_rows for number in range(footer.num_row_groups)]
     assert sum(sizes) == 48 and max(sizes) <= 33
+
+
+def test_repetitive_rows_are_staged_in_bounded_row_groups(spark):
+    with temporary_stages():
+        (file,) = stage(spark.range(0, 600_000, 1, 1).selectExpr("'same' AS path")).inputFiles()
+        footer = pq.read_metadata(urlparse(file).path)
+    assert [footer.row_group(number).num_rows for number in range(footer.num_row_groups)] == [250_000, 250_000, 100_000]
