@@ -37,3 +37,7 @@ def assert_shared_out(result) -> None:
 
 def test_a_path_list_is_served_in_tasks_of_bounded_size(spark, log_dir):
     assert_shared_out(updates.subscribe_path_list(session_with(spark, ONE_CORE), log_dir))
+
+
+def test_snapshots_are_rebuilt_in_tasks_of_bounded_size(spark, log_dir):
+    assert_shared_out(updates.rebuild_snapshots(session_with(spark, ONE_CORE), log_dir))
