@@ -9,30 +9,31 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscope.llm.texts import numbered_pairs, slices
+from peerscope.llm.texts import numbered_pairs, offsets_of, reuse_freed_memory, slices
 from peerscope.operators.staging import stage, temporary_stages
 
 
 class Tokens:
     """The tokens of some texts: their words, with A to Z lower-cased, and after each text the empty word.
 
-    ``ids`` point into the distinct ``words``, and ``document`` is the number of each token's text.
+    ``ids`` point into the distinct ``words``, and ``sizes`` are the numbers of tokens of the texts.
     """
 
     def __init__(self, texts: pa.Array):
+        reuse_freed_memory()
         bare = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
         ended = pc.if_else(pc.equal(bare, ""), bare, pc.binary_join_element_wise(bare, "", " "))
         split = pc.ascii_split_whitespace(ended)
         encoded = split.flatten().dictionary_encode()
-        self.words, self.ids = encoded.dictionary, encoded.indices.to_numpy()
-        self.document = pc.list_parent_indices(split).to_numpy()
+        self.words, self.ids = encoded.dictionary, encoded.indices.to_numpy().astype(np.int64)
+        self.sizes = split.value_lengths().to_numpy().astype(np.int64)
 
     def histories(self, depth: int) -> Iterator[np.ndarray]:
         """Yield for all tokens the word before, then the one before that. Before a text are only ends."""
-        end, at_start = self.ids[-1], False
-        for distance in range(1, depth + 1):
-            history = np.where(at_start, end, np.roll(self.ids, distance))
-            at_start = history == end
+        history, starts = self.ids, offsets_of(self.sizes)[:-1]
+        for _ in range(depth):
+            history = np.roll(history, 1)
+            history[starts] = self.ids[-1]
             yield history
 
 

@@ -15,13 +15,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from peerscope.llm.texts import lists, numbered_pairs
-from peerscope.llm.token_rows import NO_WORD, Coded, Lexicon, find_words, numbered_words
+from peerscope.llm.token_rows import NO_WORD, TOKEN_ROWS, Coded, Layout
 
-# A shard is one row, with line feeds between its strings. Each context has a state, a tail and a
-# weight, and ``fan`` is how many of the words and counts are its successors.
-BRANCH_ROWS = """
-    shard LONG, states ARRAY<INT>, tails STRING, weights ARRAY<DOUBLE>, fan ARRAY<INT>,
-    words STRING, counts ARRAY<INT>"""
+# A shard is one row. Each context has a state, a weight and a line of ``tails`` with its words' codes.
+# ``fan`` is how many of the packed words and counts are its successors.
+BRANCH_ROWS = f"{TOKEN_ROWS}, states ARRAY<INT>, tails STRING, weights ARRAY<DOUBLE>, fan ARRAY<INT>"
+
+
+def _successors(codes: int) -> Layout:
+    return Layout(1, codes, {"count": "<i4"})
 
 
 def _in_one_row(levels: list[pa.RecordBatch]) -> dict[str, pa.Array]:
@@ -32,67 +34,60 @@ def _in_one_row(levels: list[pa.RecordBatch]) -> dict[str, pa.Array]:
     return row
 
 
-def _strings(packed: pa.Array) -> pa.Array:
-    return pc.split_pattern(packed, "\n").flatten()
-
-
-def learn(shard: int, tokens: Coded, lexicon: Lexicon, weigh: Callable[..., np.ndarray]) -> pa.Table:
+def learn(shard: int, tokens: Coded, codes: int, weigh: Callable[..., np.ndarray]) -> pa.Table:
     """Test every context of a shard, given all its tokens with their leave-one-out ``chance`` under the top.
 
     The result is a row with the retained contexts, if there are any.
     """
-    place, spelled = numbered_words(tokens.spelled)
-    words, states = tokens.recoded(place, lexicon), tokens.fields["state"]
+    words, states = tokens.words, tokens.fields["state"]
     token, context, predicted = np.arange(len(states)), states.astype(np.int64), tokens.fields["chance"]
     contexts, successors = [], []
     for length in range(1, len(words)):
         context, in_context = numbered_pairs(context, words[length][token])
         entry, in_entry = numbered_pairs(context, words[0][token])
         owner, by_parent = context[in_entry], predicted[in_entry]
-        totals, count = np.bincount(context), np.bincount(entry)
+        totals, count, fan = np.bincount(context), np.bincount(entry), np.bincount(owner)
         own = (count - 1) / np.maximum(totals[owner] - 1, 1)
         weights = weigh(owner, count, own / by_parent - 1, totals)
 
-        retained, kept = np.flatnonzero(weights), np.flatnonzero(weights[owner])
+        retained, kept = np.flatnonzero(weights > 0), np.flatnonzero(weights[owner] > 0)
         example, word = token[in_context[retained]], words[0][token[in_entry[kept]]]
-        tails = lexicon.decode(words[1 : length + 1, example].T.ravel(), spelled)
+        tails = pa.array(words[1 : length + 1, example].T.ravel()).cast(pa.string())
         of_context = {
             "states": states[example].astype(np.int32),
             "tails": pc.binary_join(lists(np.arange(len(retained) + 1) * length, tails), " "),
             "weights": weights[retained],
-            "fan": np.bincount(owner)[retained].astype(np.int32),
+            "fan": fan[retained].astype(np.int32),
         }
         contexts.append(pa.record_batch(of_context))
-        of_successor = {"words": lexicon.decode(word, spelled), "counts": count[kept].astype(np.int32)}
-        successors.append(pa.record_batch(of_successor))
+        successors.append((word, count[kept]))
+        if length + 1 == len(words):
+            break
 
         # Where no word follows twice, a left-out token is never predicted, in any longer context either.
-        goes_on = (np.bincount(owner, count > 1) > 0)[context]
-        goes_on &= length + 1 < len(words) and words[length + 1][token] != NO_WORD
-        if not goes_on.any():
+        goes_on = np.flatnonzero((fan < totals)[context] & (words[length + 1][token] != NO_WORD))
+        if not len(goes_on):
             break
         token, context = token[goes_on], context[goes_on]
         predicted = (by_parent + weights[owner] * (own - by_parent))[entry[goes_on]]
-    row = pa.table({"shard": [shard], **_in_one_row(contexts), **_in_one_row(successors)})
+    word, count = map(np.concatenate, zip(*successors))
+    packed = _successors(codes).cut(Coded(word[None], {"count": count}))
+    row = pa.table({"shard": [shard], **packed, **_in_one_row(contexts)})
     return row if any(map(len, contexts)) else row[:0]
 
 
 class Branches:
     """The retained contexts of one shard, as ``learn`` returns them."""
 
-    def __init__(self, row: pa.RecordBatch, lexicon: Lexicon):
-        states, weights, fan, counts = (
-            row[name].flatten().to_numpy() for name in ("states", "weights", "fan", "counts")
-        )
-        tails = pc.split_pattern(_strings(row["tails"]), " ")
+    def __init__(self, row: pa.RecordBatch, codes: int):
+        states, weights, fan = (row[name].flatten().to_numpy() for name in ("states", "weights", "fan"))
+        tails = pc.split_pattern(pc.split_pattern(row["tails"], "\n").flatten(), " ")
         starts, lengths = tails.offsets.to_numpy(), tails.value_lengths().to_numpy()
-        word, distinct = numbered_words(pa.concat_arrays([tails.flatten(), _strings(row["words"])]))
-        codes, self._spelled = lexicon.encode(distinct)
-        older, successor = np.split(codes[word], [starts[-1]])
-        self._lexicon, self._weights = lexicon, weights
+        older, successors = tails.flatten().cast(pa.int64()).to_numpy(), _successors(codes).unpack(row)
+        self._codes, self._weights = codes, weights
 
-        owner = np.repeat(np.arange(len(fan)), fan)
-        self._entries = pd.Index(owner << 32 | successor)
+        owner, counts = np.repeat(np.arange(len(fan)), fan), successors.fields["count"]
+        self._entries = pd.Index(owner * codes + successors.words[0])
         # The last frequency stands for all words that never followed their context.
         self._frequencies = np.append(counts / np.bincount(owner, counts)[owner], 0)
 
@@ -100,7 +95,7 @@ class Branches:
         self._levels = []
         context, node = np.arange(len(fan)), states.astype(np.int64)
         for length in range(1, lengths.max() + 1):
-            node, edges = pd.factorize(node << 32 | older[starts[context] + length - 1])
+            node, edges = pd.factorize(node * codes + older[starts[context] + length - 1])
             ends, reached = lengths[context] == length, np.full(len(edges), -1)
             reached[node[ends]] = context[ends]
             self._levels.append((pd.Index(edges), reached))
@@ -108,15 +103,15 @@ class Branches:
 
     def refine(self, tokens: Coded) -> np.ndarray:
         """Turn tokens' ``chance`` under the top into that in their longest retained contexts."""
-        words = tokens.recoded(find_words(tokens.spelled, self._spelled), self._lexicon)
-        chances = tokens.fields["chance"].copy()
+        words, chances = tokens.words, tokens.fields["chance"].copy()
         token, node = np.arange(len(chances)), tokens.fields["state"].astype(np.int64)
         for older, (edges, reached) in zip(words[1:], self._levels):
-            node = edges.get_indexer(node << 32 | older[token])
+            node = edges.get_indexer(node * self._codes + older[token])
             found = np.flatnonzero(node >= 0)
             token, node = token[found], node[found]
             context = reached[node]
-            here, context = token[context >= 0], context[context >= 0]
-            own = self._frequencies[self._entries.get_indexer(context << 32 | words[0][here])]
+            retained = np.flatnonzero(context >= 0)
+            here, context = token[retained], context[retained]
+            own = self._frequencies[self._entries.get_indexer(context * self._codes + words[0][here])]
             chances[here] += self._weights[context] * (own - chances[here])
         return chances

@@ -9,19 +9,30 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from peerscope.llm.contexts import ContextTree, Tokens
-from peerscope.llm.texts import lists, offsets_of, run_offsets
+from peerscope.llm.texts import cut_numbers, flat_bytes, lists, numbered_pairs, offsets_of, run_offsets
+from peerscope.llm.token_rows import NO_WORD
 
-# Words are separated by spaces, and ``fan`` is how many of the states and counts belong to each.
-PACKED = "shard LONG, words STRING, fan ARRAY<INT>, states ARRAY<INT>, counts ARRAY<{}>"
+# Words are separated by spaces, and ``fan`` is how many of the states and counts belong to each. Spark copies
+# bytes at once but arrays item by item, so numbers travel as bytes: four each, and eight for merged counts.
+PACKED = "shard LONG, words STRING, fan BINARY, states BINARY, counts BINARY"
 _STATE_BITS = 24
+_FIRST_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
+_SCRAMBLER = np.uint64(0x9E3779B97F4A7C15)
 
 
-def shards_of(words: list[bytes], shards: int) -> np.ndarray:
-    """Return the shard of each word."""
-    return np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % shards
+def shards_of(words: pa.Array, shards: int) -> np.ndarray:
+    """Return the shard of each word, by the sum of hashes of all its pieces of eight bytes."""
+    data, offsets = flat_bytes(words)
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=(1,))
+    cuts = offsets_of(np.diff(offsets) // 8 + 1)
+    word = np.repeat(np.arange(len(words)), np.diff(cuts))
+    start = (offsets - 8 * cuts)[word] + 8 * np.arange(len(word))
+    left = offsets[1:][word] - start
+    pieces = eight_bytes[start] & _FIRST_BYTES.take(left, mode="clip")
+    hashes = ((pieces * _SCRAMBLER).byteswap() + left.view(np.uint64)) * _SCRAMBLER >> 32
+    return np.diff(offsets_of(hashes.view(np.int64))[cuts]) % shards
 
 
 @dataclass(frozen=True)
@@ -36,7 +47,8 @@ class Counts:
     @classmethod
     def unpack(cls, rows: pa.RecordBatch) -> "Counts":
         """Read packed rows, one after another."""
-        fan, states, counts = (rows[name].flatten().to_numpy() for name in ("fan", "states", "counts"))
+        fan, states, counts = (flat_bytes(rows[name])[0].view(np.int32) for name in ("fan", "states", "counts"))
+        counts = counts if len(counts) == len(states) else counts.view(np.int64)
         return cls(pc.split_pattern(rows["words"], " ").flatten(), np.repeat(np.arange(len(fan)), fan), states, counts)
 
     def pack(self, shard_of_word: np.ndarray) -> pa.RecordBatch:
@@ -48,9 +60,9 @@ class Counts:
             {
                 "shard": shard_of_word[word_cuts[:-1]],
                 "words": pc.binary_join(lists(word_cuts, self.words), " "),
-                "fan": lists(word_cuts, fan.astype(np.int32)),
-                "states": lists(entry_cuts, self.state.astype(np.int32)),
-                "counts": lists(entry_cuts, self.count),
+                "fan": cut_numbers(word_cuts, fan.astype(np.int32)),
+                "states": cut_numbers(entry_cuts, self.state.astype(np.int32)),
+                "counts": cut_numbers(entry_cuts, self.count),
             }
         )
 
@@ -74,14 +86,21 @@ class Counts:
 
 
 class Lookup:
-    """Finds counts in a table that has distinct words and is sorted by word and state."""
+    """Finds counts and codes in a shard's row, which has distinct words and is sorted by word and state.
 
-    def __init__(self, table: Counts):
+    The shards take turns to give out ``codes``, each from its most frequent word down.
+    """
+
+    def __init__(self, row: pa.RecordBatch, shards: int):
+        table = Counts.unpack(row)
         self._words = table.words
         # A last entry, which sorts after any other, stands for all unknown words.
         self._keys = np.append(entry_keys(table.word, table.state), np.iinfo(np.int64).max)
         self._counts = np.append(table.count, 0)
         self.word_counts = np.append(table.count[table.state == 0], 0)
+        by_count = np.argsort(-self.word_counts[:-1], kind="stable")
+        self.codes = np.full(len(self.word_counts), NO_WORD)
+        self.codes[by_count] = NO_WORD + 1 + row["shard"].to_numpy() + shards * np.arange(len(by_count))
 
     def numbers(self, words: pa.Array) -> np.ndarray:
         """Return the table's number for each word; unknown words share one."""
@@ -104,21 +123,23 @@ def entry_keys(word: np.ndarray, state: np.ndarray) -> np.ndarray:
     return word.astype(np.int64) << _STATE_BITS | state
 
 
-def tally(tokens: Tokens, states: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Count tokens by word and state into packed rows."""
-    shard = shards_of(tokens.words.cast(pa.binary()).to_numpy(zero_copy_only=False), shards)
-    by_shard = np.argsort(shard, kind="stable")
+def tally(tokens: Tokens, states: np.ndarray, shards: int) -> tuple[pa.RecordBatch, np.ndarray]:
+    """Count tokens by word and state into packed rows, in the order of shards. Also return each token's entry."""
+    shard = shards_of(tokens.words, shards)
+    by_shard = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
     place = np.empty_like(by_shard)
     place[by_shard] = np.arange(len(place))
-    keys = np.sort(entry_keys(place[tokens.ids], states))
-    runs = run_offsets(keys)
-    word, state = np.divmod(keys[runs[:-1]], 1 << _STATE_BITS)
-    counts = Counts(tokens.words.take(by_shard), word, state, np.diff(runs).astype(np.int32))
-    return counts.pack(shard[by_shard])
+    word = place[tokens.ids]
+    entry, example = numbered_pairs(word, states)
+    counts = Counts(tokens.words.take(by_shard), word[example], states[example], np.bincount(entry).astype(np.int32))
+    return counts.pack(shard[by_shard]), entry
+
+
+def single_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches into their rows."""
+    return (batch[row : row + 1] for batch in batches for row in range(len(batch)))
 
 
 def each_row(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
     """Unpack rows one at a time."""
-    for batch in batches:
-        for row in range(len(batch)):
-            yield Counts.unpack(batch[row : row + 1])
+    return map(Counts.unpack, single_rows(batches))

@@ -1,6 +1,7 @@
 """What the operators share: the meaning of a document, and batches of texts as flat arrays."""
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from itertools import pairwise
 from string import ascii_lowercase, ascii_uppercase
 
@@ -60,17 +61,25 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
 
 
 def numbered_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Number the distinct pairs of 31-bit values in ascending order. Also return a place at which each occurs."""
-    keys = first.astype(np.int64) * (int(second.max(initial=0)) + 1) + second
+    """Number the distinct pairs, of 62 bits at most, in ascending order. Also return a place at which each occurs."""
+    keys = np.multiply(first, int(second.max(initial=0)) + 1, dtype=np.int64)
+    keys += second
     place_bits = len(keys).bit_length()
     # Numpy sorts values several times faster than it sorts places by them, so the places ride along if they fit.
     if int(keys.max(initial=0)).bit_length() + place_bits < 64:
-        order = np.sort(keys << place_bits | np.arange(len(keys))) & ((1 << place_bits) - 1)
+        keys <<= place_bits
+        keys |= np.arange(len(keys))
+        keys.sort()
+        order = keys & ((1 << place_bits) - 1)
+        keys >>= place_bits
     else:
         order = np.argsort(keys)
-    runs, numbers = run_offsets(keys[order]), np.empty_like(order)
-    numbers[order] = np.repeat(np.arange(len(runs) - 1), np.diff(runs))
-    return numbers, order[runs[:-1]]
+        keys = keys[order]
+    is_new, numbers = np.ones(len(keys), bool), np.empty_like(order)
+    is_new[1:] = keys[1:] != keys[:-1]
+    numbers[order] = np.cumsum(is_new, out=keys)
+    numbers -= 1
+    return numbers, order[np.flatnonzero(is_new)]
 
 
 def lists(offsets: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
@@ -92,6 +101,20 @@ def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
 
 
+def cut_numbers(cuts: np.ndarray, values: np.ndarray) -> pa.Array:
+    """View numbers as a binary array with an item between each two cuts."""
+    return cut_bytes(values.view(np.uint8), cuts * values.itemsize)
+
+
+@cache
+def reuse_freed_memory() -> None:
+    """Spare a process the page faults of getting each short-lived array anew from the system.
+
+    The GNU allocator keeps up to twice the largest block that it has freed, if that was below 32 MB.
+    """
+    np.empty(31 << 20, np.uint8)
+
+
 def _slice_bounds(texts: pa.Array, slice_bytes: int) -> Iterator[tuple[int, int]]:
     # The arrays made from a slice live for milliseconds. Fresh huge pages for each cost more than they save.
     np._core.multiarray._set_madvise_hugepage(False)

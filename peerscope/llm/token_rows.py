@@ -1,127 +1,110 @@
-"""Tokens in a compact form for shuffles: frequent words as numbers, and many tokens to a row.
+"""Tokens in a compact form for shuffles: words as codes, and many tokens to a row.
 
-The form is exact. A word without a number travels spelled out.
+The form is exact. Every word of a model has a code of its own, and ``NO_WORD`` stands for all others.
 """
 
-from collections.abc import Mapping
+import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from peerscope.llm.successor_counts import shards_of
-from peerscope.llm.texts import lists, offsets_of, run_offsets
+from peerscope.llm.texts import cut_numbers, offsets_of, reuse_freed_memory, run_offsets
 
-TOKEN_ROWS = "shard LONG, tokens LONG, numbers BINARY, spelled STRING"
-NO_WORD, _SPELLED = 0, 1
-_HASHES = 1 << 32
-
-
-def numbered_words(words: pa.Array) -> tuple[np.ndarray, pa.Array]:
-    """Return each word's place among the distinct words, and those."""
-    encoded = words.dictionary_encode()
-    return encoded.indices.to_numpy(), encoded.dictionary
-
-
-def find_words(words: pa.Array, among: pa.Array) -> np.ndarray:
-    """Return each word's place among others, or -1."""
-    return pc.index_in(words, among).fill_null(-1).to_numpy()
-
-
-def _hashes(words: pa.Array) -> np.ndarray:
-    return shards_of(words.cast(pa.binary()).to_numpy(zero_copy_only=False), _HASHES)
-
-
-class Lexicon:
-    """A bounded list of frequent words with their ``counts``. A word's code is its place in the list."""
-
-    def __init__(self, words: pa.Array, counts: np.ndarray):
-        # White space is no word, so it can hold the places of the two reserved codes.
-        self._words = pa.concat_arrays([pa.array([" ", "\n"]), words])
-        self._hashes = _hashes(self._words).astype(np.uint32)
-        self.counts = np.concatenate([[0, 0], counts])
-        self.size = len(self._words)
-
-    def encode(self, distinct: pa.Array) -> tuple[np.ndarray, pa.Array]:
-        """Return the codes of distinct words, and the unlisted words, whose codes go on from ``size``."""
-        place = find_words(self._words, distinct)
-        codes = np.full(len(distinct), NO_WORD)
-        codes[place[place >= 0]] = np.flatnonzero(place >= 0)
-        unlisted = np.flatnonzero(codes == NO_WORD)
-        codes[unlisted] = self.size + np.arange(len(unlisted))
-        return codes, distinct.take(unlisted)
-
-    def decode(self, codes: np.ndarray, spelled: pa.Array) -> pa.Array:
-        """Undo ``encode``."""
-        return pa.concat_arrays([self._words, spelled]).take(codes)
-
-    def hashes(self, codes: np.ndarray, spelled: pa.Array) -> np.ndarray:
-        """Return the hashes by which ``shards_of`` places the coded words."""
-        hashes, unlisted = self._hashes.take(codes, mode="clip").astype(np.int64), np.flatnonzero(codes >= self.size)
-        hashes[unlisted] = _hashes(spelled.take(codes[unlisted] - self.size))
-        return hashes
+TOKEN_ROWS = "shard LONG, tokens LONG, numbers BINARY"
+CHANCE_ROWS = f"{TOKEN_ROWS}, chances BINARY"
+NO_WORD = 0
 
 
 @dataclass(frozen=True)
 class Coded:
-    """Tokens, each with a column of codes in ``words``, which point into the lexicon and then ``spelled``."""
+    """Tokens, each with a column of codes in ``words`` and a value in each of the ``fields``."""
 
     words: np.ndarray
-    spelled: pa.Array
     fields: Mapping[str, np.ndarray]
 
-    def recoded(self, place: np.ndarray, lexicon: Lexicon) -> np.ndarray:
-        """Return the codes for other places of the spelled words. Those at -1 become ``NO_WORD``."""
-        words = self.words.flatten()
-        unlisted = np.flatnonzero(words >= lexicon.size)
-        words[unlisted] = np.where(place < 0, NO_WORD, lexicon.size + place)[words[unlisted] - lexicon.size]
-        return words.reshape(self.words.shape)
+
+def _joined(parts: list[Coded]) -> Coded:
+    fields = {name: np.concatenate([part.fields[name] for part in parts]) for name in parts[0].fields}
+    return Coded(np.hstack([part.words for part in parts]), fields)
+
+
+def gathered(parts: Iterable[Coded], enough: int) -> Iterator[Coded]:
+    """Join consecutive parts until they have ``enough`` tokens. No result is empty."""
+    held, tokens = [], 0
+    for part in parts:
+        held.append(part)
+        tokens += part.words.shape[1]
+        if tokens >= enough:
+            yield _joined(held)
+            held, tokens = [], 0
+    if tokens:
+        yield _joined(held)
 
 
 @dataclass(frozen=True)
 class Layout:
-    """How many ``words`` of each token travel, and which ``fields`` with what types."""
+    """How many ``words`` of each token travel, as numbers below ``codes``, and which ``fields`` with what types.
+
+    With ``chances``, the field ``chance`` travels too. It is mostly zero, so only its other values are listed.
+    """
 
     words: int
+    codes: int
     fields: Mapping[str, str]
+    chances: bool = False
+
+    @property
+    def _types(self) -> Mapping[str, str]:
+        return {**self.fields, "chance": "?"} if self.chances else self.fields
 
     @property
-    def _types(self) -> list[np.dtype]:
-        return list(map(np.dtype, [*["<i4"] * self.words, *self.fields.values()]))
-
-    def pack(self, tokens: Coded, shard: np.ndarray, lexicon: Lexicon) -> pa.RecordBatch:
-        """Gather the tokens of each shard in one row. Bytes of the same rank lie together, to compress well."""
-        order = np.argsort(shard.astype(np.min_scalar_type(shard.max())), kind="stable")
-        words, cuts = tokens.words.take(order, axis=1), run_offsets(shard[order])
-        token, place = np.divmod(np.flatnonzero(np.column_stack(words >= lexicon.size)), self.words)
-        spelled = lists(np.searchsorted(token, cuts), tokens.spelled.take(words[place, token] - lexicon.size))
-        words[place, token] = _SPELLED
-        columns = zip([*words, *(tokens.fields[name][order] for name in self.fields)], self._types)
-        octets = (values.astype(kind, copy=False).view(np.uint8).reshape(len(order), -1) for values, kind in columns)
-        ranks, codec = np.stack([rank for column in octets for rank in column.T]), pa.Codec("zstd")
-        rows = {
-            "shard": shard[order[cuts[:-1]]],
-            "tokens": np.diff(cuts),
-            "numbers": [codec.compress(ranks[:, start:end].tobytes(), asbytes=True) for start, end in pairwise(cuts)],
-            "spelled": pc.if_else(pc.equal(spelled.value_lengths(), 0), None, pc.binary_join(spelled, " ")),
-        }
-        return pa.record_batch(rows)
-
-    def unpack(self, rows: pa.RecordBatch, lexicon: Lexicon) -> Coded:
-        """Read packed rows, one after another. A word is ``spelled`` as often as it occurs."""
+    def _code_type(self) -> str:
+        return "<i4" if self.codes <= 1 << 31 else "<i8"
+
+    def pack(self, tokens: Coded, shard: np.ndarray) -> pa.RecordBatch:
+        """Gather the tokens of each shard in one row, in their order."""
+        shard = shard.astype(np.min_scalar_type(shard.max()))
+        order = np.argsort(shard, kind="stable")
+        cuts, fields = run_offsets(shard[order]), {name: tokens.fields[name][order] for name in self._types}
+        rows = self.cut(Coded(tokens.words.take(order, axis=1), fields), cuts)
+        return pa.record_batch({"shard": shard[order[cuts[:-1]]].astype(np.int64), **rows})
+
+    def cut(self, tokens: Coded, cuts: np.ndarray | None = None) -> dict[str, pa.Array]:
+        """Write one row, or one between each two cuts. Bytes of the same rank lie together, to compress well."""
+        cuts = np.array([0, tokens.words.shape[1]]) if cuts is None else cuts
+        words = np.ascontiguousarray(tokens.words, self._code_type)
+        fields = {name: np.ascontiguousarray(tokens.fields[name], kind) for name, kind in self._types.items()}
+        ranks, codec = np.stack(self._byte_ranks(Coded(words, fields))), pa.Codec("zstd")
+        numbers = [codec.compress(ranks[:, start:end].copy().data, asbytes=True) for start, end in pairwise(cuts)]
+        rows = {"tokens": pa.array(np.diff(cuts)), "numbers": pa.array(numbers, pa.binary())}
+        if self.chances:
+            listed = np.flatnonzero(fields["chance"])
+            rows["chances"] = cut_numbers(np.searchsorted(listed, cuts), tokens.fields["chance"][listed])
+        return rows
+
+    def unpack(self, rows: pa.RecordBatch | pa.Table) -> Coded:
+        """Read packed rows, one after another."""
+        reuse_freed_memory()
         cuts, codec = offsets_of(rows["tokens"].to_numpy()).tolist(), pa.Codec("zstd")
-        columns = [np.empty(cuts[-1], kind) for kind in self._types]
-        targets = [rank for values in columns for rank in values.view(np.uint8).reshape(cuts[-1], -1).T]
+        fields = {name: np.empty(cuts[-1], kind) for name, kind in self._types.items()}
+        tokens = Coded(np.zeros((self.words, cuts[-1]), self._code_type), fields)
+        targets = self._byte_ranks(tokens)
         ranks = np.empty((len(targets), cuts[-1]), np.uint8)
         for (start, end), numbers in zip(pairwise(cuts), rows["numbers"]):
             octets = codec.decompress(numbers.as_buffer(), (end - start) * len(targets))
             ranks[:, start:end] = np.frombuffer(octets, np.uint8).reshape(len(targets), -1)
         for target, rank in zip(targets, ranks):
             target[:] = rank
-        words = np.stack(columns[: self.words])
-        token, place = np.divmod(np.flatnonzero(np.column_stack(words == _SPELLED)), self.words)
-        words[place, token] = lexicon.size + np.arange(len(token))
-        spelled = pc.split_pattern(rows["spelled"], " ").flatten()
-        return Coded(words, spelled, dict(zip(self.fields, columns[self.words :])))
+        if self.chances:
+            listed, fields["chance"] = np.flatnonzero(fields["chance"]), np.zeros(cuts[-1])
+            fields["chance"][listed] = np.frombuffer(b"".join(rows["chances"].to_pylist()))
+        return tokens
+
+    def _byte_ranks(self, tokens: Coded) -> list[np.ndarray]:
+        """View the first bytes of a column, then its second ones, and so on, without those that no code needs."""
+        code_bytes = math.ceil(self.codes.bit_length() / 8)
+        columns = [(codes, code_bytes) for codes in tokens.words] + [(field, None) for field in tokens.fields.values()]
+        return [rank for values, used in columns for rank in values[:, None].view(np.uint8).T[:used]]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from peerscope.llm import queries, suffix_tree
 from peerscope.llm.texts import numbered_pairs
+from peerscope.llm.token_rows import Coded, Layout
 from tests.helpers import assert_rows
 from tests.llm.samples import ODD_TEXTS, frame, prose, words_of
 
@@ -106,6 +107,30 @@ def test_tokens_travel_in_waves_that_leave_no_shuffle_files(spark, monkeypatch):
     assert len({Path(file).parent for file in model.branches.inputFiles()}) == 4
 
 
+def test_a_slice_asks_once_for_a_repeated_word_and_each_token_travels_once(spark, monkeypatch):
+    serve, served = suffix_tree._serve, Counter()
+
+    def counting(table, requests, *rest):
+        served["branches" if "tails" in table.columns else "words"] += requests.agg(F.sum("tokens")).first()[0]
+        return serve(table, requests, *rest)
+
+    training, text = [phrases(seed, 40) for seed in range(5)], "red the the fox " * 500
+    plain = PlainTree(training, depth=3, naming_cost=-math.log(2e-5))
+    model = suffix_tree.train(frame(spark, enumerate(training)))
+    monkeypatch.setattr(suffix_tree, "_serve", counting)
+    assert_rows(model.score(frame(spark, [(1, text)])), [plain.row(1, text)])
+    assert served == {"words": 4, "branches": 2001}
+
+
+@pytest.mark.parametrize("codes", [2**31, 2**31 + 1, 2**36])
+def test_packed_tokens_keep_their_codes_whatever_their_size(codes):
+    layout = Layout(2, codes, {}, chances=True)
+    tokens = Coded(np.array([[codes - 1, 1, 2], [3, codes - 1, 0]]), {"chance": np.array([0, 0.2, 0.3])})
+    unpacked = layout.unpack(layout.pack(tokens, np.array([300, 7, 300])))
+    assert unpacked.words.tolist() == [[1, codes - 1, 2], [codes - 1, 3, 0]]
+    assert unpacked.fields["chance"].tolist() == [0.2, 0, 0.3]
+
+
 @pytest.mark.parametrize("large", [9, 2**31 - 1])
 def test_pairs_are_numbered_in_order_whatever_their_size(large):
     first, second = np.array([large, 0, large, large], np.int32), np.array([large, large, 0, large], np.int32)
