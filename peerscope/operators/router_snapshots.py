@@ -21,7 +21,7 @@ from peerscope.functions.text import or_else
 from peerscope.functions.times import US_PER_SECOND, floor_div
 from peerscope.operators import ordered
 from peerscope.operators.ranking import newest
-from peerscope.operators.staging import reshuffled, stage
+from peerscope.operators.staging import reshuffled, stage, stage_parts
 from peerscope.operators.subtrees import DELETE, UPDATE, with_next_delete
 from peerscope.operators.updates import EVENT_ORDER
 
@@ -176,18 +176,47 @@ def rebuild_snapshots(log: DataFrame, seconds: int = 3) -> DataFrame:
     events = _readings_and_deletes(log).withColumn("tick_us", cadence.tick_after(floor_div(F.col("ts_ns"), 1000)))
     winners = newest(events, ["router", "tick_us", *ENTITY], EVENT_ORDER)
     winners = stage(winners.withColumn("path", paths.canonical(F.col("path"))))
-    markers = winners.groupBy("router", "tick_us").agg(F.max("seq").alias("seq")).withColumn("kind", F.lit(MARKER))
-    hot, kind = ordered.hot_keys(winners, ["router"]), F.col("kind")
-    numbered = stage(_number_ticks(winners.unionByName(markers, allowMissingColumns=True), ["router"], hot))
-
-    deletes = numbered.where(kind == DELETE).select("router", "path", *EVENT_ORDER, "tick_no")
-    readings = with_next_delete(numbered.where(~kind.isin(MARKER, DELETE)), deletes, ["router"], EVENT_ORDER, hot)
-    spans = ordered.scan(readings, ["router", *ENTITY], ["tick_no"], hot, until_no=ordered.following("tick_no"))
-    spans = spans.withColumn("until_no", F.least("until_no", "deleted.tick_no"))
-    own_tick = numbered.where(kind == MARKER).withColumn("until_no", F.col("tick_no") + 1)
+    ticks, hot = _router_ticks(winners)
+    settled, at_risk, deletes = _until_next_reading(winners, ticks, hot)
+
+    hot_routers = ordered.hot_keys(at_risk.select("router").union(deletes.select("router")), ["router"])
+    cut = with_next_delete(at_risk, deletes, ["router"], EVENT_ORDER, hot_routers)
+    spans = settled.unionByName(cut.withColumn("until_no", F.least("until_no", "deleted.tick_no")).drop("deleted"))
+    own_tick = ticks.withColumn("until_no", F.col("tick_no") + 1)
     return _gather(spans.unionByName(own_tick, allowMissingColumns=True), ["router"], cadence, in_order=True)
 
 
+def _router_ticks(winners: DataFrame) -> tuple[DataFrame, ordered.HotKeys]:
+    """Stage a numbered marker for each tick, and find the hot entities, of which a router's markers are one.
+
+    A marker's ``delete_us`` is its router's first tick with a delete, from its own on.
+    """
+    own_delete = F.max(F.when(F.col("kind") == DELETE, F.col("tick_us")))
+    markers = winners.groupBy("router", "tick_us").agg(F.max("seq").alias("seq"), own_delete.alias("delete_us"))
+    markers = stage(markers).withColumns({"kind": F.lit(MARKER), "name": F.lit(None).cast("string")})
+    hot = ordered.hot_keys(winners.unionByName(markers, allowMissingColumns=True), ["router", *ENTITY])
+    return stage(_number_ticks(markers, ["router"], hot, delete_us=ordered.upcoming("delete_us"))), hot
+
+
+def _until_next_reading(
+    winners: DataFrame, ticks: DataFrame, hot: ordered.HotKeys
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stretch each reading from its ``tick_no`` to the entity's next, ``until_no``.
+
+    Returns the readings during which their router deletes nothing, the other readings, and the deletes.
+    """
+    numbers = ticks.selectExpr("router AS of_router", "tick_us AS of_tick", "tick_no", "ticks", "delete_us")
+    numbered = winners.join(numbers, F.expr("router <=> of_router AND tick_us = of_tick"))
+    until = ordered.following(F.struct("tick_no", "tick_us"))
+    spans = ordered.scan(numbered, ["router", *ENTITY], ["tick_no"], hot, until=until)
+    meets_delete = F.ifnull(F.col("delete_us") < F.col("until.tick_us"), F.isnotnull("delete_us"))
+    part = F.when(F.col("kind") == DELETE, DELETE).when(meets_delete, "at_risk").otherwise("settled").alias("part")
+    until_no = F.col("until.tick_no").alias("until_no")
+    spans = spans.select("router", *ENTITY, *EVENT_ORDER, "value", "path", "tick_no", "ticks", until_no, part)
+    settled, at_risk, deletes = stage_parts(spans, "part", ["settled", "at_risk", DELETE])
+    return settled, at_risk, deletes.select("router", "path", *EVENT_ORDER, "tick_no")
+
+
 def neighbors_text() -> Column:
     """Print a snapshot's neighbors as ``address=state;...``."""
     entries = F.transform("bgp_neighbors", lambda entry: F.concat_ws("=", entry["neighbor_ip"], entry["state"]))
@@ -203,11 +232,11 @@ def interfaces_text() -> Column:
     return F.array_join(F.transform("interfaces", printed), ";").alias("interfaces")
 
 
-def _number_ticks(rows: DataFrame, keys: Sequence[str], hot: ordered.HotKeys) -> DataFrame:
-    """Number the ticks that have a marker, which sorts first in its tick."""
+def _number_ticks(rows: DataFrame, keys: Sequence[str], hot: ordered.HotKeys, **further: ordered.Running) -> DataFrame:
+    """Number the ticks that have a marker, which sorts first in its tick. The same pass adds ``further`` values."""
     is_marker = (F.col("kind") == MARKER).cast("int")
     counts = {"tick_no": ordered.running_sum(is_marker), "ticks": ordered.group_sum(is_marker)}
-    return ordered.scan(rows, keys, ["tick_us", *ENTITY], hot, **counts)
+    return ordered.scan(rows, keys, ["tick_us", *ENTITY], hot, **counts, **further)
 
 
 def _in_lists(spans: DataFrame, keys: Sequence[str], cadence: Cadence) -> DataFrame:

@@ -2,7 +2,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 
-from peerscope.operators.staging import stage, temporary_stages
+from peerscope.operators.staging import stage, stage_parts, temporary_stages
 
 
 def test_wide_rows_are_staged_in_bounded_row_groups(spark):
@@ -19,3 +19,12 @@ def test_repetitive_rows_are_staged_in_bounded_row_groups(spark):
         (file,) = stage(spark.range(0, 600_000, 1, 1).selectExpr("'same' AS path")).inputFiles()
         footer = pq.read_metadata(urlparse(file).path)
     assert [footer.row_group(number).num_rows for number in range(footer.num_row_groups)] == [250_000, 250_000, 100_000]
+
+
+def test_a_staged_part_is_found_by_its_folder(spark, capsys):
+    rows = spark.range(5).selectExpr("id", "if(id < 2, 'low', 'high') AS part")
+    with temporary_stages():
+        parts = stage_parts(rows, "part", ["low", "high", "absent"])
+        assert [sorted(part.collect()) for part in parts] == [[(0,), (1,)], [(2,), (3,), (4,)], []]
+        parts[0].explain()
+    assert "= low)" in capsys.readouterr().out.partition("PartitionFilters: ")[2].partition("]")[0]
