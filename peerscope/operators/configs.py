config_request_diff: move a capture only where a request needs it

Symptom: The audit trail of a log of 112,449 rows shuffled 547 MB.
Evidence: All captures were flattened, to 1,358,236 edits that crossed four shuffles. Each capture also deleted its whole device, which put every value under a deleted subtree.
Fix: Number each device's captures first and flatten only those that a request builds on. The number tells where a capture ends a value, so the device-wide deletes go, and a path's history is cut only if that path is hot. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1235 -> 675 s, shuffle 6.34 -> 2.67 GB, spill 0.00 -> 0.00 GB, read 1.32 -> 0.56 GB, longest task 19 -> 8 s, peak JVM execution memory of a task 403 -> 143 MB; at 6 GB of input CPU 4978 -> 2153 s, shuffle 37.89 -> 16.22 GB, spill 2.41 -> 0.00 GB, read 9.49 -> 3.67 GB, longest task 76 -> 32 s, peak JVM execution memory of a task 1778 -> 436 MB; with hot keys, at 1 GB of input CPU 1266 -> 650 s, shuffle 7.10 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 0.58 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 470 -> 143 MB.

@@ -99,17 +99,18 @@ def capture_diffs(log: DataFrame) -> DataFrame:
     return _signed(pairs.withColumnRenamed("comparison", "request_id"), [*CAPTURE, "path"])
 
 
-def leaf_edits(log: DataFrame) -> DataFrame:
+def leaf_edits(log: DataFrame, *carried: str) -> DataFrame:
     """Express captures and change requests alike as ranked leaf updates and subtree deletes.
 
     A replace deletes its path before it writes, and a capture deletes the whole device first. A
-    replace or update whose value is null or invalid gives nothing.
+    replace or update whose value is null or invalid gives nothing. The log's ``carried`` columns are
+    kept, and null in a capture's delete.
     """
     op = F.col("op")
     phase = (F.array_position(F.lit(list(_PHASES)), op)).cast("int").alias("phase")
     requests = log.where(op.isin(*_PHASES)).withColumn("val", F.when(op == DELETE, "null").otherwise(F.col("val")))
     is_leaf = F.isnotnull("value")
-    edits = _flattened(requests, "op").where(is_leaf | op.isin(DELETE, REPLACE))
+    edits = _flattened(requests, "op", *carried).where(is_leaf | op.isin(DELETE, REPLACE))
     edits = edits.withColumns({"phase": phase, "op": F.when(is_leaf, UPDATE).otherwise(DELETE)})
     resets = _gets(log).select(*CAPTURE, phase).distinct().withColumns({"path": F.lit(""), "op": F.lit(DELETE)})
     return edits.unionByName(resets, allowMissingColumns=True)
@@ -145,19 +146,43 @@ def change_preview(log: DataFrame) -> DataFrame:
     return _signed(pairs, ["device", "path"])
 
 
+def _requests_and_their_captures(log: DataFrame) -> DataFrame:
+    """Keep the change requests, and the captures that one of them follows before the device's next capture.
+
+    A capture and the requests that build on it share a ``capture_no``.
+    """
+    known, is_change = log.where(F.col("op").isin(*_PHASES)), F.col("op") != GET
+    contents = F.bool_or(is_change).alias("has_change"), F.bool_or(~is_change).alias("has_capture")
+    is_captured = F.col("has_capture").cast("int")
+    steps = ordered.scan(
+        known.groupBy(*CAPTURE).agg(*contents),
+        ["device"],
+        ["request_id"],
+        ordered.hot_keys(known, ["device"]),
+        change_follows=ordered.following("has_change"),
+        captures=ordered.running_sum(is_captured),
+    )
+    needed = steps.where("has_change OR change_follows")
+    needed = reshuffled(needed.withColumnsRenamed({"device": "of_device", "request_id": "of_request"}))
+    rows = known.join(needed, F.expr("device = of_device AND request_id <=> of_request"))
+    # A request comes before the capture with its id.
+    capture_no = F.col("captures") - F.when(is_change, is_captured).otherwise(0)
+    return rows.where(is_change | F.col("change_follows")).select(*log.columns, capture_no.alias("capture_no"))
+
+
 def request_diffs(log: DataFrame) -> DataFrame:
     """Show the net effect of each change request on what the capture and the requests before it had left.
 
-    No configuration is replayed. Each written value lasts until its path is next written or deleted, and
-    is the ``after`` of the request that wrote it and the ``before`` of the one that ended it.
+    No configuration is replayed. Each written value lasts until its path is next written or deleted, or its
+    device captured, and is the ``after`` of the request that wrote it and the ``before`` of the one that ended it.
     """
-    changing = reshuffled(log.where(F.col("op") != GET).select("device").distinct())
-    edits = stage(leaf_edits(log.join(changing, "device", "left_semi")))
-    hot, written = ordered.hot_keys(edits, ["device"]), edits.where(F.col("op") == UPDATE)
-    deletes = edits.where(F.col("op") == DELETE).select("device", "path", *_EDIT_ORDER)
-    values = with_next_delete(written, deletes, ["device"], _EDIT_ORDER, hot, _ancestors())
-    replaced = ordered.following(F.struct(*_EDIT_ORDER))
-    lives = ordered.scan(values, ["device", "path"], _EDIT_ORDER, hot, replaced=replaced)
+    # The numbers tell where a capture ends a value, so its delete of the whole device, which has none, is left out.
+    edits = stage(leaf_edits(_requests_and_their_captures(log), "capture_no").where(F.isnotnull("capture_no")))
+    order, written = ["capture_no", *_EDIT_ORDER], edits.where(F.col("op") == UPDATE)
+    deletes = edits.where(F.col("op") == DELETE).select("device", "path", *order)
+    values = with_next_delete(written, deletes, ["device"], order, ordered.hot_keys(edits, ["device"]), _ancestors())
+    series, replaced = ["device", "path"], ordered.following(F.struct(*order))
+    lives = ordered.scan(values, series, order, ordered.hot_keys(written, series), replaced=replaced)
 
     def request_of(edit: Column) -> Column:
         return F.when(edit["phase"] < len(_PHASES), edit["request_id"])
@@ -165,7 +190,8 @@ def request_diffs(log: DataFrame) -> DataFrame:
     def side(request: Column, is_after: bool) -> Column:
         return F.struct(request.alias("request_id"), F.lit(is_after).alias("is_after"))
 
-    writer, ender = request_of(F.struct(*_EDIT_ORDER)), request_of(F.least("deleted", "replaced"))
+    writer, end = request_of(F.struct(*_EDIT_ORDER)), F.least("deleted", "replaced")
+    ender = F.when(end["capture_no"] == F.col("capture_no"), request_of(end))
     outlasting = lives.where(~writer.eqNullSafe(ender))
     sides = outlasting.select("device", "path", "value", F.inline(F.array(side(writer, True), side(ender, False))))
     pairs = (
