op7_lm_scoring: learn from a token and score it in one trip

Symptom: Scoring 0.51 GB of documents shuffled 5,189 MB, 10.19 times the input.
Evidence: Four fifths of the documents went through the word and context shuffles twice, once for training and once for scoring, each time with an eight-byte probability that served only that step.
Fix: A token now carries the counts that give both probabilities. With train(scoring=True), the shard that learns from it also scores it, so only held-out documents go through score. Nothing new is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 840 -> 765 s, shuffle 5.94 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 6.18 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 6503 -> 5331 s, shuffle 77.90 -> 47.89 GB, spill 0.00 -> 0.00 GB, read 76.58 -> 75.96 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 0.6 GB of input CPU 491 -> 420 s, shuffle 1.73 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 1.97 -> 1.74 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -66,9 +66,9 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's log probability under a suffix tree that was learned from four fifths of them."""
     docs, held_out = _documents(spark, sf_dir), _in_fold(_LANGUAGE_TEST_FOLD)
-    model = suffix_tree.train(docs.where(~held_out))
+    model = suffix_tree.train(docs.where(~held_out), scoring=True)
     train_tokens = F.lit(model.shape.tokens).cast("long").alias("train_tokens")
-    scores = model.score(docs).withColumn("held_out", held_out)
+    scores = model.training_scores.unionByName(model.score(docs.where(held_out))).withColumn("held_out", held_out)
     return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 

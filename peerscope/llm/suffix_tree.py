@@ -8,11 +8,12 @@ chooses the weight of the mixture. A token is scored in the longest retained suf
 
 Only the shape of the tree's frequent top is broadcast. Its counts stay in a table sharded by word, and all
 other contexts in one sharded by context. A slice of text asks the first once for each distinct word and state,
-and gets the word's code and its probability under the top. Its tokens then visit the second as codes, where
-longer contexts refine that.
+and gets the word's code and its counts in the top. Its tokens then visit the second as codes, where longer
+contexts refine the probability that those counts give.
 
 With its history a token takes several times the room of its word. So texts are staged as codes, and their tokens
 travel in a few waves, each for some of the context shards. A wave's shuffle files are freed before the next.
+Training brings its tokens to the very shards that would score them, so it can score them there without a second trip.
 """
 
 import math
@@ -42,7 +43,7 @@ from peerscope.llm.successor_counts import (
     tally,
 )
 from peerscope.llm.texts import documents, lists, offsets_of, run_offsets, slices
-from peerscope.llm.token_rows import CHANCE_ROWS, NO_WORD, TOKEN_ROWS, Coded, Layout, gathered
+from peerscope.llm.token_rows import NO_WORD, TOKEN_ROWS, Coded, Layout, gathered
 from peerscope.operators.staging import stage, temporary_shuffles, temporary_stages
 
 _MIXING_WEIGHTS = np.array([0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7, 0.9, 0.98])
@@ -235,17 +236,28 @@ def _lexicon(counts: DataFrame, shards: int) -> tuple[int, Broadcast]:
     return codes, counts.sparkSession.sparkContext.broadcast(listed)
 
 
-def _predict(word: np.ndarray, state: np.ndarray, model: Lookup, shape: Shape, left_out: int) -> np.ndarray:
-    """Return the probability under the top of the tree for each of the model's numbered words in its state."""
-    probability, rest = np.zeros(len(word)), np.ones(len(word))
-    entry = np.arange(len(word))
+def _suffix_counts(word: np.ndarray, state: np.ndarray, model: Lookup, tree: ContextTree) -> np.ndarray:
+    """Return how often each of the model's numbered words followed its state's suffixes, in a row for each length."""
+    counts = np.zeros((tree.depth.max() + 1, len(word)), np.int64)
+    counts[0], entry = model.word_counts[word], np.arange(len(word))
     while (deeper := state > 0).any():
         entry, state = entry[deeper], state[deeper]
-        own = (model.counts(word[entry], state) - left_out) / np.maximum(shape.totals[state] - left_out, 1)
+        counts[tree.depth[state], entry] = model.counts(word[entry], state)
+        state = tree.parent[state]
+    return counts
+
+
+def _predict(counts: np.ndarray, state: np.ndarray, shape: Shape, left_out: int = 0) -> np.ndarray:
+    """Return the probability under the top of the tree for words with these ``_suffix_counts`` in their states."""
+    probability, rest = np.zeros(len(state)), np.ones(len(state))
+    entry = np.arange(len(state))
+    while len(deeper := np.flatnonzero(state > 0)):
+        entry, state = entry[deeper], state[deeper].astype(np.int64)
+        own = (counts[shape.tree.depth[state], entry] - left_out) / np.maximum(shape.totals[state] - left_out, 1)
         probability[entry] += rest[entry] * shape.weights[state] * own
         rest[entry] *= 1 - shape.weights[state]
         state = shape.tree.parent[state]
-    return probability + rest * shape.base(model.word_counts[word], left_out)
+    return probability + rest * shape.base(counts[0], left_out)
 
 
 def _serve(
@@ -275,8 +287,8 @@ def _serve(
 class _Route:
     """The way of tokens from their slice to their branch, to be scored or learned from.
 
-    A token's ``chance`` is its probability under the top, in training with the token left out. Where the
-    receiver can tell that from the word's count, it travels as zero, which takes next to no room.
+    A token travels with its ``_suffix_counts``, which give its probability under the top both with it and
+    with it left out. A count that the lexicon has travels as zero, which takes next to no room.
     """
 
     shape: Shape
@@ -286,12 +298,20 @@ class _Route:
     scoring: bool
     waves: int
 
-    def _layout(self, words: int, chances: bool = False, **fields: str) -> Layout:
-        return Layout(words, self.codes, {"state": np.min_scalar_type(self.shape.tree.size).str, **fields}, chances)
+    @property
+    def _count_type(self) -> str:
+        return "<i4" if self.shape.tokens < 1 << 31 else "<i8"
+
+    @property
+    def _count_fields(self) -> dict[str, str]:
+        return {f"count_{length}": self._count_type for length in range(self.shape.tree.depth.max() + 1)}
+
+    def _layout(self, words: int, **fields: str) -> Layout:
+        return Layout(words, self.codes, {"state": np.min_scalar_type(self.shape.tree.size).str, **fields})
 
     @property
     def _answered(self) -> Layout:
-        return self._layout(1, chances=True, count="<i8")
+        return self._layout(1, **self._count_fields)
 
     @property
     def _in_text(self) -> Layout:
@@ -299,7 +319,8 @@ class _Route:
 
     @property
     def _sent(self) -> Layout:
-        return self._layout(self.shape.max_depth + 1, chances=True, **({"doc_id": "<i8"} if self.scoring else {}))
+        origin = {"doc_id": "<i8"} if self.scoring else {}
+        return self._layout(self.shape.max_depth + 1, **self._count_fields, **origin)
 
     def encode(self, tallies: DataFrame, outlines: DataFrame, counts: DataFrame, at_once: int) -> Iterator[DataFrame]:
         """Yield the slices as codes, with the top's answers. They come in parts, to keep the shuffles small."""
@@ -307,11 +328,11 @@ class _Route:
         copies = counts.join(self.sharding.table(counts), "shard", "left").withColumn("salt", salts).drop("salts")
         requests = tallies.withColumn("tokens", F.expr("length(states) DIV 4"))
         of_document = {"doc_id": "LONG", "n_tokens": "LONG", **(_SUMS if self.scoring else {})}
-        columns = ["tokens LONG", "numbers BINARY", *(f"chances_{wave} BINARY" for wave in range(self.waves))]
+        columns = ["tokens LONG", "numbers BINARY", *(f"counts_{wave} BINARY" for wave in range(self.waves))]
         columns += [f"{name} ARRAY<{kind}>" for name, kind in of_document.items()]
         parts, tasks = max(self.waves - 1, 1), (outlines.agg(F.max("task")).first()[0] or 0) + 1
         for first, end in pairwise(sorted({tasks * part // parts for part in range(parts + 1)})):
-            in_part, of_answer = F.col("task").between(first, end - 1), f"{CHANCE_ROWS}, task LONG, slice LONG"
+            in_part, of_answer = F.col("task").between(first, end - 1), f"{TOKEN_ROWS}, task LONG, slice LONG"
             load = partial(Lookup, shards=self.sharding.shards)
             answers = _serve(copies, requests.where(in_part), load, self._answer, of_answer, at_once)
             by_slice = outlines.where(in_part).groupBy("task", "slice").cogroup(answers.groupBy("task", "slice"))
@@ -323,18 +344,22 @@ class _Route:
         tasks = math.ceil(_tokens(coded) / _TOKENS_PER_SENDER)
         coded = coded.coalesce(max(tasks, 2 * coded.sparkSession.sparkContext.defaultParallelism))
         for wave in range(self.waves):
-            rows = coded.selectExpr("tokens", "numbers", "doc_id", "n_tokens", f"chances_{wave} AS chances")
-            yield F.col("shard") % self.waves == wave, rows.mapInArrow(partial(self._send, wave=wave), CHANCE_ROWS)
+            rows = coded.selectExpr("tokens", "numbers", "doc_id", "n_tokens", f"counts_{wave} AS counts")
+            yield F.col("shard") % self.waves == wave, rows.mapInArrow(partial(self._send, wave=wave), TOKEN_ROWS)
 
     def arrived(self, rows: pa.RecordBatch | pa.Table) -> Coded:
-        """Unpack tokens of a wave, each with its ``chance``."""
-        tokens = self._sent.unpack(rows)
-        chance, count = tokens.fields["chance"], self.lexicon.value.take(tokens.words[0], mode="clip")
-        chance += self._base(count) * self._is_implied(tokens.words[0], tokens.fields["state"])
+        """Unpack tokens of a wave, each with all its counts."""
+        tokens, lexicon = self._sent.unpack(rows), self.lexicon.value
+        tokens.fields["count_0"] += lexicon.take(tokens.words[0], mode="clip") * (tokens.words[0] < len(lexicon))
         return tokens
 
-    def _base(self, count: np.ndarray) -> np.ndarray:
-        return self.shape.base(count, left_out=int(not self.scoring))
+    def with_chances(self, tokens: Coded, left_out: int = 0) -> Coded:
+        """Give tokens that have arrived their ``chance``: their probability under the top."""
+        chance = _predict(self._counts(tokens), tokens.fields["state"], self.shape, left_out)
+        return Coded(tokens.words, {**tokens.fields, "chance": chance})
+
+    def _counts(self, tokens: Coded) -> np.ndarray:
+        return np.stack([tokens.fields[name] for name in self._count_fields])
 
     def _is_implied(self, words: np.ndarray, states: np.ndarray) -> np.ndarray:
         return (states == 0) & (words < len(self.lexicon.value))
@@ -351,11 +376,11 @@ class _Route:
         return before
 
     def _answer(self, requests: pa.RecordBatch, model: Lookup | None) -> pa.RecordBatch:
-        """Give each tallied entry its word's code and count, and its chance."""
+        """Give each tallied entry its word's code and counts."""
         asked, model = Counts.unpack(requests), model or Lookup(requests[:0], self.sharding.shards)
-        word, deeper = model.numbers(asked.words)[asked.word], np.flatnonzero(asked.state > 0)
-        fields = {"state": asked.state, "count": model.word_counts[word], "chance": np.zeros(len(word))}
-        fields["chance"][deeper] = _predict(word[deeper], asked.state[deeper], model, self.shape, int(not self.scoring))
+        word = model.numbers(asked.words)[asked.word]
+        counts = _suffix_counts(word, asked.state, model, self.shape.tree)
+        fields = {"state": asked.state, **dict(zip(self._count_fields, counts))}
         rows = self._answered.cut(Coded(model.codes[word][None], fields), offsets_of(requests["tokens"].to_numpy()))
         origin = {name: requests[name] for name in ("task", "slice")}
         return pa.record_batch({"shard": requests["shard"], **rows, **origin})
@@ -363,8 +388,7 @@ class _Route:
     def _encode(self, outline: pa.Table, answers: pa.Table) -> pa.Table:
         """Pack a slice into one row. Its tokens stay in order, so they need no histories yet."""
         entries = self._answered.unpack(answers.sort_by("shard"))
-        state, count = entries.fields["state"], entries.fields["count"]
-        chance = np.where(state == 0, self._base(count), entries.fields["chance"])
+        state, counts = entries.fields["state"], self._counts(entries)
         entry, sizes = _ENTRIES.unpack(outline).words[0].astype(np.int64), outline["n_tokens"][0].values.to_numpy()
         words, states, starts = entries.words[0][entry], state[entry], offsets_of(sizes)[:-1]
         steps = (self.shape.tree.depth + 1).take(states)
@@ -374,11 +398,12 @@ class _Route:
         waves = waves.astype(np.uint8)
         row = self._in_text.cut(Coded(words[None], {"state": states, "wave": waves}))
         told = np.flatnonzero(~self._is_implied(words, states))
-        chances, waves = chance[entry[told]], waves[told]
-        row |= {f"chances_{wave}": [chances.compress(waves == wave).tobytes()] for wave in range(self.waves)}
+        listed, waves = counts.take(entry[told], axis=1), waves[told]
+        row |= {f"counts_{wave}": [listed.compress(waves == wave, axis=1).tobytes()] for wave in range(self.waves)}
         row |= {name: outline[name] for name in ("doc_id", "n_tokens")}
         if self.scoring:
-            terms = np.sign(count), np.log10(self._base(count)), np.log10(chance)
+            base, chance = self.shape.base(counts[0]), _predict(counts, state, self.shape)
+            terms = np.sign(counts[0], dtype=np.int64), np.log10(base), np.log10(chance)
             row |= {name: _as_list(np.add.reduceat(term[entry], starts)) for name, term in zip(_SUMS, terms)}
         return pa.table(row)
 
@@ -390,9 +415,12 @@ class _Route:
         sizes, states = np.diff(np.searchsorted(token, starts)), text.fields["state"][token]
         steps = self.shape.tree.depth.take(states) + np.arange(1, self.shape.max_depth + 1)[:, None]
         words = np.vstack([words[token], self._words_before(words, token, np.repeat(starts[:-1], sizes), steps)])
-        chance, doc_ids = np.zeros(len(token)), np.repeat(row["doc_id"].flatten().to_numpy(), sizes)
-        chance[np.flatnonzero(~self._is_implied(words[0], states))] = np.frombuffer(row["chances"][0].as_py())
-        return Coded(words, {"state": states, "chance": chance, "doc_id": doc_ids})
+        doc_ids = np.repeat(row["doc_id"].flatten().to_numpy(), sizes)
+        told = np.flatnonzero(~self._is_implied(words[0], states))
+        counts = np.zeros((len(self._count_fields), len(token)), self._count_type)
+        counts[:, told] = np.frombuffer(row["counts"][0].as_py(), counts.dtype).reshape(len(counts), len(told))
+        counts[0] *= words[0] >= len(self.lexicon.value)
+        return Coded(words, {"state": states, "doc_id": doc_ids, **dict(zip(self._count_fields, counts))})
 
     def _send(self, batches: Iterator[pa.RecordBatch], wave: int) -> Iterator[pa.RecordBatch]:
         """Pack a wave's tokens by branch. Slices are packed together, so that many shards don't mean tiny rows."""
@@ -409,12 +437,12 @@ def _waves(outlines: DataFrame) -> int:
     return min(1 << (_tokens(outlines) // _TOKENS_WORTH_A_WAVE).bit_length(), _MAX_WAVES)
 
 
-def _sum_refinements(rows: pa.RecordBatch, model: Branches | None, route: _Route) -> pa.RecordBatch:
+def _sum_refinements(tokens: Coded, model: Branches | None, route: _Route) -> pa.RecordBatch:
     """Add up by document what the branches of one shard change in the top's scores.
 
     With many shards there are almost as many sums as tokens, so they travel packed as well.
     """
-    tokens = route.arrived(rows)
+    tokens = route.with_chances(tokens)
     doc_ids, chance = tokens.fields["doc_id"], tokens.fields["chance"]
     starts, refined = run_offsets(doc_ids)[:-1], model.refine(tokens) if model else chance
     change = np.add.reduceat(np.log10(refined / chance), starts)
@@ -429,6 +457,15 @@ def _add_changes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"doc_id": doc_ids, "score": np.bincount(place, changes["score"])})
 
 
+def _top_scores(coded: DataFrame) -> DataFrame:
+    return coded.select(F.inline(F.arrays_zip("doc_id", "n_tokens", *_SUMS)))
+
+
+def _branch_scores(changes: DataFrame) -> DataFrame:
+    packed = changes.select("shard", "tokens", "numbers")
+    return packed.repartition("shard").mapInArrow(_add_changes, "doc_id LONG, score DOUBLE")
+
+
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)
 
@@ -439,7 +476,10 @@ def _by_document(sums: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SuffixTreeModel:
-    """A trained model. The top's ``counts`` and the ``branches`` below it are tables in the shared folder."""
+    """A trained model. The top's ``counts`` and the ``branches`` below it are tables in the shared folder.
+
+    So are the ``training_scores``, if ``train`` was asked for them.
+    """
 
     shape: Shape
     counts: DataFrame
@@ -447,6 +487,7 @@ class SuffixTreeModel:
     branches: DataFrame
     codes: int
     lexicon: Broadcast
+    training_scores: DataFrame | None = None
 
     def score(self, docs: DataFrame, tokens_at_once: int = _TOKENS_AT_ONCE) -> DataFrame:
         """Return per ``doc_id`` its ``n_tokens``, the ``n_known`` from training, and two log10 probabilities.
@@ -461,11 +502,14 @@ class SuffixTreeModel:
                 tallies, outlines = _tally(documents(docs), self.shape.tree, self.sharding)
                 route = _Route(self.shape, self.sharding, self.codes, self.lexicon, True, _waves(outlines))
                 coded = _union(map(keep_coded, route.encode(tallies, outlines, self.counts, tokens_at_once)))
-            parts = [coded.select(F.inline(F.arrays_zip("doc_id", "n_tokens", *_SUMS)))]
-            load, answer = partial(Branches, codes=self.codes), partial(_sum_refinements, route=route)
+
+            def answer(rows: pa.RecordBatch, model: Branches | None) -> pa.RecordBatch:
+                return _sum_refinements(route.arrived(rows), model, route)
+
+            parts, load = [_top_scores(coded)], partial(Branches, codes=self.codes)
             for in_wave, tokens in route.send(coded):
                 changes = _serve(self.branches.where(in_wave), tokens, load, answer, TOKEN_ROWS, tokens_at_once)
-                parts.append(stage(changes.repartition("shard").mapInArrow(_add_changes, "doc_id LONG, score DOUBLE")))
+                parts.append(stage(_branch_scores(changes)))
             return keep(_by_document(_union(parts)))
 
 
@@ -475,13 +519,15 @@ def train(
     broadcast_share: float | None = None,
     min_divergence: float = 0.01,
     naming_cost: float = _NAMING_COST,
+    scoring: bool = False,
 ) -> SuffixTreeModel:
     """Learn a model from all tokens of the documents. Without documents, every text has probability 1.
 
     Every context of up to ``max_depth`` words is tested. It must gain ``min_divergence`` nats per token
     over its parent, and ``naming_cost`` nats on top. Contexts that precede ``broadcast_share`` of the
     tokens are known to all tasks, by default those that would fill half a shard; that has no bearing on
-    the scores.
+    the scores. With ``scoring``, the model's ``training_scores`` are what ``score`` would return for these
+    documents, at a fraction of its cost.
     """
     share = _LEAST_BROADCAST_SHARE if broadcast_share is None else broadcast_share
     if not 1e-6 <= share <= 1 or not 1 <= max_depth <= 8:
@@ -494,7 +540,7 @@ def train(
         least = _TOKENS_PER_BRANCH_SHARD // 2 if broadcast_share is None else 0
         tree = ContextTree(context for context, count in frequent.items() if count >= least)
         test = _DivergenceTest(min_divergence, naming_cost)
-        return _fit(texts, tree, _Sharding.plan(frequent, tokens), max_depth, test)
+        return _fit(texts, tree, _Sharding.plan(frequent, tokens), max_depth, test, scoring)
 
 
 def _fit_top(counts: DataFrame, tree: ContextTree, max_depth: int, test: _DivergenceTest) -> Shape:
@@ -508,7 +554,7 @@ def _fit_top(counts: DataFrame, tree: ContextTree, max_depth: int, test: _Diverg
 
 
 def _fit(
-    texts: DataFrame, tree: ContextTree, sharding: _Sharding, max_depth: int, test: _DivergenceTest
+    texts: DataFrame, tree: ContextTree, sharding: _Sharding, max_depth: int, test: _DivergenceTest, scoring: bool
 ) -> SuffixTreeModel:
     """Count and test the contexts of the top, and then all those below it."""
     with temporary_stages() as keep:
@@ -516,12 +562,25 @@ def _fit(
             tallies, outlines = _tally(texts, tree, sharding)
             counts = _count(tallies, tree, sharding, keep)
             shape, (codes, lexicon) = _fit_top(counts, tree, max_depth, test), _lexicon(counts, sharding.shards)
-            route = _Route(shape, sharding, codes, lexicon, scoring=False, waves=_waves(outlines))
+            route = _Route(shape, sharding, codes, lexicon, scoring, _waves(outlines))
             coded = _union(map(keep_coded, route.encode(tallies, outlines, counts, _TOKENS_AT_ONCE)))
 
         def learn_shard(examples: pa.Table) -> pa.Table:
-            return learn(examples["shard"][0].as_py(), route.arrived(examples), codes, test.weigh)
-
-        waves = route.send(coded)
-        parts = [keep(examples.groupBy("shard").applyInArrow(learn_shard, BRANCH_ROWS)) for _, examples in waves]
-    return SuffixTreeModel(shape, counts, sharding, _union(parts), codes, lexicon)
+            """Return the shard's branches and, in rows without ``tails``, what they change in its tokens' scores."""
+            tokens = route.arrived(examples)
+            row = learn(examples["shard"][0].as_py(), route.with_chances(tokens, left_out=1), codes, test.weigh)
+            if not scoring or not len(row):
+                return row
+            changes = _sum_refinements(tokens, Branches(row.to_batches()[0], codes), route)
+            return pa.concat_tables([row, pa.table(changes)], promote_options="default")
+
+        branches, scores = [], []
+        for _, examples in route.send(coded):
+            with temporary_stages() as keep_scores:
+                learned = examples.groupBy("shard").applyInArrow(learn_shard, BRANCH_ROWS)
+                if scoring:
+                    learned = stage(learned)
+                    scores.append(keep_scores(_branch_scores(learned.where("tails IS NULL"))))
+                branches.append(keep(learned.where("tails IS NOT NULL")))
+        training_scores = keep(_by_document(_union([_top_scores(coded), *scores]))) if scoring else None
+    return SuffixTreeModel(shape, counts, sharding, _union(branches), codes, lexicon, training_scores)

@@ -14,7 +14,6 @@ import pyarrow as pa
 from peerscope.llm.texts import cut_numbers, offsets_of, reuse_freed_memory, run_offsets
 
 TOKEN_ROWS = "shard LONG, tokens LONG, numbers BINARY"
-CHANCE_ROWS = f"{TOKEN_ROWS}, chances BINARY"
 NO_WORD = 0
 
 

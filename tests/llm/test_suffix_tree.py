@@ -2,6 +2,7 @@ import math
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -122,6 +123,39 @@ def test_a_slice_asks_once_for_a_repeated_word_and_each_token_travels_once(spark
     assert served == {"words": 4, "branches": 2001}
 
 
+def test_training_scores_its_own_documents(spark, monkeypatch):
+    monkeypatch.setattr(suffix_tree, "_TOKENS_WORTH_A_WAVE", 3000)
+    monkeypatch.setattr(suffix_tree, "_LEXICON_WORDS", 32)
+    training = [*ODD_TEXTS, *(phrases(seed, 40) for seed in range(20)), *[prose(1, 60, vocabulary=10**6)] * 3]
+    plain, before = PlainTree(training, depth=3, naming_cost=-math.log(2e-5)), shuffle_files(spark)
+    model = suffix_tree.train(frame(spark, enumerate(training)), broadcast_share=0.05, scoring=True)
+    assert model.shape.weights.any() and len({Path(file).parent for file in model.branches.inputFiles()}) > 1
+    assert_rows(model.training_scores, (plain.row(*doc) for doc in enumerate(training)))
+    assert shuffle_files(spark) <= before
+
+
+def test_the_query_sends_each_token_once_despite_nulls_and_repeated_ids(spark, monkeypatch, tmp_path):
+    send, sent = suffix_tree._Route.send, []
+
+    def counting(route, coded):
+        sent.append(coded.agg(F.sum("tokens")).first()[0])
+        return send(route, coded)
+
+    def is_held_out(doc_id: int) -> bool:
+        return crc32(str(doc_id).encode()) % 5 == 1
+
+    docs = list(enumerate([None, "", " ", *(phrases(seed, 20) for seed in range(20))]))
+    frame(spark, [*docs, *docs, (None, "no id")]).write.parquet(str(tmp_path / "documents.parquet"))
+    plain = PlainTree([text for doc_id, text in docs * 2 if not is_held_out(doc_id)], 3, -math.log(2e-5))
+    expected = [
+        (doc_id, is_held_out(doc_id), 2 * tokens, 2 * known, plain.total[()], 2 * base, 2 * score)
+        for doc_id, tokens, known, base, score in (plain.row(*doc) for doc in docs)
+    ]
+    monkeypatch.setattr(suffix_tree._Route, "send", counting)
+    assert_rows(queries.language_model_scores(spark, str(tmp_path)), expected)
+    assert sum(sent) == sum(row[2] for row in expected)
+
+
 @pytest.mark.parametrize("codes", [2**31, 2**31 + 1, 2**36])
 def test_packed_tokens_keep_their_codes_whatever_their_size(codes):
     layout = Layout(2, codes, {}, chances=True)
@@ -144,6 +178,10 @@ def test_a_model_of_nothing(spark):
     assert model.score(frame(spark, [])).isEmpty()
 
 
+def test_training_on_nothing_scores_nothing(spark):
+    assert suffix_tree.train(frame(spark, []), scoring=True).training_scores.isEmpty()
+
+
 def test_contexts_help_on_held_out_documents(spark, fleet_dir):
     held_out = queries.language_model_scores(spark, fleet_dir).where("held_out")
     base, score = held_out.agg(F.sum("base_score"), F.sum("score")).first()
